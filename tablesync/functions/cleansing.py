@@ -11,7 +11,7 @@ DEFAULT_CLASS = ":print:"
 DEFAULT_ACTION = "keep"
 
 # The stages after the filter, each as action word -> SQL function. The first word found wins.
-_FINISHING_STAGES = (
+_LATER_STAGES = (
     {"strip": "trim", "ltrim": "ltrim", "rtrim": "rtrim"},
     {"upper": "upper", "lower": "lower"},
 )
@@ -37,6 +37,12 @@ class CleanRule:
         """Whether the class is removed rather than kept."""
         return self._says("delete")
 
+    @property
+    def finishing(self) -> list[str]:
+        """The SQL functions that trim and fold the filtered text, in order."""
+        asked = [[f for word, f in stage.items() if self._says(word)] for stage in _LATER_STAGES]
+        return [functions[0] for functions in asked if functions]
+
     def apply(self, text: Column | str) -> Column:
         """The cleaned text. Null stays null, and a text with nothing left becomes ``''``."""
         return self.finish(self.filter(text))
@@ -48,10 +54,8 @@ class CleanRule:
 
     def finish(self, filtered: Column) -> Column:
         """An already filtered text, trimmed and folded as the action asks."""
-        for stage in _FINISHING_STAGES:
-            asked = [function for word, function in stage.items() if self._says(word)]
-            if asked:
-                filtered = F.call_function(asked[0], filtered)
+        for function in self.finishing:
+            filtered = F.call_function(function, filtered)
         return filtered
 
     def _says(self, word: str) -> bool:
@@ -85,7 +89,7 @@ def register_sql_functions(spark: SparkSession) -> None:
         END END"""
     opening = f"CASE WHEN {_action_says('delete')} THEN '[' ELSE '[^' END"
     cleaned = f"regexp_replace(text, concat({opening}, {members}, ']+'), '')"
-    for stage in _FINISHING_STAGES:
+    for stage in _LATER_STAGES:
         choices = (f"WHEN {_action_says(word)} THEN {f}({cleaned})" for word, f in stage.items())
         cleaned = f"CASE {' '.join(choices)} ELSE {cleaned} END"
     spark.sql(

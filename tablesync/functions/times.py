@@ -1,6 +1,6 @@
 """Zone-free timestamps. No result here depends on the session's time zone."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,7 +30,7 @@ def open_end() -> Column:
 
 def micros_between(start: Column, end: Column) -> Column:
     """Wall-clock microseconds from ``start`` to ``end``."""
-    return ((end - start).cast("decimal(18,6)") * 1_000_000).cast("long")
+    return F.call_function("div", end - start, F.lit(timedelta(microseconds=1)))
 
 
 def epoch_micros(moment: Column) -> Column:
@@ -49,6 +49,7 @@ def time_text(moment: Column) -> Column:
 
     ``date_format`` would pass through the session's zone and move times in a daylight-saving gap.
     """
-    text = moment.cast("string")
-    fraction = F.split_part(text, F.lit("."), F.lit(2))
-    return F.concat(F.substring_index(text, ".", 1), F.lit("."), F.rpad(fraction, 6, "0"))
+    seconds = F.extract(F.lit("second"), moment)
+    widths = [(F.hour(moment), 2), (F.minute(moment), 2), (seconds, 9)]
+    clock = F.concat_ws(":", *[F.lpad(part.cast("string"), width, "0") for part, width in widths])
+    return F.concat(moment.cast("date").cast("string"), F.lit(" "), clock)

@@ -6,25 +6,19 @@ reduces to a small table of counts in one aggregation. Logistic regressions are
 table, and scoring is a lookup of the pattern's probability. The pairs are read twice in all.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 from itertools import product
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from tablesync.concurrency import side_by_side
 from tablesync.functions.cleansing import email_key
 from tablesync.functions.literals import constant_array
 from tablesync.sources.literal import literal_rows
 from tablesync.sources.table import ROWS, Table, Version
-from tablesync.sources.workspace import checkpoint
 
 # The property of a stored model that holds its quality on pairs it did not train on.
 QUALITY = "quality"
@@ -38,16 +32,17 @@ _LEVELS = {
 }
 _PATTERNS = list(product(*_LEVELS.values()))
 _CLOSE_EDITS = 2
-_INTERCEPT = "intercept"
+_NEWTON_STEPS = 50
 
 
 def _features_of(pattern: Sequence[str]) -> list[str]:
-    """One feature for each comparison, and one for both names together."""
+    """The intercept, one feature for each comparison, and one for both names together."""
     first, last, whole, email = (f"{name}={level}" for name, level in zip(_LEVELS, pattern))
-    return [first, last, whole, email, f"{first},{last}"]
+    return ["intercept", first, last, whole, email, f"{first},{last}"]
 
 
 _FEATURES = sorted({feature for pattern in _PATTERNS for feature in _features_of(pattern)})
+_DESIGN = np.array([np.isin(_FEATURES, _features_of(pattern)) for pattern in _PATTERNS], float)
 
 
 @dataclass(frozen=True)
@@ -56,16 +51,30 @@ class RenameModel:
 
     weights: dict[str, float]
 
+    @classmethod
+    def fit(cls, counts: np.ndarray) -> "RenameModel":
+        """Logistic regression on the number of pairs by pattern and label.
+
+        A standard normal prior on each weight keeps rare patterns, and tiny samples, sensible.
+        """
+        pairs, same = counts.sum(axis=1), counts[:, 1]
+        weights = np.zeros(len(_FEATURES))
+        for _ in range(_NEWTON_STEPS):
+            chances = _chances(weights)
+            slope = _DESIGN.T @ (same - pairs * chances) - weights
+            curvature = (_DESIGN.T * (pairs * chances * (1 - chances))) @ _DESIGN
+            step = np.linalg.solve(curvature + np.eye(len(weights)), slope)
+            weights += step / max(1.0, np.abs(step).max())
+        return cls(dict(zip(_FEATURES, weights.tolist())))
+
     @classmethod
     def read(cls, version: Version) -> "RenameModel":
         """The model that ``train_rename_model`` stored."""
-        return cls(dict(version.rows().take(len(_FEATURES) + 1)))
+        return cls(dict(version.rows().take(len(_FEATURES))))
 
     def chances(self) -> list[float]:
         """For each pattern, the chance that such a pair is one person."""
-        features = ([_INTERCEPT, *_features_of(pattern)] for pattern in _PATTERNS)
-        log_odds = (sum(self.weights.get(name, 0.0) for name in names) for names in features)
-        return [1 / (1 + math.exp(-value)) for value in log_odds]
+        return _chances(np.array([self.weights[name] for name in _FEATURES])).tolist()
 
     def score(self, pairs: DataFrame) -> DataFrame:
         """The pairs with their ``score``, from 0 to 1."""
@@ -74,60 +83,48 @@ class RenameModel:
 
 
 def train_rename_model(
-    table: Table, pairs: DataFrame, pair_id: str, label: str, folds: int = 4
+    table: Table, pairs: DataFrame, pair_id: str, label: str, folds: int = 10
 ) -> DataFrame:
     """Publish a model of the pairs whose ``label`` is 0 or 1, and score all pairs.
 
     A labelled pair is scored by a model of the other folds, so its score is an honest one. The
-    area under the ROC curve of those scores is published with the model.
+    area under the ROC curve of those scores is published with the model. The counts are whole
+    numbers, so a rerun gives the same scores however the pairs are partitioned.
     """
-    spark = pairs.sparkSession
     fold = F.when(F.col(label).isin(0, 1), F.pmod(F.hash(pair_id), F.lit(folds))).otherwise(folds)
     patterned = _with_pattern(pairs).withColumn("_fold", fold)
-    counts = (
-        patterned.where(F.col("_fold") < folds)
-        .groupBy("_fold", "_pattern", F.col(label).cast("double").alias("label"))
-        .count()
-    )
-    # One sorted partition makes every sum, and so every score, the same in each run.
-    counts = checkpoint(counts.repartition(1).sortWithinPartitions(*counts.columns))
-    totals = counts.groupBy("_fold", "label").agg(F.sum("count").alias("pairs")).collect()
-
-    def fit_without(held_out: int) -> RenameModel:
-        used = [total for total in totals if total["_fold"] != held_out]
-        if len({total.label for total in used}) < 2:
-            return RenameModel({})
-        return _fit(counts.where(F.col("_fold") != held_out), sum(total.pairs for total in used))
-
-    models = side_by_side(spark, [partial(fit_without, held_out) for held_out in range(folds + 1)])
-    chances = constant_array([model.chances() for model in models], ArrayType(DoubleType()))
-    score = chances[F.col("_fold")][F.col("_pattern")].alias("score")
-
-    draft = table.draft()
-    draft.write(ROWS, literal_rows(spark, models[-1].weights.items(), "feature string, weight double"))
+    cells = patterned.where(F.col(label).isin(0, 1)).groupBy("_fold", "_pattern", label).count()
+    counts = np.zeros((folds, len(_PATTERNS), 2))
+    for fold_number, pattern, verdict, pair_count in cells.collect():
+        counts[fold_number, pattern, int(verdict)] = pair_count
+
+    everything = counts.sum(axis=0)
+    model = RenameModel.fit(everything)
+    held_out = [RenameModel.fit(everything - own).chances() for own in counts]
+
+    weights = literal_rows(table.spark, model.weights.items(), "feature string, weight double")
+    draft = table.draft().write(ROWS, weights)
     draft.properties[QUALITY] = {
-        "labelled_pairs": sum(total.pairs for total in totals),
-        "held_out_auc": _area_under_roc(counts.select("*", score)) if models[-1].weights else None,
+        "labelled_pairs": int(everything.sum()),
+        "held_out_auc": _area_under_roc(np.ravel(held_out), counts.reshape(-1, 2)),
     }
     draft.commit()
-    return patterned.select(*pairs.columns, score)
+    chances = constant_array([*held_out, model.chances()], ArrayType(DoubleType()))
+    score = chances[F.col("_fold")][F.col("_pattern")]
+    return patterned.select(*pairs.columns, score.alias("score"))
 
 
-def _fit(counts: DataFrame, pair_count: int) -> RenameModel:
-    one_hot = [[float(f in _features_of(pattern)) for f in _FEATURES] for pattern in _PATTERNS]
-    vector = array_to_vector(constant_array(one_hot, ArrayType(DoubleType()))[F.col("_pattern")])
-    # The penalty is a standard normal prior on each weight, so it fades as labels accumulate.
-    learner = LogisticRegression(
-        weightCol="count", regParam=1 / pair_count, standardization=False, tol=1e-4
-    )
-    fitted = learner.fit(counts.withColumn("features", vector))
-    weights = dict(zip(_FEATURES, fitted.coefficients.toArray().tolist()))
-    return RenameModel({_INTERCEPT: fitted.intercept, **weights})
+def _chances(weights: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-_DESIGN @ weights))
 
 
-def _area_under_roc(scored_counts: DataFrame) -> float:
-    judge = BinaryClassificationEvaluator(rawPredictionCol="score", weightCol="count", numBins=0)
-    return judge.evaluate(scored_counts)
+def _area_under_roc(scores: np.ndarray, counts: np.ndarray) -> float | None:
+    """The chance that a true pair outscores a false one, ties counting half. None without both."""
+    rank = np.unique(scores, return_inverse=True)[1]
+    false, true = (np.bincount(rank, weights=counts[:, verdict]) for verdict in (0, 1))
+    if not (false.any() and true.any()):
+        return None
+    return float(true @ (np.cumsum(false) - false / 2) / (true.sum() * false.sum()))
 
 
 def _with_pattern(pairs: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -16,7 +16,7 @@ from tablesync.operators.schemas import require_columns
 MAX_RULES = 10_000
 
 # More rules than this in one projection would outgrow the JVM's limit for compiled methods.
-_RULES_PER_SCAN = 32
+_RULES_PER_SCAN = 16
 
 
 @dataclass(frozen=True)
@@ -81,36 +81,41 @@ def rule_effects(
 ) -> DataFrame:
     """For each class and action: the text left in total, and the rows changed and emptied.
 
-    A text is filtered twice for each class, however many actions then trim and fold it.
+    A text is filtered once for each class, however many actions then trim and fold what is kept.
     """
     # A null text counts for nothing, but gives each combination its row even in an empty table.
     no_text = rows.sparkSession.range(1, numPartitions=1).select(F.lit(None))
     texts = rows.select(F.col(column).alias("text")).union(no_text)
-    filtered = [
-        F.struct(
-            F.lit(char_class).alias("char_class"),
-            CleanRule(char_class, "keep").filter("text").alias("keep"),
-            CleanRule(char_class, "delete").filter("text").alias("delete"),
+    texts = texts.withColumn("text_length", F.length("text"))
+    kept = apply_each_rule(texts, "text", {c: CleanRule(c) for c in classes}, keep=texts.columns)
+
+    effects = []
+    for action in actions:
+        length, changed = _effect(classes, action)
+        effects.append(
+            F.struct(
+                F.lit(action).alias("rule_action"),
+                F.coalesce(F.sum(length), F.lit(0)).alias("total_length"),
+                F.count_if(changed).alias("changed_rows"),
+                F.count_if(length == 0).alias("empty_rows"),
+            )
         )
-        for char_class in classes
-    ]
-    finished = [
-        F.struct(
-            F.lit(rule.action).alias("rule_action"),
-            rule.finish(F.col("delete" if rule.deletes else "keep")).alias("result"),
-        )
-        for rule in (CleanRule(action=action) for action in actions)
-    ]
-    return (
-        texts.select("text", F.inline(F.array(*filtered)))
-        .select("text", "char_class", F.inline(F.array(*finished)))
-        .groupBy("char_class", "rule_action")
-        .agg(
-            F.coalesce(F.sum(F.length("result")), F.lit(0)).alias("total_length"),
-            F.count_if(F.col("result") != F.col("text")).alias("changed_rows"),
-            F.count_if(F.col("result") == "").alias("empty_rows"),
-        )
-    )
+    by_class = kept.groupBy("rule").agg(F.array(*effects).alias("effects"))
+    return by_class.select(F.col("rule").alias("char_class"), F.inline("effects"))
+
+
+def _effect(classes: Sequence[str], action: str) -> tuple[Column, Column]:
+    """The length of an action's result and whether it differs, given what the class keeps."""
+    rule, text, kept = CleanRule(action=action), F.col("text"), F.col("cleaned")
+    # ASCII has one byte for each character, so its length needs no pass over the text.
+    measure = F.octet_length if all(char_class.isascii() for char_class in classes) else F.length
+    if not rule.deletes:
+        result = rule.finish(kept)
+        return measure(result), result != text
+    if not rule.finishing:
+        return F.col("text_length") - measure(kept), kept != ""
+    results = [F.when(F.col("rule") == c, CleanRule(c, action).apply(text)) for c in classes]
+    return F.length(F.coalesce(*results)), F.coalesce(*results) != text
 
 
 def removed_characters(

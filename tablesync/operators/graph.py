@@ -4,9 +4,12 @@ Each pass is written to the shared folder, which cuts the lineage and lets the n
 planned from true sizes. Many links may lead to one node, so every join is a ``lookup``.
 """
 
-from itertools import count
+from collections.abc import Iterator
+from itertools import count, islice
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.errors import TablesyncError
@@ -17,6 +20,9 @@ from tablesync.sources.workspace import temporary_folder
 # Without a cycle, this many doublings pass the end of any chain that could be stored.
 _MAX_DOUBLINGS = 48
 
+# A task holds this many Arrow batches of edges at a time: a million edges by default.
+_BATCHES_PER_CHUNK = 100
+
 
 def chain_ends(links: DataFrame) -> DataFrame:
     """For links ``(node, next)``, one for each node: ``(node, end, hops)`` at the chain's end.
@@ -49,11 +55,11 @@ def chain_ends(links: DataFrame) -> DataFrame:
 
 
 def components(edges: DataFrame) -> DataFrame:
-    """For edges ``(node, other)``: ``(node, component)`` for each node that has a neighbour.
+    """For edges ``(node, other)`` of numbers: ``(node, component)`` for each node with a neighbour.
 
-    A component is named after one of its nodes. In each pass every node joins the neighbour with
-    the lowest hash, which shrinks any graph by a constant factor on average (randomised
-    contraction; Boegeholz, Brand and Todor, ICDE 2020).
+    A component is named after one of its nodes. In each pass every node joins the node with the
+    lowest hash that it is known to reach, which shrinks any graph by a constant factor on average
+    (randomised contraction; Boegeholz, Brand and Todor, ICDE 2020).
     """
     spark = edges.sparkSession
     folder = temporary_folder(spark, "components")
@@ -61,41 +67,61 @@ def components(edges: DataFrame) -> DataFrame:
     def stored(rows: DataFrame) -> DataFrame:
         return write_files(rows, folder).read(spark)
 
-    def simple(pairs: DataFrame) -> DataFrame:
-        return stored(pairs.where(F.col("node") != F.col("other")).distinct())
-
-    reverse = F.struct(F.col("other").alias("node"), F.col("node").alias("other"))
-    edges = simple(edges.select(F.inline(F.array(F.struct("node", "other"), reverse))))
+    low, high = F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
     contractions = []
     for seed in count():
-        leaders = stored(_lowest_neighbours(edges, seed))
-        contractions.append(leaders)
-        edges = simple(_contracted(edges, leaders))
-        if edges.isEmpty():
+        edges = stored(edges.where(F.col("node") != F.col("other")).select(low, high).distinct())
+        if contractions and edges.isEmpty():
             break
+        contractions.append(stored(_leaders(edges, seed)))
+        edges = _contracted(edges, contractions[-1])
 
     labels = contractions.pop()
     for leaders in reversed(contractions):
-        later = labels.toDF("component", "final")
-        relabelled = lookup(leaders, later, ["component"])
-        labels = stored(relabelled.select("node", F.coalesce("final", "component").alias("component")))
+        relabelled = lookup(leaders, labels.toDF("component", "final"), ["component"])
+        final = F.coalesce("final", "component").alias("component")
+        labels = stored(relabelled.select("node", final))
     return labels
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    ranked = [
-        F.struct(F.xxhash64(end, F.lit(seed)).alias("rank"), F.col(end).alias("node"))
-        for end in ("node", "other")
-    ]
-    lower = F.least(*ranked)
-    return edges.groupBy("node").agg(F.min_by(lower["node"], lower["rank"]).alias("component"))
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """For each node, the lowest-ranked node that it reaches within any one chunk of the edges.
+
+    That is at least its lowest neighbour, and much more once the graph has shrunk.
+    """
+
+    # Nested, so that it is sent to the executors by value and they need no copy of this package.
+    def lowest_reached(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
+            node, other, node_rank, other_rank = pa.Table.from_batches(chunk).columns
+            ends, ranks = np.append(node, other), np.append(node_rank, other_rank)
+            nodes, first_seen, place = np.unique(ends, return_index=True, return_inverse=True)
+            by_rank = np.argsort(ranks[first_seen])
+            left, right = np.split(np.argsort(by_rank)[place], 2)
+            label = np.arange(len(nodes))
+            while (label[left] != label[right]).any():
+                low, high = np.sort([label[left], label[right]], axis=0)
+                np.minimum.at(label, high, low)
+                while (label != label[label]).any():
+                    label = label[label]
+            yield pa.record_batch({"node": nodes[by_rank], "reached": nodes[by_rank][label]})
+
+    def rank(name: str) -> Column:
+        return F.xxhash64(F.col(name).cast("long"), F.lit(seed))
+
+    ends = [F.col(name).cast("long") for name in ("node", "other")]
+    return (
+        edges.select(*ends, rank("node").alias("node_rank"), rank("other").alias("other_rank"))
+        .mapInArrow(lowest_reached, "node long, reached long")
+        .groupBy("node")
+        .agg(F.min_by("reached", rank("reached")).alias("component"))
+    )
 
 
 def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    """Replace both ends by their leaders. Edges run both ways, so both ends are equally hot."""
-    hot = find_hot_keys(edges, ["node"])
-    for _ in ("node", "other"):
-        edges = lookup(edges, leaders, ["node"], "inner", hot).select(
-            F.col("other").alias("node"), F.col("component").alias("other")
-        )
+    """The edges with both ends replaced by their leaders."""
+    hot_ends = {end: find_hot_keys(edges, [end]) for end in ("node", "other")}
+    for end, hot in hot_ends.items():
+        joined = lookup(edges, leaders.toDF(end, "leader"), [end], "inner", hot)
+        edges = joined.withColumn(end, F.col("leader")).drop("leader")
     return edges

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tablesync.functions.literals import constant_array
-from tablesync.operators.skew import find_hot_keys, hot_key_rows
+from tablesync.operators.skew import HotKeys, find_hot_keys, hot_key_rows
 
 # Together with the number of hot keys, this bounds the summaries that are broadcast.
 MAX_CUTS = 50_000
@@ -78,10 +78,16 @@ class KeyOrder:
     with about the same keys. ``order`` must have no ties within a key of the scanned rows.
     """
 
-    def __init__(self, sample_from: DataFrame, keys: Sequence[str], order: Sequence[str]):
+    def __init__(
+        self,
+        sample_from: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        hot: HotKeys | None = None,
+    ):
         self._keys = list(keys)
         self._order = list(order)
-        self._hot = find_hot_keys(sample_from, keys)
+        self._hot = find_hot_keys(sample_from, keys) if hot is None else hot
         self._slice = self._slice_number(sample_from) if self._hot else None
 
     def scan(self, rows: DataFrame, **looks: Look) -> DataFrame:

@@ -6,7 +6,7 @@ their rows take a route on which they never meet in one task. Both routes give t
 the sample decides only how fast it comes.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -17,24 +17,26 @@ from pyspark.sql.types import StructField
 
 # The session setting for the number of rows from which a key counts as hot.
 HOT_KEY_ROWS = "spark.tablesync.hotKeyRows"
-_DEFAULT_HOT_KEY_ROWS = 20_000
+_DEFAULT_HOT_KEY_ROWS = 50_000
 
 # This bounds every broadcast below. A key outside the 10,000 largest has under 0.01% of the rows.
 MAX_HOT_KEYS = 10_000
 _SAMPLES_AT_THRESHOLD = 32
 
 # A whole table that is no larger than a threshold's worth of such rows is not worth sampling.
-_TYPICAL_ROW_BYTES = 128
+_TYPICAL_ROW_BYTES = 64
 
 # Below this many bytes for each core, a Parquet table has fewer row groups than there are cores.
 _BUSY_CORE_BYTES = 32 << 20
 
+Route = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class HotKeys:
     """The hashes of a table's hot keys, and about how many rows they hold together."""
 
-    fields: tuple[StructField, ...]
+    fields: tuple[StructField, ...] = ()
     hashes: tuple[int, ...] = ()
     row_count: float = 0
 
@@ -51,6 +53,12 @@ class HotKeys:
         """Whether a row's key is hot. Never null."""
         return self.key_hash.isin(*self.hashes)
 
+    def route(self, rows: DataFrame, ordinary: Route, crowded: Route) -> DataFrame:
+        """Send the rows of hot keys through ``crowded`` and all others through ``ordinary``."""
+        if not self:
+            return ordinary(rows)
+        return ordinary(rows.where(~self.mask)).unionByName(crowded(rows.where(self.mask)))
+
 
 def hot_key_rows(spark: SparkSession) -> int:
     """The number of rows from which a key counts as hot in this session."""
@@ -121,18 +129,34 @@ def with_group_aggregates(
     for each hot key is broadcast back to them.
     """
     hot = find_hot_keys(rows, keys) if hot is None else hot
+    return hot.route(
+        rows,
+        ordinary=lambda part: aggregate_by_window(part, keys, *steps),
+        crowded=lambda part: aggregate_by_broadcast(part, keys, *steps),
+    )
+
+
+def aggregate_by_window(
+    rows: DataFrame, keys: Sequence[str], *steps: Mapping[str, Column]
+) -> DataFrame:
+    """The route of ``with_group_aggregates`` for keys that are not hot."""
     group = Window.partitionBy(*keys)
-    ordinary = rows.where(~hot.mask) if hot else rows
     for step in steps:
-        ordinary = ordinary.withColumns({name: value.over(group) for name, value in step.items()})
-    if not hot:
-        return ordinary
+        rows = rows.withColumns({name: value.over(group) for name, value in step.items()})
+    return rows
+
 
-    crowded = rows.where(hot.mask).withColumn("_group", F.struct(*keys))
+def aggregate_by_broadcast(
+    hot_rows: DataFrame, keys: Sequence[str], *steps: Mapping[str, Column]
+) -> DataFrame:
+    """The route of ``with_group_aggregates`` for the at most ``MAX_HOT_KEYS`` hot keys."""
+    grouped = hot_rows.withColumn("_group", F.struct(*keys))
+    enriched, known = grouped, {}
     for step in steps:
-        totals = crowded.groupBy("_group").agg(*[value.alias(name) for name, value in step.items()])
-        crowded = crowded.join(F.broadcast(totals), "_group")
-    return ordinary.unionByName(crowded.drop("_group"))
+        totals = enriched.groupBy("_group").agg(*[v.alias(n) for n, v in (known | step).items()])
+        known |= {name: F.first(name) for name in step}
+        enriched = grouped.join(F.broadcast(totals), "_group")
+    return enriched.drop("_group")
 
 
 def lookup(
@@ -147,8 +171,8 @@ def lookup(
     Rows of ``many`` with a hot key stay where they lie and get their partner by broadcast.
     """
     hot = find_hot_keys(many, keys) if hot is None else hot
-    if not hot:
-        return many.join(one, list(keys), how)
-    ordinary = many.where(~hot.mask).join(one, list(keys), how)
-    crowded = many.where(hot.mask).join(F.broadcast(one.where(hot.mask)), list(keys), how)
-    return ordinary.unionByName(crowded)
+    return hot.route(
+        many,
+        ordinary=lambda part: part.join(one, list(keys), how),
+        crowded=lambda part: part.join(F.broadcast(one.where(hot.mask)), list(keys), how),
+    )

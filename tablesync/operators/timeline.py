@@ -28,11 +28,11 @@ def along(keys: Sequence[str], *ties: str) -> WindowSpec:
 
 def thin_hot_keys(pieces: DataFrame, keys: Sequence[str], rank: Sequence[str]) -> DataFrame:
     """Do ``one_per_start`` early for hot keys, before their rows would meet in one task."""
-    hot = find_hot_keys(pieces, keys)
-    if not hot:
-        return pieces
-    best = latest_per_key(pieces.where(hot.mask), [*keys, START], [STOP, *rank])
-    return pieces.where(~hot.mask).union(best)
+    return find_hot_keys(pieces, keys).route(
+        pieces,
+        ordinary=lambda part: part,
+        crowded=lambda part: latest_per_key(part, [*keys, START], [STOP, *rank]),
+    )
 
 
 def one_per_start(pieces: DataFrame, keys: Sequence[str], rank: Sequence[str]) -> DataFrame:

@@ -21,7 +21,13 @@ from tablesync.conventions import SURROGATE_KEY, VALID_FROM, VALID_TO
 from tablesync.functions.times import epoch_micros
 from tablesync.functions.validity import ever_held
 from tablesync.operators.ordered import KeyOrder, max_before
-from tablesync.operators.skew import any_null, find_hot_keys, with_group_aggregates
+from tablesync.operators.skew import (
+    HotKeys,
+    aggregate_by_broadcast,
+    aggregate_by_window,
+    any_null,
+    find_hot_keys,
+)
 
 VERSION_KEY = "version_sk"
 
@@ -41,22 +47,16 @@ def versions_at(
     points = records.select(*keys, F.col(record_id).alias("_record"), _tick(moment).alias("_tick"))
     stacked = _interval_ends(history, keys, values).unionByName(points, allowMissingColumns=True)
     hot = find_hot_keys(stacked, keys)
-    stacked = with_group_aggregates(stacked, keys, {"_levels": F.collect_set("_level")}, hot=hot)
-    visits = _visits(stacked)
-
-    cell = [*keys, "_level", "_cell"]
-    towards_edge = ["_position", "_record", SURROGATE_KEY]
-    order = KeyOrder(visits.where(hot.mask), cell, towards_edge)
-    return (
-        order.scan(visits, _best=max_before(F.col("_version")))
-        .where(F.col("_record").isNotNull())
-        .groupBy(*keys, "_record")
-        .agg(F.max("_best").alias("_best"))
-        .select(
-            F.col("_record").alias(record_id),
-            F.col("_best")[SURROGATE_KEY].alias(VERSION_KEY),
-            *[F.col("_best")[name].alias(name) for name in values],
-        )
+    levels = {"_levels": F.collect_set("_level"), "_records": F.count("_record")}
+    found = hot.route(
+        stacked,
+        ordinary=lambda part: _best_versions(aggregate_by_window(part, keys, levels), keys),
+        crowded=lambda part: _best_versions(aggregate_by_broadcast(part, keys, levels), keys, hot),
+    )
+    return found.select(
+        F.col("_record").alias(record_id),
+        F.col("_best")[SURROGATE_KEY].alias(VERSION_KEY),
+        *[F.col("_best")[name].alias(name) for name in values],
     )
 
 
@@ -78,6 +78,19 @@ def _interval_ends(history: DataFrame, keys: Sequence[str], values: Sequence[str
     )
 
 
+def _best_versions(stacked: DataFrame, keys: Sequence[str], hot: HotKeys = HotKeys()) -> DataFrame:
+    """Scan each key's cells one after the other, and keep the best version that a record meets."""
+    visits = _visits(stacked)
+    order = KeyOrder(visits, keys, ["_level", "_cell", "_position", "_record", SURROGATE_KEY], hot)
+    met = order.scan(visits, _met=max_before(F.struct("_level", "_cell", "_version")))
+    same_cell = (F.col("_met._level") == F.col("_level")) & (F.col("_met._cell") == F.col("_cell"))
+    return (
+        met.where(F.col("_record").isNotNull())
+        .groupBy(*keys, "_record")
+        .agg(F.max(F.when(same_cell, F.col("_met._version"))).alias("_best"))
+    )
+
+
 def _visits(stacked: DataFrame) -> DataFrame:
     """Place each interval end in the cell of its level, and each record in one for every level."""
     levels = F.when(F.col("_record").isNull(), F.array("_level")).otherwise(F.col("_levels"))
@@ -85,5 +98,5 @@ def _visits(stacked: DataFrame) -> DataFrame:
     cell = F.call_function("shiftright", tick, F.col("_level"))
     # Left parts lie in even cells, whose edge is their end. Odd cells are scanned backward.
     position = F.when(cell.bitwiseAND(1) == 0, tick).otherwise(-tick)
-    visits = stacked.withColumn("_level", F.explode_outer(levels))
+    visits = stacked.where(F.col("_records") > 0).withColumn("_level", F.explode_outer(levels))
     return visits.withColumns({"_cell": cell, "_position": position}).drop("_levels", "_tick")

@@ -1,6 +1,6 @@
 """Running a snapshot load against a stored table."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, replace
 from datetime import datetime
 from functools import partial
@@ -72,11 +72,14 @@ def store_result(draft: Draft, result: LoadResult) -> Draft:
     draft.link(ROWS, stored.part([Fate.KEPT, Fate.WRITTEN], result.target_columns))
     if Fate.CLOSED in stored.folders:
         draft.link(CLOSED_ROWS, stored.part([Fate.CLOSED], result.target_columns))
+    outputs = _reports(result)
+    if result.key_order:
+        outputs[ROWS] = lambda: result.newly_keyed
+    draft.write_all(outputs)
     if result.key_order:
-        draft.write(ROWS, result.newly_keyed)
         draft.properties[LAST_KEY] = result.last_key
     draft.properties[SCHEMA_DRIFT] = asdict(result.drift)
-    return _write_reports(draft, result)
+    return draft
 
 
 def publish_pending_changes(table: Table, result: LoadResult) -> Version:
@@ -84,7 +87,7 @@ def publish_pending_changes(table: Table, result: LoadResult) -> Version:
     draft = table.draft()
     if result.quarantine_columns:
         result = replace(result, outcome=draft.write_split(result.reported, FATE).rows)
-    return _write_reports(draft, result).commit()
+    return draft.write_all(_reports(result)).commit()
 
 
 def publish_feeds(table: Table, changes: DataFrame) -> Version:
@@ -96,12 +99,13 @@ def publish_feeds(table: Table, changes: DataFrame) -> Version:
     return draft.commit()
 
 
-def _write_reports(draft: Draft, result: LoadResult) -> Draft:
+def _reports(result: LoadResult) -> dict[str, Callable[[], DataFrame]]:
+    reports = {}
     if result.change_columns:
-        draft.write(CHANGES, result.changes)
+        reports[CHANGES] = lambda: result.changes
     if result.quarantine_columns:
-        draft.write(QUARANTINE, result.quarantine)
-    return draft
+        reports[QUARANTINE] = lambda: result.quarantine
+    return reports
 
 
 def _advance_clock(draft: Draft, as_of: datetime) -> None:

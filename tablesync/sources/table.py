@@ -8,13 +8,15 @@ not change need not be copied.
 """
 
 import json
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tablesync.concurrency import side_by_side
 from tablesync.errors import NotPublishedError, PublishConflictError
 from tablesync.sources.files import Files, SplitFiles, write_files, write_split
 from tablesync.sources.folders import Folder
@@ -182,6 +184,17 @@ class Draft:
         """Add rows to an output."""
         return self.link(name, write_files(rows, self._data))
 
+    def write_all(self, outputs: Mapping[str, Callable[[], DataFrame]]) -> "Draft":
+        """Build and write several outputs at once, since none alone may fill the cluster."""
+
+        def store(build: Callable[[], DataFrame]) -> Files:
+            return write_files(build(), self._data)
+
+        stored = side_by_side(self.base.spark, [partial(store, b) for b in outputs.values()])
+        for name, files in zip(outputs, stored):
+            self.link(name, files)
+        return self
+
     def write_split(self, rows: DataFrame, column: str) -> SplitFiles:
         """Store rows by the value of ``column``, to be linked to outputs part by part."""
         return write_split(rows, self._data, column)
