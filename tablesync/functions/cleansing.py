@@ -80,7 +80,7 @@ def register_sql_functions(spark: SparkSession) -> None:
     The function is a SQL expression that Spark inlines. With literal arguments it folds to the
     plan that ``clean_text`` builds; class and action may also come from columns.
     """
-    named = " ".join(f"WHEN '{name}' THEN r'{body}'" for name, body in NAMED_CLASSES.items())
+    named = " ".join(f"WHEN '{name}' THEN r'{bracket_body(name)}'" for name in NAMED_CLASSES)
     members = rf"""
         CASE lower(char_class) {named} ELSE CASE
             WHEN char_class <> '' AND char_class NOT LIKE ':%:'

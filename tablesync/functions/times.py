@@ -49,7 +49,6 @@ def time_text(moment: Column) -> Column:
 
     ``date_format`` would pass through the session's zone and move times in a daylight-saving gap.
     """
-    seconds = F.extract(F.lit("second"), moment)
-    widths = [(F.hour(moment), 2), (F.minute(moment), 2), (seconds, 9)]
-    clock = F.concat_ws(":", *[F.lpad(part.cast("string"), width, "0") for part, width in widths])
-    return F.concat(moment.cast("date").cast("string"), F.lit(" "), clock)
+    whole_seconds = len("yyyy-MM-dd HH:mm:ss")
+    padded = F.rpad(moment.cast("string"), whole_seconds + len(".SSSSSS"), "0")
+    return F.overlay(padded, F.lit("."), whole_seconds + 1)
