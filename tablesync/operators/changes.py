@@ -1,4 +1,4 @@
-"""Looking at the changes between a source and a target without applying them."""
+"""Change sets: finding the changes between two tables now, and applying them later or elsewhere."""
 
 from collections.abc import Sequence
 
@@ -10,6 +10,7 @@ from tablesync.functions.checksums import portable_checksum
 from tablesync.functions.cleansing import clean_text
 from tablesync.functions.detectors import differs
 from tablesync.operators.dimension import CHANGED, SOURCE_KEY, TARGET_KEY
+from tablesync.operators.edits import EditFeed, apply_edits
 from tablesync.operators.matching import (
     NEW,
     OLD,
@@ -119,6 +120,42 @@ def _change_kind(name: str) -> Column:
     )
 
 
+def apply_row_images(
+    target: DataFrame,
+    changes: DataFrame,
+    keys: Sequence[str],
+    actions: Sequence[str] = tuple(Action),
+    soft_deletes: bool = False,
+) -> DataFrame:
+    """A target with a status column after the chosen ``actions`` of ``Comparison.row_images``."""
+    feed = EditFeed(keys, _imaged_columns(changes, keys), ACTION)
+    edits = changes.where(F.col(ACTION).isin(*actions)).select(
+        *keys,
+        ACTION,
+        *[F.col(f"new_{name}").alias(name) for name in feed.values],
+        *[F.lit(0).alias(name) for name in feed.order],
+    )
+    return apply_edits(target, edits, feed, soft_deletes)
+
+
+def inverted(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The row images that undo the given ones."""
+    action = F.col(ACTION)
+    swaps = {
+        ACTION: F.when(action == Action.INSERT, Action.DELETE)
+        .when(action == Action.DELETE, Action.INSERT)
+        .otherwise(action)
+    }
+    for name in _imaged_columns(changes, keys):
+        swaps |= {f"old_{name}": F.col(f"new_{name}"), f"new_{name}": F.col(f"old_{name}")}
+    return changes.withColumns(swaps)
+
+
+def _imaged_columns(changes: DataFrame, keys: Sequence[str]) -> list[str]:
+    images = changes.drop(*keys).columns
+    return [name.removeprefix("new_") for name in images if name.startswith("new_")]
+
+
 def resolve_xref(
     xref: DataFrame,
     source: DataFrame,

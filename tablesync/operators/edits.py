@@ -113,7 +113,7 @@ def history_from_edits(edits: DataFrame, feed: EditFeed) -> DataFrame:
     is empty.
     """
     order = KeyOrder(edits, feed.keys, [feed.time])
-    state = F.when(~feed.deletes, row_state(edits.schema[name] for name in feed.values))
+    state = _state_after(edits, feed)
     counted = latest_per_key(edits.select(*feed.columns), [*feed.keys, feed.time], [feed.edit_id])
     effective = order.scan(counted, _before=previous_row(state.alias("state"))).where(
         ~state.eqNullSafe(F.col("_before.state"))
@@ -125,3 +125,33 @@ def history_from_edits(edits: DataFrame, feed: EditFeed) -> DataFrame:
         .withColumns({VALID_FROM: F.col(feed.time), **ending(valid_to, ~F.col("_after.deletes"))})
         .select(*feed.keys, *feed.values, STATUS, VALID_FROM, VALID_TO, IS_CURRENT)
     )
+
+
+def contradictory_edits(start: DataFrame, edits: DataFrame, feed: EditFeed) -> DataFrame:
+    """The edits that do not fit the row they meet, a sign of lost or misordered ones.
+
+    Beginning with the table ``start``, each gets the ``fault`` insert_of_present, update_of_absent,
+    delete_of_absent or no_change.
+    """
+    order = KeyOrder(edits, feed.keys, feed.order)
+    stacked = start.select(*feed.keys, *feed.values).unionByName(
+        edits.select(*feed.columns).distinct(), allowMissingColumns=True
+    )
+    state = _state_after(stacked, feed)
+    before, inserts = F.col("_before.state"), F.col(feed.action) == Action.INSERT
+    fault = (
+        F.when(inserts, F.when(before.isNotNull(), "insert_of_present"))
+        .when(before.isNull() & feed.deletes, "delete_of_absent")
+        .when(before.isNull(), "update_of_absent")
+        .when(before == state, "no_change")
+    )
+    return (
+        order.scan(stacked, _before=previous_row(state.alias("state")))
+        .select(feed.edit_id, *feed.keys, feed.time, fault.alias("fault"))
+        .dropna(subset=[feed.edit_id, "fault"])
+    )
+
+
+def _state_after(edits: DataFrame, feed: EditFeed) -> Column:
+    """A key's values after an edit; null if it is absent."""
+    return F.when(~feed.deletes, row_state(edits.schema[name] for name in feed.values))

@@ -1,4 +1,4 @@
-"""Working with keys: finding unknown ones, refusing repeated ones, and handing out new ones."""
+"""Working with keys: finding unknown ones, looking up members, and refusing repeats."""
 
 from collections.abc import Sequence
 
@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tablesync.conventions import SURROGATE_KEY
 from tablesync.errors import RepeatedKeyError
 from tablesync.operators.matching import Matching
-from tablesync.operators.numbering import Numbered, number_rows
 from tablesync.operators.skew import any_null, lookup
 
 
@@ -22,11 +21,20 @@ def highest_key(target: DataFrame) -> int:
     return target.agg(F.coalesce(F.max(SURROGATE_KEY), F.lit(0))).first()[0]
 
 
-def assign_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str], after: int) -> Numbered:
-    """Number the complete keys of ``rows`` that ``known`` lacks, in key order, from ``after`` on."""
-    candidates = rows.select(*keys).where(~any_null(keys)).distinct()
-    unknown = candidates.join(known.select(*keys).distinct(), list(keys), "left_anti")
-    return number_rows(unknown, keys, SURROGATE_KEY, after)
+def unknown_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct complete keys of ``rows`` that ``known`` lacks, in one aggregation."""
+    candidates = rows.select(*keys, F.lit(False).alias("_known")).where(~any_null(keys))
+    both = candidates.union(known.select(*keys, F.lit(True)))
+    judged = both.groupBy(*keys).agg(F.bool_or("_known").alias("_known"))
+    return judged.where(~F.col("_known")).drop("_known")
+
+
+def with_member_keys(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], name: str
+) -> DataFrame:
+    """Give each fact the surrogate key of its member, or null. Of namesakes, the newest counts."""
+    members = dimension.groupBy(*keys).agg(F.max(SURROGATE_KEY).alias(name))
+    return lookup(facts, members, keys).select(*facts.columns, name)
 
 
 def require_unique_keys(rows: DataFrame, matching: Matching, role: str) -> None:

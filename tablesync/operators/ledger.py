@@ -44,6 +44,27 @@ def history_from_snapshots(archive: Archive, tracked: Sequence[str] | None = Non
     return _dated(runs, archive.calendar).select(*archive.feed.data, STATUS, *_VALIDITY)
 
 
+def with_previous_value(archive: Archive, column: str) -> DataFrame:
+    """The newest snapshot as a type-3 dimension: ``previous_<column>``, and when it was replaced.
+
+    ``replaced_at`` is null for a key that has only ever had one value. Absence is not a value.
+    """
+    sightings, group = archive.sightings()
+    order = along(group)
+    before = F.lag(F.struct(column)).over(order)
+    change = F.when(F.col("_before") != F.struct(column), F.struct(START, "_before"))
+    latest = (
+        sightings.withColumn("_before", before)
+        .withColumn("_change", F.max(change).over(order))
+        .where(F.col(STOP) == archive.calendar.end)
+    )
+    return latest.select(
+        *archive.feed.data,
+        F.col("_change._before")[column].alias(f"previous_{column}"),
+        archive.calendar.instant_of(F.col("_change")[START]).alias("replaced_at"),
+    )
+
+
 @dataclass(frozen=True)
 class Ledger:
     """Runs of equal values, and the snapshots they span. Keys with a null field are left out.

@@ -9,9 +9,11 @@ from tablesync.functions.checksums import portable_checksum
 from tablesync.functions.cleansing import clean_text, email_key
 from tablesync.functions.validity import is_current, is_tombstone
 from tablesync.operators import audits, churn
+from tablesync.operators.digests import compare_by_digest
+from tablesync.operators.edits import contradictory_edits
 from tablesync.operators.identity import likely_renames, linked_clusters
-from tablesync.people import tables
-from tablesync.people.tables import ARRIVED_AT, ATTRIBUTES, EMAIL, KEY, NAME, SNAPSHOTS_BY_KEY
+from tablesync.people import merges, tables
+from tablesync.people.tables import ARRIVED_AT, ATTRIBUTES, EDITS, EMAIL, KEY, NAME
 
 
 def duplicate_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,15 +56,28 @@ def reconcile_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.content_mismatches(live, ATTRIBUTES)
 
 
+def missed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verify by digest a merge that ignores changes to or from null, and list what it missed."""
+    merged = merges.merge_not_equal_hard(spark, data_dir)
+    source = tables.read(spark, data_dir, "person_source")
+    return compare_by_digest(source, merged, KEY).changed_columns()
+
+
+def edit_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the edits that contradict the row they meet, which points to gaps in the feed."""
+    source, edits = (tables.read(spark, data_dir, n) for n in ("person_source", "person_edits"))
+    return contradictory_edits(source, edits, EDITS)
+
+
 def snapshot_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each snapshot's size, its repeated and late rows, and its changes since the last."""
-    archive = tables.read_archive(spark, data_dir, SNAPSHOTS_BY_KEY)
+    archive = tables.read_archive(spark, data_dir, tables.SNAPSHOTS_BY_KEY)
     return churn.churn_report(archive, ARRIVED_AT, late_after=timedelta(hours=24))
 
 
 def returning_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the keys that vanished and came back, which may be left behind as tombstones."""
-    return churn.absences(tables.read_archive(spark, data_dir, SNAPSHOTS_BY_KEY))
+    return churn.absences(tables.read_archive(spark, data_dir, tables.SNAPSHOTS_BY_KEY))
 
 
 def rename_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

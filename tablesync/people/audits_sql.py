@@ -2,6 +2,7 @@
 
 from tablesync.people.common_sql import (
     ANY_DIFFERENCE,
+    ATTRIBUTES,
     CALENDAR,
     INCOMPLETE_NAME,
     SAME_NAME,
@@ -10,6 +11,7 @@ from tablesync.people.common_sql import (
     keeping,
     row_crc32,
 )
+from tablesync.people.merges_sql import MERGE_NOT_EQUAL_HARD
 
 _EMAIL_KEY = f"if(email_address LIKE '%@%', lower({keeping('email_address', '[:graph:]')}), NULL)"
 
@@ -62,6 +64,32 @@ GROUP BY first_name, last_name, email_address
 HAVING NOT (source_rows = mirror_rows AND mirror_rows = dim_rows AND dim_rows = history_rows)
 """
 
+MISSED_CHANGES = f"""
+SELECT sk, 'UPDATE' AS action, concat_ws(',',
+    {", ".join(f"if(s.{name} IS DISTINCT FROM t.{name}, '{name}', NULL)" for name in ATTRIBUTES)}
+) AS changed_columns
+FROM person_source s JOIN ({MERGE_NOT_EQUAL_HARD}) t USING (sk) WHERE {ANY_DIFFERENCE}
+"""
+
+EDIT_FEED_AUDIT = """
+WITH edits AS (
+    SELECT DISTINCT *, if(edit_action = 'DELETE', NULL, [first_name, last_name, email_address]) new
+    FROM person_edits
+),
+met AS (
+    SELECT edits.*, lag(new, 1, start) OVER (PARTITION BY sk ORDER BY edited_at, edit_id) AS old
+    FROM edits
+    LEFT JOIN (SELECT sk, [first_name, last_name, email_address] AS start FROM person_source)
+    USING (sk)
+)
+SELECT edit_id, sk, edited_at,
+       CASE WHEN edit_action = 'INSERT' THEN if(old IS NULL, NULL, 'insert_of_present')
+            WHEN edit_action = 'DELETE' THEN if(old IS NULL, 'delete_of_absent', NULL)
+            WHEN old IS NULL THEN 'update_of_absent'
+            WHEN old IS NOT DISTINCT FROM new THEN 'no_change' END AS fault
+FROM met WHERE fault IS NOT NULL
+"""
+
 SNAPSHOT_CHURN = f"""
 WITH moves AS (
     SELECT coalesce(s.step, t.step + 1) AS step, count(s.sk) AS key_count,

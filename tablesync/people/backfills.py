@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tablesync.operators.archive import Archive
 from tablesync.operators.cleansing import clean_columns
+from tablesync.operators.ledger import with_previous_value
 from tablesync.operators.replay import replay_dimension_loads, replay_history_loads, replay_merges
 from tablesync.people import tables
+from tablesync.people.merges import mirror_load
 from tablesync.people.tables import (
     ARRIVED_AT,
     EMAIL,
@@ -46,6 +48,18 @@ def scd2_load_sequence(
     return with_text_times(backfills.backfill(table, archive, replay_history_loads).rows())
 
 
+def load_sequence(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Merge the snapshots one by one with reviving tombstones, keeping every night's version."""
+    archive = tables.read_archive(spark, data_dir, SNAPSHOTS_BY_KEY)
+    load = mirror_load(soft_deletes=True, revive=True)
+    return backfills.load_in_turn(tables.target(spark, target_dir), archive, load).rows()
+
+
+def scd3_previous_address(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show everyone in the newest snapshot with the address they had before, for forwarding mail."""
+    return with_previous_value(tables.read_archive(spark, data_dir, SNAPSHOTS_BY_KEY), EMAIL)
+
+
 def guarded_load_sequence(
     spark: SparkSession, data_dir: str, target_dir: str | None = None
 ) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from tablesync.people.common_sql import (
     ANY_DIFFERENCE,
-    CALENDAR,
     INCOMPLETE_NAME,
     OPEN_END,
     SAME_NAME,
@@ -90,6 +89,26 @@ SCD2_LOAD_SEQUENCE = with_text_times(
     """
 )
 
+LOAD_SEQUENCE = f"""
+SELECT sk, first_name, last_name, email_address,
+       if(is_current = 'N', 'D', if(count(*) OVER (PARTITION BY sk) > 1, 'U', 'I')) AS status
+FROM {_RUNS_BY_KEY}
+QUALIFY valid_from = max(valid_from) OVER (PARTITION BY sk)
+"""
+
+SCD3_PREVIOUS_ADDRESS = f"""
+WITH seen AS {SIGHTINGS},
+compared AS (
+    SELECT s.*, t.email_address AS previous_email_address, t.step AS previous_step
+    FROM seen s LEFT JOIN seen t ON s.sk = t.sk AND s.email_address IS DISTINCT FROM t.email_address
+    WHERE s.next_at = {OPEN_END}
+    QUALIFY row_number() OVER (PARTITION BY s.sk ORDER BY t.step DESC) = 1
+)
+SELECT sk, first_name, last_name, email_address, previous_email_address,
+       (SELECT min(snapshot_at) FROM seen WHERE sk = c.sk AND step > previous_step) AS replaced_at
+FROM compared c
+"""
+
 GUARDED_LOAD_SEQUENCE = f"""
 WITH RECURSIVE sizes AS (SELECT step, snapshot_at, count(*) AS size FROM {SIGHTINGS} GROUP BY ALL),
 overlap AS (

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from tablesync.conventions import STATUS, STORED_CHECKSUM, Status
 from tablesync.functions.checksums import portable_checksum
 from tablesync.functions.validity import is_tombstone
+from tablesync.operators.changes import apply_row_images, inverted
 from tablesync.operators.edits import history_from_edits
 from tablesync.operators.keys import unmatched_rows
 from tablesync.operators.rows import history_defaults
-from tablesync.people import tables
+from tablesync.people import previews, tables
 from tablesync.people.tables import EDITS, EMAIL, KEY, NAME, TARGET_COLUMNS, with_text_times
 from tablesync.plans import maintenance
 from tablesync.sources.literal import literal_rows
@@ -29,6 +30,23 @@ def apply_changes_soft(
     return _apply_edits(spark, data_dir, target_dir, soft_deletes=True)
 
 
+def apply_change_feeds(
+    spark: SparkSession, data_dir: str, target_dir: str | None = None
+) -> DataFrame:
+    """Bring a replica of the mirror up to date from the three stored feeds, without the register."""
+    changes = previews.route_by_action(spark, data_dir)
+    replica = tables.target_from(spark, data_dir, "person_mirror", target_dir)
+    applied = maintenance.rewrite(replica, lambda rows: apply_row_images(rows, changes, KEY))
+    return applied.rows().select(*TARGET_COLUMNS)
+
+
+def undo_change_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover what the mirror held before a load, from the register and that load's feeds."""
+    undoing = inverted(previews.route_by_action(spark, data_dir), KEY)
+    loaded = tables.read(spark, data_dir, "person_source").withColumn(STATUS, F.lit(Status.INSERTED))
+    return apply_row_images(loaded, undoing, KEY).drop(STATUS)
+
+
 def scd2_from_edits(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Build a history from the edits themselves, which catches changes between two snapshots."""
     history = history_from_edits(tables.read(spark, data_dir, "person_edits"), EDITS)

@@ -7,6 +7,7 @@ from tablesync.people.common_sql import (
     SOURCE_TAKEN_AT,
     with_text_times,
 )
+from tablesync.people.merges_sql import MERGE_NULL_SAFE_HARD
 
 APPLY_CHANGES_HARD = f"""
 SELECT sk, first_name, last_name, email_address, status
@@ -33,6 +34,11 @@ deleted AS (SELECT sk FROM {LAST_EDITS} WHERE edit_action = 'DELETE')
 SELECT * REPLACE (if(sk IN (FROM deleted), 'D', status) AS status) FROM after_writes
 """
 
+# The feeds hold exactly what a merge does.
+APPLY_CHANGE_FEEDS = MERGE_NULL_SAFE_HARD
+
+UNDO_CHANGE_FEEDS = "SELECT sk, first_name, last_name, email_address FROM person_mirror"
+
 SCD2_FROM_EDITS = with_text_times(
     f"""
     WITH counted AS (

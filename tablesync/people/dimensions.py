@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablesync.operators.changes import resolve_xref
 from tablesync.operators.dimension import DimensionLoad
+from tablesync.operators.keys import with_member_keys
 from tablesync.people import tables
-from tablesync.people.tables import NAME
+from tablesync.people.tables import ATTRIBUTES, NAME
 from tablesync.plans.loads import publish_pending_changes, run_load
-from tablesync.plans.maintenance import RESERVED_KEYS, reserve_keys
+from tablesync.plans.maintenance import RESERVED_KEYS, add_inferred_members, reserve_keys
 from tablesync.sources.table import CHANGES
 
 
@@ -69,6 +71,24 @@ def xref_change_set(spark: SparkSession, data_dir: str, target_dir: str | None =
     return publish_pending_changes(tables.target(spark, target_dir), pending).output(CHANGES)
 
 
+def xref_source_lookup(
+    spark: SparkSession, data_dir: str, target_dir: str | None = None
+) -> DataFrame:
+    """Store the dimension's pending changes, and show each with the values on both of its sides."""
+    source, dimension = (tables.read(spark, data_dir, n) for n in ("person_source", "person_dim"))
+    return resolve_xref(xref_change_set(spark, data_dir, target_dir), source, dimension, ATTRIBUTES)
+
+
+def inferred_members(
+    spark: SparkSession, data_dir: str, target_dir: str | None = None
+) -> DataFrame:
+    """Key the notes against the dimension, first adding a bare member for each unknown name."""
+    table = tables.target_from(spark, data_dir, "person_dim", target_dir)
+    notes = tables.read(spark, data_dir, "person_notes").select("note_id", *NAME)
+    dimension = add_inferred_members(table, notes, NAME).rows()
+    return with_member_keys(notes, dimension, NAME, "person_sk")
+
+
 def surrogate_keys(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Reserve the next keys, in name order, for the archive's names that the dimension lacks."""
     table = tables.target_from(spark, data_dir, "person_dim", target_dir)

@@ -1,6 +1,13 @@
 """The results of ``dimensions``, stated for DuckDB."""
 
-from tablesync.people.common_sql import ANY_DIFFERENCE, BY_NAME, INCOMPLETE_NAME, SAME_NAME, lower
+from tablesync.people.common_sql import (
+    ANY_DIFFERENCE,
+    ATTRIBUTES,
+    BY_NAME,
+    INCOMPLETE_NAME,
+    SAME_NAME,
+    lower,
+)
 
 _HIGHEST_KEY = "(SELECT coalesce(max(sk), 0) FROM person_dim)"
 _NEW_ADDRESS = "s.email_address IS DISTINCT FROM t.email_address"
@@ -25,6 +32,16 @@ def _loaded(changed: str = _NEW_ADDRESS, matches: str = SAME_NAME, namesakes: st
     """
 
 
+def _keys_for_unknown_names(table: str) -> str:
+    return f"""
+    SELECT first_name, last_name,
+           {_HIGHEST_KEY} + row_number() OVER (ORDER BY first_name, last_name) AS sk
+    FROM (SELECT first_name, last_name FROM {table} WHERE NOT {INCOMPLETE_NAME}
+          EXCEPT
+          SELECT first_name, last_name FROM person_dim)
+    """
+
+
 def _blind(text: str) -> str:
     return lower(f"rtrim({text}, ' ')")
 
@@ -68,10 +85,18 @@ FROM {counted_source()} s FULL JOIN person_dim t ON {SAME_NAME}
 WHERE s.sk IS NULL OR t.sk IS NULL OR {ANY_DIFFERENCE}
 """
 
-SURROGATE_KEYS = f"""
-SELECT first_name, last_name,
-       {_HIGHEST_KEY} + row_number() OVER (ORDER BY first_name, last_name) AS sk
-FROM (SELECT first_name, last_name FROM person_snapshots WHERE NOT {INCOMPLETE_NAME}
-      EXCEPT
-      SELECT first_name, last_name FROM person_dim)
+XREF_SOURCE_LOOKUP = f"""
+SELECT x.*, {", ".join(f"t.{name} AS old_{name}" for name in ATTRIBUTES)},
+       {", ".join(f"s.{name} AS new_{name}" for name in ATTRIBUTES)}
+FROM ({XREF_CHANGE_SET}) x
+LEFT JOIN person_source s ON s.sk = x.src_sk
+LEFT JOIN person_dim t ON t.sk = x.tgt_sk
+"""
+
+INFERRED_MEMBERS = f"""
+WITH members AS (FROM person_dim UNION ALL BY NAME ({_keys_for_unknown_names("person_notes")}))
+SELECT note_id, first_name, last_name, (SELECT max(sk) FROM members t WHERE {SAME_NAME}) person_sk
+FROM person_notes s
 """
+
+SURROGATE_KEYS = _keys_for_unknown_names("person_snapshots")

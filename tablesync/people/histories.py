@@ -37,6 +37,13 @@ def scd2_checksum(
     return _load(spark, data_dir, target_dir, HistoryLoad(NAME, as_of=as_of, detector="checksum"))
 
 
+def initial_load(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Start a history from nothing: create the table, and open a first version of every name."""
+    table, source = tables.target(spark, target_dir), tables.read(spark, data_dir, "person_source")
+    load = HistoryLoad(NAME, as_of=SOURCE_TAKEN_AT)
+    return with_text_times(run_load(table, source, load, load.as_of.isoformat()).rows())
+
+
 def xref_before_after(
     spark: SparkSession, data_dir: str, target_dir: str | None = None
 ) -> DataFrame:
@@ -100,4 +107,4 @@ def _history(spark: SparkSession, data_dir: str) -> DataFrame:
 def _load(spark: SparkSession, data_dir: str, target_dir: str | None, load: HistoryLoad) -> DataFrame:
     table = tables.target_from(spark, data_dir, "person_history", target_dir)
     source = tables.read(spark, data_dir, "person_source")
-    return with_text_times(run_load(table, source, load).rows())
+    return with_text_times(run_load(table, source, load, load.as_of.isoformat()).rows())

@@ -8,7 +8,7 @@ from tablesync.people.common_sql import (
     SOURCE_TAKEN_AT,
     with_text_times,
 )
-from tablesync.people.dimensions_sql import counted_source
+from tablesync.people.dimensions_sql import FULL_RELOAD, counted_source
 
 
 def _state_at(moment: str) -> str:
@@ -49,6 +49,13 @@ SCD2_NULL_SAFE = with_text_times(
 # A good checksum misses nothing.
 SCD2_CHECKSUM = SCD2_NULL_SAFE
 
+INITIAL_LOAD = with_text_times(
+    f"""
+    SELECT *, {SOURCE_TAKEN_AT} AS valid_from, {OPEN_END} AS valid_to, 'Y' AS is_current
+    FROM ({FULL_RELOAD})
+    """
+)
+
 XREF_BEFORE_AFTER = f"""
 SELECT t.sk AS tgt_sk, s.sk AS src_sk, s.first_name, s.last_name,
        t.email_address AS old_email_address, s.email_address AS new_email_address

@@ -1,16 +1,14 @@
 """Looking at what a load would find, without applying anything."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tablesync.conventions import ACTION, Action
 from tablesync.functions.checksums import row_fingerprint
 from tablesync.operators.changes import Comparison
 from tablesync.operators.keys import unmatched_rows
 from tablesync.operators.matching import Matching
 from tablesync.people import tables
 from tablesync.people.tables import ATTRIBUTES, KEY, NAME
-from tablesync.plans.loads import publish_feeds
+from tablesync.plans.loads import publish_feeds, read_feeds
 
 
 def classify_actions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,8 +20,7 @@ def route_by_action(spark: SparkSession, data_dir: str, target_dir: str | None =
     """Publish separate insert, update and delete feeds with the key and both row images."""
     changes = _against_mirror(spark, data_dir).row_images()
     feeds = publish_feeds(tables.target(spark, target_dir), changes)
-    inserts, updates, deletes = (feeds.output(a.lower()).withColumn(ACTION, F.lit(a)) for a in Action)
-    return inserts.union(updates).union(deletes).select(*changes.columns)
+    return read_feeds(feeds).select(*changes.columns)
 
 
 def detector_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

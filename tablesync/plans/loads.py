@@ -3,9 +3,10 @@
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, replace
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tablesync.concurrency import side_by_side
 from tablesync.conventions import ACTION, Action
@@ -99,6 +100,12 @@ def publish_feeds(table: Table, changes: DataFrame) -> Version:
     return draft.commit()
 
 
+def read_feeds(version: Version) -> DataFrame:
+    """The changes that ``publish_feeds`` stored, with their action."""
+    feeds = [version.output(action.lower()).withColumn(ACTION, F.lit(action)) for action in Action]
+    return reduce(DataFrame.union, feeds)
+
+
 def _reports(result: LoadResult) -> dict[str, Callable[[], DataFrame]]:
     reports = {}
     if result.change_columns:

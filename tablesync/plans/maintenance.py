@@ -7,12 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from tablesync.conventions import REASON, SURROGATE_KEY
-from tablesync.functions.comparable import row_state
+from tablesync.conventions import REASON, STATUS, SURROGATE_KEY, Status
+from tablesync.functions.comparable import comparable
 from tablesync.operators import upkeep
 from tablesync.operators.calendar import Calendar
 from tablesync.operators.edits import EditFeed, apply_edits
-from tablesync.operators.keys import assign_keys, highest_key
+from tablesync.operators.keys import highest_key, unknown_keys
 from tablesync.operators.numbering import number_rows
 from tablesync.operators.rows import delete_rows, update_rows, with_defaults
 from tablesync.plans.backfills import SNAPSHOTS, snapshots_in
@@ -61,9 +61,8 @@ def append_rows(
     for batch in batches:
         rows = with_defaults(batch, schema, defaults or {})
         if LAST_KEY in draft.properties and SURROGATE_KEY not in batch.columns:
-            order = [row_state(schema[name] for name in batch.columns)]
-            rows, last = number_rows(rows, order, SURROGATE_KEY, draft.properties[LAST_KEY])
-            draft.properties[LAST_KEY] = last
+            order = [comparable(F.col(name), schema[name].dataType) for name in batch.columns]
+            rows = _with_next_keys(draft, rows, order)
         elif LAST_KEY in draft.properties:
             draft.properties[LAST_KEY] = max(draft.properties[LAST_KEY], highest_key(rows))
         draft.write(APPENDED, rows)
@@ -79,11 +78,19 @@ def reserve_keys(table: Table, rows: DataFrame, keys: Sequence[str]) -> Version:
     known = draft.base.rows().select(*keys)
     if RESERVED_KEYS in draft.base.outputs:
         known = known.union(draft.read(RESERVED_KEYS).select(*keys))
-    reserved, last = assign_keys(rows, known, keys, after=draft.properties[LAST_KEY])
-    draft.properties[LAST_KEY] = last
+    reserved = _with_next_keys(draft, unknown_keys(rows, known, keys), keys)
     return draft.write(RESERVED_KEYS, reserved).commit()
 
 
+def add_inferred_members(table: Table, facts: DataFrame, keys: Sequence[str]) -> Version:
+    """Add a bare member for each key that facts mention before the dimension has it.
+
+    The facts can then be keyed at once. The load that brings the real row updates the member.
+    """
+    members = unknown_keys(facts, table.read(), keys)
+    return append_rows(table, [members], {STATUS: F.lit(Status.INSERTED)})
+
+
 def repair_history(table: Table, keys: Sequence[str]) -> Version:
     """Remove a history's overlaps and wrong flags, and quarantine the versions that had to go."""
     draft = _draft_keeping_last_key(table)
@@ -136,6 +143,12 @@ def purge_history(table: Table, keys: Sequence[str], limit: datetime) -> Version
     return rewrite(table, lambda history: upkeep.without_departed(history, keys, limit))
 
 
+def _with_next_keys(draft: Draft, rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    numbered = number_rows(rows, order, SURROGATE_KEY, after=draft.properties[LAST_KEY])
+    draft.properties[LAST_KEY] = numbered.last
+    return numbered.rows
+
+
 def _draft_keeping_last_key(table: Table) -> Draft:
     """A draft that knows the highest surrogate key even if the row that has it is about to go."""
     draft = table.draft()
