@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tablesync.conventions import SNAPSHOT_AT
 from tablesync.errors import InvalidLoadError
-from tablesync.functions.times import instant
 from tablesync.operators.archive import Archive, SnapshotFeed
 from tablesync.operators.calendar import Calendar, collect_per_snapshot
 from tablesync.operators.churn import churn_between_steps
@@ -61,11 +60,11 @@ def load_in_turn(table: Table, archive: Archive, load: Load) -> Version:
 
     This is slower than ``backfill``, but takes any load, with any detector and delete policy.
     """
-    for moment in _pending(table.latest(), archive.calendar):
-        rows = archive.rows.where(F.col(SNAPSHOT_AT) == instant(moment))
-        snapshot = rows.select(*archive.feed.columns).drop(SNAPSHOT_AT).distinct()
-        dated = replace(load, as_of=moment) if isinstance(load, HistoryLoad) else load
-        _record(stage_load(table, snapshot, dated), Calendar([moment])).commit()
+    for batch in _pending_batches(table, archive.calendar, size=1):
+        rows = archive.only(batch).rows.select(*archive.feed.columns)
+        if isinstance(load, HistoryLoad):
+            load = replace(load, as_of=max(batch, default=datetime.min))
+        _record(stage_load(table, rows.drop(SNAPSHOT_AT).distinct(), load), batch).commit()
     return table.latest()
 
 
@@ -140,18 +139,14 @@ def load_in_arrival_order(
     return table.latest()
 
 
-def _pending(version: Version, calendar: Calendar) -> Calendar:
-    loaded = snapshots_in(version)
-    pending = calendar - loaded - Calendar.parse(version.properties.get(REFUSED, []))
-    if loaded and pending and min(pending) < max(loaded):
-        raise InvalidLoadError(f"snapshot {min(pending)} is older than the loaded {max(loaded)}")
-    return pending
-
-
 def _pending_batches(table: Table, calendar: Calendar, size: int) -> list[Calendar]:
     """The batches still to load. A new table gets at least one, so that it exists afterwards."""
     latest = table.latest()
-    return _pending(latest, calendar).batches(size) or ([] if latest.number else [Calendar()])
+    loaded = snapshots_in(latest)
+    pending = calendar - loaded - Calendar.parse(latest.properties.get(REFUSED, []))
+    if loaded and pending and min(pending) < max(loaded):
+        raise InvalidLoadError(f"snapshot {min(pending)} is older than the loaded {max(loaded)}")
+    return pending.batches(size) or ([] if latest.number else [Calendar()])
 
 
 def _replay_into(draft: Draft, archive: Archive, replay: Replay) -> Draft:
