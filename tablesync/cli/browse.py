@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from tablesync.cli import options
 from tablesync.people.catalog import all_jobs
 from tablesync.sources.table import Table
+from tablesync.streaming.edits import EDIT_FEED, live_copy
 
 
 def add_commands(commands) -> None:
@@ -50,7 +51,10 @@ def _show(spark: SparkSession, args: Namespace) -> None:
     """Print some rows of a table, of one of its other outputs, or of an earlier version."""
     table = Table(spark, args.target)
     version = table.latest() if args.version is None else table.version(args.version)
-    rows = version.rows() if args.output is None else version.output(args.output)
+    if args.output is not None:
+        rows = version.output(args.output)
+    else:
+        rows = live_copy(version) if EDIT_FEED in version.properties else version.rows()
     rows.show(args.rows, truncate=50)
 
 

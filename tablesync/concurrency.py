@@ -13,7 +13,7 @@ _MAX_THREADS = 8
 
 
 def side_by_side(spark: SparkSession, tasks: Iterable[Callable[[], Result]]) -> list[Result]:
-    """Run all tasks to their end, in the caller's job group; then raise the first failure, if any."""
+    """Run all tasks to their end, in the caller's job group; then raise the first failure."""
     with ThreadPoolExecutor(_MAX_THREADS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
     return [future.result() for future in running]

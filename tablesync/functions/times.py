@@ -39,7 +39,7 @@ def epoch_micros(moment: Column) -> Column:
 
 
 def start_of_hour(moment: Column) -> Column:
-    """The full hour at or before ``moment``. ``date_trunc`` would pass through the session's zone."""
+    """The full hour at or before ``moment``. ``date_trunc`` would use the session's zone."""
     midnight = moment.cast("date").cast("timestamp_ntz")
     return midnight + (moment - midnight).cast("interval hour")
 

@@ -11,7 +11,7 @@ from tablesync.operators.calendar import Calendar
 from tablesync.operators.matching import SOURCE_ID
 from tablesync.operators.schemas import require_columns
 from tablesync.operators.skew import any_null, isolate_incomplete_keys, with_group_aggregates
-from tablesync.operators.timeline import START, STOP, one_per_start, thin_hot_keys
+from tablesync.operators.timeline import START, STOP, at_step_zero, one_per_start, thin_hot_keys
 
 
 @dataclass(frozen=True)
@@ -78,9 +78,8 @@ class Archive:
         """
         pieces, group = self.pieces(), list(self.feed.keys)
         if before is not None:
-            at_start = {START: F.lit(0), STOP: F.lit(1)}
-            at_start |= {name: F.col(SURROGATE_KEY) for name in self.feed.rank}
-            pieces = pieces.unionByName(before.withColumns(at_start), allowMissingColumns=True)
+            before = before.withColumns({name: F.col(SURROGATE_KEY) for name in self.feed.rank})
+            pieces = pieces.unionByName(at_step_zero(before), allowMissingColumns=True)
         if self.feed.source_id:
             pieces, group = isolate_incomplete_keys(pieces, group, F.struct(START, SOURCE_ID))
         pieces = thin_hot_keys(pieces, group, self.feed.rank)

@@ -20,6 +20,8 @@ _THETA_BITS = 18
 _HLL_BITS = 14
 # Theta sketches are merged in two stages, so that no task receives one from every other task.
 _SKETCHES_PER_MERGE = 256
+# The smaller sketches are merged in one stage, from at most this many tasks.
+_MAX_SKETCHING_TASKS = 8192
 # A frequent-items sketch of this size is off by under 0.1% of the rows.
 _TRACKED_VALUES = 4096
 
@@ -77,7 +79,8 @@ def key_profile(
         )
 
     profiles = F.array(*[profile(name, columns) for name, columns in candidates.items()])
-    return rows.groupBy(*by).agg(profiles.alias("profiles")).select(*by, F.inline("profiles"))
+    profiled = rows.coalesce(_MAX_SKETCHING_TASKS).groupBy(*by).agg(profiles.alias("profiles"))
+    return profiled.select(*by, F.inline("profiles"))
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:
@@ -93,7 +96,8 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01
     ]
     by_column = F.map_from_arrays(F.lit(list(columns)), F.array(*sketches))
     return (
-        rows.agg(F.count("*").alias("total"), by_column.alias("by_column"))
+        rows.coalesce(_MAX_SKETCHING_TASKS)
+        .agg(F.count("*").alias("total"), by_column.alias("by_column"))
         .select("total", F.explode("by_column").alias("column_name", "top"))
         .select("total", "column_name", F.inline("top").alias("key_value", "row_count"))
         .where(F.col("key_value").isNotNull())
@@ -112,6 +116,7 @@ def lifetime_percentiles(history: DataFrame, percents: Sequence[int]) -> DataFra
     by_percent = F.map_from_arrays(F.lit(list(percents)), lifetimes)
     return (
         history.where(ever_held() & (F.col(VALID_TO) < open_end()))
+        .coalesce(_MAX_SKETCHING_TASKS)
         .groupBy(STATUS)
         .agg(F.count("*").alias("version_count"), by_percent.alias("by_percent"))
         .select(STATUS, "version_count", F.explode("by_percent").alias("percent", "lifetime_days"))

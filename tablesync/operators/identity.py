@@ -9,37 +9,43 @@ from tablesync.conventions import SURROGATE_KEY, VALID_FROM, VALID_TO
 from tablesync.functions.validity import ever_held, is_tombstone
 from tablesync.operators.dimension import SOURCE_KEY, TARGET_KEY
 from tablesync.operators.graph import chain_ends, components
-from tablesync.operators.keys import unmatched_rows
-from tablesync.operators.skew import any_null, lookup, with_group_aggregates
+from tablesync.operators.skew import (
+    any_null,
+    isolate_incomplete_keys,
+    lookup,
+    with_group_aggregates,
+)
 
 
 def likely_renames(
     source: DataFrame,
     target: DataFrame,
     keys: Sequence[str],
-    evidence: str,
+    evidence: Column,
     source_id: str = SURROGATE_KEY,
 ) -> DataFrame:
-    """Pair a live row that a load would delete with one it would insert, by column ``evidence``.
+    """Pair a live row that a load would delete with one that it would insert, by ``evidence``.
 
     Only a value that exactly one leaver and one joiner have proves anything; null proves nothing.
     """
-    leavers = unmatched_rows(target.where(~is_tombstone()).dropna(subset=evidence), source, keys)
-    joiners = unmatched_rows(source.dropna(subset=evidence), target, keys)
+    stacked = source.withColumnRenamed(source_id, SOURCE_KEY).unionByName(
+        target.withColumnRenamed(SURROGATE_KEY, TARGET_KEY), allowMissingColumns=True
+    )
+    stacked, group = isolate_incomplete_keys(stacked, keys, F.struct(SOURCE_KEY, TARGET_KEY))
+    sizes = {"_in_source": F.count(SOURCE_KEY), "_in_target": F.count(TARGET_KEY)}
+    unmatched = with_group_aggregates(stacked, group, sizes).where(F.least(*sizes) == 0)
 
-    def side(rows: DataFrame, row_id: Column, prefix: str) -> DataFrame:
-        key_fields = [F.col(key).alias(f"{prefix}_{key}") for key in keys]
-        return rows.select(evidence, F.struct(row_id, *key_fields).alias(prefix))
+    def only_row(row_id: str, prefix: str) -> Column:
+        named = [F.col(key).alias(f"{prefix}_{key}") for key in keys]
+        return F.max_by(F.struct(row_id, *named), row_id).alias(prefix)
 
-    old = side(leavers, F.col(SURROGATE_KEY).alias(TARGET_KEY), "old")
-    new = side(joiners, F.col(source_id).alias(SOURCE_KEY), "new")
-    one_of_each = (F.count("old") == 1) & (F.count("new") == 1)
+    one_of_each = (F.count(TARGET_KEY) == 1) & (F.count(SOURCE_KEY) == 1)
     return (
-        old.unionByName(new, allowMissingColumns=True)
-        .groupBy(evidence)
-        .agg(F.max("old").alias("old"), F.max("new").alias("new"), one_of_each.alias("proven"))
-        .where("proven")
-        .select(evidence, "old.*", "new.*")
+        unmatched.where(~is_tombstone())
+        .groupBy(evidence.alias("evidence"))
+        .agg(only_row(TARGET_KEY, "old"), only_row(SOURCE_KEY, "new"), one_of_each.alias("proven"))
+        .where(F.col("proven") & F.col("evidence").isNotNull())
+        .select("evidence", "old.*", "new.*")
     )
 
 
@@ -52,11 +58,11 @@ def lineage(history: DataFrame, keys: Sequence[str], rename_evidence: Column) ->
     """
 
     def handles(moment: str, evidence: Column) -> Column:
-        key = F.when(~any_null(keys), F.struct(*keys))
-        by_key = F.struct(F.col(moment).alias("at"), key.alias("key"), F.lit(None).alias("evidence"))
-        by_evidence = by_key.withField("key", F.lit(None)).withField("evidence", evidence)
-        usable = [F.when(key.isNotNull(), by_key), F.when(evidence.isNotNull(), by_evidence)]
-        return F.explode(F.array(*usable)).alias("handle")
+        """A row for each value by which a version is linked at ``moment``; null for a null."""
+        ways = {"key": F.when(~any_null(keys), F.struct(*keys)), "evidence": evidence}
+        blank = F.struct(F.col(moment).alias("at"), *[F.lit(None).alias(way) for way in ways])
+        found = [F.when(value.isNotNull(), blank.withField(w, value)) for w, value in ways.items()]
+        return F.explode(F.array(*found)).alias("handle")
 
     offers = (
         history.select(SURROGATE_KEY, handles(VALID_FROM, rename_evidence))

@@ -22,6 +22,7 @@ from tablesync.operators.timeline import (
     START,
     STOP,
     along,
+    at_step_zero,
     cut_to,
     join_runs,
     one_per_start,
@@ -120,7 +121,7 @@ class Ledger:
         Only a key's last run and the one before it matter. A tombstone that returns unchanged
         stays a tombstone.
         """
-        at_start = start.select(*self.feed.data, STATUS, F.lit(0).alias(START), F.lit(1).alias(STOP))
+        at_start = at_step_zero(start.select(*self.feed.data, STATUS))
         runs = self._runs(self.calendar).unionByName(at_start, allowMissingColumns=True)
         order = along(self.feed.keys)
         state = row_state(runs.schema[name] for name in self.feed.values)

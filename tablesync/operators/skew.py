@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
+from tablesync.sources.sizes import input_bytes
+
 # The session setting for the number of rows from which a key counts as hot.
 HOT_KEY_ROWS = "spark.tablesync.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 50_000
@@ -26,9 +28,6 @@ _SAMPLES_AT_THRESHOLD = 32
 # A whole table that is no larger than a threshold's worth of such rows is not worth sampling.
 _TYPICAL_ROW_BYTES = 64
 
-# Below this many bytes for each core, a Parquet table has fewer row groups than there are cores.
-_BUSY_CORE_BYTES = 32 << 20
-
 Route = Callable[[DataFrame], DataFrame]
 
 
@@ -65,22 +64,11 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's estimate of a table's size, from file sizes. It is huge where Spark cannot tell."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def spread_if_small(rows: DataFrame) -> DataFrame:
-    """Spread a table over all cores, ahead of costly work on each row, if its scan would not."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if estimated_bytes(rows) < cores * _BUSY_CORE_BYTES else rows
-
-
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Find the hot keys in one pass that reads only the key columns."""
     none = HotKeys(tuple(rows.schema[key] for key in keys))
     threshold = hot_key_rows(rows.sparkSession)
-    if estimated_bytes(rows) < threshold * _TYPICAL_ROW_BYTES:
+    if input_bytes(rows) < threshold * _TYPICAL_ROW_BYTES:
         return none
     rate = min(1.0, _SAMPLES_AT_THRESHOLD / threshold)
     found = (
@@ -124,9 +112,9 @@ def with_group_aggregates(
 ) -> DataFrame:
     """Give every row aggregates of its whole group, like ``over(partitionBy(keys))``.
 
-    Each step maps new column names to aggregates and may use the columns of earlier steps. The
-    rows of hot keys are not shuffled: they are aggregated where they lie, and the one result row
-    for each hot key is broadcast back to them.
+    Each step maps new column names to single aggregate calls, which may use the columns of earlier
+    steps. The rows of hot keys are not shuffled: they are aggregated where they lie, and the one
+    result row for each hot key is broadcast back to them.
     """
     hot = find_hot_keys(rows, keys) if hot is None else hot
     return hot.route(

@@ -26,6 +26,11 @@ def along(keys: Sequence[str], *ties: str) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(START, *ties)
 
 
+def at_step_zero(target: DataFrame) -> DataFrame:
+    """A target's rows as pieces for the time before the first snapshot."""
+    return target.withColumns({START: F.lit(0), STOP: F.lit(1)})
+
+
 def thin_hot_keys(pieces: DataFrame, keys: Sequence[str], rank: Sequence[str]) -> DataFrame:
     """Do ``one_per_start`` early for hot keys, before their rows would meet in one task."""
     return find_hot_keys(pieces, keys).route(
@@ -73,9 +78,9 @@ def join_runs(
 
 def cut_to(pieces: DataFrame, stretches: Sequence[tuple[int, int]]) -> DataFrame:
     """The parts of the pieces that lie inside the given ranges of steps."""
-    stretch = F.col("_stretch")
+    all_stretches, stretch = constant_array(stretches, ArrayType(IntegerType())), F.col("_stretch")
     return (
-        pieces.withColumn("_stretch", F.explode(constant_array(stretches, ArrayType(IntegerType()))))
+        pieces.withColumn("_stretch", F.explode(all_stretches))
         .withColumns({START: F.greatest(START, stretch[0]), STOP: F.least(STOP, stretch[1])})
         .where(F.col(START) < F.col(STOP))
         .drop("_stretch")

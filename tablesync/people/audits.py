@@ -21,7 +21,7 @@ def duplicate_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
     To have a load refuse them instead, give it ``refuse_repeated_keys``.
     """
-    source, dimension = (tables.read(spark, data_dir, n) for n in ("person_source", "person_dim"))
+    source, dimension = tables.read_all(spark, data_dir, "person_source", "person_dim")
     repeated = audits.repeated_keys(source, dimension, NAME, [EMAIL])
     return repeated.withColumnRenamed("source_variants", "source_emails")
 
@@ -35,7 +35,7 @@ def cleaned_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def checksum_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find different addresses with one CRC-32, to judge whether 32 bits can detect changes."""
-    source, mirror = (tables.read(spark, data_dir, n) for n in ("person_source", "person_mirror"))
+    source, mirror = tables.read_all(spark, data_dir, "person_source", "person_mirror")
     addresses = source.select(EMAIL).union(mirror.select(EMAIL)).dropna()
     return audits.colliding_values(addresses, [EMAIL], portable_checksum([F.col(EMAIL)]))
 
@@ -65,7 +65,7 @@ def missed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def edit_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the edits that contradict the row they meet, which points to gaps in the feed."""
-    source, edits = (tables.read(spark, data_dir, n) for n in ("person_source", "person_edits"))
+    source, edits = tables.read_all(spark, data_dir, "person_source", "person_edits")
     return contradictory_edits(source, edits, EDITS)
 
 
@@ -82,11 +82,9 @@ def returning_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rename_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spot renames, which a load by name takes for a delete and an insert, by their address."""
-    source, dimension = (
-        tables.read(spark, data_dir, name).withColumn("email_key", email_key(EMAIL))
-        for name in ("person_source", "person_dim")
-    )
-    return likely_renames(source, dimension, NAME, "email_key")
+    source, dimension = tables.read_all(spark, data_dir, "person_source", "person_dim")
+    renames = likely_renames(source, dimension, NAME, email_key(EMAIL))
+    return renames.withColumnRenamed("evidence", "email_key")
 
 
 def duplicate_person_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

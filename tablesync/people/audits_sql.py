@@ -139,7 +139,8 @@ spokes AS (
 ),
 links AS (SELECT sk, hub AS other FROM spokes UNION SELECT hub, sk FROM spokes),
 reached AS (
-    SELECT sk, sk AS origin FROM person_source WHERE sk NOT IN (SELECT sk FROM spokes WHERE hub < sk)
+    SELECT sk, sk AS origin FROM person_source
+    WHERE sk NOT IN (SELECT sk FROM spokes WHERE hub < sk)
     UNION
     SELECT other, origin FROM reached JOIN links USING (sk) WHERE other > origin
 )

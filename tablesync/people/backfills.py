@@ -56,7 +56,7 @@ def load_sequence(spark: SparkSession, data_dir: str, target_dir: str | None = N
 
 
 def scd3_previous_address(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show everyone in the newest snapshot with the address they had before, for forwarding mail."""
+    """Show everyone in the newest snapshot with the address they had before (type 3)."""
     return with_previous_value(tables.read_archive(spark, data_dir, SNAPSHOTS_BY_KEY), EMAIL)
 
 

@@ -57,6 +57,7 @@ def _tidy(text: str) -> str:
     return f"trim({keeping(text, '[:print:]')}, ' ')"
 
 
+_LAST_ADDRESS = "arg_max_null(email_address, step) AS last_address"
 _RUNS_BY_KEY = _runs(SIGHTINGS, "sk, first_name, last_name, email_address")
 
 MERGE_LOAD_SEQUENCE = f"""
@@ -70,8 +71,7 @@ FROM runs t WHERE is_current = 'Y'
 _STAYS = _runs(
     _counted(SIGHTINGS),
     "first_name, last_name, alone",
-    """arg_min(sk, step) AS first_sk, arg_max_null(email_address, step) AS last_address,
-       count(DISTINCT [email_address]) AS addresses""",
+    f"arg_min(sk, step) AS first_sk, count(DISTINCT [email_address]) AS addresses, {_LAST_ADDRESS}",
 )
 
 XREF_LOAD_SEQUENCE = f"""
@@ -133,8 +133,9 @@ SELECT * EXCLUDE (step, standing) FROM offers
 
 SCD2_TRACKED_COLUMNS = with_text_times(
     f"""
-    SELECT sk, first_name, last_name, address AS email_address, valid_from, valid_to, is_current
-    FROM {_runs(SIGHTINGS, "sk, first_name, last_name", "arg_max_null(email_address, step) address")}
+    SELECT sk, first_name, last_name, last_address AS email_address,
+           valid_from, valid_to, is_current
+    FROM {_runs(SIGHTINGS, "sk, first_name, last_name", _LAST_ADDRESS)}
     """
 )
 

@@ -14,9 +14,9 @@ from tablesync.operators.cleansing import (
     removed_characters,
     rule_effects,
 )
-from tablesync.operators.skew import spread_if_small
 from tablesync.people import tables
 from tablesync.people.tables import EMAIL, NAME
+from tablesync.sources.sizes import spread_if_small
 
 _log = logging.getLogger(__name__)
 
@@ -54,7 +54,8 @@ def clean_named_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce each note to each of the named classes."""
     rules = {name: CleanRule(name) for name in NAMED_CLASSES}
     notes = spread_if_small(_notes(spark, data_dir))
-    return apply_each_rule(notes, TEXT, rules, keep=["note_id"]).toDF("note_id", "char_class", "kept")
+    kept = apply_each_rule(notes, TEXT, rules, keep=["note_id"])
+    return kept.toDF("note_id", "char_class", "kept")
 
 
 def clean_class_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,8 +72,10 @@ def clean_removed_characters(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove one unwanted class at a time, which spares accents and other scripts."""
     classes = {"controls": ":cntrl:", "space": ":space:", "punct": ":punct:", "ascii": ":ascii:"}
-    cleaned = [clean_text(TEXT, name, "delete").alias(f"no_{what}") for what, name in classes.items()]
-    return _notes(spark, data_dir).select("note_id", *cleaned)
+    return _notes(spark, data_dir).select(
+        "note_id",
+        *[clean_text(TEXT, name, "delete").alias(f"no_{what}") for what, name in classes.items()],
+    )
 
 
 def clean_custom_class(spark: SparkSession, data_dir: str) -> DataFrame:

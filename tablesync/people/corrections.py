@@ -33,7 +33,7 @@ def apply_changes_soft(
 def apply_change_feeds(
     spark: SparkSession, data_dir: str, target_dir: str | None = None
 ) -> DataFrame:
-    """Bring a replica of the mirror up to date from the three stored feeds, without the register."""
+    """Bring a replica of the mirror up to date from the three stored feeds alone."""
     changes = previews.route_by_action(spark, data_dir)
     replica = tables.target_from(spark, data_dir, "person_mirror", target_dir)
     applied = maintenance.rewrite(replica, lambda rows: apply_row_images(rows, changes, KEY))
@@ -43,7 +43,8 @@ def apply_change_feeds(
 def undo_change_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover what the mirror held before a load, from the register and that load's feeds."""
     undoing = inverted(previews.route_by_action(spark, data_dir), KEY)
-    loaded = tables.read(spark, data_dir, "person_source").withColumn(STATUS, F.lit(Status.INSERTED))
+    source = tables.read(spark, data_dir, "person_source")
+    loaded = source.withColumn(STATUS, F.lit(Status.INSERTED))
     return apply_row_images(loaded, undoing, KEY).drop(STATUS)
 
 

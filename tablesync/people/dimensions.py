@@ -8,7 +8,7 @@ from tablesync.operators.keys import with_member_keys
 from tablesync.people import tables
 from tablesync.people.tables import ATTRIBUTES, NAME
 from tablesync.plans.loads import publish_pending_changes, run_load
-from tablesync.plans.maintenance import RESERVED_KEYS, add_inferred_members, reserve_keys
+from tablesync.plans.maintenance import APPENDED, add_inferred_members
 from tablesync.sources.table import CHANGES
 
 
@@ -60,13 +60,13 @@ def xref_null_safe_keys(
 
 
 def full_reload(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Replace the dimension by a first load, with keys from 1. The old one is readable until then."""
+    """Replace the dimension by a first load, with keys from 1, in one step for its readers."""
     return _load(spark, data_dir, target_dir, DimensionLoad(NAME), reload=True)
 
 
 def xref_change_set(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Store the changes that a load of the dimension would make, as pairs of both sides' keys."""
-    source, dimension = (tables.read(spark, data_dir, n) for n in ("person_source", "person_dim"))
+    source, dimension = tables.read_all(spark, data_dir, "person_source", "person_dim")
     pending = DimensionLoad(NAME).apply(source, dimension)
     return publish_pending_changes(tables.target(spark, target_dir), pending).output(CHANGES)
 
@@ -75,7 +75,7 @@ def xref_source_lookup(
     spark: SparkSession, data_dir: str, target_dir: str | None = None
 ) -> DataFrame:
     """Store the dimension's pending changes, and show each with the values on both of its sides."""
-    source, dimension = (tables.read(spark, data_dir, n) for n in ("person_source", "person_dim"))
+    source, dimension = tables.read_all(spark, data_dir, "person_source", "person_dim")
     return resolve_xref(xref_change_set(spark, data_dir, target_dir), source, dimension, ATTRIBUTES)
 
 
@@ -90,10 +90,10 @@ def inferred_members(
 
 
 def surrogate_keys(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Reserve the next keys, in name order, for the archive's names that the dimension lacks."""
+    """Give the next keys, in name order, to the archive's names that the dimension lacks."""
     table = tables.target_from(spark, data_dir, "person_dim", target_dir)
     names = tables.read(spark, data_dir, "person_snapshots")
-    return reserve_keys(table, names, NAME).output(RESERVED_KEYS)
+    return add_inferred_members(table, names, NAME).output(APPENDED).select(*NAME, "sk")
 
 
 def _load(

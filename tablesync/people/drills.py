@@ -16,7 +16,7 @@ from tablesync.operators.history import HistoryLoad
 from tablesync.people import tables
 from tablesync.people.merges import mirror_load
 from tablesync.people.tables import ATTRIBUTES, EDITS, NAME, SOURCE_TAKEN_AT, TARGET_COLUMNS
-from tablesync.plans.loads import run_load, run_loads, stage_load
+from tablesync.plans.loads import create_target, run_load, run_loads, stage_load
 from tablesync.sources.table import CHANGES
 
 
@@ -26,10 +26,11 @@ def three_load_run(spark: SparkSession, data_dir: str) -> DataFrame:
     edits = tables.read(spark, data_dir, "person_edits")
     edited = tables.target(spark).replace(edited_rows(source, edits, EDITS)).rows()
 
-    table = tables.target(spark)
+    # The load's number is copied with every row that is written, but is no change in itself.
+    table, load = tables.target(spark), mirror_load(compare=ATTRIBUTES)
+    create_target(table, source.withColumn("last_load", F.lit(0)), load)
     for number, snapshot in enumerate([source, source, edited], start=1):
-        stamped = snapshot.withColumn("last_load", F.lit(number))
-        run_load(table, stamped, mirror_load(compare=ATTRIBUTES), load_id=f"load-{number}")
+        run_load(table, snapshot.withColumn("last_load", F.lit(number)), load, f"load-{number}")
     return table.read().select(*TARGET_COLUMNS, "last_load")
 
 
@@ -43,6 +44,7 @@ def load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         return table.read().select(F.lit(stage).alias("stage"), STATUS)
 
     seen = seen_now("before")
+    # The first attempt writes all its files and is then abandoned, as a crash would leave it.
     stage_load(table, source, load)
     seen = seen.union(seen_now("stopped"))
     for stage in ("resumed", "repeated"):

@@ -27,7 +27,8 @@ def approx_snapshot_churn(
 def approx_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how unique each candidate key is in every snapshot, to choose what to match on."""
     snapshots = tables.read(spark, data_dir, "person_snapshots")
-    return estimates.key_profile(snapshots, [SNAPSHOT_AT], {"sk": KEY, "name": NAME, EMAIL: [EMAIL]})
+    candidates = {"sk": KEY, "name": NAME, EMAIL: [EMAIL]}
+    return estimates.key_profile(snapshots, [SNAPSHOT_AT], candidates)
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,14 +97,17 @@ def scd2_load_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scd2_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each version through changes and renames to the last, a key that outlasts names."""
-    return lineage(_history(spark, data_dir), NAME, F.when(F.col(EMAIL).contains("@"), F.col(EMAIL)))
+    real_address = F.when(F.col(EMAIL).contains("@"), F.col(EMAIL))
+    return lineage(_history(spark, data_dir), NAME, rename_evidence=real_address)
 
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read(spark, data_dir, "person_history")
 
 
-def _load(spark: SparkSession, data_dir: str, target_dir: str | None, load: HistoryLoad) -> DataFrame:
+def _load(
+    spark: SparkSession, data_dir: str, target_dir: str | None, load: HistoryLoad
+) -> DataFrame:
     table = tables.target_from(spark, data_dir, "person_history", target_dir)
     source = tables.read(spark, data_dir, "person_source")
     return with_text_times(run_load(table, source, load, load.as_of.isoformat()).rows())

@@ -35,19 +35,19 @@ def column_change_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def typed_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the changed profiles, numbers, lists and structs included, and name what changed."""
-    source, mirror = (tables.read(spark, data_dir, n) for n in ("profile_source", "profile_mirror"))
+    source, mirror = tables.read_all(spark, data_dir, "profile_source", "profile_mirror")
     return Comparison(source, mirror, Matching(KEY)).changed_columns()
 
 
 def source_only_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The register's rows whose name the dimension lacks."""
-    source, dimension = (tables.read(spark, data_dir, n) for n in ("person_source", "person_dim"))
+    source, dimension = tables.read_all(spark, data_dir, "person_source", "person_dim")
     return unmatched_rows(source, dimension, NAME)
 
 
 def target_only_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension's rows whose name the register no longer has."""
-    source, dimension = (tables.read(spark, data_dir, n) for n in ("person_source", "person_dim"))
+    source, dimension = tables.read_all(spark, data_dir, "person_source", "person_dim")
     return unmatched_rows(dimension, source, NAME)
 
 
@@ -58,5 +58,5 @@ def row_checksum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _against_mirror(spark: SparkSession, data_dir: str) -> Comparison:
-    source, mirror = (tables.read(spark, data_dir, n) for n in ("person_source", "person_mirror"))
+    source, mirror = tables.read_all(spark, data_dir, "person_source", "person_mirror")
     return Comparison(source, mirror, Matching(KEY))

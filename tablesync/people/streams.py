@@ -43,7 +43,7 @@ def stream_apply_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     table = tables.target_from(spark, data_dir, "person_source")
     follow = partial(follow_edits, table=table, feed=EDITS)
     _deliver(tables.read(spark, data_dir, "person_edits"), ARRIVED_AT, follow)
-    return live_copy(table.latest(), EDITS)
+    return live_copy(table.latest())
 
 
 def stream_edit_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,7 +43,9 @@ SCHEMAS = {
         f"sk bigint, {_PERSON}, status string, "
         "valid_from timestamp_ntz, valid_to timestamp_ntz, is_current string"
     ),
-    "person_snapshots": f"sk bigint, snapshot_at timestamp_ntz, {_PERSON}, arrived_at timestamp_ntz",
+    "person_snapshots": (
+        f"sk bigint, snapshot_at timestamp_ntz, {_PERSON}, arrived_at timestamp_ntz"
+    ),
     "person_edits": (
         f"edit_id bigint, edit_action string, sk bigint, {_PERSON}, "
         "edited_at timestamp_ntz, arrived_at timestamp_ntz"
@@ -69,6 +71,11 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(_path(data_dir, name))
 
 
+def read_all(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Several tables under their declared schemas."""
+    return [read(spark, data_dir, name) for name in names]
+
+
 def read_archive(spark: SparkSession, data_dir: str, feed: SnapshotFeed) -> Archive:
     """The nightly snapshots of the register."""
     return Archive.of(read(spark, data_dir, "person_snapshots"), feed)

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
 from fractions import Fraction
+from itertools import accumulate, groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -121,32 +122,38 @@ def load_in_arrival_order(
 ) -> Version:
     """Build a history from whole snapshots in the order in which they began to arrive.
 
-    The history is published before each backdated snapshot, and then corrected from it.
+    The history is published before a backdated snapshot is read, and then corrected from it alone.
     """
     first_rows = snapshots.groupBy(SNAPSHOT_AT).agg(F.min(arrival).alias(arrival))
-    arrived = sorted(collect_per_snapshot(first_rows), key=lambda row: row[arrival])
-    latest = table.latest()
-    loaded = set(snapshots_in(latest))
-
-    deliveries: list[list[datetime]] = [] if latest.number else [[]]
-    for moment in (row[SNAPSHOT_AT] for row in arrived if row[SNAPSHOT_AT] not in loaded):
-        if not deliveries or moment < max(deliveries[-1], default=moment):
-            deliveries.append([])
-        deliveries[-1].append(moment)
-    archive = Archive(snapshots, feed, Calendar(row[SNAPSHOT_AT] for row in arrived))
-    for moments in deliveries:
-        absorb_snapshots(table, archive.only(Calendar(moments)))
+    first_rows = sorted(collect_per_snapshot(first_rows), key=lambda row: row[arrival])
+    arrived = [row[SNAPSHOT_AT] for row in first_rows]
+    archive, latest = Archive(snapshots, feed, Calendar(arrived)), table.latest()
+    for delivery in _at_least_one(_deliveries(arrived, snapshots_in(latest)), latest):
+        absorb_snapshots(table, archive.only(delivery))
     return table.latest()
 
 
+def _deliveries(arrived: Sequence[datetime], loaded: Calendar) -> list[Calendar]:
+    """The new snapshots in order of arrival, in stretches that are all timely or all backdated."""
+    known = set(loaded)
+    pending = [moment for moment in arrived if moment not in known]
+    newest_before = accumulate(pending, max, initial=max(known, default=datetime.min))
+    backdated = {moment for moment, newest in zip(pending, newest_before) if moment < newest}
+    return [Calendar(stretch) for _, stretch in groupby(pending, lambda m: m in backdated)]
+
+
 def _pending_batches(table: Table, calendar: Calendar, size: int) -> list[Calendar]:
-    """The batches still to load. A new table gets at least one, so that it exists afterwards."""
     latest = table.latest()
     loaded = snapshots_in(latest)
     pending = calendar - loaded - Calendar.parse(latest.properties.get(REFUSED, []))
     if loaded and pending and min(pending) < max(loaded):
         raise InvalidLoadError(f"snapshot {min(pending)} is older than the loaded {max(loaded)}")
-    return pending.batches(size) or ([] if latest.number else [Calendar()])
+    return _at_least_one(pending.batches(size), latest)
+
+
+def _at_least_one(batches: list[Calendar], latest: Version) -> list[Calendar]:
+    """A new table gets a batch even from an empty archive, so that it exists afterwards."""
+    return batches or ([] if latest.number else [Calendar()])
 
 
 def _replay_into(draft: Draft, archive: Archive, replay: Replay) -> Draft:

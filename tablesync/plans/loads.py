@@ -15,6 +15,7 @@ from tablesync.functions.times import utc_now
 from tablesync.operators.history import HistoryLoad
 from tablesync.operators.loads import Load
 from tablesync.operators.outcome import FATE, Fate, LoadResult
+from tablesync.sources.files import Files
 from tablesync.sources.table import CHANGES, CLOSED_ROWS, QUARANTINE, ROWS, Draft, Table, Version
 
 # Properties of a version: the highest surrogate key ever given, the instant of a history's last
@@ -24,6 +25,16 @@ LOADED_AT = "loaded_at"
 SCHEMA_DRIFT = "schema_drift"
 
 
+def create_target(table: Table, source: DataFrame, load: Load) -> Version:
+    """Publish an empty target and change log, so that readers can be set up before any load."""
+    draft = table.draft()
+    if draft.base.number:
+        return draft.base
+    nothing = load.apply(source.limit(0), last_key=0)
+    draft.link(ROWS, Files((), load.empty_target(source).schema))
+    return draft.link(CHANGES, Files((), nothing.changes.schema)).commit()
+
+
 def run_load(
     table: Table, source: DataFrame, load: Load, load_id: str | None = None, reload: bool = False
 ) -> Version:
@@ -84,7 +95,7 @@ def store_result(draft: Draft, result: LoadResult) -> Draft:
 
 
 def publish_pending_changes(table: Table, result: LoadResult) -> Version:
-    """Publish only a load's changes and quarantine, replacing earlier ones. No target is written."""
+    """Publish a load's changes and quarantine in place of earlier ones, but not its target."""
     draft = table.draft()
     if result.quarantine_columns:
         result = replace(result, outcome=draft.write_split(result.reported, FATE).rows)

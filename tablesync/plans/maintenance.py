@@ -19,10 +19,8 @@ from tablesync.plans.backfills import SNAPSHOTS, snapshots_in
 from tablesync.plans.loads import LAST_KEY, LOADED_AT
 from tablesync.sources.table import CLOSED_ROWS, QUARANTINE, ROWS, Draft, Table, Version
 
-# Outputs: the rows that an append added, the keys set aside for a coming load, and where the
-# surrogate keys that a compaction dropped have gone.
+# Outputs: the rows that an append added, and where the keys that a compaction dropped have gone.
 APPENDED = "appended"
-RESERVED_KEYS = "reserved_keys"
 KEY_MAP = "key_map"
 
 
@@ -69,23 +67,11 @@ def append_rows(
     return draft.link(ROWS, draft.files(APPENDED)).commit()
 
 
-def reserve_keys(table: Table, rows: DataFrame, keys: Sequence[str]) -> Version:
-    """Set aside surrogate keys for the natural keys in ``rows`` that the table lacks.
-
-    They are added to ``reserved_keys``, in key order. No later load gives the same numbers.
-    """
-    draft = _draft_keeping_last_key(table).carry(ROWS, CLOSED_ROWS, RESERVED_KEYS)
-    known = draft.base.rows().select(*keys)
-    if RESERVED_KEYS in draft.base.outputs:
-        known = known.union(draft.read(RESERVED_KEYS).select(*keys))
-    reserved = _with_next_keys(draft, unknown_keys(rows, known, keys), keys)
-    return draft.write(RESERVED_KEYS, reserved).commit()
-
-
 def add_inferred_members(table: Table, facts: DataFrame, keys: Sequence[str]) -> Version:
     """Add a bare member for each key that facts mention before the dimension has it.
 
-    The facts can then be keyed at once. The load that brings the real row updates the member.
+    Members are numbered in key order, so a rerun gives the same numbers. The facts can then be
+    keyed at once, and the load that brings the real row updates the member.
     """
     members = unknown_keys(facts, table.read(), keys)
     return append_rows(table, [members], {STATUS: F.lit(Status.INSERTED)})

@@ -9,6 +9,10 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablesync.operators.numbering import running_total
+from tablesync.sources.files import write_files
+from tablesync.sources.workspace import temporary_folder
+
 LINE_ID, FILE_NAME, LINE_TEXT = "line_id", "file_name", "line_text"
 FAULT = "fault"
 
@@ -39,19 +43,24 @@ class ExtractLayout:
 def read_extract_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all text files in a folder, as ``line_id``, ``file_name`` and ``line_text``.
 
-    ``line_id`` is a struct that sorts lines by file path and then by place in the file. Counting
-    lines instead would need a pass of its own, because large files are read in parallel blocks.
+    Lines are numbered from 1, by file path and then by place in the file. Large files are read in
+    blocks whose borders could differ in a second read, so the lines are stored once with their
+    place. The number of lines in each block then says where it starts, and no line is sorted.
     """
-    place = F.struct(
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("order_in_block"),
-    )
-    return spark.read.text(folder).select(
-        place.alias(LINE_ID),
-        F.col("_metadata.file_name").alias(FILE_NAME),
+    place = ["file_path", "file_block_start"]
+    found = spark.read.text(folder).select(
+        *[f"_metadata.{name}" for name in (*place, FILE_NAME)],
+        F.monotonically_increasing_id().alias("_id"),
         F.col("value").alias(LINE_TEXT),
     )
+    scratch = temporary_folder(spark, "extract")
+    lines = write_files(found, scratch).read(spark)
+    blocks = lines.groupBy(*place).agg(F.count("*").alias("_lines"), F.max("_id").alias("_last_id"))
+    blocks = running_total(blocks, place, F.col("_lines"), "_last_line")
+    # Once stored, the blocks have a true size, from which Spark sees that it can broadcast them.
+    blocks = write_files(blocks, scratch).read(spark)
+    line_id = F.col("_last_line") - (F.col("_last_id") - F.col("_id"))
+    return lines.join(blocks, place).select(line_id.alias(LINE_ID), FILE_NAME, LINE_TEXT)
 
 
 def parse_lines(lines: DataFrame, layout: ExtractLayout) -> DataFrame:

@@ -23,7 +23,7 @@ def read_inbox(
 
 
 def triggered(stream: DataFrame, every: str | None) -> DataStreamWriter:
-    """A writer that runs at an interval such as ``10 minutes``; with None, until it has caught up."""
+    """A writer that runs at an interval such as ``10 minutes``, or else until caught up."""
     if every is None:
         return stream.writeStream.trigger(availableNow=True)
     return stream.writeStream.trigger(processingTime=every)

@@ -1,5 +1,6 @@
 """Following a feed of single-row edits that may come late, twice and out of order."""
 
+from dataclasses import asdict
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -8,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tablesync.functions.times import start_of_hour
 from tablesync.operators.edits import EditFeed, last_edits
-from tablesync.operators.skew import estimated_bytes
 from tablesync.sources.files import Files
+from tablesync.sources.sizes import input_bytes
 from tablesync.sources.table import ROWS, Draft, Table, Version
 from tablesync.streaming.batches import publish_batches
 
@@ -17,6 +18,9 @@ from tablesync.streaming.batches import publish_batches
 # and the edits that came since.
 SETTLED, RECENT = "settled", "recent"
 
+# The property that marks a live copy, and tells its readers the columns of the feed.
+EDIT_FEED = "edit_feed"
+
 # Compacting only at this share bounds the bytes written for each byte of edits.
 _COMPACT_AT_SHARE = 0.1
 _COMPACT_AT_BATCHES = 200
@@ -33,11 +37,12 @@ def follow_edits(
     """
 
     def write(draft: Draft, batch: DataFrame) -> None:
+        draft.properties[EDIT_FEED] = asdict(feed)
         start = draft.base.outputs.get(SETTLED, draft.base.outputs.get(ROWS))
         settled = Files(start.folders if start else (), batch.schema)
         recent = draft.carry(RECENT).write(RECENT, last_edits(batch, feed)).files(RECENT)
         old, new = settled.read(table.spark), recent.read(table.spark)
-        is_small = estimated_bytes(new) < _COMPACT_AT_SHARE * estimated_bytes(old)
+        is_small = input_bytes(new) < _COMPACT_AT_SHARE * input_bytes(old)
         if is_small and len(recent.folders) < _COMPACT_AT_BATCHES:
             draft.link(SETTLED, settled)
         else:
@@ -46,11 +51,11 @@ def follow_edits(
     return publish_batches(edits.select(*feed.columns), table, write, every)
 
 
-def live_copy(version: Version, feed: EditFeed) -> DataFrame:
+def live_copy(version: Version) -> DataFrame:
     """The rows of a table that ``follow_edits`` keeps, with the edit that last set each, if any."""
-    if SETTLED not in version.outputs:
-        rows = version.rows().select(*feed.keys, *feed.values)
-        return rows.withColumn("last_edit_id", F.lit(None).cast("long"))
+    if EDIT_FEED not in version.properties:
+        return version.rows().withColumn("last_edit_id", F.lit(None).cast("long"))
+    feed = EditFeed(**version.properties[EDIT_FEED])
     deciding = version.output(SETTLED)
     if RECENT in version.outputs:
         deciding = last_edits(deciding.unionByName(version.output(RECENT)), feed)

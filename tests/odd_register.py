@@ -19,7 +19,8 @@ from tests.support import arrow_table
 FIRST_NAMES = ["Ann", "Ann", "Ann", "ANN ", "An", "Σίσυφος", "ΣΊΣΥΦΟΣ", "İda", "\tAnn", "", None]
 LAST_NAMES = ["Lee", "Lee", "Lee", "nLee", "lee", "Lée", "Lée", "", None]
 ADDRESSES = ["a@x.test", "a@x.test", "A@X.test ", "b@x.test", "c@x.test\n", "n/a", "", None]
-TEXTS = [None, "", "   ", " a\x00b ", "Straße ^[]\\ 😀", "+1 (555) 0-0", "".join(map(chr, range(256)))]
+EVERY_BYTE = "".join(map(chr, range(256)))
+TEXTS = [None, "", "   ", " a\x00b ", "Straße ^[]\\ 😀", "+1 (555) 0-0", EVERY_BYTE]
 SKIPPED_HOUR = datetime(2024, 3, 10, 2, 30, 0, 120000)
 INSTANTS = [
     datetime(1969, 12, 31, 23, 59, 59, 999999),
@@ -128,7 +129,8 @@ class OddRegister:
         return [(*self._profile(key), self._pick([None, None, "qaa"])) for key in self._keys()]
 
     def profile_mirror(self):
-        return [(*self._profile(k), self._pick([None, "1"]), self._pick("IUD")) for k in self._keys()]
+        faxes = [None, "1"]
+        return [(*self._profile(key), self._pick(faxes), self._pick("IUD")) for key in self._keys()]
 
     def reviewed_pairs(self):
         labels = [0, 1, None]

@@ -25,7 +25,8 @@ def snapshots(spark):
 def counted_archive(spark, sizes):
     """Snapshots that hold the keys below each size."""
     rows = [(key, day(night)) for night, size in enumerate(sizes) for key in range(size)]
-    return Archive.of(frame(spark, rows, "k int, snapshot_at timestamp_ntz"), SnapshotFeed(["k"], []))
+    snapshots = frame(spark, rows, "k int, snapshot_at timestamp_ntz")
+    return Archive.of(snapshots, SnapshotFeed(["k"], []))
 
 
 @pytest.mark.parametrize(
@@ -56,7 +57,10 @@ def test_a_stopped_and_resumed_backfill_equals_loading_in_turn(
     assert bag(resumed.rows().select(*expected.columns)) == bag(expected)
     for number, moment in enumerate(archive.calendar, start=1):
         of_load = resumed.output(side_output).where(f"snapshot_at = TIMESTAMP_NTZ '{moment}'")
-        assert set(bag(of_load.drop("snapshot_at"))) == set(bag(slow.version(number).output(side_output)))
+        in_turn = slow.version(number).output(side_output)
+        # A backfill quarantines every delivery of a row; loading in turn drops the repeats first.
+        of_load = of_load.distinct() if side_output == "quarantine" else of_load
+        assert bag(of_load.drop("snapshot_at")) == bag(in_turn)
     assert backfills.backfill(table, archive, replay).number == resumed.number
 
 

@@ -40,7 +40,8 @@ def test_an_inverted_change_set_undoes_the_original(source, target):
 
 
 def test_digests_skip_equal_rows_and_lose_no_change(source, target):
-    whole, by_digest = Comparison(source, target, Matching(KEY)), compare_by_digest(source, target, KEY)
+    whole = Comparison(source, target, Matching(KEY))
+    by_digest = compare_by_digest(source, target, KEY)
     assert bag(by_digest.row_images()) == bag(whole.row_images())
     assert by_digest.actions().count() < whole.actions().count()
 

@@ -100,7 +100,14 @@ def test_contradictory_unknown_and_missing_action_words(both_ways):
 
 
 def test_a_custom_set_has_ranges_and_nothing_else_special(both_ways):
-    expected = {"0-9+-": "-5+", "^]\\": "^]\\", "a&&b": "a&", "\\E\\Q": "\\E", "à-😀": "é😀", ":": ":"}
+    expected = {
+        "0-9+-": "-5+",
+        "^]\\": "^]\\",
+        "a&&b": "a&",
+        "\\E\\Q": "\\E",
+        "à-😀": "é😀",
+        ":": ":",
+    }
     text = "a^]\\E-&5+é😀:"
     assert both_ways(text, [(members, "keep") for members in expected]) == [*expected.values()]
 
@@ -114,7 +121,8 @@ def test_keep_and_delete_split_any_text_by_any_set(both_ways, text, members):
 
 
 def test_defaults_leave_null_alone_and_cut_nothing_for_length(spark):
-    rows = frame(spark, [(1, "a" * 200_000 + "\n" * 200_000), (2, "é"), (3, None)], "k int, t string")
+    long_text = "a" * 200_000 + "\n" * 200_000
+    rows = frame(spark, [(1, long_text), (2, "é"), (3, None)], "k int, t string")
     assert bag(clean_columns(rows)) == bag([(1, "a" * 200_000), (2, ""), (3, None)])
     with pytest.raises(SchemaError):
         clean_columns(rows, ["missing"])
@@ -137,8 +145,8 @@ def test_the_sql_function_folds_to_one_constant_pattern(spark):
 
 
 def test_a_rule_book_gives_the_reason_for_each_invalid_rule(spark):
-    rules = frame(spark, [(1, "a-z", None), (2, "z-a", None), (3, None, "")], SCHEMAS["clean_rules"])
-    book = RuleBook.of(rules)
+    rules = [(1, "a-z", None), (2, "z-a", None), (3, None, "")]
+    book = RuleBook.of(frame(spark, rules, SCHEMAS["clean_rules"]))
     assert book.valid == {1: CleanRule("a-z", None)}
     assert book.invalid == {2: "backward range z-a", 3: "the character class is null"}
 

@@ -7,9 +7,16 @@ import pytest
 
 from tablesync import Table
 from tablesync.cli import build_parser, main
-from tablesync.people import backfills_sql, corrections_sql, histories_sql, merges_sql, upkeep_sql
-from tablesync.people import cleansing_sql, streams_sql
-from tablesync.people.tables import EDITS, SCHEMAS, with_text_times
+from tablesync.people import (
+    backfills_sql,
+    cleansing_sql,
+    corrections_sql,
+    histories_sql,
+    merges_sql,
+    streams_sql,
+    upkeep_sql,
+)
+from tablesync.people.tables import SCHEMAS, with_text_times
 from tablesync.streaming.edits import live_copy
 from tests.support import bag, duckdb_over
 
@@ -92,7 +99,7 @@ def test_follow_commands(run, table, expected, start, landing, command, statemen
         run(f"adopt --files {{data}}/person_{start}.parquet")
     schema = SCHEMAS[f"person_{landing}"]
     assert run(f"{command} --inbox {{data}}/person_{landing}.* --schema '{schema}' {BY_KEY}") == 0
-    rows = live_copy(table.latest(), EDITS) if command == "follow-edits" else table.read()
+    rows = live_copy(table.latest()) if command == "follow-edits" else table.read()
     assert bag(rows) == expected(statement)
 
 

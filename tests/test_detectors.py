@@ -41,7 +41,7 @@ NESTED_CASES = [
 @pytest.mark.parametrize("detector", DETECTORS)
 def test_what_each_detector_misses(spark, detector):
     old, new = (
-        frame(spark, [(k, *case[side]) for k, case in enumerate(CASES)], "k int, a string, b string")
+        frame(spark, [(k, *c[side]) for k, c in enumerate(CASES)], "k int, a string, b string")
         for side in (0, 1)
     )
     seen = Comparison(new, old, Matching(["k"], detector=detector)).actions().select("k", "changed")

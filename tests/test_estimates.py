@@ -11,7 +11,7 @@ from tablesync.operators.estimates import estimated_churn, snapshot_summaries
 from tablesync.people import estimates
 from tablesync.people.audits_sql import SNAPSHOT_CHURN
 from tablesync.people.common_sql import OPEN_END
-from tablesync.people.tables import ATTRIBUTES
+from tablesync.people.tables import ATTRIBUTES, EMAIL
 from tests.odd_register import OddRegister
 from tests.support import bag, duckdb_over
 
@@ -51,7 +51,7 @@ def test_churn_of_snapshots_far_larger_than_their_summaries(spark, table):
 
 def test_key_profile(spark, data_dir, exactly):
     found = {row[:2]: row[2:] for row in estimates.approx_key_profile(spark, data_dir).collect()}
-    keys = {"sk": "sk", "name": "hex(first_name) || ' ' || last_name", "email_address": ATTRIBUTES[2]}
+    keys = {"sk": "sk", "name": "hex(first_name) || ' ' || last_name", EMAIL: EMAIL}
     for candidate, key in keys.items():
         for moment, rows, complete, distinct in exactly(
             f"SELECT snapshot_at, count(*), count({key}), count(DISTINCT {key})"
@@ -73,7 +73,9 @@ def test_hot_keys(spark, data_dir, exactly):
 
 
 def test_changed_rows(spark, data_dir, exactly):
-    pending = exactly("FROM person_source EXCEPT SELECT COLUMNS('sk|name|email') FROM person_mirror")
+    pending = exactly(
+        "FROM person_source EXCEPT SELECT * EXCLUDE (status, stored_checksum) FROM person_mirror"
+    )
     found = bag(estimates.approx_changed_rows(spark, data_dir))
     assert found <= bag(pending)
     assert len(pending) - len(found) <= 1 + 0.01 * len(pending)
@@ -88,7 +90,8 @@ def test_the_row_filter_is_far_smaller_than_its_table(spark, data_root, tmp_path
 def test_lifetimes(spark, data_dir, exactly):
     closed = exactly(
         "SELECT status, list_sort(list((epoch_us(valid_to) - epoch_us(valid_from)) / 864e8))"
-        f" FROM person_history WHERE valid_from < valid_to AND valid_to < {OPEN_END} GROUP BY status"
+        f" FROM person_history WHERE valid_from < valid_to AND valid_to < {OPEN_END}"
+        " GROUP BY status"
     )
     found = estimates.approx_version_lifetimes(spark, data_dir).collect()
     assert len(found) == 4 * len(closed)

@@ -18,20 +18,21 @@ def test_bad_lines_are_quarantined_and_cost_no_row(spark, table, tmp_path):
     stored = [(key, "old", "I") for key in (1, 2, 3, 4)]
     table.replace(frame(spark, stored, "sk long, name string, status string"))
     lines = lines_of(
-        spark, tmp_path / "in", a="sk|name\r\n1|one\r\n2|four\r\n\r\n5|", b="01|äöü\n3|x|y\n1|late\n"
+        spark,
+        tmp_path / "in",
+        a="sk|name\r\n1|one\r\n2|four\r\n\r\n5|",
+        b="01|äöü\n3|x|y\n1|late\n",
     )
     version = load_extract(table, lines, LAYOUT, "export-1")
     assert sorted(version.rows().collect()) == [(1, "äöü", "U"), *stored[1:3], (5, None, "I")]
-    assert bag(version.output("quarantine").drop("line_id")) == bag(
-        [
-            ("a", "sk|name", "bad_key"),
-            ("a", "1|one", "superseded"),
-            ("a", "2|four", "too_long"),
-            ("a", "", "field_count"),
-            ("b", "3|x|y", "field_count"),
-            ("b", "1|late", "too_long"),
-        ]
-    )
+    assert sorted(version.output("quarantine").collect()) == [
+        (1, "a", "sk|name", "bad_key"),
+        (2, "a", "1|one", "superseded"),
+        (3, "a", "2|four", "too_long"),
+        (4, "a", "", "field_count"),
+        (7, "b", "3|x|y", "field_count"),
+        (8, "b", "1|late", "too_long"),
+    ]
     assert version.output("changes").count() == 3
     assert load_extract(table, lines, LAYOUT, "export-1").number == version.number
 
@@ -41,4 +42,5 @@ def test_the_last_line_wins_in_a_file_that_is_read_in_blocks(
 ):
     configure("spark.sql.files.maxPartitionBytes", 300)
     lines = lines_of(spark, tmp_path / "in", a="".join(f"{n % 2}|{n}\n" for n in range(400)))
+    assert all(row.line_text.endswith(f"|{row.line_id - 1}") for row in lines.collect())
     assert bag(validate_extract(table, lines, LAYOUT).rows()) == bag([(0, "398"), (1, "399")])

@@ -67,7 +67,8 @@ def test_scans_equal_windows(rows, each_route):
         F.max("amount").over(order.rowsBetween(Window.unboundedPreceding, -1)),
         F.max("amount").over(order.rowsBetween(1, Window.unboundedFollowing)),
     )
-    assert bag(scanned.select("id", "before", "after", "most_before", "most_after")) == bag(expected)
+    found = scanned.select("id", "before", "after", "most_before", "most_after")
+    assert bag(found) == bag(expected)
 
 
 @pytest.mark.parametrize("partitions", [1, 7])

@@ -72,8 +72,8 @@ def test_only_the_broken_load_and_its_recovery_are_flagged(spark):
         versions += [(day(0), day(night), "D")] * rng.randint(8, 16)
         versions += [(day(night), OPEN_END, "I")] * rng.randint(8, 16)
     versions += [(day(0), day(20), "D"), (day(21), OPEN_END, "I")] * 200
-    history = frame(spark, versions, "valid_from timestamp_ntz, valid_to timestamp_ntz, status string")
-    flagged = load_anomalies(history).select("load_at", "finding").dropna()
+    columns = "valid_from timestamp_ntz, valid_to timestamp_ntz, status string"
+    flagged = load_anomalies(frame(spark, versions, columns)).select("load_at", "finding").dropna()
     assert bag(flagged) == bag([(day(20), "mass_deletion"), (day(21), "mass_insertion")])
 
 

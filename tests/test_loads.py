@@ -51,7 +51,8 @@ def test_keys_match_exactly_unless_told_otherwise(spark, kind, stored, delivered
 def test_a_rename_is_an_update_only_under_a_shared_key(spark):
     source = frame(spark, [(1, "Ann", "Ray", "a@x.test")], PERSON)
     target = frame(spark, [(*ANN, "I")], TARGET)
-    merged, keyed = (load.apply(source, target) for load in (MergeLoad(["sk"]), DimensionLoad(NAME)))
+    merged = MergeLoad(["sk"]).apply(source, target)
+    keyed = DimensionLoad(NAME).apply(source, target)
     assert bag(merged.target.select("sk", "status")) == {(1, "U"): 1}
     assert bag(keyed.target.select("sk", "status")) == {(2, "I"): 1}
 
@@ -86,7 +87,9 @@ def test_a_history_load_without_an_instant_uses_one_for_all_rows(spark):
     assert closed.valid_to == opened.valid_from
 
 
-@pytest.mark.parametrize("load", [MergeLoad(["sk"]), DimensionLoad(NAME, refuse_repeated_keys=True)])
+@pytest.mark.parametrize(
+    "load", [MergeLoad(["sk"]), DimensionLoad(NAME, refuse_repeated_keys=True)]
+)
 def test_repeated_keys_are_refused_on_either_side(spark, load):
     with pytest.raises(RepeatedKeyError, match="source has 2 rows"):
         load.apply(frame(spark, [ANN, ANN], PERSON))
@@ -118,7 +121,8 @@ def test_schemas_that_do_not_fit_are_refused(spark, source, target, message):
 
 def test_drift_is_reported_and_numbers_widen(spark):
     source = frame(spark, [(1, 5, None), (2, 2**40, "new")], "k int, v long, added string")
-    target = frame(spark, [(1, 5, "x", "I"), (2, 5, "y", "I")], "k long, v int, gone string, status string")
+    stored = [(1, 5, "x", "I"), (2, 5, "y", "I")]
+    target = frame(spark, stored, "k long, v int, gone string, status string")
     result = MergeLoad(["k"], detector="checksum", evolve_schema=True).apply(source, target)
     assert (result.drift.added, result.drift.missing) == (("added",), ("gone",))
     assert bag(result.target) == bag([(1, 5, "x", "I", None), (2, 2**40, "y", "U", "new")])
@@ -146,7 +150,7 @@ def test_a_load_shuffles_each_row_once(spark):
 
 
 def test_a_merge_of_bucketed_tables_needs_no_shuffle(spark, tmp_path):
-    sides = {"new_side": frame(spark, [ANN], PERSON), "old_side": frame(spark, [(*BOB, "I")], TARGET)}
+    sides = {"source": frame(spark, [ANN], PERSON), "target": frame(spark, [(*BOB, "I")], TARGET)}
     for name, rows in sides.items():
         rows.write.bucketBy(4, "sk").saveAsTable(name, path=str(tmp_path / name))
     result = MergeLoad(["sk"]).apply(*map(spark.table, sides))

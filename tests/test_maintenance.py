@@ -45,9 +45,9 @@ def test_a_name_is_given_a_key_only_once(spark, table):
     names = [("Zed", "Fox"), ("Ann", "Lee"), ("Bob", None), ("Cy", "Fox"), ("Abe", "Fox")]
     for landed in (4, 5):
         rows = frame(spark, names[:landed], "first_name string, last_name string")
-        version = maintenance.reserve_keys(table, rows, NAME)
-    reserved = version.output("reserved_keys").select("first_name", "sk")
-    assert bag(reserved) == bag([("Cy", 6), ("Zed", 7), ("Abe", 8)])
+        version = maintenance.add_inferred_members(table, rows, NAME)
+    members = version.rows().select("first_name", "sk")
+    assert bag(members) == bag([("Ann", 5), ("Cy", 6), ("Zed", 7), ("Abe", 8)])
     assert version.properties["last_key"] == 8
 
 
@@ -63,7 +63,8 @@ def test_a_repair_loses_no_version_leaves_no_damage_and_is_final(spark, table):
     history = table.replace(frame(spark, OddRegister(6).person_history(), HISTORY)).rows()
     repaired = maintenance.repair_history(table, NAME)
     dropped = repaired.output("quarantine")
-    assert bag(repaired.rows().select("sk")) + bag(dropped.select("sk")) == bag(history.select("sk"))
+    accounted_for = repaired.rows().select("sk").union(dropped.select("sk"))
+    assert bag(accounted_for) == bag(history.select("sk"))
     assert bag(dropped.drop("reason")) <= bag(history)
     faults = {row.fault for row in integrity_faults(repaired.rows(), NAME).collect()}
     assert faults <= {"no_successor", "null_key"}

@@ -24,7 +24,7 @@ def statement_of(name: str) -> str | None:
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd", "empty"])
 def runs(request, spark, data_root, tmp_path_factory):
-    """The tables and each selected job's result. Small jobs idle most cores, so several run at once.
+    """The tables and each selected job's result. Several small jobs run at once.
 
     On the odd tables, the hot-key routes are taken from six rows on.
     """

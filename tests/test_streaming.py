@@ -86,7 +86,7 @@ def test_small_batches_of_edits_do_not_rewrite_a_large_copy(spark, table, edits)
         edits.land(delivery)
         follow_edits(edits.stream, table, EDITS).awaitTermination()
 
-    copy = live_copy(table.latest(), EDITS)
+    copy = live_copy(table.latest())
     assert bag(copy.where("sk < 3").select("sk", "last_edit_id")) == bag([(0, None), (2, 4)])
     assert table.latest().files("settled").folders == stored
 

@@ -1,4 +1,4 @@
-"""A target's life: a first load, an idle repeat, and a load after a change, a delete and an insert."""
+"""A target's life: a first load, an idle repeat, and a load with one change of each kind."""
 
 import pytest
 
@@ -55,9 +55,9 @@ def test_dimension(spark, detector, soft):
     result = third_of_three_loads(spark, loads, [JOHN, MARY_MOVED, BILLY])
     tombstones = [(*JOE, "D")] if soft else []
     assert bag(result.target) == bag([(*JOHN, "I"), (*MARY_MOVED, "U"), (*BILLY, "I"), *tombstones])
-    against_nulls = 0 if detector == "not_equal" else 1
+    lone_flag = 0 if detector == "not_equal" else 1
     assert bag(result.changes) == bag(
-        [("UPDATE", 2, 2, 1), ("DELETE", None, 3, against_nulls), ("INSERT", 4, None, against_nulls)]
+        [("UPDATE", 2, 2, 1), ("DELETE", None, 3, lone_flag), ("INSERT", 4, None, lone_flag)]
     )
 
 

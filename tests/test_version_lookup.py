@@ -6,6 +6,8 @@ from datetime import timedelta
 from tablesync.operators.version_lookup import versions_at
 from tests.support import bag, day, frame
 
+VERSIONS = "sk long, name string, valid_from timestamp_ntz, valid_to timestamp_ntz"
+
 
 def test_overlapping_intervals_of_every_length(spark, each_route):
     rng = random.Random(0)
@@ -13,12 +15,11 @@ def test_overlapping_intervals_of_every_length(spark, each_route):
     def span() -> timedelta:
         return timedelta(microseconds=rng.randrange(-1, 2 ** rng.randrange(1, 52)))
 
-    keys = ["hot"] * 30 + [None, *range(40)]
+    names = ["hot"] * 30 + [None, *map(str, range(40))]
     versions = []
     for key in range(400):
         start = day(0) - span()
-        name = rng.choice(keys)
-        versions.append((key, name and str(name) or None, start, start + span()))
+        versions.append((key, rng.choice(names), start, start + span()))
     probes = [
         (name, bound + timedelta(microseconds=shift))
         for _, name, *bounds in versions
@@ -37,7 +38,7 @@ def test_overlapping_intervals_of_every_length(spark, each_route):
 
     found = versions_at(
         frame(spark, records, "id long, name string, at timestamp_ntz"),
-        frame(spark, versions, "sk long, name string, valid_from timestamp_ntz, valid_to timestamp_ntz"),
+        frame(spark, versions, VERSIONS),
         keys=["name"],
         record_id="id",
         moment="at",
