@@ -44,4 +44,4 @@ def ending(valid_to: Column, succeeded: Column) -> dict[str, Column]:
 
 def still_open() -> dict[str, Column]:
     """Status, end and flag of a version that holds now."""
-    return ending(open_end(), succeeded=F.lit(False))
+    return {STATUS: F.lit(Status.INSERTED), VALID_TO: open_end(), IS_CURRENT: F.lit("Y")}

@@ -114,7 +114,7 @@ def history_from_edits(edits: DataFrame, feed: EditFeed) -> DataFrame:
     """
     order = KeyOrder(edits, feed.keys, [feed.time])
     state = _state_after(edits, feed)
-    counted = latest_per_key(edits.select(*feed.columns), [*feed.keys, feed.time], [feed.edit_id])
+    counted = order.without_ties(edits.select(*feed.columns), rank=feed.edit_id)
     effective = order.scan(counted, _before=previous_row(state.alias("state"))).where(
         ~state.eqNullSafe(F.col("_before.state"))
     )
@@ -135,8 +135,9 @@ def contradictory_edits(start: DataFrame, edits: DataFrame, feed: EditFeed) -> D
     """
     order = KeyOrder(edits, feed.keys, feed.order)
     stacked = start.select(*feed.keys, *feed.values).unionByName(
-        edits.select(*feed.columns).distinct(), allowMissingColumns=True
+        edits.select(*feed.columns), allowMissingColumns=True
     )
+    stacked = order.without_ties(stacked, rank=feed.action)
     state = _state_after(stacked, feed)
     before, inserts = F.col("_before.state"), F.col(feed.action) == Action.INSERT
     fault = (

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tablesync.functions.literals import constant_array
-from tablesync.operators.skew import HotKeys, find_hot_keys, hot_key_rows
+from tablesync.operators.skew import HotKeys, find_hot_keys, hot_key_rows, latest_per_key
 
 # Together with the number of hot keys, this bounds the summaries that are broadcast.
 MAX_CUTS = 50_000
@@ -90,27 +90,47 @@ class KeyOrder:
         self._hot = find_hot_keys(sample_from, keys) if hot is None else hot
         self._slice = self._slice_number(sample_from) if self._hot else None
 
+    def without_ties(self, rows: DataFrame, rank: str) -> DataFrame:
+        """Of a key's rows that tie in the order, keep one that is highest in ``rank``.
+
+        No cut can part tied rows, so those of hot keys are thinned out before they are shuffled.
+        """
+        rows = self._hot.route(
+            rows,
+            ordinary=lambda part: part,
+            crowded=lambda part: latest_per_key(part, [*self._keys, *self._order], [rank]),
+        )
+        rows, slices = self._sliced(rows)
+        position = F.struct(*self._order)
+        following = F.lead(position).over(Window.partitionBy(*slices).orderBy(*self._order, rank))
+        marked = rows.withColumn("_last", ~following.eqNullSafe(position))
+        return marked.where("_last").drop("_last")
+
     def scan(self, rows: DataFrame, **looks: Look) -> DataFrame:
         """Add one column for each look. Successive scans share one shuffle."""
+        rows, slices = self._sliced(rows)
+        inside = {name: look.over(look.value, slices, self._order) for name, look in looks.items()}
         if not self._hot:
-            return rows.withColumns(self._within(self._keys, looks))
+            return rows.withColumns(inside)
 
-        if _SLICE not in rows.columns:
-            rows = rows.withColumn(_SLICE, self._slice)
-        slices = [*self._keys, _SLICE]
         outside = self._seen_outside_each_slice(rows.where(self._hot.mask), looks)
         combined = {
             name: look.combine(F.col(name), F.col("_outside")[name]) for name, look in looks.items()
         }
         return (
-            rows.withColumns(self._within(slices, looks))
+            rows.withColumns(inside)
             .join(F.broadcast(outside), F.struct(*slices) == F.col("_of_slice"), "left")
             .withColumns(combined)
             .drop("_of_slice", "_outside")
         )
 
-    def _within(self, group: Sequence[str], looks: dict[str, Look]) -> dict[str, Column]:
-        return {name: look.over(look.value, group, self._order) for name, look in looks.items()}
+    def _sliced(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
+        """The rows, and the columns that tell their slices apart."""
+        if not self._hot:
+            return rows, self._keys
+        if _SLICE not in rows.columns:
+            rows = rows.withColumn(_SLICE, self._slice)
+        return rows, [*self._keys, _SLICE]
 
     def _seen_outside_each_slice(self, hot_rows: DataFrame, looks: dict[str, Look]) -> DataFrame:
         position = F.struct(*self._order)
@@ -130,7 +150,7 @@ class KeyOrder:
         rate = min(1.0, wanted / hot.row_count, _CUTS_PER_PARTITION / hot_key_rows(spark))
 
         position = F.struct(hot.key_hash.alias("_key_hash"), *self._order)
-        sample = rows.where(hot.mask).select(position.alias("cut")).sample(rate, seed=0)
+        sample = rows.where(hot.mask).select(position.alias("cut")).sample(fraction=rate, seed=0)
         found = sample.select(F.to_json("cut", _FULL_PRECISION)).limit(MAX_CUTS).collect()
         cuts = constant_array([json.loads(text) for (text,) in found], sample.schema[0].dataType)
         number = _count_at_most(F.sort_array(cuts), len(found), position)

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from tablesync.conventions import IS_CURRENT, VALID_FROM, VALID_TO
 from tablesync.errors import SchemaError
 from tablesync.functions.times import instant, open_end
-from tablesync.functions.validity import current_flag
+from tablesync.functions.validity import still_open
 from tablesync.operators.schemas import require_columns
 
 
@@ -42,4 +42,4 @@ def with_defaults(rows: DataFrame, schema: StructType, defaults: Mapping[str, Co
 
 def history_defaults(as_of: datetime) -> dict[str, Column]:
     """The defaults of a history table: a version is current and holds from ``as_of`` on."""
-    return {VALID_FROM: instant(as_of), VALID_TO: open_end(), IS_CURRENT: current_flag(open_end())}
+    return {VALID_FROM: instant(as_of), VALID_TO: open_end(), IS_CURRENT: still_open()[IS_CURRENT]}

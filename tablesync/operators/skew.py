@@ -73,7 +73,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     rate = min(1.0, _SAMPLES_AT_THRESHOLD / threshold)
     found = (
         rows.select(*keys)
-        .sample(rate, seed=0)
+        .sample(fraction=rate, seed=0)
         .groupBy(none.key_hash.alias("key_hash"))
         .agg(F.count("*").alias("samples"))
         .where(F.col("samples") >= threshold * rate)

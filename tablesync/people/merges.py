@@ -86,7 +86,7 @@ def merge_change_log_soft(
 def clean_then_merge(
     spark: SparkSession, data_dir: str, target_dir: str | None = None
 ) -> DataFrame:
-    """Clean both sides first, so that control characters, padding and address case are no change."""
+    """Clean both sides first, so control characters, padding and address case are no change."""
 
     def cleaned(rows: DataFrame) -> DataFrame:
         rows = clean_columns(rows, NAME, ":cntrl:", "delete strip")

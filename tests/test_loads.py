@@ -149,6 +149,10 @@ def test_a_load_shuffles_each_row_once(spark):
         assert plan_of(load.apply(source, history).outcome).count("Exchange") == 1
 
 
+def test_a_first_merge_needs_no_join(spark):
+    assert "Join" not in plan_of(MergeLoad(["id"]).apply(spark.range(9)).outcome)
+
+
 def test_a_merge_of_bucketed_tables_needs_no_shuffle(spark, tmp_path):
     sides = {"source": frame(spark, [ANN], PERSON), "target": frame(spark, [(*BOB, "I")], TARGET)}
     for name, rows in sides.items():
