@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from tablesync.conventions import REASON, SNAPSHOT_AT, SURROGATE_KEY
 from tablesync.operators.calendar import Calendar
+from tablesync.operators.grouping import any_null, isolate_incomplete_keys, with_leading_hash
 from tablesync.operators.matching import SOURCE_ID
 from tablesync.operators.schemas import require_columns
-from tablesync.operators.skew import any_null, isolate_incomplete_keys, with_group_aggregates
+from tablesync.operators.skew import with_group_aggregates
 from tablesync.operators.timeline import START, STOP, at_step_zero, one_per_start, thin_hot_keys
 
 
@@ -89,8 +90,9 @@ class Archive:
         """The delivered rows that lose to a namesake in their snapshot."""
         keys, source_id = self.feed.keys, self.feed.source_id
         complete = self.rows.select(*self.feed.columns).where(~any_null(keys))
-        ranked = with_group_aggregates(complete, [*keys, SNAPSHOT_AT], {"_best": F.max(source_id)})
-        return ranked.where(F.col(source_id) < F.col("_best")).drop("_best")
+        complete, namesakes = with_leading_hash(complete, [*keys, SNAPSHOT_AT])
+        ranked = with_group_aggregates(complete, namesakes, {"_best": F.max(source_id)})
+        return ranked.where(F.col(source_id) < F.col("_best")).select(*self.feed.columns)
 
     def with_complete_keys(self) -> "Archive":
         """The same snapshots without the rows whose key has a null field."""

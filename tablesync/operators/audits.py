@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tablesync.conventions import STORED_CHECKSUM
 from tablesync.functions.checksums import portable_checksum
-from tablesync.operators.skew import any_null, find_hot_keys, with_group_aggregates
+from tablesync.operators.grouping import any_null
+from tablesync.operators.skew import find_hot_keys, with_group_aggregates
 
 
 def repeated_keys(

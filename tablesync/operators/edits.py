@@ -23,9 +23,9 @@ from tablesync.functions.checksums import portable_checksum
 from tablesync.functions.comparable import row_state
 from tablesync.functions.times import open_end
 from tablesync.functions.validity import ending
+from tablesync.operators.grouping import latest_per_key
 from tablesync.operators.ordered import KeyOrder, next_row, previous_row
 from tablesync.operators.rows import delete_rows, update_rows
-from tablesync.operators.skew import latest_per_key
 
 
 @dataclass(frozen=True)

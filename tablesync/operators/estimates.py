@@ -12,7 +12,7 @@ from tablesync.functions.times import micros_between, open_end
 from tablesync.functions.validity import ever_held
 from tablesync.operators.archive import SnapshotFeed
 from tablesync.operators.calendar import Calendar
-from tablesync.operators.skew import any_null
+from tablesync.operators.grouping import any_null
 
 # 2^18 hashes make a theta sketch of at most 4 MB with a standard error of 0.2%.
 _THETA_BITS = 18

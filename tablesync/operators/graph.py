@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tablesync.errors import TablesyncError
 from tablesync.operators.skew import find_hot_keys, lookup
 from tablesync.sources.files import Files, write_files, write_split
-from tablesync.sources.workspace import temporary_folder
+from tablesync.sources.workspace import staged, temporary_folder
 
 # Without a cycle, this many doublings pass the end of any chain that could be stored.
 _MAX_DOUBLINGS = 48
@@ -61,26 +61,20 @@ def components(edges: DataFrame) -> DataFrame:
     lowest hash that it is known to reach, which shrinks any graph by a constant factor on average
     (randomised contraction; Boegeholz, Brand and Todor, ICDE 2020).
     """
-    spark = edges.sparkSession
-    folder = temporary_folder(spark, "components")
-
-    def stored(rows: DataFrame) -> DataFrame:
-        return write_files(rows, folder).read(spark)
-
     low, high = F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
     contractions = []
     for seed in count():
-        edges = stored(edges.where(F.col("node") != F.col("other")).select(low, high).distinct())
+        edges = staged(edges.where(F.col("node") != F.col("other")).select(low, high).distinct())
         if contractions and edges.isEmpty():
             break
-        contractions.append(stored(_leaders(edges, seed)))
+        contractions.append(staged(_leaders(edges, seed)))
         edges = _contracted(edges, contractions[-1])
 
     labels = contractions.pop()
     for leaders in reversed(contractions):
         relabelled = lookup(leaders, labels.toDF("component", "final"), ["component"])
         final = F.coalesce("final", "component").alias("component")
-        labels = stored(relabelled.select("node", final))
+        labels = staged(relabelled.select("node", final))
     return labels
 
 

@@ -9,12 +9,9 @@ from tablesync.conventions import SURROGATE_KEY, VALID_FROM, VALID_TO
 from tablesync.functions.validity import ever_held, is_tombstone
 from tablesync.operators.dimension import SOURCE_KEY, TARGET_KEY
 from tablesync.operators.graph import chain_ends, components
-from tablesync.operators.skew import (
-    any_null,
-    isolate_incomplete_keys,
-    lookup,
-    with_group_aggregates,
-)
+from tablesync.operators.grouping import any_null, isolate_incomplete_keys
+from tablesync.operators.skew import lookup, with_group_aggregates
+from tablesync.sources.workspace import staged
 
 
 def likely_renames(
@@ -101,8 +98,8 @@ def linked_clusters(rows: DataFrame, row_id: str, links: Sequence[Column]) -> Da
     edges and not all pairs.
     """
     texts = F.posexplode(F.array(*[link.cast("string") for link in links])).alias("kind", "value")
-    values = rows.select(F.col(row_id).alias("node"), texts).dropna(subset="value")
-    edges = with_group_aggregates(values, ["kind", "value"], {"other": F.min("node")})
+    values = staged(rows.select(F.col(row_id).alias("node"), texts).dropna(subset="value"))
+    edges = with_group_aggregates(values, ["value", "kind"], {"other": F.min("node")})
     labels = components(edges.select("node", "other"))
     totals = {"cluster_sk": F.min("node"), "cluster_size": F.count("*")}
     clusters = with_group_aggregates(labels, ["component"], totals)

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tablesync.conventions import SURROGATE_KEY
 from tablesync.errors import RepeatedKeyError
+from tablesync.operators.grouping import any_null
 from tablesync.operators.matching import Matching
-from tablesync.operators.skew import any_null, lookup
+from tablesync.operators.skew import lookup
 
 
 def unmatched_rows(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:

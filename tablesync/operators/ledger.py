@@ -16,6 +16,7 @@ from tablesync.functions.comparable import row_state
 from tablesync.functions.validity import ending, holds_at
 from tablesync.operators.archive import Archive, SnapshotFeed
 from tablesync.operators.calendar import Calendar
+from tablesync.operators.grouping import with_leading_hash
 from tablesync.operators.matching import SOURCE_ID
 from tablesync.operators.timeline import (
     FOLLOWED,
@@ -29,6 +30,7 @@ from tablesync.operators.timeline import (
     overlay,
     thin_hot_keys,
 )
+from tablesync.sources.workspace import staged
 
 _VALIDITY = [VALID_FROM, VALID_TO, IS_CURRENT]
 
@@ -83,16 +85,17 @@ class Ledger:
 
         They may be new, backdated or partial snapshots, or rows that are already known.
         """
-        keys, rank = self.feed.keys, self.feed.rank
-        calendar = self.calendar | delivery.calendar
+        calendar, rank = self.calendar | delivery.calendar, self.feed.rank
         pieces = replace(delivery, calendar=calendar).with_complete_keys().pieces()
-        pieces = thin_hot_keys(pieces, keys, rank)
+        pieces, group = with_leading_hash(pieces, self.feed.keys)
+        pieces = thin_hot_keys(pieces, group, rank)
         if self.rows is not None:
             # A stored run says nothing about a snapshot that was unknown when it was written.
             runs = cut_to(self._runs(calendar), calendar.stretches_of(self.calendar))
+            runs, _ = with_leading_hash(runs, self.feed.keys)
             has_late_rows = bool(self.calendar & delivery.calendar)
-            pieces = overlay(runs, pieces, keys) if has_late_rows else runs.unionByName(pieces)
-        runs = join_runs(one_per_start(pieces, keys, rank), keys, [*self.feed.values, *rank])
+            pieces = overlay(runs, pieces, group) if has_late_rows else runs.unionByName(pieces)
+        runs = join_runs(one_per_start(pieces, group, rank), group, [*self.feed.values, *rank])
         rows = _dated(runs, calendar).select(*self.feed.data, *rank, *_VALIDITY)
         return Ledger(rows, self.feed, calendar)
 
@@ -107,12 +110,13 @@ class Ledger:
                 .where(holds_at(F.col(SNAPSHOT_AT)))
                 .withColumnRenamed(SOURCE_ID, self.feed.source_id)
             )
-            rows = rows.union(holders.select(*rows.columns))
+            rows = rows.union(staged(holders.select(*rows.columns)))
         return replace(delivery, rows=rows).unusable()
 
     def history(self) -> DataFrame:
         """The type-2 history, with a status for each version."""
-        runs = join_runs(self._runs(self.calendar), self.feed.keys, self.feed.values)
+        runs, group = with_leading_hash(self._runs(self.calendar), self.feed.keys)
+        runs = join_runs(runs, group, self.feed.values)
         return _dated(runs, self.calendar).select(*self.feed.data, STATUS, *_VALIDITY)
 
     def merged_into(self, start: DataFrame) -> DataFrame:

@@ -15,7 +15,8 @@ from tablesync.conventions import SURROGATE_KEY, Action
 from tablesync.errors import InvalidLoadError
 from tablesync.functions.comparable import case_blind
 from tablesync.functions.detectors import DETECTORS, differs
-from tablesync.operators.skew import isolate_incomplete_keys, with_group_aggregates
+from tablesync.operators.grouping import isolate_incomplete_keys, with_leading_hash
+from tablesync.operators.skew import with_group_aggregates
 
 NEW, OLD = "_new", "_old"
 SOURCE_ID = "_source_id"
@@ -76,7 +77,7 @@ class Matching:
             values = self.key_values(rows)
             rows, names = rows.withColumns(values), list(values)
         if self.null_safe_keys:
-            return rows, names
+            return with_leading_hash(rows, names)
         return isolate_incomplete_keys(rows, names, identity)
 
 

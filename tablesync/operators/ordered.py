@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tablesync.functions.literals import constant_array
-from tablesync.operators.skew import HotKeys, find_hot_keys, hot_key_rows, latest_per_key
+from tablesync.operators.grouping import latest_per_key
+from tablesync.operators.skew import HotKeys, find_hot_keys, hot_key_rows
 
 # Together with the number of hot keys, this bounds the summaries that are broadcast.
 MAX_CUTS = 50_000

@@ -8,13 +8,12 @@ the sample decides only how fast it comes.
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
+from tablesync.operators.grouping import LEADING_HASH
 from tablesync.sources.sizes import input_bytes
 
 # The session setting for the number of rows from which a key counts as hot.
@@ -66,7 +65,8 @@ def hot_key_rows(spark: SparkSession) -> int:
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Find the hot keys in one pass that reads only the key columns."""
-    none = HotKeys(tuple(rows.schema[key] for key in keys))
+    hashed = [LEADING_HASH] if LEADING_HASH in keys else keys
+    none = HotKeys(tuple(rows.schema[key] for key in hashed))
     threshold = hot_key_rows(rows.sparkSession)
     if input_bytes(rows) < threshold * _TYPICAL_ROW_BYTES:
         return none
@@ -85,28 +85,6 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     return HotKeys(none.fields, hashes, sum(row.samples for row in found) / rate)
 
 
-def any_null(columns: Sequence[str]) -> Column:
-    """Whether a key is incomplete."""
-    return reduce(or_, (F.col(name).isNull() for name in columns))
-
-
-def isolate_incomplete_keys(
-    rows: DataFrame, keys: Sequence[str], identity: Column
-) -> tuple[DataFrame, list[str]]:
-    """Make each row with a null key field a group of its own, as ``=`` would have it.
-
-    Returns the rows with one more column, and the columns to group by.
-    """
-    return rows.withColumn("_alone", F.when(any_null(keys), identity)), [*keys, "_alone"]
-
-
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The last row of each key by ``order``. Each task passes on only its own last row of a key."""
-    last_first = Window.partitionBy(*keys).orderBy(*[F.desc(name) for name in order])
-    ranked = rows.withColumn("_place", F.row_number().over(last_first))
-    return ranked.where(F.col("_place") == 1).drop("_place")
-
-
 def with_group_aggregates(
     rows: DataFrame, keys: Sequence[str], *steps: Mapping[str, Column], hot: HotKeys | None = None
 ) -> DataFrame:

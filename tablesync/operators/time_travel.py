@@ -10,9 +10,9 @@ from tablesync.conventions import ACTION, SURROGATE_KEY, VALID_FROM, VALID_TO
 from tablesync.functions.detectors import differs
 from tablesync.functions.times import instant, open_end
 from tablesync.functions.validity import ever_held, holds_at, is_tombstone
+from tablesync.operators.grouping import any_null
 from tablesync.operators.matching import NEW, OLD, pending_action
 from tablesync.operators.numbering import number_rows, running_total
-from tablesync.operators.skew import any_null
 
 LOAD_AT = "load_at"
 

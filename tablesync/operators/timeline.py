@@ -13,7 +13,8 @@ from pyspark.sql.types import ArrayType, IntegerType
 
 from tablesync.functions.comparable import row_state
 from tablesync.functions.literals import constant_array
-from tablesync.operators.skew import find_hot_keys, latest_per_key
+from tablesync.operators.grouping import latest_per_key
+from tablesync.operators.skew import find_hot_keys
 
 START, STOP = "_start", "_stop"
 

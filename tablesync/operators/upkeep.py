@@ -22,14 +22,10 @@ from tablesync.conventions import (
 from tablesync.functions.comparable import row_state
 from tablesync.functions.times import instant, open_end
 from tablesync.functions.validity import current_flag, ever_held, is_current, still_open
+from tablesync.operators.grouping import any_null, isolate_incomplete_keys
 from tablesync.operators.ordered import KeyOrder, max_after, max_before, next_row, previous_row
 from tablesync.operators.rows import update_rows
-from tablesync.operators.skew import (
-    any_null,
-    isolate_incomplete_keys,
-    lookup,
-    with_group_aggregates,
-)
+from tablesync.operators.skew import lookup, with_group_aggregates
 
 KEPT_KEY = "kept_sk"
 VERSION_COUNT = "version_count"

@@ -20,12 +20,12 @@ from pyspark.sql import functions as F
 from tablesync.conventions import SURROGATE_KEY, VALID_FROM, VALID_TO
 from tablesync.functions.times import epoch_micros
 from tablesync.functions.validity import ever_held
+from tablesync.operators.grouping import any_null, with_leading_hash
 from tablesync.operators.ordered import KeyOrder, max_before
 from tablesync.operators.skew import (
     HotKeys,
     aggregate_by_broadcast,
     aggregate_by_window,
-    any_null,
     find_hot_keys,
 )
 
@@ -46,12 +46,13 @@ def versions_at(
     """
     points = records.select(*keys, F.col(record_id).alias("_record"), _tick(moment).alias("_tick"))
     stacked = _interval_ends(history, keys, values).unionByName(points, allowMissingColumns=True)
-    hot = find_hot_keys(stacked, keys)
+    stacked, group = with_leading_hash(stacked, keys)
+    hot = find_hot_keys(stacked, group)
     levels = {"_levels": F.collect_set("_level"), "_records": F.count("_record")}
     found = hot.route(
         stacked,
-        ordinary=lambda part: _best_versions(aggregate_by_window(part, keys, levels), keys),
-        crowded=lambda part: _best_versions(aggregate_by_broadcast(part, keys, levels), keys, hot),
+        ordinary=lambda part: _best_match(aggregate_by_window(part, group, levels), group),
+        crowded=lambda part: _best_match(aggregate_by_broadcast(part, group, levels), group, hot),
     )
     return found.select(
         F.col("_record").alias(record_id),
@@ -78,7 +79,7 @@ def _interval_ends(history: DataFrame, keys: Sequence[str], values: Sequence[str
     )
 
 
-def _best_versions(stacked: DataFrame, keys: Sequence[str], hot: HotKeys = HotKeys()) -> DataFrame:
+def _best_match(stacked: DataFrame, keys: Sequence[str], hot: HotKeys = HotKeys()) -> DataFrame:
     """Scan each key's cells one after the other, and keep the best version that a record meets."""
     visits = _visits(stacked)
     order = KeyOrder(visits, keys, ["_level", "_cell", "_position", "_record", SURROGATE_KEY], hot)

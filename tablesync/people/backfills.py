@@ -20,6 +20,7 @@ from tablesync.people.tables import (
     with_text_times,
 )
 from tablesync.plans import backfills
+from tablesync.sources.workspace import staged
 
 
 def merge_load_sequence(
@@ -80,11 +81,13 @@ def scd2_tracked_columns(
 
 def clean_then_scd2(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Build the history on cleaned names, so stray characters and case do not split a timeline."""
-    snapshots = tables.read(spark, data_dir, "person_snapshots")
+    snapshots = tables.read(spark, data_dir, "person_snapshots").select(*SNAPSHOTS_BY_NAME.columns)
     snapshots = clean_columns(snapshots, NAME, ":print:", "keep strip upper")
     snapshots = clean_columns(snapshots, [EMAIL], ":print:", "keep strip lower")
     snapshots = snapshots.withColumns({name: F.nullif(name, F.lit("")) for name in NAME})
-    table, archive = tables.target(spark, target_dir), Archive.of(snapshots, SNAPSHOTS_BY_NAME)
+    # Unless they are stored, Spark would clean the names again in every filter that tests them.
+    archive = Archive.of(staged(snapshots), SNAPSHOTS_BY_NAME)
+    table = tables.target(spark, target_dir)
     return with_text_times(backfills.rebuild_history(table, archive).rows())
 
 

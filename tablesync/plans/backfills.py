@@ -103,8 +103,8 @@ def rebuild_history(
 
     Only a change in ``tracked``, by default any value, opens a version.
     """
-    draft = table.draft().write(ROWS, history_from_snapshots(archive, tracked))
-    return draft.write(QUARANTINE, archive.unusable()).commit()
+    outputs = {ROWS: lambda: history_from_snapshots(archive, tracked), QUARANTINE: archive.unusable}
+    return table.draft().write_all(outputs).commit()
 
 
 def absorb_snapshots(table: Table, delivery: Archive) -> Version:

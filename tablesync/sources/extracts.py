@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.operators.numbering import running_total
-from tablesync.sources.files import write_files
-from tablesync.sources.workspace import temporary_folder
+from tablesync.sources.workspace import staged
 
 LINE_ID, FILE_NAME, LINE_TEXT = "line_id", "file_name", "line_text"
 FAULT = "fault"
@@ -53,12 +52,10 @@ def read_extract_folder(spark: SparkSession, folder: str) -> DataFrame:
         F.monotonically_increasing_id().alias("_id"),
         F.col("value").alias(LINE_TEXT),
     )
-    scratch = temporary_folder(spark, "extract")
-    lines = write_files(found, scratch).read(spark)
+    lines = staged(found)
     blocks = lines.groupBy(*place).agg(F.count("*").alias("_lines"), F.max("_id").alias("_last_id"))
-    blocks = running_total(blocks, place, F.col("_lines"), "_last_line")
     # Once stored, the blocks have a true size, from which Spark sees that it can broadcast them.
-    blocks = write_files(blocks, scratch).read(spark)
+    blocks = staged(running_total(blocks, place, F.col("_lines"), "_last_line"))
     line_id = F.col("_last_line") - (F.col("_last_id") - F.col("_id"))
     return lines.join(blocks, place).select(line_id.alias(LINE_ID), FILE_NAME, LINE_TEXT)
 
@@ -69,7 +66,8 @@ def parse_lines(lines: DataFrame, layout: ExtractLayout) -> DataFrame:
     A faulty line still has its key if the first field is readable.
     """
     fields = F.col("_fields")
-    key = F.when(fields[0].rlike(_KEY_PATTERN), fields[0].try_cast("long"))
+    first_field = F.substring_index(LINE_TEXT, layout.separator, 1)
+    key = F.when(first_field.rlike(_KEY_PATTERN), first_field.try_cast("long"))
     texts = {
         name: F.nullif(F.get(fields, place), F.lit(""))
         for place, name in enumerate(layout.widths, start=1)

@@ -6,6 +6,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from tablesync.errors import TablesyncError
+from tablesync.sources.files import write_files
 from tablesync.sources.folders import Folder
 
 
@@ -32,6 +33,15 @@ def temporary_folder(spark: SparkSession, label: str) -> str:
     return Folder(spark, f"{shared_folder(spark)}/tablesync").new_temporary_child(label)
 
 
+def staged(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and keep them as Parquet in a temporary folder.
+
+    Unlike a checkpoint, the result has a true size and can be read column by column.
+    """
+    spark = rows.sparkSession
+    return write_files(rows, temporary_folder(spark, "staged")).read(spark)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them, partition by partition, in the shared folder."""
     shared_folder(rows.sparkSession)
