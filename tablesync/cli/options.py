@@ -31,7 +31,7 @@ def add_source(parser: ArgumentParser) -> None:
 def read_source(spark: SparkSession, args: Namespace) -> DataFrame:
     """The source. A malformed record fails the job, since a lost row would count as deleted."""
     table = Table(spark, args.source)
-    if table.version_numbers():
+    if table.latest_number():
         return table.read()
     return spark.read.load(args.source, args.format, args.schema, header=True, mode="FAILFAST")
 

@@ -22,7 +22,7 @@ class RepeatedKeyError(TablesyncError):
 
 
 class PublishConflictError(TablesyncError):
-    """Another writer published the table after this one had read it."""
+    """Another writer has published to the table."""
 
 
 class NotPublishedError(TablesyncError):

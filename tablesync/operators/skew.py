@@ -6,6 +6,7 @@ their rows take a route on which they never meet in one task. Both routes give t
 the sample decides only how fast it comes.
 """
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -16,6 +17,8 @@ from pyspark.sql.types import StructField
 from tablesync.operators.grouping import LEADING_HASH
 from tablesync.sources.sizes import input_bytes
 
+_log = logging.getLogger(__name__)
+
 # The session setting for the number of rows from which a key counts as hot.
 HOT_KEY_ROWS = "spark.tablesync.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 50_000
@@ -81,8 +84,9 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         .limit(MAX_HOT_KEYS)
         .collect()
     )
-    hashes = tuple(row.key_hash for row in found)
-    return HotKeys(none.fields, hashes, sum(row.samples for row in found) / rate)
+    row_count = sum(row.samples for row in found) / rate
+    _log.info("%d hot keys hold about %d rows", len(found), row_count)
+    return HotKeys(none.fields, tuple(row.key_hash for row in found), row_count)
 
 
 def with_group_aggregates(

@@ -91,7 +91,7 @@ def target_from(
 ) -> Table:
     """Like ``target``, but a table that does not exist yet starts as a shallow copy of ``name``."""
     table = target(spark, target_dir)
-    if not table.version_numbers():
+    if not table.latest_number():
         table.adopt(_path(data_dir, name), StructType.fromDDL(SCHEMAS[name]))
     return table
 

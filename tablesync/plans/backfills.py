@@ -1,9 +1,11 @@
 """Loading a whole archive of snapshots into a stored table.
 
 Every version records which snapshots it holds. So a backfill that stopped resumes at the first
-one missing, and one that is run again after more have landed loads only those.
+one missing, and one that is run again after more have landed loads only those. It takes each
+snapshot as complete; only ``absorb_snapshots`` accepts further rows of one that is already in.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
@@ -26,6 +28,8 @@ from tablesync.plans.loads import LAST_KEY, LOADED_AT, stage_load, store_result
 from tablesync.sources.literal import literal_rows
 from tablesync.sources.table import CHANGES, CLOSED_ROWS, QUARANTINE, ROWS, Draft, Table, Version
 
+_log = logging.getLogger(__name__)
+
 # Properties of a version: the instants of the snapshots that it holds and that it refused.
 SNAPSHOTS = "snapshots"
 REFUSED = "refused_snapshots"
@@ -88,6 +92,8 @@ def guarded_backfill(table: Table, archive: Archive, max_delete_share: float = 0
             if passes:
                 accepted.append(moment)
                 standing = step
+            else:
+                _log.warning("snapshot %s is refused for deleting too much: %s", moment, change)
 
         refused = batch - Calendar(accepted)
         draft.properties[REFUSED] = [*draft.properties.get(REFUSED, []), *refused.texts()]

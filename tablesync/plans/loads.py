@@ -1,5 +1,6 @@
 """Running a snapshot load against a stored table."""
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, replace
 from datetime import datetime
@@ -18,6 +19,8 @@ from tablesync.operators.outcome import FATE, Fate, LoadResult
 from tablesync.sources.files import Files
 from tablesync.sources.table import CHANGES, CLOSED_ROWS, QUARANTINE, ROWS, Draft, Table, Version
 
+_log = logging.getLogger(__name__)
+
 # Properties of a version: the highest surrogate key ever given, the instant of a history's last
 # load, and the columns in which the last source differed from the target.
 LAST_KEY = "last_key"
@@ -45,6 +48,7 @@ def run_load(
     """
     latest = table.latest()
     if load_id in latest.load_ids:
+        _log.info("%s already holds load %s", table.root, load_id)
         return latest
     return stage_load(table, source, load, reload).commit(load_id)
 

@@ -56,7 +56,7 @@ def write_split(rows: DataFrame, parent: str, column: str) -> SplitFiles:
     prefix = f"{column}="
     parts = {
         unquote(name.removeprefix(prefix)): f"{folder}/{name}"
-        for name in Folder(spark, folder).names()
+        for name in Folder(spark, folder).subfolders()
         if name.startswith(prefix)
     }
     return SplitFiles(spark.read.schema(rows.schema).parquet(folder), parts)

@@ -18,12 +18,14 @@ class Folder:
         """The absolute address, with its scheme."""
         return self._fs.makeQualified(self._path).toString()
 
-    def names(self, folders_only: bool = False) -> list[str]:
-        """The names of the entries directly inside."""
-        if not self._fs.exists(self._path):
-            return []
-        entries = self._fs.listStatus(self._path)
-        return [e.getPath().getName() for e in entries if not folders_only or e.isDirectory()]
+    def has(self, name: str) -> bool:
+        """Whether there is an entry of this name directly inside."""
+        return self._fs.exists(self._new_path(self._path, name))
+
+    def subfolders(self) -> list[str]:
+        """The names of the folders directly inside."""
+        entries = self._fs.listStatus(self._path) if self._fs.exists(self._path) else []
+        return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
 
     def read_text(self, name: str) -> str:
         """The content of a UTF-8 file."""
@@ -35,16 +37,13 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> bool:
         """Make a file appear with its whole content at once. False if the name is taken."""
-        final = self._new_path(self._path, name)
-        if self._fs.exists(final):
-            return False
         pending = self._new_path(self._path, f"{uuid4().hex}.pending")
         stream = self._fs.create(pending, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        return not self._fs.exists(final) and self._fs.rename(pending, final)
+        return not self.has(name) and self._fs.rename(pending, self._new_path(self._path, name))
 
     def new_temporary_child(self, label: str) -> str:
         """Make a folder with a fresh name inside this one. It lasts until the application ends."""

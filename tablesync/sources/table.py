@@ -8,6 +8,7 @@ not change need not be copied.
 """
 
 import json
+import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from functools import partial
@@ -21,6 +22,8 @@ from tablesync.errors import NotPublishedError, PublishConflictError
 from tablesync.sources.files import Files, SplitFiles, write_files, write_split
 from tablesync.sources.folders import Folder
 
+_log = logging.getLogger(__name__)
+
 # The usual outputs of a version. A history keeps the versions that no load will touch again
 # under CLOSED_ROWS; the table's content is both ROWS and CLOSED_ROWS.
 ROWS = "rows"
@@ -70,21 +73,35 @@ class Table:
         self.root = Folder(spark, str(root)).uri
         self._manifests = Folder(spark, f"{self.root}/versions")
 
-    def version_numbers(self) -> list[int]:
-        """The published versions, oldest first."""
-        names = self._manifests.names()
-        return sorted(int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
+    def latest_number(self) -> int:
+        """The number of the newest version. Versions have no gaps, so a few probes find it."""
+        number, stride = 0, 1
+        while stride:
+            if self._manifests.has(_manifest_name(number + stride)):
+                number, stride = number + stride, stride * 2
+            else:
+                stride //= 2
+        return number
 
     def latest(self) -> Version:
         """The version that readers see now."""
-        numbers = self.version_numbers()
-        return self._read_manifest(numbers[-1]) if numbers else Version(self.spark)
+        number = self.latest_number()
+        return self.version(number) if number else Version(self.spark)
 
     def version(self, number: int) -> Version:
-        """An earlier version, exactly as it was published."""
-        if number not in self.version_numbers():
+        """A version exactly as it was published."""
+        if not self._manifests.has(_manifest_name(number)):
             raise NotPublishedError(f"{self.root} has no version {number}")
-        return self._read_manifest(number)
+        manifest = json.loads(self._manifests.read_text(_manifest_name(number)))
+        outputs = {
+            name: Files(
+                tuple(p if ":/" in p else f"{self.root}/{p}" for p in output["folders"]),
+                StructType.fromJson(output["schema"]),
+            )
+            for name, output in manifest["outputs"].items()
+        }
+        load_ids = tuple(manifest["loads"])
+        return Version(self.spark, number, outputs, load_ids, manifest["properties"])
 
     def read(self) -> DataFrame:
         """The table's content now. The DataFrame is not affected by later loads."""
@@ -99,10 +116,16 @@ class Table:
         return self.draft().write(ROWS, rows).commit()
 
     def adopt(self, path: str, schema: StructType | None = None) -> Version:
-        """Publish existing Parquet files as the table's content, neither copied nor changed."""
-        schema = schema or self.spark.read.parquet(path).schema
-        files = Files((Folder(self.spark, path).uri,), schema)
-        return self.draft().link(ROWS, files).commit()
+        """Publish existing Parquet files as the table's content. They must not change afterwards.
+
+        They are not copied, unless they lie in partition folders, which Spark could not read
+        together with the folders of later loads.
+        """
+        rows = self.spark.read.load(path, "parquet", schema)
+        folder = Folder(self.spark, path)
+        if any("=" in name for name in folder.subfolders()):
+            return self.replace(rows)
+        return self.draft().link(ROWS, Files((folder.uri,), rows.schema)).commit()
 
     def superseded_folders(self) -> list[str]:
         """The data folders that only earlier versions or stopped loads use.
@@ -119,10 +142,10 @@ class Table:
                 return [folder]
             if f"{folder}/" in inside:
                 return []
-            children = Folder(self.spark, folder).names(folders_only=True)
+            children = Folder(self.spark, folder).subfolders()
             return [path for name in children for path in unused(f"{folder}/{name}")]
 
-        drafts = Folder(self.spark, f"{self.root}/data").names(folders_only=True)
+        drafts = Folder(self.spark, f"{self.root}/data").subfolders()
         finished = [name for name in drafts if int(name) <= latest.number]
         return sorted(path for name in finished for path in unused(f"{self.root}/data/{name}"))
 
@@ -138,18 +161,7 @@ class Table:
         manifest = {"outputs": outputs, "loads": version.load_ids, "properties": version.properties}
         if not self._manifests.create_text(_manifest_name(version.number), json.dumps(manifest)):
             raise PublishConflictError(f"{self.root} already has a version {version.number}")
-
-    def _read_manifest(self, number: int) -> Version:
-        manifest = json.loads(self._manifests.read_text(_manifest_name(number)))
-        outputs = {
-            name: Files(
-                tuple(p if ":/" in p else f"{self.root}/{p}" for p in output["folders"]),
-                StructType.fromJson(output["schema"]),
-            )
-            for name, output in manifest["outputs"].items()
-        }
-        load_ids = tuple(manifest["loads"])
-        return Version(self.spark, number, outputs, load_ids, manifest["properties"])
+        _log.info("published version %d of %s: %s", version.number, self.root, ", ".join(outputs))
 
 
 class Draft:

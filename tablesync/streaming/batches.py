@@ -1,14 +1,18 @@
 """Reading files as they land, and publishing each micro-batch exactly once."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tablesync.errors import PublishConflictError
+from tablesync.sources.folders import Folder
 from tablesync.sources.table import Draft, Table
 
-# The property of a version that holds the number of the last micro-batch in it.
+# Properties of a version: the stream that feeds the table, and its last micro-batch in there.
+STREAM_ID = "stream_id"
 LAST_BATCH = "last_batch"
 
 
@@ -35,11 +39,16 @@ def publish_batches(
     """Let ``write`` fill a draft from each micro-batch, and publish it with the batch's number.
 
     If the job stops between publishing and Spark's own commit, Spark offers the batch again, and
-    the number shows that it is already in. The stream's checkpoint lies in the table's folder.
+    the number shows that it is already in. The stream's checkpoint lies in the table's folder. If
+    it is lost, batch numbers start again and prove nothing, so the new stream is refused.
     """
+    checkpoint = Folder(table.spark, f"{table.root}/stream")
 
     def publish(batch: DataFrame, number: int) -> None:
         draft = table.draft()
+        stream_id = json.loads(checkpoint.read_text("metadata"))["id"]
+        if draft.properties.setdefault(STREAM_ID, stream_id) != stream_id:
+            raise PublishConflictError(f"{table.root} was fed by a stream whose checkpoint is gone")
         if number <= draft.properties.get(LAST_BATCH, -1):
             # Stateful operators upstream commit their state only if the batch is read.
             batch.write.format("noop").mode("append").save()
@@ -48,5 +57,5 @@ def publish_batches(
         draft.properties[LAST_BATCH] = number
         draft.commit()
 
-    writer = triggered(stream, every).option("checkpointLocation", f"{table.root}/stream")
+    writer = triggered(stream, every).option("checkpointLocation", checkpoint.uri)
     return writer.foreachBatch(publish).start()

@@ -2,7 +2,8 @@
 
 Nothing says when a snapshot is complete, so a row that is merely late looks deleted until it
 lands. These jobs therefore keep a ``Ledger`` beside the table and derive the table from it. The
-late row then corrects the past, and leaves no trace of having been missed.
+late row then corrects the past, and leaves no trace of having been missed. Once a stream feeds a
+table, no other job may write to it.
 """
 
 from pyspark.sql import DataFrame
@@ -53,7 +54,8 @@ def follow_as_history(
 
 
 def _stored_ledger(draft: Draft, feed: SnapshotFeed) -> Ledger:
-    return Ledger(draft.base.output_if_any(LEDGER), feed, snapshots_in(draft.base))
+    calendar = snapshots_in(draft.base)
+    return Ledger(draft.base.output(LEDGER) if calendar else None, feed, calendar)
 
 
 def _absorb(draft: Draft, delivery: Archive) -> Ledger:

@@ -152,4 +152,4 @@ def test_the_registers_jobs_are_listed_and_run(spark, table, data, capsys):
         build_parser().parse_args(["people", "--help"])
     assert "approx_hot_keys" in capsys.readouterr().out
     main(["people", "clean_table", "--data-dir", str(data), "--target-dir", table.root], spark)
-    assert table.version_numbers() == [1]
+    assert table.latest_number() == 1

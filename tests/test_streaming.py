@@ -1,12 +1,13 @@
 """Streams that get their rows in any order, and that stop at the worst moment."""
 
 import random
+import shutil
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tablesync import Archive, MergeLoad
+from tablesync import Archive, MergeLoad, Table
 from tablesync.operators.ledger import history_from_snapshots
 from tablesync.people.tables import EDITS, SCHEMAS, SNAPSHOTS_BY_KEY, SNAPSHOTS_BY_NAME
 from tablesync.sources.table import Draft
@@ -25,7 +26,9 @@ class Inbox:
 
     def land(self, rows):
         name = f"{len(list(self._folder.iterdir()))}.parquet"
-        pq.write_table(arrow_table(rows, self._columns), self._folder / name)
+        unfinished = self._folder / f".{name}"
+        pq.write_table(arrow_table(rows, self._columns), unfinished)
+        unfinished.rename(self._folder / name)
 
 
 @pytest.fixture
@@ -106,3 +109,23 @@ def test_a_stop_just_after_publishing_counts_nothing_twice(table, edits, monkeyp
     edits.land([edit(2, "INSERT", 2, night=0), edit(3, "INSERT", 3, night=0)])
     follow_edit_counts(edits.stream, table, EDITS, "arrived_at").awaitTermination()
     assert bag(table.read()) == bag([(day(0), "INSERT", 3, 0)])
+
+
+def test_a_table_without_its_checkpoint_refuses_the_stream(spark, table, edits, tmp_path):
+    edits.land([edit(1, "INSERT", 1, night=0)])
+    follow_edits(edits.stream, table, EDITS).awaitTermination()
+    without_checkpoint = shutil.ignore_patterns("stream")
+    restored = shutil.copytree(tmp_path / "table", tmp_path / "restored", ignore=without_checkpoint)
+    with pytest.raises(StreamingQueryException, match="checkpoint is gone"):
+        follow_edits(edits.stream, Table(spark, str(restored)), EDITS).awaitTermination()
+
+
+def test_a_running_stream_takes_in_files_as_they_land(table, edits):
+    query = follow_edits(edits.stream, table, EDITS, every="100 milliseconds")
+    try:
+        for number in (1, 2):
+            edits.land([edit(number, "UPDATE", 7, night=number)])
+            query.processAllAvailable()
+            assert bag(live_copy(table.latest()).select("sk", "last_edit_id")) == {(7, number): 1}
+    finally:
+        query.stop()

@@ -17,6 +17,7 @@ from tablesync.errors import (
     TablesyncError,
 )
 from tablesync.plans.loads import publish_feeds, read_feeds, run_load, run_loads, stage_load
+from tablesync.plans.maintenance import append_rows
 from tablesync.sources.workspace import shared_folder
 from tests.support import PERSON, TARGET, bag, day, frame
 
@@ -42,7 +43,7 @@ def test_a_load_that_fails_while_writing_changes_nothing_and_can_be_repeated(spa
 def test_a_finished_load_is_not_applied_again_even_after_later_ones(spark, table):
     for load_id, person in [("a", ANN), ("b", BOB), ("a", ANN)]:
         run_load(table, frame(spark, [person], PERSON), MERGE, load_id)
-    assert table.version_numbers() == [1, 2]
+    assert table.latest_number() == 2
     assert bag(table.read()) == bag([(*BOB, "I")])
     assert bag(table.version(1).rows()) == bag([(*ANN, "I")])
 
@@ -73,6 +74,20 @@ def test_adopted_files_are_left_untouched(spark, table, tmp_path):
     assert not [path for path in table.superseded_folders() if "legacy" in path]
 
 
+def test_a_partitioned_table_with_narrow_keys_can_be_adopted_and_extended(spark, table, tmp_path):
+    legacy = frame(spark, [(*ANN, "I")], TARGET.replace("bigint", "int"))
+    legacy.write.partitionBy("status").parquet(str(tmp_path / "legacy"))
+    table.adopt(str(tmp_path / "legacy"))
+    append_rows(table, [frame(spark, [(*BOB, "U")], TARGET).drop("sk")])
+    assert bag(table.read()) == bag([(*ANN, "I"), (*BOB, "U")])
+
+
+def test_the_newest_of_many_versions_is_found(table):
+    assert [table.draft().commit().number for _ in range(20)] == list(range(1, 21))
+    with pytest.raises(NotPublishedError):
+        table.version(21)
+
+
 def test_a_table_can_be_moved_without_its_superseded_folders(spark, table, tmp_path):
     for person in (ANN, BOB):
         run_load(table, frame(spark, [person], PERSON), MERGE)
