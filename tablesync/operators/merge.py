@@ -21,7 +21,8 @@ class MergeLoad(OverwritingLoad):
     """Insert new keys, overwrite changed rows and delete missing ones, in one full outer join.
 
     The key has to be unique on both sides. That is checked unless ``refuse_repeated_keys`` is
-    switched off, which saves a pass over the keys where a constraint upstream guarantees it.
+    switched off, which saves a pass over the keys where a constraint upstream guarantees it. A key
+    that repeats, or is often null, calls for a ``DimensionLoad``.
 
     The detector ``stored_checksum`` ignores the target's values and compares the checksum kept
     in its ``stored_checksum`` column. Every merge keeps that column up to date where it exists.

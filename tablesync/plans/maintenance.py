@@ -18,6 +18,7 @@ from tablesync.operators.rows import delete_rows, update_rows, with_defaults
 from tablesync.plans.backfills import SNAPSHOTS, snapshots_in
 from tablesync.plans.loads import LAST_KEY, LOADED_AT
 from tablesync.sources.table import CLOSED_ROWS, QUARANTINE, ROWS, Draft, Table, Version
+from tablesync.sources.workspace import staged
 
 # Outputs: the rows that an append added, and where the keys that a compaction dropped have gone.
 APPENDED = "appended"
@@ -59,8 +60,7 @@ def append_rows(
     for batch in batches:
         rows = with_defaults(batch, schema, defaults or {})
         if LAST_KEY in draft.properties and SURROGATE_KEY not in batch.columns:
-            order = [comparable(F.col(name), schema[name].dataType) for name in batch.columns]
-            rows = _with_next_keys(draft, rows, order)
+            rows = _with_next_keys(draft, rows, batch.columns)
         elif LAST_KEY in draft.properties:
             draft.properties[LAST_KEY] = max(draft.properties[LAST_KEY], highest_key(rows))
         draft.write(APPENDED, rows)
@@ -110,7 +110,10 @@ def compact_history(table: Table, keys: Sequence[str], values: Sequence[str]) ->
 
 
 def roll_back_history(table: Table, moment: datetime) -> Version:
-    """Undo every load after ``moment``. Their snapshots can be loaded again; their keys cannot."""
+    """Undo every load after ``moment``.
+
+    Their snapshots can then be loaded again, but their surrogate keys and load ids stay used.
+    """
     draft = _draft_keeping_last_key(table)
     if LOADED_AT in draft.properties:
         loaded_at = datetime.fromisoformat(draft.properties[LOADED_AT])
@@ -129,8 +132,11 @@ def purge_history(table: Table, keys: Sequence[str], limit: datetime) -> Version
     return rewrite(table, lambda history: upkeep.without_departed(history, keys, limit))
 
 
-def _with_next_keys(draft: Draft, rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    numbered = number_rows(rows, order, SURROGATE_KEY, after=draft.properties[LAST_KEY])
+def _with_next_keys(draft: Draft, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Number rows in order of ``columns``. Their stored place lets equal rows span many tasks."""
+    order = [comparable(F.col(name), rows.schema[name].dataType) for name in columns]
+    order += ["_metadata.file_name", "_metadata.row_index"]
+    numbered = number_rows(staged(rows), order, SURROGATE_KEY, after=draft.properties[LAST_KEY])
     draft.properties[LAST_KEY] = numbered.last
     return numbered.rows
 

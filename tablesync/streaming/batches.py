@@ -58,4 +58,4 @@ def publish_batches(
         draft.commit()
 
     writer = triggered(stream, every).option("checkpointLocation", checkpoint.uri)
-    return writer.foreachBatch(publish).start()
+    return writer.outputMode("update").foreachBatch(publish).start()

@@ -1,5 +1,6 @@
 """Following a feed of single-row edits that may come late, twice and out of order."""
 
+from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import timedelta
 
@@ -73,20 +74,36 @@ def follow_edit_counts(
 ) -> StreamingQuery:
     """Keep the number of edits, and of late ones, for each hour and action.
 
-    Spark's state store remembers every edit id, so an edit counts once whenever it comes again.
+    An edit counts once, whenever and however often it is delivered.
     """
     group, counts = ["hour_start", feed.action], ["edit_count", "late_count"]
-    first_deliveries = edits.select(
-        feed.edit_id,
+    new_edits = _first_deliveries(edits, [feed.edit_id, feed.time, feed.action], arrival)
+    tallies = new_edits.select(
         start_of_hour(F.col(feed.time)).alias("hour_start"),
         feed.action,
         F.lit(1).alias("edit_count"),
         (F.col(arrival) > F.col(feed.time) + late_after).cast("int").alias("late_count"),
-    ).dropDuplicates([feed.edit_id])
+    )
 
     def write(draft: Draft, batch: DataFrame) -> None:
         if ROWS in draft.base.outputs:
             batch = batch.unionByName(draft.base.rows())
         draft.write(ROWS, batch.groupBy(*group).agg(*[F.sum(name).alias(name) for name in counts]))
 
-    return publish_batches(first_deliveries.drop(feed.edit_id), table, write, every)
+    return publish_batches(tallies, table, write, every)
+
+
+def _first_deliveries(stream: DataFrame, identity: Sequence[str], arrival: str) -> DataFrame:
+    """Each record once, with its earliest arrival, in the first micro-batch that has it.
+
+    ``dropDuplicates`` would send all copies of a record to one task, whereas an aggregation merges
+    them before the shuffle. The current timestamp is the micro-batch's own, also in a retry, so a
+    record is new if all its copies so far have the same one.
+    """
+    in_one_batch = F.min("_batch_time") == F.max("_batch_time")
+    return (
+        stream.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*identity)
+        .agg(F.min(arrival).alias(arrival), in_one_batch.alias("_is_new"))
+        .where("_is_new")
+    )

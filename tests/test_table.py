@@ -16,7 +16,14 @@ from tablesync.errors import (
     SchemaError,
     TablesyncError,
 )
-from tablesync.plans.loads import publish_feeds, read_feeds, run_load, run_loads, stage_load
+from tablesync.plans.loads import (
+    create_target,
+    publish_feeds,
+    read_feeds,
+    run_load,
+    run_loads,
+    stage_load,
+)
 from tablesync.plans.maintenance import append_rows
 from tablesync.sources.workspace import shared_folder
 from tests.support import PERSON, TARGET, bag, day, frame
@@ -48,6 +55,16 @@ def test_a_finished_load_is_not_applied_again_even_after_later_ones(spark, table
     assert bag(table.version(1).rows()) == bag([(*ANN, "I")])
 
 
+@pytest.mark.parametrize("load", [MERGE, HistoryLoad(NAME)], ids=["merge", "history"])
+def test_a_created_target_is_empty_and_has_its_final_schemas(spark, table, load):
+    source = frame(spark, [ANN], PERSON)
+    created, loaded = create_target(table, source, load), run_load(table, source, load)
+    for output in ("rows", "changes"):
+        assert bag(created.output(output)) == {}
+        assert created.output(output).dtypes == loaded.output(output).dtypes
+    assert create_target(table, source, load).number == loaded.number
+
+
 def test_an_idle_load_replaces_the_change_log_by_an_empty_one(spark, table):
     for _ in range(2):
         run_load(table, frame(spark, [ANN], PERSON), MERGE)
