@@ -1,9 +1,11 @@
 """Learning what a history's loads usually do, and flagging those that did far more.
 
 Each kind of change is expected in proportion to the versions that were live before the load. Rate
-and spread are medians, so the broken loads do not teach the model that they are normal.
+and spread are quantiles, so a few broken loads do not teach the model that they are normal.
 """
 
+from statistics import NormalDist
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,16 +14,18 @@ from tablesync.operators.time_travel import LOAD_AT, load_activity
 # The kinds of change, and what a surplus of each suggests.
 _FINDINGS = {"deleted": "mass_deletion", "inserted": "mass_insertion", "superseded": "mass_update"}
 
-# The standard deviation of a normal distribution, in median absolute deviations.
-_DEVIATION_PER_MAD = 1.4826
+# The share of loads that is taken to be ordinary, and the standard deviations that it spans.
+_ORDINARY_SHARE = 0.8
+_ORDINARY_DEVIATIONS = NormalDist().inv_cdf((1 + _ORDINARY_SHARE) / 2)
 
 
-def load_anomalies(history: DataFrame, threshold: float = 4.0) -> DataFrame:
+def load_anomalies(history: DataFrame, min_score: float = 4, min_factor: float = 2) -> DataFrame:
     """Every past load with its counts, the expected ones, a ``score`` and a ``finding``.
 
-    The score is the largest surplus of any kind, in standard deviations; from ``threshold`` on,
-    the finding names it. An extract that broke off shows as a mass deletion, and the next one as
-    a mass insertion. A load into an empty table is not judged.
+    The score is the largest surplus of any kind, in standard deviations. The finding names it if
+    it is both beyond chance (``min_score``) and large (``min_factor`` times the expected count).
+    An extract that broke off shows as a mass deletion, and the next one as a mass insertion. A
+    load into an empty table is not judged.
     """
     closed = F.col("superseded") + F.col("deleted")
     loads = load_activity(history).select(
@@ -32,21 +36,22 @@ def load_anomalies(history: DataFrame, threshold: float = 4.0) -> DataFrame:
         "superseded",
     )
     exposure = F.nullif("live_before", F.lit(0))
-    rates = _medians(loads, {kind: F.col(kind) / exposure for kind in _FINDINGS})
+    rates = _quantiles(loads, {kind: F.col(kind) / exposure for kind in _FINDINGS}, 0.5)
     expected = {kind: exposure * rate for kind, rate in rates.items()}
     surplus = {kind: _stabilised(F.col(kind)) - _stabilised(expected[kind]) for kind in _FINDINGS}
-    spreads = _medians(loads, {kind: F.abs(value) for kind, value in surplus.items()})
+    reach = _quantiles(loads, {kind: F.abs(surplus[kind]) for kind in _FINDINGS}, _ORDINARY_SHARE)
 
     def judged(kind: str) -> Column:
-        score = surplus[kind] / max(1.0, _DEVIATION_PER_MAD * spreads[kind])
-        return F.struct(score.alias("score"), F.lit(_FINDINGS[kind]).alias("finding"))
+        score = surplus[kind] / max(1.0, reach[kind] / _ORDINARY_DEVIATIONS)
+        striking = (score >= min_score) & (F.col(kind) >= min_factor * expected[kind])
+        return F.struct(score.alias("score"), F.when(striking, _FINDINGS[kind]).alias("finding"))
 
     worst = F.greatest(*map(judged, _FINDINGS))
     return loads.select(
         "*",
         *[value.alias(f"expected_{kind}") for kind, value in expected.items()],
         worst["score"].alias("score"),
-        F.when(worst["score"] >= threshold, worst["finding"]).alias("finding"),
+        worst["finding"].alias("finding"),
     )
 
 
@@ -55,6 +60,6 @@ def _stabilised(count: Column) -> Column:
     return 2 * F.sqrt(count + 3 / 8)
 
 
-def _medians(loads: DataFrame, values: dict[str, Column]) -> dict[str, float]:
-    medians = loads.agg(*[F.percentile_approx(v, 0.5).alias(name) for name, v in values.items()])
-    return {name: median or 0.0 for name, median in medians.first().asDict().items()}
+def _quantiles(loads: DataFrame, values: dict[str, Column], share: float) -> dict[str, float]:
+    found = loads.agg(*[F.percentile_approx(v, share).alias(name) for name, v in values.items()])
+    return {name: quantile or 0.0 for name, quantile in found.first().asDict().items()}

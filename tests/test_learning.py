@@ -77,9 +77,9 @@ def test_only_the_broken_load_and_its_recovery_are_flagged(spark):
     assert bag(flagged) == bag([(day(20), "mass_deletion"), (day(21), "mass_insertion")])
 
 
-def test_the_registers_broken_extract_scores_highest(spark, data_root):
-    loads = learned_load_anomalies(spark, str(data_root / "sf0.1"))
-    worst = loads.orderBy(F.desc("score")).limit(2).select("load_at", "finding")
-    assert bag(worst) == bag(
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01", "sf0.1"])
+def test_the_registers_broken_extract_is_found_at_every_size(spark, data_root, size):
+    loads = learned_load_anomalies(spark, str(data_root / size))
+    assert bag(loads.select("load_at", "finding").dropna()) == bag(
         [(datetime(2024, 3, 4, 2), "mass_deletion"), (datetime(2024, 3, 11, 2), "mass_insertion")]
     )
