@@ -51,6 +51,9 @@ def add_commands(commands) -> None:
     tuning.add_argument("--detector", choices=MergeLoad.detectors)
     tuning.add_argument("--actions", nargs="+", choices=[action.value for action in Action])
     tuning.add_argument("--source-id", help="the source's own row number")
+    tuning.add_argument(
+        "--no-source-id", dest="source_id", action="store_const", help="the key itself is unique"
+    )
     tuning.add_argument("--as-of", help="the instant of a history load, in ISO format")
     for switch, meaning in _SWITCHES.items():
         tuning.add_argument(switch, action=BooleanOptionalAction, help=meaning)

@@ -1,14 +1,14 @@
 """Loading a target that has its own surrogate key and is matched by natural key."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tablesync.conventions import ACTION, STATUS, SURROGATE_KEY
-from tablesync.operators.keys import highest_key
+from tablesync.operators.keys import highest_key, require_unique_keys
 from tablesync.operators.loads import Load, OverwritingLoad
 from tablesync.operators.matching import NEW, OUTRANKED, SOURCE_ID, SUCCESSOR, pair_on_natural_key
 from tablesync.operators.outcome import FATE, LOGGED, Fate, LoadResult
@@ -30,13 +30,23 @@ class NaturalKeyLoad(Load):
     detector sees a difference, a missing side counting as all null.
 
     Attributes:
-        source_id: The source's own unique row number. It is not copied to the target.
+        source_id: The source's own unique row number. It is not copied to the target. With None,
+            the key itself identifies a source row, and namesakes in the source are refused.
     """
 
-    source_id: str = SURROGATE_KEY
+    source_id: str | None = SURROGATE_KEY
+
+    def apply(
+        self, source: DataFrame, target: DataFrame | None = None, last_key: int | None = None
+    ) -> LoadResult:
+        require_columns(source, [self.source_id] if self.source_id else self.keys, "source")
+        if self.source_id:
+            return super().apply(source, target, last_key)
+        require_unique_keys(source, self, "source")
+        identified = source.withColumn(SOURCE_KEY, F.struct(*self.keys))
+        return replace(self, source_id=SOURCE_KEY).apply(identified, target, last_key)
 
     def data_columns(self, source: DataFrame) -> list[str]:
-        require_columns(source, [self.source_id], "source")
         return [name for name in source.columns if name != self.source_id]
 
     def _target_schema(self, data: Sequence[StructField]) -> StructType:

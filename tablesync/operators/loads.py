@@ -42,13 +42,13 @@ class Load(Matching, ABC):
 
         New surrogate keys follow ``last_key``, by default the highest key in ``target``.
         """
-        source, target, drift = self.prepare(source, target)
+        source, target, drift = self._prepared(source, target)
         if self.refuse_repeated_keys:
             require_unique_keys(source, self, "source")
             require_unique_keys(self.matchable(target), self, "target")
         return replace(self._decide(source, target, last_key), drift=drift)
 
-    def prepare(
+    def _prepared(
         self, source: DataFrame, target: DataFrame | None
     ) -> tuple[DataFrame, DataFrame, Drift]:
         """Check the two schemas and make them agree. No data is read."""

@@ -21,9 +21,9 @@ from tablesync.conventions import (
     Action,
     Status,
 )
-from tablesync.errors import SchemaError
+from tablesync.errors import InvalidLoadError, SchemaError
 from tablesync.functions.validity import ending, is_current
-from tablesync.operators.archive import Archive
+from tablesync.operators.archive import Archive, SnapshotFeed
 from tablesync.operators.matching import SOURCE_ID
 from tablesync.operators.merge import change_log_columns
 from tablesync.operators.outcome import FATE, LOGGED, Fate, LoadResult
@@ -87,7 +87,7 @@ def replay_dimension_loads(
     Each unbroken stay of a key gets one surrogate key, even if it is over by the last snapshot.
     ``inserted_at`` is the snapshot at which the stay began.
     """
-    feed, calendar = archive.feed, archive.calendar
+    feed, calendar = _ranked_feed(archive), archive.calendar
     target = _starting_target(archive, target, [SURROGATE_KEY, *feed.data, STATUS, INSERTED_AT])
     sightings, group = archive.sightings(target)
     from_first = [SURROGATE_KEY, STATUS, INSERTED_AT, SOURCE_ID]
@@ -109,7 +109,7 @@ def replay_history_loads(
     archive: Archive, target: DataFrame | None = None, last_key: int = 0
 ) -> LoadResult:
     """History loads by natural key, each at its snapshot's instant. Every run is a version."""
-    feed, calendar = archive.feed, archive.calendar
+    feed, calendar = _ranked_feed(archive), archive.calendar
     columns = [SURROGATE_KEY, *feed.data, STATUS, VALID_FROM, VALID_TO, IS_CURRENT]
     target = _starting_target(archive, target, columns)
     sightings, group = archive.sightings(target.where(is_current()))
@@ -128,6 +128,12 @@ def replay_history_loads(
     return replace(result, outcome=result.outcome.unionByName(past, allowMissingColumns=True))
 
 
+def _ranked_feed(archive: Archive) -> SnapshotFeed:
+    if archive.feed.source_id is None:
+        raise InvalidLoadError("a replay by natural key needs a source_id to rank and number rows")
+    return archive.feed
+
+
 def _starting_target(archive: Archive, target: DataFrame | None, columns: list[str]) -> DataFrame:
     if target is None:
         bookkeeping = set(columns) - set(archive.feed.data)

@@ -139,7 +139,11 @@ def test_a_list_of_loads(spark, data, tmp_path):
 
 @pytest.mark.parametrize(
     ("options", "reason"),
-    [("dimension --refuse-repeated-keys", "rows with"), ("history --revive", "no options")],
+    [
+        ("dimension --refuse-repeated-keys", "rows with"),
+        ("history --no-source-id", "rows with"),
+        ("history --revive", "no options"),
+    ],
 )
 def test_a_refused_load_writes_nothing(run, tmp_path, capsys, options, reason):
     assert run(f"load {options} --source {{data}}/person_source.parquet {BY_NAME}") == 1

@@ -97,6 +97,18 @@ def test_repeated_keys_are_refused_on_either_side(spark, load):
         load.apply(frame(spark, [ANN], PERSON), frame(spark, [(*ANN, "I")] * 2, TARGET))
 
 
+def test_a_source_with_a_unique_key_needs_no_row_number(spark):
+    def customers(*rows):
+        return frame(spark, rows, "code string, tier int")
+
+    load = DimensionLoad(["code"], source_id=None)
+    first = load.apply(customers(("b", 1), ("a", 1))).target
+    second = load.apply(customers(("b", 2), (None, 3), (None, 3)), first).target
+    assert sorted(second.collect()) == [(2, "b", 2, "U"), (3, None, 3, "I"), (4, None, 3, "I")]
+    with pytest.raises(RepeatedKeyError):
+        load.apply(customers(("a", 1), ("a", 2)))
+
+
 def test_a_source_row_without_an_id_fails_the_load(spark):
     source = frame(spark, [(None, "Ann", "Lee", "")], PERSON)
     with pytest.raises(SparkRuntimeException, match="must identify every source row"):
