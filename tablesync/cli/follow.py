@@ -11,9 +11,9 @@ from tablesync.sources.table import Table
 from tablesync.streaming.appends import append_exactly_once
 from tablesync.streaming.batches import read_inbox
 from tablesync.streaming.edits import follow_edit_counts, follow_edits
-from tablesync.streaming.snapshots import follow_as_history, follow_as_merges
+from tablesync.streaming.snapshots import HistoryFollower, MirrorFollower
 
-_FOLLOWERS = {"merge": follow_as_merges, "history": follow_as_history}
+_FOLLOWERS = {"merge": MirrorFollower, "history": HistoryFollower}
 
 
 def add_commands(commands) -> None:
@@ -30,6 +30,9 @@ def add_commands(commands) -> None:
     snapshots = add("follow-snapshots", _follow_snapshots)
     snapshots.add_argument("kind", choices=_FOLLOWERS)
     snapshots.add_argument("--source-id", help="for a natural key, the source's own row number")
+    snapshots.add_argument(
+        "--settle", action="store_true", help="once caught up, take the newest snapshot as complete"
+    )
     options.add_keys(snapshots, values=True)
 
     options.add_edit_feed(add("follow-edits", _follow_edits))
@@ -44,7 +47,10 @@ def add_commands(commands) -> None:
 def _follow_snapshots(spark: SparkSession, args: Namespace) -> None:
     """Keep a mirror with tombstones, or a history, in step with landing snapshots."""
     table, feed = Table(spark, args.target), SnapshotFeed(args.keys, args.values, args.source_id)
-    _FOLLOWERS[args.kind](_inbox(spark, args), table, feed, args.every).awaitTermination()
+    follower = _FOLLOWERS[args.kind](table, feed)
+    follower.follow(_inbox(spark, args), args.every).awaitTermination()
+    if args.settle:
+        follower.settle()
 
 
 def _follow_edits(spark: SparkSession, args: Namespace) -> None:

@@ -59,6 +59,10 @@ class Calendar:
         """The step of the open end."""
         return len(self) + 1
 
+    def newest(self) -> "Calendar":
+        """The calendar of only the last snapshot, if there is one."""
+        return Calendar(self._instants[-1:])
+
     def batches(self, size: int) -> list["Calendar"]:
         """Consecutive parts of at most ``size`` snapshots."""
         return [Calendar(self._instants[at : at + size]) for at in range(0, len(self), size)]

@@ -10,7 +10,7 @@ from tablesync.learning.renames import QUALITY, train_rename_model
 from tablesync.operators import estimates
 from tablesync.people import tables
 from tablesync.people.tables import ATTRIBUTES, EMAIL, KEY, NAME, SNAPSHOTS_BY_KEY
-from tablesync.plans.summaries import publish_row_filter, read_row_filter
+from tablesync.plans.summaries import publish_row_filter, read_row_filter, summarise_new_snapshots
 
 _log = logging.getLogger(__name__)
 
@@ -20,8 +20,8 @@ def approx_snapshot_churn(
 ) -> DataFrame:
     """Store a small summary of each snapshot, and estimate each load's changes from those alone."""
     snapshots = tables.read(spark, data_dir, "person_snapshots")
-    summaries = estimates.snapshot_summaries(snapshots, SNAPSHOTS_BY_KEY)
-    return estimates.estimated_churn(tables.target(spark, target_dir).replace(summaries).rows())
+    stored = summarise_new_snapshots(tables.target(spark, target_dir), snapshots, SNAPSHOTS_BY_KEY)
+    return estimates.estimated_churn(stored.rows())
 
 
 def approx_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,23 +19,21 @@ from tablesync.sources.workspace import fresh_path, temporary_folder
 from tablesync.streaming.appends import append_exactly_once
 from tablesync.streaming.batches import read_inbox
 from tablesync.streaming.edits import follow_edit_counts, follow_edits, live_copy
-from tablesync.streaming.snapshots import follow_as_history, follow_as_merges
+from tablesync.streaming.snapshots import HistoryFollower, MirrorFollower
 
 
 def stream_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the mirror, with tombstones, in step with landing snapshots. Late is not deleted."""
-    table = tables.target_from(spark, data_dir, "person_mirror")
-    follow = partial(follow_as_merges, table=table, feed=SNAPSHOTS_BY_KEY)
-    _deliver(tables.read(spark, data_dir, "person_snapshots"), ARRIVED_AT, follow)
-    return table.read()
+    mirror = MirrorFollower(tables.target_from(spark, data_dir, "person_mirror"), SNAPSHOTS_BY_KEY)
+    _deliver(tables.read(spark, data_dir, "person_snapshots"), ARRIVED_AT, mirror.follow)
+    return mirror.settle().rows()
 
 
 def stream_snapshot_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a type-2 history by name up to date as snapshots land."""
-    table = tables.target(spark)
-    follow = partial(follow_as_history, table=table, feed=SNAPSHOTS_BY_NAME)
-    _deliver(tables.read(spark, data_dir, "person_snapshots"), ARRIVED_AT, follow)
-    return tables.with_text_times(table.read())
+    history = HistoryFollower(tables.target(spark), SNAPSHOTS_BY_NAME)
+    _deliver(tables.read(spark, data_dir, "person_snapshots"), ARRIVED_AT, history.follow)
+    return tables.with_text_times(history.settle().rows())
 
 
 def stream_apply_edits(spark: SparkSession, data_dir: str) -> DataFrame:

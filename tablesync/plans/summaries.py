@@ -1,13 +1,27 @@
-"""Storing a filter of a table's rows, for use where the table itself is costly to read."""
+"""Storing small summaries of tables, for use where the tables themselves are costly to read."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tablesync.conventions import SNAPSHOT_AT
+from tablesync.operators.archive import SnapshotFeed
+from tablesync.operators.calendar import Calendar
+from tablesync.operators.estimates import snapshot_summaries
 from tablesync.operators.row_filter import RowFilter
 from tablesync.sources.table import ROWS, Table, Version
 
 
+def summarise_new_snapshots(table: Table, snapshots: DataFrame, feed: SnapshotFeed) -> Version:
+    """Add one row of sketches for each snapshot that the table has none for yet."""
+    draft = table.draft().carry(ROWS)
+    if ROWS in draft.base.outputs:
+        new = Calendar.of(snapshots) - Calendar.of(draft.base.rows())
+        snapshots = snapshots.where(new.covers(F.col(SNAPSHOT_AT)))
+    return draft.write(ROWS, snapshot_summaries(snapshots, feed)).commit()
+
+
 def publish_row_filter(table: Table, rows: DataFrame, columns: Sequence[str]) -> Version:
     """Summarise ``rows`` in under two bytes each, and publish the summary."""
     summary = RowFilter.of(rows, columns)

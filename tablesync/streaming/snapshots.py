@@ -1,64 +1,106 @@
 """Following full snapshots whose rows land over time, in any order.
 
-Nothing says when a snapshot is complete, so a row that is merely late looks deleted until it
-lands. These jobs therefore keep a ``Ledger`` beside the table and derive the table from it. The
-late row then corrects the past, and leaves no trace of having been missed. Once a stream feeds a
-table, no other job may write to it.
+Half a snapshot looks like a mass deletion, and nothing in the rows says when one is whole. So
+landing rows only wait, at a cost in proportion to the batch, until a newer snapshot begins or the
+caller declares them complete with ``settle``. The table is thus rewritten once for each snapshot,
+however many batches it came in.
+
+A row can be later still. The table is therefore derived from a ``Ledger``, which such a row
+corrects when it is settled in its turn, leaving no trace of having been missed.
 """
 
+from abc import ABC, abstractmethod
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tablesync.operators.archive import Archive, SnapshotFeed
+from tablesync.operators.calendar import Calendar
 from tablesync.operators.ledger import Ledger
 from tablesync.operators.merge import MergeLoad
 from tablesync.plans.backfills import SNAPSHOTS, snapshots_in
 from tablesync.sources.files import Files
-from tablesync.sources.table import QUARANTINE, ROWS, Draft, Table
+from tablesync.sources.table import QUARANTINE, ROWS, Draft, Table, Version
 from tablesync.streaming.batches import publish_batches
 
-# Outputs beside the rows: what every snapshot held, and the target before the stream began.
+# Outputs beside the rows: what the settled snapshots held, the rows that have landed since, and
+# the target before the stream began.
 LEDGER = "ledger"
+WAITING = "waiting"
 STARTING_ROWS = "starting_rows"
 
-
-def follow_as_merges(
-    snapshots: DataFrame, table: Table, feed: SnapshotFeed, every: str | None = None
-) -> StreamingQuery:
-    """Keep a shared-key target with tombstones equal to merging all snapshots so far in order."""
-
-    def write(draft: Draft, batch: DataFrame) -> None:
-        stored = draft.base.outputs
-        empty = Files((), MergeLoad(feed.keys).empty_target(batch.select(*feed.data)).schema)
+# The property of a version that lists the snapshots with waiting rows.
+WAITING_SNAPSHOTS = "waiting_snapshots"
+
+
+@dataclass(frozen=True)
+class SnapshotFollower(ABC):
+    """Feeds a table from a stream of snapshot rows. No other job may write to that table."""
+
+    table: Table
+    feed: SnapshotFeed
+
+    def follow(self, snapshots: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start the stream, or restart it where it stopped."""
+        return publish_batches(snapshots.select(*self.feed.columns), self.table, self._land, every)
+
+    def settle(self) -> Version:
+        """Take what has landed as complete, and publish it. Call this while no stream runs."""
+        draft = self.table.draft()
+        if not (waiting := _waiting_in(draft.base)):
+            return draft.base
+        self._apply(draft, Archive(draft.base.output(WAITING), self.feed, waiting))
+        draft.properties[WAITING_SNAPSHOTS] = []
+        return draft.commit()
+
+    def _land(self, draft: Draft, batch: DataFrame) -> None:
+        base, landed = draft.base, Archive.of(batch, self.feed)
+        waiting = _waiting_in(base) | landed.calendar
+        known = snapshots_in(base) | _waiting_in(base)
+        begun = (known | landed.calendar).newest() - known
+        due = waiting - begun if begun else Calendar()
+
+        if due or LEDGER not in base.outputs:
+            rows = batch.unionByName(base.output(WAITING)) if WAITING in base.outputs else batch
+            self._apply(draft, Archive(rows, self.feed, waiting).only(due))
+            draft.write(WAITING, landed.only(begun).rows)
+        else:
+            draft.carry(*base.outputs).write(WAITING, batch)
+        draft.properties[WAITING_SNAPSHOTS] = (waiting - due).texts()
+
+    def _apply(self, draft: Draft, delivery: Archive) -> None:
+        settled = snapshots_in(draft.base)
+        before = Ledger(draft.base.output(LEDGER) if settled else None, self.feed, settled)
+        after = before.absorb(delivery)
+        draft.write(LEDGER, after.rows).properties[SNAPSHOTS] = after.calendar.texts()
+        self._derive(draft, delivery, before, Ledger(draft.read(LEDGER), self.feed, after.calendar))
+
+    @abstractmethod
+    def _derive(self, draft: Draft, delivery: Archive, before: Ledger, after: Ledger) -> None:
+        """Write the outputs that readers use."""
+
+
+class MirrorFollower(SnapshotFollower):
+    """Keeps a shared-key target with tombstones equal to merging the settled snapshots in order."""
+
+    def _derive(self, draft: Draft, delivery: Archive, before: Ledger, after: Ledger) -> None:
+        stored, source = draft.base.outputs, delivery.rows.select(*self.feed.data)
+        empty = Files((), MergeLoad(self.feed.keys).empty_target(source).schema)
         draft.link(STARTING_ROWS, stored.get(STARTING_ROWS, stored.get(ROWS, empty)))
-        ledger = _absorb(draft, Archive.of(batch, feed))
-        draft.write(ROWS, ledger.merged_into(draft.read(STARTING_ROWS)))
+        draft.write(ROWS, after.merged_into(draft.read(STARTING_ROWS)))
 
-    return publish_batches(snapshots.select(*feed.columns), table, write, every)
 
-
-def follow_as_history(
-    snapshots: DataFrame, table: Table, feed: SnapshotFeed, every: str | None = None
-) -> StreamingQuery:
-    """Keep a type-2 history equal to loading all snapshots so far in order.
+class HistoryFollower(SnapshotFollower):
+    """Keeps a type-2 history equal to loading the settled snapshots in order.
 
     Rows with an incomplete key, and rows that lose to a namesake, collect in the quarantine.
     """
 
-    def write(draft: Draft, batch: DataFrame) -> None:
-        delivery = Archive.of(batch, feed)
-        draft.carry(QUARANTINE).write(QUARANTINE, _stored_ledger(draft, feed).unusable(delivery))
-        draft.write(ROWS, _absorb(draft, delivery).history())
-
-    return publish_batches(snapshots.select(*feed.columns), table, write, every)
-
-
-def _stored_ledger(draft: Draft, feed: SnapshotFeed) -> Ledger:
-    calendar = snapshots_in(draft.base)
-    return Ledger(draft.base.output(LEDGER) if calendar else None, feed, calendar)
+    def _derive(self, draft: Draft, delivery: Archive, before: Ledger, after: Ledger) -> None:
+        outputs = {ROWS: after.history, QUARANTINE: lambda: before.unusable(delivery)}
+        draft.carry(QUARANTINE).write_all(outputs)
 
 
-def _absorb(draft: Draft, delivery: Archive) -> Ledger:
-    ledger = _stored_ledger(draft, delivery.feed).absorb(delivery)
-    draft.properties[SNAPSHOTS] = ledger.calendar.texts()
-    return Ledger(draft.write(LEDGER, ledger.rows).read(LEDGER), ledger.feed, ledger.calendar)
+def _waiting_in(version: Version) -> Calendar:
+    return Calendar.parse(version.properties.get(WAITING_SNAPSHOTS, []))

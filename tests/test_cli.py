@@ -88,7 +88,12 @@ def test_batch_commands(run, table, expected, start, command, statement):
 @pytest.mark.parametrize(
     ("start", "landing", "command", "statement"),
     [
-        ("mirror", "snapshots", "follow-snapshots merge", streams_sql.STREAM_SNAPSHOT_MERGE),
+        (
+            "mirror",
+            "snapshots",
+            "follow-snapshots merge --settle",
+            streams_sql.STREAM_SNAPSHOT_MERGE,
+        ),
         ("source", "edits", "follow-edits", streams_sql.STREAM_APPLY_EDITS),
         (None, "edits", "follow-edit-counts", streams_sql.STREAM_EDIT_COUNTS),
     ],

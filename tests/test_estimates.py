@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablesync import SnapshotFeed
-from tablesync.operators.estimates import estimated_churn, snapshot_summaries
+from tablesync.operators.estimates import estimated_churn
 from tablesync.people import estimates
 from tablesync.people.audits_sql import SNAPSHOT_CHURN
 from tablesync.people.common_sql import OPEN_END
 from tablesync.people.tables import ATTRIBUTES, EMAIL
+from tablesync.plans.summaries import summarise_new_snapshots
 from tests.odd_register import OddRegister
 from tests.support import bag, duckdb_over
 
@@ -42,8 +43,10 @@ def test_churn_of_snapshots_far_larger_than_their_summaries(spark, table):
         rows = spark.range(first_key, first_key + 1_500_000)
         return rows.selectExpr("id", f"{value} AS v", f"TIMESTAMP_NTZ '2025-01-0{day}' snapshot_at")
 
-    archive = snapshot(1, 0, "false").union(snapshot(2, 100_000, "id % 2 = 0"))
-    summaries = table.replace(snapshot_summaries(archive, SnapshotFeed(["id"], ["v"]))).rows()
+    first, second = snapshot(1, 0, "false"), snapshot(2, 100_000, "id % 2 = 0")
+    for archive in (first, first.union(second)):
+        summaries = summarise_new_snapshots(table, archive, SnapshotFeed(["id"], ["v"])).rows()
+    assert summaries.count() == 2
     assert summaries.agg(F.max(F.length("row_sketch"))).first()[0] <= 4 << 20
     expected = pytest.approx((100_000, 700_000, 100_000), abs=0.01 * 1_600_000)
     assert estimated_churn(summaries).first()[2:] == expected

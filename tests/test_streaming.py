@@ -13,7 +13,7 @@ from tablesync.people.tables import EDITS, SCHEMAS, SNAPSHOTS_BY_KEY, SNAPSHOTS_
 from tablesync.sources.table import Draft
 from tablesync.streaming.batches import read_inbox
 from tablesync.streaming.edits import follow_edit_counts, follow_edits, live_copy
-from tablesync.streaming.snapshots import follow_as_history, follow_as_merges
+from tablesync.streaming.snapshots import HistoryFollower, MirrorFollower
 from tests.odd_register import OddRegister
 from tests.support import PERSON, TARGET, arrow_table, bag, day, frame
 
@@ -54,11 +54,28 @@ def scattered(rows):
     return [others[0::3], others[1::3], others[2::3] + held_back]
 
 
-def test_the_history_is_right_after_every_batch(spark, table, snapshots):
-    landed = []
+def test_a_snapshot_that_is_still_landing_deletes_nothing(table, snapshots):
+    def land(night, *keys):
+        snapshots.land([(key, day(night), "Ann", "Lee", None, day(night)) for key in keys])
+        MirrorFollower(table, SNAPSHOTS_BY_KEY).follow(snapshots.stream).awaitTermination()
+        return dict(table.read().select("sk", "status").collect())
+
+    assert land(0, 1, 2, 3) == {}
+    assert land(1, 1) == {1: "I", 2: "I", 3: "I"}
+    stored = table.read().inputFiles()
+    land(1, 2)
+    assert table.read().inputFiles() == stored
+    assert land(2, 1, 2, 3) == {1: "I", 2: "I", 3: "D"}
+    land(1, 3)
+    assert land(3, 1) == {1: "I", 2: "I", 3: "I"}
+
+
+def test_the_history_is_right_whenever_it_is_settled(spark, table, snapshots):
+    follower, landed = HistoryFollower(table, SNAPSHOTS_BY_NAME), []
     for delivery in scattered(set(OddRegister(7).person_snapshots())):
         snapshots.land(delivery)
-        follow_as_history(snapshots.stream, table, SNAPSHOTS_BY_NAME).awaitTermination()
+        follower.follow(snapshots.stream).awaitTermination()
+        follower.settle()
         landed += delivery
         archive = Archive.of(frame(spark, landed, SCHEMAS["person_snapshots"]), SNAPSHOTS_BY_NAME)
         assert bag(table.read()) == bag(history_from_snapshots(archive))
@@ -69,9 +86,11 @@ def test_scattered_snapshots_end_as_if_merged_in_order(spark, table, snapshots):
     register = OddRegister(8)
     rows, expected = register.person_snapshots(), register.person_dim()
     table.replace(frame(spark, expected, TARGET))
+    follower = MirrorFollower(table, SNAPSHOTS_BY_KEY)
     for delivery in scattered(rows):
         snapshots.land(delivery)
-        follow_as_merges(snapshots.stream, table, SNAPSHOTS_BY_KEY).awaitTermination()
+        follower.follow(snapshots.stream).awaitTermination()
+    assert follower.settle().number == follower.settle().number
 
     load = MergeLoad(["sk"], soft_deletes=True, refuse_repeated_keys=False)
     for moment in sorted({row[1] for row in rows}):
