@@ -17,7 +17,7 @@ from tablesync.operators.grouping import latest_per_key
 from tablesync.operators.skew import HotKeys, find_hot_keys, hot_key_rows
 
 # Together with the number of hot keys, this bounds the summaries that are broadcast.
-MAX_CUTS = 50_000
+MAX_CUTS = 20_000
 _CUTS_PER_PARTITION = 8
 
 _SLICE = "_slice"
@@ -89,7 +89,7 @@ class KeyOrder:
         self._keys = list(keys)
         self._order = list(order)
         self._hot = find_hot_keys(sample_from, keys) if hot is None else hot
-        self._slice = self._slice_number(sample_from) if self._hot else None
+        self._cuts = self._sample_cuts(sample_from) if self._hot else []
 
     def without_ties(self, rows: DataFrame, rank: str) -> DataFrame:
         """Of a key's rows that tie in the order, keep one that is highest in ``rank``.
@@ -129,9 +129,7 @@ class KeyOrder:
         """The rows, and the columns that tell their slices apart."""
         if not self._hot:
             return rows, self._keys
-        if _SLICE not in rows.columns:
-            rows = rows.withColumn(_SLICE, self._slice)
-        return rows, [*self._keys, _SLICE]
+        return rows if _SLICE in rows.columns else self._with_slice(rows), [*self._keys, _SLICE]
 
     def _seen_outside_each_slice(self, hot_rows: DataFrame, looks: dict[str, Look]) -> DataFrame:
         position = F.struct(*self._order)
@@ -143,27 +141,38 @@ class KeyOrder:
             F.struct(*self._keys, _SLICE).alias("_of_slice"), F.struct(*seen).alias("_outside")
         )
 
-    def _slice_number(self, rows: DataFrame) -> Column:
-        """For a hot row, the number of cuts at or before it; 0 for any other row."""
+    def _place(self) -> Column:
+        """Where a row stands among all rows of hot keys."""
+        return F.struct(self._hot.key_hash.alias("_key_hash"), *self._order)
+
+    def _sample_cuts(self, rows: DataFrame) -> list[dict]:
+        """The places of some random rows of hot keys, in order."""
         spark, hot = rows.sparkSession, self._hot
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
         wanted = min(_CUTS_PER_PARTITION * partitions, MAX_CUTS // 2)
         rate = min(1.0, wanted / hot.row_count, _CUTS_PER_PARTITION / hot_key_rows(spark))
+        found = (
+            rows.where(hot.mask)
+            .select(self._place().alias("cut"))
+            .sample(fraction=rate, seed=0)
+            .orderBy("cut")
+            .limit(MAX_CUTS)
+            .select(F.to_json("cut", _FULL_PRECISION))
+            .collect()
+        )
+        return [json.loads(text) for (text,) in found]
 
-        position = F.struct(hot.key_hash.alias("_key_hash"), *self._order)
-        sample = rows.where(hot.mask).select(position.alias("cut")).sample(fraction=rate, seed=0)
-        found = sample.select(F.to_json("cut", _FULL_PRECISION)).limit(MAX_CUTS).collect()
-        cuts = constant_array([json.loads(text) for (text,) in found], sample.schema[0].dataType)
-        number = _count_at_most(F.sort_array(cuts), len(found), position)
-        return F.when(hot.mask, number).otherwise(0)
-
-
-def _count_at_most(ascending: Column, size: int, value: Column) -> Column:
-    """Binary search: how many elements of a sorted array are at most ``value``."""
-
-    def advance(count: Column, stride: Column) -> Column:
-        reached = F.try_element_at(ascending, count + stride) <= value
-        return F.when(reached, count + stride).otherwise(count)
+    def _with_slice(self, rows: DataFrame) -> DataFrame:
+        """Give a hot row the number of cuts at or before it, and any other row 0.
 
-    strides = [1 << bit for bit in reversed(range(max(size.bit_length(), 1)))]
-    return F.aggregate(F.lit(strides), F.lit(0), advance)
+        This is a binary search with one projection for each step, so it runs as generated code.
+        """
+        place = F.when(self._hot.mask, self._place())
+        rows = rows.withColumns({"_place": place, _SLICE: F.lit(0)})
+        for bit in reversed(range(len(self._cuts).bit_length())):
+            stride = 1 << bit
+            pivots = self._cuts[stride - 1 :: 2 * stride]
+            pivot = F.get(constant_array(pivots, rows.schema["_place"].dataType), F.col(_SLICE))
+            passed = F.when(pivot <= F.col("_place"), 1).otherwise(0)
+            rows = rows.withColumn(_SLICE, 2 * F.col(_SLICE) + passed)
+        return rows.drop("_place")

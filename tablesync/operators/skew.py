@@ -9,6 +9,7 @@ the sample decides only how fast it comes.
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -49,7 +50,7 @@ class HotKeys:
         """A row's key hash, in any table that has the key columns."""
         return F.xxhash64(*[F.col(f.name).try_cast(f.dataType) for f in self.fields])
 
-    @property
+    @cached_property
     def mask(self) -> Column:
         """Whether a row's key is hot. Never null."""
         return self.key_hash.isin(*self.hashes)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tablesync.conventions import SURROGATE_KEY, VALID_FROM, VALID_TO
 from tablesync.functions.times import epoch_micros
 from tablesync.functions.validity import ever_held
-from tablesync.operators.grouping import any_null, with_leading_hash
+from tablesync.operators.grouping import any_null, latest_per_key, with_leading_hash
 from tablesync.operators.ordered import KeyOrder, max_before
 from tablesync.operators.skew import (
     HotKeys,
@@ -28,6 +28,7 @@ from tablesync.operators.skew import (
     aggregate_by_window,
     find_hot_keys,
 )
+from tablesync.sources.workspace import staged
 
 VERSION_KEY = "version_sk"
 
@@ -44,60 +45,79 @@ def versions_at(
 
     Of several valid versions, the one that began last counts, then the highest surrogate key.
     """
-    points = records.select(*keys, F.col(record_id).alias("_record"), _tick(moment).alias("_tick"))
-    stacked = _interval_ends(history, keys, values).unionByName(points, allowMissingColumns=True)
-    stacked, group = with_leading_hash(stacked, keys)
-    hot = find_hot_keys(stacked, group)
-    levels = {"_levels": F.collect_set("_level"), "_records": F.count("_record")}
-    found = hot.route(
-        stacked,
-        ordinary=lambda part: _best_match(aggregate_by_window(part, group, levels), group),
-        crowded=lambda part: _best_match(aggregate_by_broadcast(part, group, levels), group, hot),
+    versions = history.where(~any_null(keys) & ever_held()).select(
+        *keys, VALID_FROM, VALID_TO, F.struct(SURROGATE_KEY, *values).alias("_version")
     )
-    return found.select(
+    points = records.select(*keys, F.col(record_id).alias("_record"), F.col(moment).alias("_at"))
+    stacked, group = with_leading_hash(versions.unionByName(points, allowMissingColumns=True), keys)
+    hot = find_hot_keys(stacked, group)
+    of_key = {"_levels": F.collect_set(_level()), "_records": F.count("_record")}
+
+    def ordinary(rows: DataFrame) -> DataFrame:
+        return _best_match(aggregate_by_window(rows, group, of_key), group, HotKeys())
+
+    def crowded(rows: DataFrame) -> DataFrame:
+        # Loads happen at few instants, so most of a hot key's versions share their interval.
+        same_interval = [*group, VALID_FROM, VALID_TO]
+        contenders = latest_per_key(rows.where(_is_version()), same_interval, ["_version"])
+        thinned = staged(contenders.union(rows.where(~_is_version())))
+        return _best_match(aggregate_by_broadcast(thinned, group, of_key), group, hot)
+
+    best = F.col("_best._version")
+    return hot.route(stacked, ordinary, crowded).select(
         F.col("_record").alias(record_id),
-        F.col("_best")[SURROGATE_KEY].alias(VERSION_KEY),
-        *[F.col("_best")[name].alias(name) for name in values],
+        best[SURROGATE_KEY].alias(VERSION_KEY),
+        *[best[name].alias(name) for name in values],
     )
 
 
+def _is_version() -> Column:
+    return F.col("_version").isNotNull()
+
+
 def _tick(moment: str) -> Column:
     """A time as a positive number of microseconds."""
     return epoch_micros(F.col(moment)) + (1 << 62)
 
 
-def _interval_ends(history: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Two rows for each version, at its first and its last microsecond."""
-    first, last = _tick(VALID_FROM), _tick(VALID_TO) - 1
-    highest_differing_bit = F.length(F.bin(first.bitwiseXOR(last))) - 1
-    return history.where(~any_null(keys) & ever_held()).select(
-        *keys,
-        SURROGATE_KEY,
-        F.struct(VALID_FROM, SURROGATE_KEY, *values).alias("_version"),
-        highest_differing_bit.alias("_level"),
-        F.explode(F.array(first, last)).alias("_tick"),
-    )
+def _ends() -> tuple[Column, Column]:
+    """A version's first and last microsecond."""
+    return _tick(VALID_FROM), _tick(VALID_TO) - 1
 
 
-def _best_match(stacked: DataFrame, keys: Sequence[str], hot: HotKeys = HotKeys()) -> DataFrame:
-    """Scan each key's cells one after the other, and keep the best version that a record meets."""
-    visits = _visits(stacked)
-    order = KeyOrder(visits, keys, ["_level", "_cell", "_position", "_record", SURROGATE_KEY], hot)
-    met = order.scan(visits, _met=max_before(F.struct("_level", "_cell", "_version")))
-    same_cell = (F.col("_met._level") == F.col("_level")) & (F.col("_met._cell") == F.col("_cell"))
-    return (
-        met.where(F.col("_record").isNotNull())
-        .groupBy(*keys, "_record")
-        .agg(F.max(F.when(same_cell, F.col("_met._version"))).alias("_best"))
-    )
+def _level() -> Column:
+    """The highest bit in which a version's ends differ."""
+    first, last = _ends()
+    return F.length(F.bin(first.bitwiseXOR(last))) - 1
 
 
 def _visits(stacked: DataFrame) -> DataFrame:
-    """Place each interval end in the cell of its level, and each record in one for every level."""
-    levels = F.when(F.col("_record").isNull(), F.array("_level")).otherwise(F.col("_levels"))
+    """Place both ends of a version in a cell of its level, and a record in one of every level."""
+    levels = F.when(_is_version(), F.array(_level())).otherwise(F.col("_levels"))
+    ticks = F.when(_is_version(), F.array(*_ends())).otherwise(F.array(_tick("_at")))
     tick = F.col("_tick")
     cell = F.call_function("shiftright", tick, F.col("_level"))
     # Left parts lie in even cells, whose edge is their end. Odd cells are scanned backward.
     position = F.when(cell.bitwiseAND(1) == 0, tick).otherwise(-tick)
-    visits = stacked.where(F.col("_records") > 0).withColumn("_level", F.explode_outer(levels))
-    return visits.withColumns({"_cell": cell, "_position": position}).drop("_levels", "_tick")
+    return (
+        stacked.where(F.col("_records") > 0)
+        .withColumn("_tick", F.explode(ticks))
+        .withColumn("_level", F.explode_outer(levels))
+        .withColumns({"_cell": cell, "_position": position})
+        .withColumn("_id", F.col("_version")[SURROGATE_KEY])
+    )
+
+
+def _best_match(stacked: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame:
+    """Scan each key's cells one after the other, and keep the best version that a record meets."""
+    visits = _visits(stacked)
+    order = KeyOrder(visits, keys, ["_level", "_cell", "_position", "_record", "_id"], hot)
+    candidate = F.struct(VALID_FROM, "_version").alias("candidate")
+    offer = F.when(_is_version(), F.struct("_level", "_cell", candidate))
+    same_cell = (F.col("_met._level") == F.col("_level")) & (F.col("_met._cell") == F.col("_cell"))
+    return (
+        order.scan(visits, _met=max_before(offer))
+        .where(~_is_version())
+        .groupBy(*keys, "_record")
+        .agg(F.max(F.when(same_cell, F.col("_met.candidate"))).alias("_best"))
+    )
