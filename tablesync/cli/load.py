@@ -44,7 +44,6 @@ def add_commands(commands) -> None:
     load.add_argument("kind", choices=_LOADS)
     options.add_source(load)
     options.add_keys(load)
-    load.add_argument("--load-id", help="a load with this id is applied only once")
     load.add_argument("--reload", action="store_true", help="start from an empty target")
     tuning = load.add_argument_group("options of the load", argument_default=SUPPRESS)
     tuning.add_argument("--compare", nargs="+", help="by default, all other source columns")
@@ -61,7 +60,6 @@ def add_commands(commands) -> None:
     run = options.add_command(commands, "load-all", _load_all, target=False)
     options.add_source(run)
     run.add_argument("--loads", required=True, type=Path, help="the JSON file")
-    run.add_argument("--load-id", help="a load with this id is applied only once to each table")
 
     backfill = options.add_command(commands, "backfill", _backfill)
     backfill.add_argument("kind", choices=_REPLAYS)
@@ -79,13 +77,15 @@ def add_commands(commands) -> None:
         "--fields", nargs="+", required=True, type=options.assignment, metavar="NAME=WIDTH"
     )
     extract.add_argument("--separator", default=ExtractLayout.separator)
-    extract.add_argument("--load-id", help="a load with this id is applied only once")
 
     edits = options.add_command(commands, "apply-edits", _apply_edits)
     options.add_source(edits)
     options.add_edit_feed(edits)
     edits.add_argument("--soft-deletes", action="store_true", help=_SWITCHES["--soft-deletes"])
 
+    for parser in (load, run, extract, edits):
+        options.add_load_id(parser)
+
 
 def build_load(kind: str, settings: Mapping) -> Load:
     """A load from plain settings, as they come from the command line or a JSON file."""
@@ -148,4 +148,5 @@ def _load_extract(spark: SparkSession, args: Namespace) -> Version:
 def _apply_edits(spark: SparkSession, args: Namespace) -> Version:
     """Apply a batch of single-row inserts, updates and deletes."""
     table, edits = Table(spark, args.target), options.read_source(spark, args)
-    return maintenance.apply_edit_batch(table, edits, options.edit_feed(args), args.soft_deletes)
+    feed = options.edit_feed(args)
+    return maintenance.apply_edit_batch(table, edits, feed, args.soft_deletes, args.load_id)

@@ -25,6 +25,7 @@ def add_commands(commands) -> None:
 
     append = options.add_command(commands, "append", _append)
     options.add_source(append)
+    options.add_load_id(append)
     append.add_argument("--defaults", default=[], **expressions)
 
     update = options.add_command(commands, "update", _update)
@@ -60,7 +61,7 @@ def _append(spark: SparkSession, args: Namespace) -> Version:
     """Append rows, giving omitted columns their defaults and new surrogate keys."""
     defaults = {name: F.expr(sql) for name, sql in args.defaults}
     rows = options.read_source(spark, args)
-    return maintenance.append_rows(Table(spark, args.target), [rows], defaults)
+    return maintenance.append_rows(Table(spark, args.target), [rows], defaults, args.load_id)
 
 
 def _update(spark: SparkSession, args: Namespace) -> Version:

@@ -36,6 +36,11 @@ def read_source(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.read.load(args.source, args.format, args.schema, header=True, mode="FAILFAST")
 
 
+def add_load_id(parser: ArgumentParser) -> None:
+    """The id that makes a command safe to repeat."""
+    parser.add_argument("--load-id", help="a table takes a load with this id only once")
+
+
 def add_keys(parser: ArgumentParser, values: bool = False) -> None:
     """The key columns and, on request, the value columns."""
     parser.add_argument("--keys", nargs="+", required=True, help="the columns to match on")

@@ -80,7 +80,7 @@ class NaturalKeyLoad(Load):
             ],
             quarantine_columns=[F.col(SOURCE_ID).alias(self.source_id), *self.data_columns(source)],
             key_order=[is_successor, SOURCE_ID],
-            previous_last_key=highest_key(target) if last_key is None else last_key,
+            previous_last_key=highest_key(target, last_key),
         )
 
 

@@ -17,9 +17,10 @@ def unmatched_rows(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Da
     return lookup(rows, other.select(*keys).distinct(), keys, "left_anti").select(*rows.columns)
 
 
-def highest_key(target: DataFrame) -> int:
-    """The highest surrogate key in the target, or 0 if it is empty."""
-    return target.agg(F.coalesce(F.max(SURROGATE_KEY), F.lit(0))).first()[0]
+def highest_key(target: DataFrame, recorded: int | None = None) -> int:
+    """The highest surrogate key that the target has or, as ``recorded``, once had; else 0."""
+    stored = target.agg(F.max(SURROGATE_KEY)).first()[0]
+    return max((key for key in (stored, recorded) if key is not None), default=0)
 
 
 def unknown_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:

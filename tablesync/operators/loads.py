@@ -40,7 +40,7 @@ class Load(Matching, ABC):
     ) -> LoadResult:
         """Load the snapshot ``source`` into ``target``; None means a first load.
 
-        New surrogate keys follow ``last_key``, by default the highest key in ``target``.
+        New surrogate keys follow both ``last_key`` and the highest key in ``target``.
         """
         source, target, drift = self._prepared(source, target)
         if self.refuse_repeated_keys:

@@ -129,7 +129,9 @@ class KeyOrder:
         """The rows, and the columns that tell their slices apart."""
         if not self._hot:
             return rows, self._keys
-        return rows if _SLICE in rows.columns else self._with_slice(rows), [*self._keys, _SLICE]
+        if _SLICE not in rows.columns:
+            rows = self._with_slice(rows)
+        return rows, [*self._keys, _SLICE]
 
     def _seen_outside_each_slice(self, hot_rows: DataFrame, looks: dict[str, Look]) -> DataFrame:
         position = F.struct(*self._order)

@@ -24,6 +24,7 @@ from tablesync.conventions import (
 from tablesync.errors import InvalidLoadError, SchemaError
 from tablesync.functions.validity import ending, is_current
 from tablesync.operators.archive import Archive, SnapshotFeed
+from tablesync.operators.keys import highest_key
 from tablesync.operators.matching import SOURCE_ID
 from tablesync.operators.merge import change_log_columns
 from tablesync.operators.outcome import FATE, LOGGED, Fate, LoadResult
@@ -162,5 +163,5 @@ def _keyed_result(
         target.columns,
         quarantine_columns=[F.col(SOURCE_ID).alias(feed.source_id), SNAPSHOT_AT, *feed.data],
         key_order=key_order,
-        previous_last_key=last_key,
+        previous_last_key=highest_key(target, last_key),
     )

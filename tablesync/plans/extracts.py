@@ -37,9 +37,9 @@ def load_extract(
 
     A row whose key is only on faulty lines is still in the source, so it is left as it is.
     """
+    if table.holds(load_id):
+        return table.latest()
     draft = table.draft()
-    if load_id in draft.base.load_ids:
-        return draft.base
     unreadable_keys = _sort_lines(draft, lines, layout, ACCEPTED)
     source, target = draft.read(ACCEPTED), draft.base.output_if_any(ROWS)
     if target is not None:

@@ -1,6 +1,5 @@
 """Running a snapshot load against a stored table."""
 
-import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, replace
 from datetime import datetime
@@ -19,8 +18,6 @@ from tablesync.operators.outcome import FATE, Fate, LoadResult
 from tablesync.sources.files import Files
 from tablesync.sources.table import CHANGES, CLOSED_ROWS, QUARANTINE, ROWS, Draft, Table, Version
 
-_log = logging.getLogger(__name__)
-
 # Properties of a version: the highest surrogate key ever given, the instant of a history's last
 # load, and the columns in which the last source differed from the target.
 LAST_KEY = "last_key"
@@ -33,7 +30,7 @@ def create_target(table: Table, source: DataFrame, load: Load) -> Version:
     draft = table.draft()
     if draft.base.number:
         return draft.base
-    nothing = load.apply(source.limit(0), last_key=0)
+    nothing = load.apply(source.limit(0))
     draft.link(ROWS, Files((), load.empty_target(source).schema))
     return draft.link(CHANGES, Files((), nothing.changes.schema)).commit()
 
@@ -46,10 +43,8 @@ def run_load(
     If the table already holds ``load_id``, nothing is done. With ``reload`` the target starts
     empty and its surrogate keys restart at 1.
     """
-    latest = table.latest()
-    if load_id in latest.load_ids:
-        _log.info("%s already holds load %s", table.root, load_id)
-        return latest
+    if table.holds(load_id):
+        return table.latest()
     return stage_load(table, source, load, reload).commit(load_id)
 
 

@@ -25,10 +25,14 @@ APPENDED = "appended"
 KEY_MAP = "key_map"
 
 
-def rewrite(table: Table, transform: Callable[[DataFrame], DataFrame]) -> Version:
-    """Replace the table's content by a function of it."""
+def rewrite(
+    table: Table, transform: Callable[[DataFrame], DataFrame], load_id: str | None = None
+) -> Version:
+    """Replace the table's content by a function of it, unless it already holds ``load_id``."""
+    if table.holds(load_id):
+        return table.latest()
     draft = _draft_keeping_last_key(table)
-    return draft.write(ROWS, transform(draft.base.rows())).commit()
+    return draft.write(ROWS, transform(draft.base.rows())).commit(load_id)
 
 
 def update_where(table: Table, condition: Column, assignments: Mapping[str, Column]) -> Version:
@@ -42,29 +46,36 @@ def delete_where(table: Table, condition: Column) -> Version:
 
 
 def apply_edit_batch(
-    table: Table, edits: DataFrame, feed: EditFeed, soft_deletes: bool = False
+    table: Table,
+    edits: DataFrame,
+    feed: EditFeed,
+    soft_deletes: bool = False,
+    load_id: str | None = None,
 ) -> Version:
     """Apply a batch of single-row inserts, updates and deletes."""
-    return rewrite(table, lambda rows: apply_edits(rows, edits, feed, soft_deletes))
+    return rewrite(table, lambda rows: apply_edits(rows, edits, feed, soft_deletes), load_id)
 
 
 def append_rows(
-    table: Table, batches: Sequence[DataFrame], defaults: Mapping[str, Column] | None = None
+    table: Table,
+    batches: Sequence[DataFrame],
+    defaults: Mapping[str, Column] | None = None,
+    load_id: str | None = None,
 ) -> Version:
     """Add rows without rewriting the existing ones. Each batch may omit different columns.
 
     If the table has a surrogate key and a batch omits it, its rows take the next numbers.
     """
+    if not batches or table.holds(load_id):
+        return table.latest()
     draft = _draft_keeping_last_key(table).carry(ROWS, CLOSED_ROWS)
     schema = draft.base.files(ROWS).schema
     for batch in batches:
         rows = with_defaults(batch, schema, defaults or {})
         if LAST_KEY in draft.properties and SURROGATE_KEY not in batch.columns:
             rows = _with_next_keys(draft, rows, batch.columns)
-        elif LAST_KEY in draft.properties:
-            draft.properties[LAST_KEY] = max(draft.properties[LAST_KEY], highest_key(rows))
         draft.write(APPENDED, rows)
-    return draft.link(ROWS, draft.files(APPENDED)).commit()
+    return draft.link(ROWS, draft.files(APPENDED)).commit(load_id)
 
 
 def add_inferred_members(table: Table, facts: DataFrame, keys: Sequence[str]) -> Version:
@@ -145,6 +156,6 @@ def _draft_keeping_last_key(table: Table) -> Draft:
     """A draft that knows the highest surrogate key even if the row that has it is about to go."""
     draft = table.draft()
     types = {field.name: field.dataType for field in draft.base.files(ROWS).schema}
-    if LAST_KEY not in draft.properties and isinstance(types.get(SURROGATE_KEY), IntegralType):
-        draft.properties[LAST_KEY] = highest_key(draft.base.rows())
+    if isinstance(types.get(SURROGATE_KEY), IntegralType):
+        draft.properties[LAST_KEY] = highest_key(draft.base.rows(), draft.properties.get(LAST_KEY))
     return draft

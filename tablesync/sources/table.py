@@ -107,6 +107,13 @@ class Table:
         """The table's content now. The DataFrame is not affected by later loads."""
         return self.latest().rows()
 
+    def holds(self, load_id: str | None) -> bool:
+        """Whether a load with this id has been published, and so must not be applied again."""
+        held = load_id is not None and load_id in self.latest().load_ids
+        if held:
+            _log.info("%s already holds load %s", self.root, load_id)
+        return held
+
     def draft(self) -> "Draft":
         """Start the next version."""
         return Draft(self, self.latest())

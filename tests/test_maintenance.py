@@ -8,7 +8,7 @@ from tablesync.conventions import OPEN_END
 from tablesync.errors import SchemaError
 from tablesync.operators.rows import history_defaults
 from tablesync.operators.upkeep import integrity_faults
-from tablesync.people.tables import EMAIL, NAME
+from tablesync.people.tables import EDITS, EMAIL, NAME, SCHEMAS
 from tablesync.plans import maintenance
 from tests.odd_register import OddRegister
 from tests.support import HISTORY, PERSON, TARGET, bag, day, frame
@@ -40,6 +40,26 @@ def test_appends_fill_defaults_keep_given_nulls_and_reuse_no_key(spark, table):
     assert stored < set(appended.inputFiles())
 
 
+def test_keys_that_came_in_by_other_means_are_not_given_again(spark, table):
+    ann, bob = (frame(spark, [(1, name, "Lee", None)], PERSON) for name in ("Ann", "Bob"))
+    run_load(table, ann, DimensionLoad(NAME))
+    maintenance.update_where(table, F.lit(True), {"sk": F.col("sk") + 1})
+    maintenance.append_rows(table, [frame(spark, [("Cy",)], "first_name string")])
+    maintenance.update_where(table, F.lit(True), {"sk": F.col("sk") + 1})
+    loaded = run_load(table, bob, DimensionLoad(NAME, soft_deletes=True)).rows()
+    assert bag(loaded.select("sk", "first_name")) == bag([(3, "Ann"), (4, "Cy"), (5, "Bob")])
+
+
+def test_an_append_or_a_batch_of_edits_with_an_id_is_applied_once(spark, table):
+    table.replace(frame(spark, [], TARGET))
+    insert = (1, "INSERT", 7, "Ann", "Lee", None, day(0), day(0))
+    edits = frame(spark, [insert], SCHEMAS["person_edits"])
+    for _ in range(2):
+        maintenance.apply_edit_batch(table, edits, EDITS, load_id="edits-1")
+        maintenance.append_rows(table, [edits.select(*NAME)], load_id="append-1")
+    assert bag(table.read().select("sk", "status")) == bag([(7, "I"), (8, None)])
+
+
 def test_a_name_is_given_a_key_only_once(spark, table):
     table.replace(frame(spark, [(5, "Ann", "Lee", None, "D")], TARGET))
     names = [("Zed", "Fox"), ("Ann", "Lee"), ("Bob", None), ("Cy", "Fox"), ("Abe", "Fox")]
