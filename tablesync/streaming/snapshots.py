@@ -10,7 +10,8 @@ corrects when it is settled in its turn, leaving no trace of having been missed.
 """
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -73,22 +74,27 @@ class SnapshotFollower(ABC):
         settled = snapshots_in(draft.base)
         before = Ledger(draft.base.output(LEDGER) if settled else None, self.feed, settled)
         after = before.absorb(delivery)
-        draft.write(LEDGER, after.rows).properties[SNAPSHOTS] = after.calendar.texts()
-        self._derive(draft, delivery, before, Ledger(draft.read(LEDGER), self.feed, after.calendar))
+        draft.write_all({LEDGER: lambda: after.rows, **self._reports(draft, before, delivery)})
+        draft.write(ROWS, self._rows(draft, replace(after, rows=draft.read(LEDGER))))
+        draft.properties[SNAPSHOTS] = after.calendar.texts()
+
+    def _reports(self, draft: Draft, before: Ledger, delivery: Archive) -> dict[str, Callable]:
+        """Further outputs about a delivery, which are written while the ledger is."""
+        return {}
 
     @abstractmethod
-    def _derive(self, draft: Draft, delivery: Archive, before: Ledger, after: Ledger) -> None:
-        """Write the outputs that readers use."""
+    def _rows(self, draft: Draft, ledger: Ledger) -> DataFrame:
+        """The table's content."""
 
 
 class MirrorFollower(SnapshotFollower):
     """Keeps a shared-key target with tombstones equal to merging the settled snapshots in order."""
 
-    def _derive(self, draft: Draft, delivery: Archive, before: Ledger, after: Ledger) -> None:
-        stored, source = draft.base.outputs, delivery.rows.select(*self.feed.data)
+    def _rows(self, draft: Draft, ledger: Ledger) -> DataFrame:
+        stored, source = draft.base.outputs, ledger.rows.select(*self.feed.data)
         empty = Files((), MergeLoad(self.feed.keys).empty_target(source).schema)
         draft.link(STARTING_ROWS, stored.get(STARTING_ROWS, stored.get(ROWS, empty)))
-        draft.write(ROWS, after.merged_into(draft.read(STARTING_ROWS)))
+        return ledger.merged_into(draft.read(STARTING_ROWS))
 
 
 class HistoryFollower(SnapshotFollower):
@@ -97,9 +103,12 @@ class HistoryFollower(SnapshotFollower):
     Rows with an incomplete key, and rows that lose to a namesake, collect in the quarantine.
     """
 
-    def _derive(self, draft: Draft, delivery: Archive, before: Ledger, after: Ledger) -> None:
-        outputs = {ROWS: after.history, QUARANTINE: lambda: before.unusable(delivery)}
-        draft.carry(QUARANTINE).write_all(outputs)
+    def _reports(self, draft: Draft, before: Ledger, delivery: Archive) -> dict[str, Callable]:
+        draft.carry(QUARANTINE)
+        return {QUARANTINE: lambda: before.unusable(delivery)}
+
+    def _rows(self, draft: Draft, ledger: Ledger) -> DataFrame:
+        return ledger.history()
 
 
 def _waiting_in(version: Version) -> Calendar:
