@@ -8,6 +8,7 @@ row for each slice. Without hot keys all of this reduces to a plain window.
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -165,16 +166,20 @@ class KeyOrder:
         return [json.loads(text) for (text,) in found]
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:
-        """Give a hot row the number of cuts at or before it, and any other row 0.
+        """Give a hot row the number of cuts at or before it, and any other row 0."""
+        cuts = constant_array(self._cuts, rows.select(self._place()).schema[0].dataType)
+        # As a lambda's argument, the place is built once and not in every step of the search.
+        search = partial(_count_at_most, cuts, len(self._cuts))
+        number = F.transform(F.array(self._place()), search)[0]
+        return rows.withColumn(_SLICE, F.when(self._hot.mask, number).otherwise(0))
 
-        This is a binary search with one projection for each step, so it runs as generated code.
-        """
-        place = F.when(self._hot.mask, self._place())
-        rows = rows.withColumns({"_place": place, _SLICE: F.lit(0)})
-        for bit in reversed(range(len(self._cuts).bit_length())):
-            stride = 1 << bit
-            pivots = self._cuts[stride - 1 :: 2 * stride]
-            pivot = F.get(constant_array(pivots, rows.schema["_place"].dataType), F.col(_SLICE))
-            passed = F.when(pivot <= F.col("_place"), 1).otherwise(0)
-            rows = rows.withColumn(_SLICE, 2 * F.col(_SLICE) + passed)
-        return rows.drop("_place")
+
+def _count_at_most(ascending: Column, size: int, value: Column) -> Column:
+    """Binary search: how many elements of a sorted array are at most ``value``."""
+
+    def advance(count: Column, stride: Column) -> Column:
+        reached = F.try_element_at(ascending, count + stride) <= value
+        return F.when(reached, count + stride).otherwise(count)
+
+    strides = [1 << bit for bit in reversed(range(max(size.bit_length(), 1)))]
+    return F.aggregate(F.lit(strides), F.lit(0), advance)
