@@ -90,6 +90,19 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     return HotKeys(none.fields, tuple(row.key_hash for row in found), row_count)
 
 
+def heaviest_keys(
+    totals: DataFrame, keys: Sequence[str], weight: str, threshold: float | None = None
+) -> HotKeys:
+    """The hot keys of a table whose weights are known: ``totals`` has one row for each key.
+
+    Without a ``threshold``, the weight is a number of rows.
+    """
+    none = HotKeys(tuple(totals.schema[key] for key in keys))
+    heavy = totals.where(F.col(weight) >= (threshold or hot_key_rows(totals.sparkSession)))
+    found = heavy.select(none.key_hash, weight).orderBy(F.desc(weight)).take(MAX_HOT_KEYS)
+    return HotKeys(none.fields, tuple(row[0] for row in found), sum(row[1] for row in found))
+
+
 def with_group_aggregates(
     rows: DataFrame, keys: Sequence[str], *steps: Mapping[str, Column], hot: HotKeys | None = None
 ) -> DataFrame:

@@ -12,7 +12,7 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(leaves.apply(place).stats().sizeInBytes()) for place in range(leaves.size()))
 
 
-def spread_if_small(rows: DataFrame) -> DataFrame:
+def spread_if_small(rows: DataFrame, core_bytes: int = _BUSY_CORE_BYTES) -> DataFrame:
     """Spread a table over all cores, ahead of costly work on each row, if its scan would not."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if input_bytes(rows) < cores * _BUSY_CORE_BYTES else rows
+    return rows.repartition(cores) if input_bytes(rows) < cores * core_bytes else rows
