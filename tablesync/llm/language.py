@@ -1,10 +1,11 @@
 """Language identification by compression.
 
 A text compresses best against a dictionary of its own language. Each language's zstandard
-dictionary is raw content: passages of labelled documents, laid end to end.
+dictionary is raw content: its commonest words, laid end to end.
 """
 
-from collections.abc import Iterator, Mapping
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -15,44 +16,52 @@ from pyspark.sql import functions as F
 
 from tablesync.llm.batches import in_slices
 from tablesync.llm.documents import text_or_empty, with_fields
+from tablesync.llm.expressions import record
 
 UNDETERMINED = "und"
 
-_PASSAGE_CHARS = 256
+_PASSAGE_CHARS = 1024
+
+# A text is compressed in blocks, as a long one would soon make its own best dictionary.
+_BLOCK_BYTES = 4096
+
 _VERDICT = "best_language string, confidence double, margin double, language string"
 
 
-def fit_dictionaries(labelled: DataFrame, passages: int = 1024) -> dict[str, bytes]:
+def fit_dictionaries(
+    labelled: DataFrame, passages: int = 512, dictionary_bytes: int = 32 << 10
+) -> dict[str, bytes]:
     """A dictionary for each value of ``lang``, from at most ``passages`` of its documents.
 
     Each text falls by its hash into one of ``passages`` slots, and the lowest hash in a slot gives
-    a passage of 256 characters. So copies count once, a dominant language is spread over many
-    keys, and a dictionary's size does not depend on the corpus. Rows without a language, and
-    passages without a letter, teach nothing.
+    a passage of 1,024 characters. So copies count once, a dominant language is spread over many
+    keys, and the sample does not grow with the corpus. Rows without a language, and passages
+    without a letter, teach nothing.
     """
     rank = F.xxhash64("text")
     start = F.pmod(F.xxhash64(rank), F.greatest(F.length("text") - _PASSAGE_CHARS, F.lit(1)))
     passage = F.substring("text", start.cast("int") + 1, _PASSAGE_CHARS)
     chosen = (
-        labelled.where(F.col("lang").isNotNull())
-        .select("lang", F.inline(F.array(F.struct(rank.alias("rank"), passage.alias("passage")))))
+        with_fields(labelled.select("lang", "text").dropna(), record(rank=rank, passage=passage))
         .where(F.col("passage").rlike(r"\p{L}"))
         .groupBy("lang", F.pmod("rank", F.lit(passages)))
         .agg(F.min_by("passage", "rank").alias("passage"))
+        .toArrow()
     )
-    texts: dict[str, list[str]] = {}
-    for language, text in sorted(chosen.select("lang", "passage").collect()):
-        texts.setdefault(language, []).append(text)
+    counts = defaultdict(Counter)
+    for language, words in zip(chosen["lang"].to_pylist(), _distinct_words(chosen["passage"])):
+        counts[language].update(words)
+    # The commonest words go last, where they are cheapest to refer to.
     return {
-        language: " ".join(_plain_words(pa.array(own)).to_pylist()).encode()
-        for language, own in texts.items()
+        language: _spaced(sorted(sorted(own), key=own.get))[-dictionary_bytes:]
+        for language, own in counts.items()
     }
 
 
 def identify_languages(
-    docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = 0.02, level: int = 3
+    docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = 0.02, level: int = 6
 ) -> DataFrame:
-    """Compress every whole text against every dictionary, and add to each row:
+    """Compress the words of every whole text against every dictionary, and add to each row:
 
     - ``best_language``: the one with the smallest result; of equals, the first by name.
     - ``confidence``: its share of the likelihood, from 0 to 1, where each byte saved doubles it.
@@ -69,18 +78,28 @@ def identify_languages(
     def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compressors = [_compressor(content, level) for content in shared.value.values()]
         for texts in in_slices(batches):
-            plain = _plain_words(texts).cast(pa.large_binary()).to_pylist()
-            sizes = [[len(each.compress(text)) for text in plain] for each in compressors]
+            plain = list(map(_spaced, _distinct_words(texts)))
+            sizes = [[_compressed_size(text, each) for text in plain] for each in compressors]
             lettered = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
             yield _verdicts(list(shared.value), np.array(sizes, float), lettered, min_margin)
 
     return with_fields(docs, judge(text_or_empty()))
 
 
-def _plain_words(texts: pa.Array) -> pa.Array:
-    """Lower-case letters and spaces only, as case, digits and symbols tell no language."""
-    spaced = pc.replace_substring(pc.utf8_lower(texts), "\n", " ")
-    return pc.replace_substring_regex(spaced, r"[^\pL\pM ]+", "")
+def _distinct_words(texts: pa.Array) -> Iterator[list[bytes]]:
+    """Each text's words once, in lower case. Digits, symbols and repeats tell no language."""
+    letters = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM ]+", " ")
+    return (list(dict.fromkeys(text.split())) for text in letters.cast(pa.binary()).to_pylist())
+
+
+def _spaced(words: Iterable[bytes]) -> bytes:
+    """Each word between spaces of its own, so that even a short one is long enough to match."""
+    return b" %b " % b"  ".join(words)
+
+
+def _compressed_size(text: bytes, compressor: zstandard.ZstdCompressor) -> int:
+    starts = range(0, len(text), _BLOCK_BYTES)
+    return sum(len(compressor.compress(text[start : start + _BLOCK_BYTES])) for start in starts)
 
 
 def _compressor(content: bytes, level: int) -> zstandard.ZstdCompressor:
