@@ -80,7 +80,7 @@ def near_repeats(strings: DataFrame, max_edits: int, crowd: int = 512) -> DataFr
     candidates = staged(_candidates(entries, max_edits, _TILE_CROWDS * crowd))
     pairs = lookup(candidates, texts.toDF("earlier", "earlier_text"), ["earlier"], "inner")
     found.append(_verified(pairs.join(texts, "id"), max_edits))
-    return reduce(DataFrame.unionByName, found)
+    return reduce(DataFrame.unionByName, found).distinct()
 
 
 def _width(length: Column, max_edits: int) -> Column:

@@ -43,7 +43,8 @@ def dedup_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20) -> Dat
     keyed = docs.drop(*_RESULT).select(document_key(), F.struct("*").alias("doc"))
     removed, exact = F.coalesce("removed", F.array()), F.coalesce("exact", F.lit(0))
     result = let(F.split("doc.text", "\n"), lambda lines: _without(lines, removed, exact))
-    return keyed.join(removals, "doc_key", "left").select("doc.*", F.inline(F.array(result)))
+    rewritten = keyed.join(removals, "doc_key", "left").select("doc", F.inline(F.array(result)))
+    return rewritten.select("doc.*", *_RESULT)
 
 
 def _lines(docs: DataFrame) -> DataFrame:
