@@ -24,7 +24,9 @@ def document_key() -> Column:
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     """Add the fields of a struct, computed once, in place of any columns of the same names."""
     fields = F.inline(F.array(result))
-    return rows.drop(*rows.select(fields).columns).select("*", fields)
+    widened = rows.select("*", fields)
+    others = rows.drop(*widened.columns[len(rows.columns) :])
+    return widened if others.columns == rows.columns else others.select("*", fields)
 
 
 def one_row_for_each(docs: DataFrame, chosen: DataFrame) -> DataFrame:

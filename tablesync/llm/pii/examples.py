@@ -65,21 +65,23 @@ _CASES = (
 )
 
 
-def made_up_examples(spark: SparkSession, count: int = 3000, seed: int = 0) -> DataFrame:
-    """``count`` rows of ``text`` and ``spans``. Each holds one or two values or look-alikes."""
+def made_up_examples(spark: SparkSession, count: int = 2500, seed: int = 0) -> DataFrame:
+    """``count`` rows of ``text`` and ``spans``. Each holds one to three values or look-alikes."""
     chance, rows = random.Random(seed), []
     for _ in range(count):
         text, spans = _filled("{A1}{a2-8} {a1-9}", chance), []
-        for _ in range(chance.choice((1, 1, 2))):
+        for _ in range(chance.randint(1, 3)):
             kind, templates, openings = chance.choice(_CASES)
-            opening, value = chance.choice(openings), _filled(chance.choice(templates), chance)
+            # Values with nothing between them are the hard cases, as patterns run across both.
+            opening = "" if "" in openings and chance.random() < 0.5 else chance.choice(openings)
+            value = _filled(chance.choice(templates), chance)
             text += f" {opening}{value}"
             if kind:
                 spans.append({"kind": kind, "start": len(text) - len(value), "end": len(text)})
             text += opening[-1] if opening.endswith(("'", '"')) else ""
         rows.append((text + chance.choice(("", " and so on.", ", as agreed", "\nNext")), spans))
     columns = "text string, spans array<struct<kind: string, start: int, end: int>>"
-    return literal_rows(spark, rows, columns)
+    return literal_rows(spark, rows, columns).repartition(spark.sparkContext.defaultParallelism)
 
 
 def _filled(template: str, chance: random.Random) -> str:

@@ -13,7 +13,7 @@ from tablesync.llm.logistic import probability
 _LEARNING_RATE = 0.3
 _LEAF_PENALTY = 1.0
 _LEAST_GAIN = 0.5
-_NEVER = np.iinfo(np.int32).max
+_NEVER = (1 << 31) - 1
 
 
 @dataclass(frozen=True)
@@ -28,7 +28,7 @@ class Tree:
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Trees of one depth over whole-number features, whose leaves add up to log odds."""
+    """Trees of one depth over counts and flags, whose leaves add up to log odds."""
 
     trees: tuple[Tree, ...]
     depth: int
@@ -38,10 +38,6 @@ class BoostedTrees:
         cls, rows: np.ndarray, labels: np.ndarray, count: int = 60, depth: int = 4
     ) -> "BoostedTrees":
         """Newton boosting of the logistic loss."""
-        cuts = [(0, _NEVER)]
-        for feature, values in enumerate(rows.T):
-            cuts += [(feature, int(cut)) for cut in np.unique(values)[:-1]]
-        exceeds = np.column_stack([rows[:, at] > cut for at, cut in cuts]).astype(float)
         trees, log_odds = [], np.zeros(len(rows))
         for _ in range(count):
             predicted = probability(log_odds)
@@ -49,14 +45,14 @@ class BoostedTrees:
             chosen, node = [], np.zeros(len(rows), int)
             for current in range(2**depth - 1):
                 here = np.flatnonzero(node == current)
-                chosen.append(_best_cut(slopes[:, here], exceeds[here]))
-                node[here] = 2 * current + 1 + exceeds[here, chosen[-1]]
+                feature, cut = _best_cut(rows[here], slopes[:, here])
+                node[here] = 2 * current + 1 + (rows[here, feature] > cut)
+                chosen.append((feature, cut))
             leaf = node - len(chosen)
             gradient, curvature = (np.bincount(leaf, slope, 2**depth) for slope in slopes)
             leaves = np.round(_LEARNING_RATE * gradient / (curvature + _LEAF_PENALTY), 6)
             log_odds += leaves[leaf]
-            features, limits = zip(*(cuts[at] for at in chosen), strict=True)
-            trees.append(Tree(list(features), list(limits), leaves.tolist()))
+            trees.append(Tree(*np.transpose(chosen).tolist(), leaves.tolist()))
         return cls(tuple(trees), depth)
 
     def predict(self, rows: np.ndarray) -> np.ndarray:
@@ -85,10 +81,17 @@ class BoostedTrees:
         return F.aggregate(constant_array(map(asdict, self.trees), layout), F.lit(0.0), add)
 
 
-def _best_cut(slopes: np.ndarray, exceeds: np.ndarray) -> int:
-    """The cut that lowers the loss most. If none is worth it, the first, which divides nothing."""
-    right = slopes @ exceeds
-    sides = (right, slopes.sum(axis=1, keepdims=True) - right)
-    gains = sum(gradient**2 / (curvature + _LEAF_PENALTY) for gradient, curvature in sides)
-    gains[0] += _LEAST_GAIN
-    return int(gains.round(6).argmax())
+def _best_cut(rows: np.ndarray, slopes: np.ndarray) -> tuple[int, int]:
+    """The feature and cut that lower the loss most, or a cut that no row exceeds."""
+
+    def gain(gradient: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+        return gradient**2 / (curvature + _LEAF_PENALTY)
+
+    whole = slopes.sum(axis=1, keepdims=True)
+    best, to_beat = (0, _NEVER), gain(*whole).item() + _LEAST_GAIN
+    for feature, values in enumerate(rows.T):
+        below = np.cumsum([np.bincount(values, slope, 1) for slope in slopes], axis=1)
+        gains = np.round(gain(*below) + gain(*(whole - below)), 6)
+        if gains.max() > to_beat:
+            best, to_beat = (feature, gains.argmax()), gains.max()
+    return best
