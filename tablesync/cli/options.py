@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablesync.functions.cleansing import DEFAULT_ACTION, DEFAULT_CLASS
 from tablesync.operators.edits import EditFeed
+from tablesync.sources.files import read_declared
 from tablesync.sources.table import Table, Version
 
 Command = Callable[[SparkSession, Namespace], Version | None]
@@ -29,11 +30,11 @@ def add_source(parser: ArgumentParser) -> None:
 
 
 def read_source(spark: SparkSession, args: Namespace) -> DataFrame:
-    """The source. A malformed record fails the job, since a lost row would count as deleted."""
+    """The source: a versioned table, or files that have to fit their declared schema."""
     table = Table(spark, args.source)
     if table.latest_number():
         return table.read()
-    return spark.read.load(args.source, args.format, args.schema, header=True, mode="FAILFAST")
+    return read_declared(spark, args.source, args.schema, args.format)
 
 
 def add_load_id(parser: ArgumentParser) -> None:

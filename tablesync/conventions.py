@@ -16,6 +16,14 @@ REASON = "reason"
 # The valid_to of a version that still holds.
 OPEN_END = datetime(9999, 12, 31, 23, 59, 59)
 
+# Column defaults are SQL expressions. This one stands for the instant of the write.
+WRITE_INSTANT = "write_instant()"
+HISTORY_DEFAULTS = {
+    VALID_FROM: WRITE_INSTANT,
+    VALID_TO: f"TIMESTAMP_NTZ '{OPEN_END}'",
+    IS_CURRENT: "'Y'",
+}
+
 
 class Action(StrEnum):
     """What a change does, as written in change logs and cross-references."""

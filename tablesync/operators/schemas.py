@@ -5,10 +5,23 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, NumericType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    DecimalType,
+    DoubleType,
+    FloatType,
+    IntegralType,
+    MapType,
+    NumericType,
+    StructType,
+)
 
 from tablesync.errors import SchemaError
 
+# The binary digits of the largest whole numbers that each type holds exactly.
+_EXACT_BITS = {"byte": 7, "short": 15, "float": 24, "integer": 31, "double": 53, "long": 63}
+
 
 @dataclass(frozen=True)
 class Drift:
@@ -28,33 +41,40 @@ def require_columns(rows: DataFrame, names: Iterable[str], role: str) -> None:
 def align_types(
     source: DataFrame, target: DataFrame, shared: Iterable[str]
 ) -> tuple[DataFrame, DataFrame]:
-    """Give shared columns one type on both sides. Numbers widen; other differences are refused.
+    """Give shared columns the type of the side that can hold all values of the other, or refuse.
 
-    Left to itself, Spark would compare text with numbers by converting it, and hash equal numbers
-    of different widths differently.
+    Left to itself, Spark would compare text with numbers by converting it, round long numbers to
+    doubles, and hash equal numbers of different widths differently.
     """
-    to_widen = []
+    casts = {}
     for name in shared:
         ours, theirs = source.schema[name].dataType, target.schema[name].dataType
-        if not _compatible(ours, theirs):
+        if ours.simpleString() == theirs.simpleString():
+            continue
+        if not (_holds_all(ours, theirs) or _holds_all(theirs, ours)):
             raise SchemaError(
                 f"column {name} is {ours.simpleString()} in the source "
-                f"but {theirs.simpleString()} in the target"
+                f"but {theirs.simpleString()} in the target, and neither holds the other exactly"
             )
-        if ours.simpleString() != theirs.simpleString():
-            to_widen.append(name)
-    if not to_widen:
-        return source, target
-    widest = source.select(*to_widen).union(target.select(*to_widen)).schema
-    casts = {field.name: F.col(field.name).cast(field.dataType) for field in widest}
-    return source.withColumns(casts), target.withColumns(casts)
-
-
-def _compatible(a: DataType, b: DataType) -> bool:
-    if isinstance(a, ArrayType) and isinstance(b, ArrayType):
-        return _compatible(a.elementType, b.elementType)
-    if isinstance(a, MapType) and isinstance(b, MapType):
-        return _compatible(a.keyType, b.keyType) and _compatible(a.valueType, b.valueType)
-    if isinstance(a, StructType) and isinstance(b, StructType):
-        return a.names == b.names and all(_compatible(x.dataType, y.dataType) for x, y in zip(a, b))
-    return a == b or (isinstance(a, NumericType) and isinstance(b, NumericType))
+        wider = source if _holds_all(ours, theirs) else target
+        casts[name] = F.col(name).cast(wider.schema.toNullable()[name].dataType)
+    return (source.withColumns(casts), target.withColumns(casts)) if casts else (source, target)
+
+
+def _holds_all(wide: DataType, narrow: DataType) -> bool:
+    match wide, narrow:
+        case ArrayType(), ArrayType():
+            return _holds_all(wide.elementType, narrow.elementType)
+        case MapType(), MapType():
+            keys = _holds_all(wide.keyType, narrow.keyType)
+            return keys and _holds_all(wide.valueType, narrow.valueType)
+        case StructType(), StructType():
+            fields = (_holds_all(a.dataType, b.dataType) for a, b in zip(wide, narrow))
+            return wide.names == narrow.names and all(fields)
+        case DecimalType(), DecimalType():
+            return 0 <= wide.scale - narrow.scale <= wide.precision - narrow.precision
+        case DecimalType(), IntegralType():
+            return 10 ** (wide.precision - wide.scale) > 2 ** _EXACT_BITS[narrow.typeName()]
+        case (NumericType(), IntegralType()) | (DoubleType(), FloatType()):
+            return _EXACT_BITS[wide.typeName()] >= _EXACT_BITS[narrow.typeName()]
+    return wide == narrow

@@ -8,13 +8,14 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tablesync.errors import SchemaError
 from tablesync.sources.folders import Folder
 from tablesync.sources.literal import no_rows
 
 
 @dataclass(frozen=True)
 class Files:
-    """Parquet folders that are read together, under one declared schema."""
+    """Parquet folders, or single files, that are read together under one declared schema."""
 
     folders: tuple[str, ...]
     schema: StructType
@@ -39,6 +40,27 @@ class SplitFiles:
         return Files(folders, StructType([self.rows.schema[name] for name in columns]))
 
 
+def read_declared(
+    spark: SparkSession, path: str, schema: StructType | str | None, file_format: str = "parquet"
+) -> DataFrame:
+    """Read files under a declared schema, refusing them if they lack any of its columns.
+
+    Spark would fill such a column with nulls, which a load would then publish as changes. A
+    malformed record fails the job too, since a lost row would count as deleted.
+    """
+    options = {"header": True, "enforceSchema": False, "mode": "FAILFAST"}
+    found = spark.read.load(path, file_format, **options)
+    if schema is None:
+        return found
+    rows = spark.read.load(path, file_format, schema, **options)
+    declared, own = ({name.lower() for name in table.columns} for table in (rows, found))
+    # JSON leaves out null fields, so there a column counts as lacking only if another has appeared.
+    if declared - own and (file_format != "json" or own - declared):
+        lacking = sorted(declared - own)
+        raise SchemaError(f"{path} lacks the declared columns {lacking}; it has {found.columns}")
+    return rows
+
+
 def write_files(rows: DataFrame, parent: str) -> Files:
     """Write ``rows`` to a new folder inside ``parent``."""
     folder = f"{parent}/{uuid4().hex}"

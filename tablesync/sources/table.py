@@ -10,16 +10,18 @@ not change need not be copied.
 import json
 import logging
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablesync.concurrency import side_by_side
+from tablesync.conventions import HISTORY_DEFAULTS
 from tablesync.errors import NotPublishedError, PublishConflictError
-from tablesync.sources.files import Files, SplitFiles, write_files, write_split
+from tablesync.sources.files import Files, SplitFiles, read_declared, write_files, write_split
 from tablesync.sources.folders import Folder
 
 _log = logging.getLogger(__name__)
@@ -31,6 +33,14 @@ CLOSED_ROWS = "closed_rows"
 CHANGES = "changes"
 QUARANTINE = "quarantine"
 
+# The instants of the snapshots that a table holds and that it refused. Like properties, these
+# outputs pass from version to version until they are written anew.
+SNAPSHOTS = "snapshots"
+REFUSED = "refused_snapshots"
+
+# The property that holds the columns' defaults. A history that declares none gets the usual ones.
+DEFAULTS = "defaults"
+
 
 @dataclass(frozen=True)
 class Version:
@@ -114,9 +124,19 @@ class Table:
             _log.info("%s already holds load %s", self.root, load_id)
         return held
 
-    def draft(self) -> "Draft":
-        """Start the next version."""
-        return Draft(self, self.latest())
+    def draft(self, afresh: bool = False) -> "Draft":
+        """Start the next version. Started ``afresh``, it inherits nothing but the load ids."""
+        latest = self.latest()
+        return Draft(self, replace(latest, outputs={}, properties={}) if afresh else latest)
+
+    def create(self, schema: StructType, defaults: Mapping[str, str] | None = None) -> Version:
+        """Publish an empty table with its columns' defaults, as SQL, unless the table exists."""
+        draft = self.draft()
+        if draft.base.number:
+            return draft.base
+        if defaults is not None:
+            draft.properties[DEFAULTS] = dict(defaults)
+        return draft.link(ROWS, Files((), schema)).commit()
 
     def replace(self, rows: DataFrame) -> Version:
         """Publish ``rows`` as the table's whole content."""
@@ -128,7 +148,7 @@ class Table:
         They are not copied, unless they lie in partition folders, which Spark could not read
         together with the folders of later loads.
         """
-        rows = self.spark.read.load(path, "parquet", schema)
+        rows = read_declared(self.spark, path, schema)
         folder = Folder(self.spark, path)
         if any("=" in name for name in folder.subfolders()):
             return self.replace(rows)
@@ -177,19 +197,19 @@ class Draft:
     def __init__(self, table: Table, base: Version):
         self.base = base
         self.properties = dict(base.properties)
+        self.load_ids = list(base.load_ids)
         self._table = table
         self._data = f"{table.root}/data/{base.number + 1:010d}"
         self._outputs: dict[str, Files] = {}
 
     def link(self, name: str, files: Files) -> "Draft":
-        """Add stored files to an output. The output takes their schema."""
-        earlier = self._outputs[name].folders if name in self._outputs else ()
-        self._outputs[name] = Files(earlier + files.folders, files.schema)
-        return self
+        """Add stored files to an output. The output takes their schema.
 
-    def unlink(self, name: str) -> "Draft":
-        """Leave an output out of the version after all. Its files stay where they are."""
-        del self._outputs[name]
+        Its earlier files are rewritten if a column's type has changed, as Parquet files can be
+        read only under the types that they were written with.
+        """
+        earlier = self._readable_as(self._outputs.get(name, Files((), files.schema)), files.schema)
+        self._outputs[name] = Files(earlier + files.folders, files.schema)
         return self
 
     def carry(self, *names: str) -> "Draft":
@@ -229,11 +249,29 @@ class Draft:
     def commit(self, load_id: str | None = None) -> Version:
         """Publish all outputs and properties together, and record ``load_id`` as done."""
         base = self.base
-        load_ids = base.load_ids if load_id is None else (*base.load_ids, load_id)
+        self.carry(*{SNAPSHOTS, REFUSED} - set(self._outputs))
+        if ROWS in self._outputs:
+            schema = self._outputs[ROWS].schema
+            if CLOSED_ROWS in self._outputs:
+                self.link(CLOSED_ROWS, Files((), schema))
+            if set(HISTORY_DEFAULTS) <= set(schema.names):
+                self.properties.setdefault(DEFAULTS, HISTORY_DEFAULTS)
+        load_ids = tuple(self.load_ids) if load_id is None else (*self.load_ids, load_id)
         version = Version(base.spark, base.number + 1, self._outputs, load_ids, self.properties)
         self._table.publish(version)
         return version
 
+    def _readable_as(self, files: Files, schema: StructType) -> tuple[str, ...]:
+        stored = {column.name: column.dataType.simpleString() for column in files.schema}
+        casts = {
+            column.name: F.col(column.name).cast(column.dataType)
+            for column in schema.toNullable()
+            if stored.get(column.name) not in (None, column.dataType.simpleString())
+        }
+        if not (casts and files.folders):
+            return files.folders
+        return write_files(files.read(self.base.spark).withColumns(casts), self._data).folders
+
 
 def _manifest_name(number: int) -> str:
     return f"{number:010d}.json"
