@@ -2,6 +2,9 @@
 
 import re
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from tablesync.errors import InvalidRuleError
 
 # The POSIX classes in their ASCII meaning, each as a set of characters and ranges.
@@ -51,6 +54,19 @@ def code_point_ranges(char_class: str | None) -> list[range]:
     return ranges
 
 
+def class_fault(char_class: Column) -> Column:
+    """Why ``code_point_ranges`` would refuse the class in a column, or null if it would not."""
+    is_named = char_class.like(":%:")
+    members = F.regexp_extract_all(char_class, F.lit(SET_MEMBER), 0)
+    backward = F.exists(members, lambda it: F.substring(it, -1, 1) < F.substring(it, 1, 1))
+    return (
+        F.when(char_class.isNull(), "null_class")
+        .when(char_class == "", "empty_class")
+        .when(is_named & ~F.lower(char_class).isin(*NAMED_CLASSES), "unknown_class")
+        .when(~is_named & backward, "backward_range")
+    )
+
+
 def bracket_body(char_class: str) -> str:
     """The inside of a regex bracket that matches exactly the characters of a class.
 

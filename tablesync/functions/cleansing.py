@@ -80,17 +80,9 @@ def register_sql_functions(spark: SparkSession) -> None:
     The function is a SQL expression that Spark inlines. With literal arguments it folds to the
     plan that ``clean_text`` builds; class and action may also come from columns.
     """
-    named = " ".join(f"WHEN '{name}' THEN r'{bracket_body(name)}'" for name in NAMED_CLASSES)
-    members = rf"""
-        CASE lower(char_class) {named} ELSE CASE
-            WHEN char_class <> '' AND char_class NOT LIKE ':%:'
-            THEN regexp_replace(char_class, r'{SET_MEMBER}', r'\\Q$1\\E$2\\Q$3\\E')
-            ELSE raise_error(concat('unusable character class: ', nvl(char_class, 'null')))
-        END END"""
-    opening = f"CASE WHEN {_action_says('delete')} THEN '[' ELSE '[^' END"
-    cleaned = f"regexp_replace(text, concat({opening}, {members}, ']+'), '')"
+    cleaned = f"regexp_replace(text, {_unwanted_sql('char_class', 'action')}, '')"
     for stage in _LATER_STAGES:
-        choices = (f"WHEN {_action_says(word)} THEN {f}({cleaned})" for word, f in stage.items())
+        choices = (f"WHEN {_says('action', word)} THEN {f}({cleaned})" for word, f in stage.items())
         cleaned = f"CASE {' '.join(choices)} ELSE {cleaned} END"
     spark.sql(
         f"""
@@ -103,5 +95,35 @@ def register_sql_functions(spark: SparkSession) -> None:
     )
 
 
-def _action_says(word: str) -> str:
-    return f"action RLIKE '(?i){word}'"
+def compile_rule(char_class: str, action: str) -> Column:
+    """The rule in these two columns, worked out once for any number of ``apply_compiled``."""
+    functions = [
+        F.coalesce(*[F.when(F.expr(_says(action, word)), name) for word, name in stage.items()])
+        for stage in _LATER_STAGES
+    ]
+    return F.array(F.expr(_unwanted_sql(char_class, action)), *functions)
+
+
+def apply_compiled(text: Column, rule: Column) -> Column:
+    """Like ``CleanRule.apply``, for a rule that comes from ``compile_rule``."""
+    cleaned = F.regexp_replace(text, rule[0], F.lit(""))
+    for place, stage in enumerate(_LATER_STAGES, start=1):
+        chosen = [F.when(rule[place] == f, F.call_function(f, cleaned)) for f in stage.values()]
+        cleaned = F.coalesce(*chosen, cleaned)
+    return cleaned
+
+
+def _unwanted_sql(char_class: str, action: str) -> str:
+    """The pattern of the characters that the rule in these two columns removes."""
+    named = " ".join(f"WHEN '{name}' THEN r'{bracket_body(name)}'" for name in NAMED_CLASSES)
+    members = rf"""
+        CASE lower({char_class}) {named} ELSE CASE
+            WHEN {char_class} <> '' AND {char_class} NOT LIKE ':%:'
+            THEN regexp_replace({char_class}, r'{SET_MEMBER}', r'\\Q$1\\E$2\\Q$3\\E')
+            ELSE raise_error(concat('unusable character class: ', nvl({char_class}, 'null')))
+        END END"""
+    return f"concat(CASE WHEN {_says(action, 'delete')} THEN '[' ELSE '[^' END, {members}, ']+')"
+
+
+def _says(action: str, word: str) -> str:
+    return f"{action} RLIKE '(?i){word}'"

@@ -1,45 +1,22 @@
 """Cleaning whole tables, and measuring what a cleaning would do."""
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tablesync.errors import InvalidRuleError
-from tablesync.functions.cleansing import DEFAULT_ACTION, DEFAULT_CLASS, CleanRule
+from tablesync.conventions import REASON
+from tablesync.functions.char_classes import class_fault
+from tablesync.functions.cleansing import (
+    DEFAULT_ACTION,
+    DEFAULT_CLASS,
+    CleanRule,
+    apply_compiled,
+    compile_rule,
+)
 from tablesync.operators.schemas import require_columns
 
-# Rules are configuration: they become part of the plan, so their number has to be bounded.
-MAX_RULES = 10_000
-
-# More rules than this in one projection would outgrow the JVM's limit for compiled methods.
-_RULES_PER_SCAN = 16
-
-
-@dataclass(frozen=True)
-class RuleBook:
-    """The usable rules of a rule table by id, and for each other rule the reason it is not."""
-
-    valid: Mapping[int, CleanRule]
-    invalid: Mapping[int, str]
-
-    @classmethod
-    def of(cls, rules: DataFrame) -> "RuleBook":
-        """Validate a table of ``rule_id``, ``char_class`` and ``rule_action``."""
-        rows = rules.select("rule_id", "char_class", "rule_action").limit(MAX_RULES + 1).collect()
-        if len(rows) > MAX_RULES:
-            raise InvalidRuleError(f"a rule table may hold at most {MAX_RULES} rules")
-        valid, invalid = {}, {}
-        for rule_id, char_class, action in rows:
-            try:
-                valid[rule_id] = CleanRule(char_class, action)
-            except InvalidRuleError as error:
-                invalid[rule_id] = str(error)
-        return cls(valid, invalid)
-
 
 def clean_columns(
     rows: DataFrame,
@@ -55,25 +32,39 @@ def clean_columns(
     return rows.withColumns({name: rule.apply(name) for name in columns})
 
 
-def apply_each_rule(
-    rows: DataFrame, column: str, rules: Mapping[int | str, CleanRule], keep: Sequence[str]
+def check_rules(rules: DataFrame) -> DataFrame:
+    """Add to ``rule_id, char_class, rule_action`` the ``reason`` why a rule is unusable, if any."""
+    return rules.withColumn(REASON, class_fault(F.col("char_class")))
+
+
+def apply_rule_table(
+    rows: DataFrame, column: str, rules: DataFrame, keep: Sequence[str]
 ) -> DataFrame:
-    """One row for each input row and rule: the ``keep`` columns, the ``rule`` and ``cleaned``.
+    """One row for each input row and usable rule: the ``keep`` columns, ``rule_id``, ``cleaned``.
 
-    Every pattern is a literal, compiled once for each task; a join with the rules would compile
-    one for each output row.
+    The rows are read once and dealt into lanes, and each lane gets all the rules. The merge join
+    takes one rule at a time through a whole lane, so a pattern is compiled once for each lane.
     """
+    lanes = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    usable = check_rules(rules).where(F.col(REASON).isNull())
+    compiled = usable.select("rule_id", compile_rule("char_class", "rule_action").alias("_rule"))
+    compiled = compiled.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    lane = F.pmod(F.hash(*keep, column), F.lit(lanes))
+    texts = rows.select(*keep, F.col(column).alias("_text"), lane.alias("_lane"))
+    compiled, texts = (side.repartitionById(lanes, "_lane") for side in (compiled, texts))
+    cleaned = apply_compiled(F.col("_text"), F.col("_rule")).alias("cleaned")
+    return compiled.hint("merge").join(texts, "_lane").select(*keep, "rule_id", cleaned)
+
+
+def keep_each_class(
+    rows: DataFrame, column: str, classes: Sequence[str], keep: Sequence[str]
+) -> DataFrame:
+    """For each row and each of a few classes: the ``keep`` columns, ``char_class`` and ``kept``."""
     results = [
-        F.struct(F.lit(label).alias("rule"), rule.apply(column).alias("cleaned"))
-        for label, rule in rules.items()
-    ]
-    if not results:
-        return apply_each_rule(rows.limit(0), column, {0: CleanRule()}, keep)
-    scans = [
-        rows.select(*keep, F.inline(F.array(*results[at : at + _RULES_PER_SCAN])))
-        for at in range(0, len(results), _RULES_PER_SCAN)
+        F.struct(F.lit(name).alias("char_class"), CleanRule(name).apply(column).alias("kept"))
+        for name in classes
     ]
-    return reduce(DataFrame.union, scans)
+    return rows.select(*keep, F.inline(F.array(*results)))
 
 
 def rule_effects(
@@ -87,7 +78,7 @@ def rule_effects(
     no_text = rows.sparkSession.range(1, numPartitions=1).select(F.lit(None))
     texts = rows.select(F.col(column).alias("text")).union(no_text)
     texts = texts.withColumn("text_length", F.length("text"))
-    kept = apply_each_rule(texts, "text", {c: CleanRule(c) for c in classes}, keep=texts.columns)
+    kept = keep_each_class(texts, "text", classes, keep=texts.columns)
 
     effects = []
     for action in actions:
@@ -100,13 +91,13 @@ def rule_effects(
                 F.count_if(length == 0).alias("empty_rows"),
             )
         )
-    by_class = kept.groupBy("rule").agg(F.array(*effects).alias("effects"))
-    return by_class.select(F.col("rule").alias("char_class"), F.inline("effects"))
+    by_class = kept.groupBy("char_class").agg(F.array(*effects).alias("effects"))
+    return by_class.select("char_class", F.inline("effects"))
 
 
 def _effect(classes: Sequence[str], action: str) -> tuple[Column, Column]:
     """The length of an action's result and whether it differs, given what the class keeps."""
-    rule, text, kept = CleanRule(action=action), F.col("text"), F.col("cleaned")
+    rule, text, kept = CleanRule(action=action), F.col("text"), F.col("kept")
     # ASCII has one byte for each character, so its length needs no pass over the text.
     measure = F.octet_length if all(char_class.isascii() for char_class in classes) else F.length
     if not rule.deletes:
@@ -114,7 +105,7 @@ def _effect(classes: Sequence[str], action: str) -> tuple[Column, Column]:
         return measure(result), result != text
     if not rule.finishing:
         return F.col("text_length") - measure(kept), kept != ""
-    results = [F.when(F.col("rule") == c, CleanRule(c, action).apply(text)) for c in classes]
+    results = [F.when(F.col("char_class") == c, CleanRule(c, action).apply(text)) for c in classes]
     return F.length(F.coalesce(*results)), F.coalesce(*results) != text
 
 

@@ -1,24 +1,23 @@
 """Cleaning the text that staff typed or pasted."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablesync.conventions import REASON
 from tablesync.functions.char_classes import NAMED_CLASSES
-from tablesync.functions.cleansing import CleanRule, clean_text, register_sql_functions
+from tablesync.functions.cleansing import clean_text, register_sql_functions
 from tablesync.operators.cleansing import (
-    RuleBook,
-    apply_each_rule,
+    apply_rule_table,
+    check_rules,
     clean_columns,
+    keep_each_class,
     removed_characters,
     rule_effects,
 )
 from tablesync.people import tables
 from tablesync.people.tables import EMAIL, NAME
 from tablesync.sources.sizes import spread_if_small
-
-_log = logging.getLogger(__name__)
+from tablesync.sources.table import QUARANTINE, ROWS
 
 TEXT = "note_text"
 
@@ -40,22 +39,24 @@ def clean_table(spark: SparkSession, data_dir: str, target_dir: str | None = Non
     return tables.target(spark, target_dir).replace(clean_columns(_notes(spark, data_dir))).rows()
 
 
-def clean_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply each rule that users wrote to each note, and warn of the rules that are unusable."""
-    rules = RuleBook.of(tables.read(spark, data_dir, "clean_rules"))
-    for rule_id, reason in rules.invalid.items():
-        _log.warning("cleansing rule %s is skipped: %s", rule_id, reason)
-    notes = spread_if_small(_notes(spark, data_dir))
-    cleaned = apply_each_rule(notes, TEXT, rules.valid, keep=["note_id"])
-    return cleaned.select("note_id", F.col("rule").cast("long").alias("rule_id"), "cleaned")
+def clean_by_rules(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Apply each rule that users wrote to each note.
+
+    The usable rules are published as a table, whose quarantine holds the others with the reason.
+    """
+    checked = check_rules(tables.read(spark, data_dir, "clean_rules"))
+    outputs = {
+        ROWS: lambda: checked.where(F.col(REASON).isNull()).drop(REASON),
+        QUARANTINE: lambda: checked.where(F.col(REASON).isNotNull()),
+    }
+    rules = tables.target(spark, target_dir).draft().write_all(outputs).commit().rows()
+    return apply_rule_table(_notes(spark, data_dir), TEXT, rules, keep=["note_id"])
 
 
 def clean_named_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce each note to each of the named classes."""
-    rules = {name: CleanRule(name) for name in NAMED_CLASSES}
     notes = spread_if_small(_notes(spark, data_dir))
-    kept = apply_each_rule(notes, TEXT, rules, keep=["note_id"])
-    return kept.toDF("note_id", "char_class", "kept")
+    return keep_each_class(notes, TEXT, list(NAMED_CLASSES), keep=["note_id"])
 
 
 def clean_class_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

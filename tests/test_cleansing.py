@@ -9,14 +9,11 @@ from hypothesis import strategies as st
 
 from tablesync import CleanRule, clean_columns, clean_text, register_sql_functions
 from tablesync.errors import InvalidRuleError, SchemaError
-from tablesync.operators.cleansing import (
-    RuleBook,
-    apply_each_rule,
-    removed_characters,
-    rule_effects,
-)
+from tablesync.operators.cleansing import apply_rule_table, removed_characters, rule_effects
+from tablesync.people import cleansing
 from tablesync.people.cleansing import MATRIX_ACTIONS
 from tablesync.people.tables import SCHEMAS
+from tests.odd_register import RULES, OddRegister
 from tests.support import bag, frame, plan_of
 
 ASCII = "".join(map(chr, range(128)))
@@ -51,17 +48,18 @@ def cleaned_by_hand(text: str, members: str, action: str) -> str:
 
 @pytest.fixture(scope="module")
 def both_ways(spark):
-    """Clean one text with each (class, action), checking that Python and SQL agree."""
+    """Clean one text with each (class, action). Python, SQL and a table of rules must agree."""
     register_sql_functions(spark)
 
     def clean(text, rules):
-        book = {number: CleanRule(*rule) for number, rule in enumerate(rules)}
-        in_python = apply_each_rule(frame(spark, [(text,)], "t string"), "t", book, keep=[])
-        calls = [(number, text, *rule) for number, rule in enumerate(rules)]
-        calls = frame(spark, calls, "n int, t string, c string, a string")
-        results = sorted(in_python.collect())
-        assert sorted(calls.selectExpr("n", "clean_string(t, c, a)").collect()) == results
-        return [row.cleaned for row in results]
+        texts = frame(spark, [(text,)], "t string")
+        results = list(texts.select(*[CleanRule(*rule).apply("t") for rule in rules]).first())
+        calls = [(number, *rule, text) for number, rule in enumerate(rules)]
+        calls = frame(spark, calls, f"{SCHEMAS['clean_rules']}, t string")
+        in_sql = calls.selectExpr("rule_id", "clean_string(t, char_class, rule_action)")
+        from_table = apply_rule_table(texts, "t", calls, keep=[])
+        assert bag(in_sql) == bag(from_table) == bag(list(enumerate(results)))
+        return results
 
     return clean
 
@@ -144,11 +142,27 @@ def test_the_sql_function_folds_to_one_constant_pattern(spark):
     assert "CASE" not in plan
 
 
-def test_a_rule_book_gives_the_reason_for_each_invalid_rule(spark):
-    rules = [(1, "a-z", None), (2, "z-a", None), (3, None, "")]
-    book = RuleBook.of(frame(spark, rules, SCHEMAS["clean_rules"]))
-    assert book.valid == {1: CleanRule("a-z", None)}
-    assert book.invalid == {2: "backward range z-a", 3: "the character class is null"}
+def test_unusable_rules_are_stored_with_their_reason(spark, table, tmp_path):
+    cleansing.clean_by_rules(spark, str(OddRegister(1).write(tmp_path)), table.root)
+    refused = table.latest().output("quarantine").select("char_class", "reason")
+    assert dict(refused.collect()) == {
+        ":digit:": "unknown_class",
+        "::": "unknown_class",
+        "z-a": "backward_range",
+        "": "empty_class",
+        None: "null_class",
+    }
+    assert table.read().count() + refused.count() == 3 * len(RULES)
+
+
+def test_any_number_of_rules_takes_one_scan_of_the_texts(spark, table):
+    notes = table.replace(frame(spark, [(1, "a0123456789"), (2, None)], "id int, t string")).rows()
+    rules = [(number, str(number), "delete upper") for number in range(10_001)]
+    cleaned = apply_rule_table(notes, "t", frame(spark, rules, SCHEMAS["clean_rules"]), ["id"])
+    assert plan_of(cleaned).count("FileScan") == 1
+    expected = [(2, number, None) for number, *_ in rules]
+    expected += [(1, number, cleaned_by_hand("a0123456789", *rule)) for number, *rule in rules]
+    assert bag(cleaned) == bag(expected)
 
 
 def test_effects_of_rules_beyond_ascii_and_of_finished_deletes(spark):
