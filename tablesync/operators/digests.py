@@ -9,10 +9,10 @@ from tablesync.functions.checksums import row_fingerprint
 from tablesync.operators.changes import Comparison
 from tablesync.operators.matching import Matching
 from tablesync.operators.schemas import align_types, require_columns
-from tablesync.sources.workspace import checkpoint
+from tablesync.sources.workspace import staged
 
-# This bounds what each task sends, and the list of differing buckets that is broadcast.
-BUCKETS = 1 << 16
+# With one row in a thousand changed, 3% of the buckets differ, whatever the size of the table.
+_BUCKET_ROWS = 32
 
 
 def compare_by_digest(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> Comparison:
@@ -24,15 +24,15 @@ def compare_by_digest(source: DataFrame, target: DataFrame, keys: Sequence[str])
     columns = source.columns
     require_columns(target, columns, "target")
     source, target = align_types(source, target.select(*columns), columns)
-    bucket = F.pmod(row_fingerprint(source, keys), F.lit(BUCKETS))
-    differing = checkpoint(
+    bucket = F.pmod(row_fingerprint(source, keys), F.lit(source.count() // _BUCKET_ROWS + 1))
+    differing = staged(
         source.union(target)
         .groupBy(bucket.alias("_bucket"))
         .agg(F.bit_xor(row_fingerprint(source, columns)).alias("_residue"))
         .where(F.col("_residue") != 0)
+        .select("_bucket")
     )
     source, target = (
-        rows.join(F.broadcast(differing), bucket == F.col("_bucket"), "left_semi")
-        for rows in (source, target)
+        rows.join(differing, bucket == F.col("_bucket"), "left_semi") for rows in (source, target)
     )
     return Comparison(source, target, Matching(keys))

@@ -73,6 +73,39 @@ def max_after(value: Column) -> Look:
     return replace(max_before(value), reverse=True)
 
 
+def min_after(value: Column) -> Look:
+    """The lowest non-null ``value`` of all later rows."""
+    return Look(
+        value,
+        lambda v, order: F.min(v).over(order.rowsBetween(Window.unboundedPreceding, -1)),
+        lambda v, _: F.min(v),
+        F.least,
+        reverse=True,
+    )
+
+
+def count_before(condition: Column | None = None) -> Look:
+    """The number of earlier rows, or of those that meet ``condition``."""
+
+    def total(value: Column, order: WindowSpec) -> Column:
+        earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(value).over(earlier), F.lit(0))
+
+    return Look(
+        F.lit(1) if condition is None else condition.cast("int"),
+        total,
+        lambda v, _: F.sum(v),
+        lambda inside, outside: inside + F.coalesce(outside, F.lit(0)),
+    )
+
+
+def scan_table(rows: DataFrame, order: Sequence[str], **looks: Look) -> DataFrame:
+    """``KeyOrder.scan`` with the whole table as one key."""
+    whole = rows.withColumn("_whole", F.lit("all"))
+    scanned = KeyOrder(whole, ["_whole"], order).scan(whole, **looks)
+    return scanned.select(*rows.columns, *looks)
+
+
 class KeyOrder:
     """An order of rows within their key, and where to cut the keys that are hot.
 

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructField
 
 from tablesync.operators.grouping import LEADING_HASH
 from tablesync.sources.sizes import input_bytes
+from tablesync.sources.workspace import staged
 
 _log = logging.getLogger(__name__)
 
@@ -109,14 +110,14 @@ def with_group_aggregates(
     """Give every row aggregates of its whole group, like ``over(partitionBy(keys))``.
 
     Each step maps new column names to single aggregate calls, which may use the columns of earlier
-    steps. The rows of hot keys are not shuffled: they are aggregated where they lie, and the one
-    result row for each hot key is broadcast back to them.
+    steps. The rows of hot keys are not shuffled: they are stored once and aggregated where they
+    lie, and the one result row for each hot key is broadcast back to them.
     """
     hot = find_hot_keys(rows, keys) if hot is None else hot
     return hot.route(
         rows,
         ordinary=lambda part: aggregate_by_window(part, keys, *steps),
-        crowded=lambda part: aggregate_by_broadcast(part, keys, *steps),
+        crowded=lambda part: aggregate_by_broadcast(staged(part), keys, *steps),
     )
 
 
