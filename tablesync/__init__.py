@@ -6,7 +6,7 @@ from tablesync.operators.changes import Comparison
 from tablesync.operators.cleansing import clean_columns
 from tablesync.operators.dimension import DimensionLoad
 from tablesync.operators.edits import EditFeed
-from tablesync.operators.history import HistoryLoad
+from tablesync.operators.history import HistoryLoad, SharedKeyHistoryLoad
 from tablesync.operators.matching import Matching
 from tablesync.operators.merge import MergeLoad
 from tablesync.operators.outcome import LoadResult
@@ -23,6 +23,7 @@ __all__ = [
     "LoadResult",
     "Matching",
     "MergeLoad",
+    "SharedKeyHistoryLoad",
     "SnapshotFeed",
     "Table",
     "clean_columns",

@@ -1,17 +1,19 @@
 """Commands that follow a folder in which Parquet files land."""
 
 from argparse import ArgumentParser, Namespace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tablesync.cli import options
+from tablesync.errors import InvalidLoadError
 from tablesync.operators.archive import SnapshotFeed
 from tablesync.operators.cleansing import clean_columns
 from tablesync.sources.table import Table
 from tablesync.streaming.appends import append_exactly_once
 from tablesync.streaming.batches import read_inbox
 from tablesync.streaming.edits import follow_edit_counts, follow_edits
-from tablesync.streaming.snapshots import HistoryFollower, MirrorFollower
+from tablesync.streaming.snapshots import HistoryFollower, MirrorFollower, completion_marker
 
 _FOLLOWERS = {"merge": MirrorFollower, "history": HistoryFollower}
 
@@ -35,6 +37,10 @@ def add_commands(commands) -> None:
     )
     options.add_keys(snapshots, values=True)
 
+    complete = options.add_command(commands, "mark-complete", _mark_complete, target=False)
+    complete.add_argument("--inbox", required=True, help="the folder in which the snapshot landed")
+    complete.add_argument("--snapshot-at", required=True, type=datetime.fromisoformat)
+
     options.add_edit_feed(add("follow-edits", _follow_edits))
 
     counts = add("follow-edit-counts", _follow_edit_counts)
@@ -46,6 +52,8 @@ def add_commands(commands) -> None:
 
 def _follow_snapshots(spark: SparkSession, args: Namespace) -> None:
     """Keep a mirror with tombstones, or a history, in step with landing snapshots."""
+    if args.settle and args.every:
+        raise InvalidLoadError("a stream with --every is never caught up; use mark-complete")
     table, feed = Table(spark, args.target), SnapshotFeed(args.keys, args.values, args.source_id)
     follower = _FOLLOWERS[args.kind](table, feed)
     follower.follow(_inbox(spark, args), args.every).awaitTermination()
@@ -53,6 +61,12 @@ def _follow_snapshots(spark: SparkSession, args: Namespace) -> None:
         follower.settle()
 
 
+def _mark_complete(spark: SparkSession, args: Namespace) -> None:
+    """Tell the streams that follow an inbox that a snapshot has landed in full."""
+    marker = completion_marker(spark, spark.read.parquet(args.inbox).schema, args.snapshot_at)
+    marker.write.mode("append").parquet(args.inbox)
+
+
 def _follow_edits(spark: SparkSession, args: Namespace) -> None:
     """Keep a live copy of a source from a stream of edits."""
     table, feed = Table(spark, args.target), options.edit_feed(args)

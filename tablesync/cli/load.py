@@ -15,14 +15,19 @@ from tablesync.errors import InvalidLoadError
 from tablesync.operators import replay
 from tablesync.operators.archive import Archive, SnapshotFeed
 from tablesync.operators.dimension import DimensionLoad
-from tablesync.operators.history import HistoryLoad
+from tablesync.operators.history import HistoryLoad, SharedKeyHistoryLoad
 from tablesync.operators.loads import Load
 from tablesync.operators.merge import MergeLoad
 from tablesync.plans import backfills, extracts, loads, maintenance
 from tablesync.sources.extracts import ExtractLayout, read_extract_folder
 from tablesync.sources.table import Table, Version
 
-_LOADS = {"merge": MergeLoad, "dimension": DimensionLoad, "history": HistoryLoad}
+_LOADS = {
+    "merge": MergeLoad,
+    "dimension": DimensionLoad,
+    "history": HistoryLoad,
+    "shared-key-history": SharedKeyHistoryLoad,
+}
 _REPLAYS = {
     "merge": replay.replay_merges,
     "dimension": replay.replay_dimension_loads,
@@ -35,6 +40,8 @@ _SWITCHES = {
     "--null-safe-keys": "let null key fields match each other",
     "--refuse-repeated-keys": "check both sides for repeated keys first",
     "--evolve-schema": "add new source columns to the target",
+    "--redelivered": "count a source row once however often it is there",
+    "--refuse-backdating": "refuse a history load that is not later than all versions",
 }
 
 
@@ -54,6 +61,7 @@ def add_commands(commands) -> None:
         "--no-source-id", dest="source_id", action="store_const", help="the key itself is unique"
     )
     tuning.add_argument("--as-of", help="the instant of a history load, in ISO format")
+    tuning.add_argument("--widths", nargs="+", type=options.assignment, metavar="COLUMN=WIDTH")
     for switch, meaning in _SWITCHES.items():
         tuning.add_argument(switch, action=BooleanOptionalAction, help=meaning)
 
@@ -95,6 +103,9 @@ def build_load(kind: str, settings: Mapping) -> Load:
         raise InvalidLoadError(f"a {kind} load has no options {sorted(unknown)}")
     if "as_of" in settings:
         settings = {**settings, "as_of": datetime.fromisoformat(settings["as_of"])}
+    if "widths" in settings:
+        widths = {name: int(width) for name, width in dict(settings["widths"]).items()}
+        settings = {**settings, "widths": widths}
     return _LOADS[kind](**settings)
 
 

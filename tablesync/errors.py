@@ -17,6 +17,10 @@ class SchemaError(TablesyncError):
     """A column is missing, reserved or of a type that cannot be compared."""
 
 
+class WidthError(TablesyncError):
+    """A value is wider than its column is declared."""
+
+
 class RepeatedKeyError(TablesyncError):
     """A key that has to be unique occurs more than once."""
 

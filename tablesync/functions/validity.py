@@ -12,6 +12,11 @@ def is_current() -> Column:
     return F.col(IS_CURRENT) == "Y"
 
 
+def is_past() -> Column:
+    """Whether a version is not flagged as current. Never null."""
+    return ~F.col(IS_CURRENT).eqNullSafe("Y")
+
+
 def is_tombstone() -> Column:
     """Whether a row is marked as deleted. Never null."""
     return F.col(STATUS).eqNullSafe(Status.DELETED)

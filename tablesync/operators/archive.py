@@ -1,18 +1,35 @@
 """An archive of full snapshots in one table, told apart by ``snapshot_at``."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablesync.conventions import REASON, SNAPSHOT_AT, SURROGATE_KEY
-from tablesync.operators.calendar import Calendar
-from tablesync.operators.grouping import any_null, isolate_incomplete_keys, with_leading_hash
-from tablesync.operators.matching import SOURCE_ID
+from tablesync.operators.calendar import NEXT_AT, STEP, Calendar
+from tablesync.operators.grouping import (
+    LEADING_HASH,
+    any_null,
+    isolate_incomplete_keys,
+    latest_per_key,
+    with_leading_hash,
+)
+from tablesync.operators.matching import OUTRANKED, SOURCE_ID
 from tablesync.operators.schemas import require_columns
-from tablesync.operators.skew import with_group_aggregates
-from tablesync.operators.timeline import START, STOP, at_step_zero, one_per_start, thin_hot_keys
+from tablesync.operators.skew import find_hot_keys, with_group_aggregates
+from tablesync.operators.timeline import (
+    START,
+    STOP,
+    along,
+    before_snapshots,
+    one_per_start,
+    thin_hot_keys,
+)
+from tablesync.sources.files import write_split
+from tablesync.sources.workspace import staged, temporary_folder
+
+BATCH = "_batch"
 
 
 @dataclass(frozen=True)
@@ -63,29 +80,86 @@ class Archive:
 
     def only(self, calendar: Calendar) -> "Archive":
         """The archive of some of the snapshots."""
-        return Archive(self.rows.where(calendar.covers(F.col(SNAPSHOT_AT))), self.feed, calendar)
+        return Archive(calendar.select_from(self.rows), self.feed, calendar)
+
+    def in_batches(self, batches: DataFrame) -> Iterator["Archive"]:
+        """The snapshots of each ``BATCH``, which ``batches`` numbers from 0 by ``snapshot_at``.
+
+        Several batches are first copied to a folder each. So the archive is read once in all,
+        however it is laid out, and not once for each batch.
+        """
+        last = batches.agg(F.max(BATCH)).first()[0]
+        if last == 0:
+            yield self.only(Calendar(batches))
+        elif last is not None:
+            spark, columns = self.rows.sparkSession, self.feed.columns
+            numbered = self.only(Calendar(batches)).rows.join(batches, SNAPSHOT_AT)
+            folder = temporary_folder(spark, "batches")
+            stored = write_split(numbered.select(*columns, BATCH), folder, BATCH)
+            for number in range(last + 1):
+                rows = stored.part([str(number)], columns).read(spark)
+                yield Archive(rows, self.feed, Calendar(batches.where(F.col(BATCH) == number)))
 
     def pieces(self) -> DataFrame:
-        """Every row as a timeline piece of one step."""
-        step = self.calendar.step_at(F.col(SNAPSHOT_AT))
+        """Every row as a timeline piece that lasts until the next snapshot, with its ``STEP``."""
         rank = [F.col(self.feed.source_id).alias(name) for name in self.feed.rank]
-        pieces = self.rows.select(*self.feed.data, *rank, step.alias(START))
-        return pieces.withColumn(STOP, F.col(START) + 1)
+        bounds = F.col(SNAPSHOT_AT).alias(START), F.col(NEXT_AT).alias(STOP)
+        dated = self.rows.join(self.calendar.entries, SNAPSHOT_AT)
+        return dated.select(*self.feed.data, *rank, *bounds, STEP)
 
     def sightings(self, before: DataFrame | None = None) -> tuple[DataFrame, list[str]]:
         """One piece for each key and snapshot that holds it, and the columns to group them by.
 
-        The rows of the target ``before``, with all its columns, stand at step 0.
+        The rows of the target ``before``, with all its columns, precede the first snapshot.
         """
-        pieces, group = self.pieces(), list(self.feed.keys)
-        if before is not None:
-            before = before.withColumns({name: F.col(SURROGATE_KEY) for name in self.feed.rank})
-            pieces = pieces.unionByName(at_step_zero(before), allowMissingColumns=True)
-        if self.feed.source_id:
-            pieces, group = isolate_incomplete_keys(pieces, group, F.struct(START, SOURCE_ID))
+        pieces, group = self._grouped(self._after(before))
         pieces = thin_hot_keys(pieces, group, self.feed.rank)
         return one_per_start(pieces, group, self.feed.rank), group
 
+    def ranked_sightings(self, before: DataFrame) -> tuple[DataFrame, list[str]]:
+        """Like ``sightings`` under a natural key, along with the rows that lose to a namesake.
+
+        Those are marked in ``OUTRANKED``, and each is a group of its own. So they can pass through
+        all later windows, which needs no second shuffle of the archive.
+        """
+        pieces, group = self._grouped(self._after(before))
+        best = F.max(SOURCE_ID)
+        loses = (F.col(SOURCE_ID) < F.col("_best")) & ~any_null(self.feed.keys)
+
+        def crowded(rows: DataFrame) -> DataFrame:
+            in_snapshot = [*self.feed.keys, START]
+            ranked = staged(with_group_aggregates(staged(rows), in_snapshot, {"_best": best}))
+            winners = latest_per_key(ranked.where(~loses), [*group, START], [STOP])
+            apart = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+            return winners.unionByName(ranked.where(loses).withColumn(LEADING_HASH, apart))
+
+        pieces = find_hot_keys(pieces, group).route(
+            pieces, lambda rows: rows.withColumn("_best", F.col(SOURCE_ID)), crowded
+        )
+        order = along(group, SOURCE_ID)
+        namesakes = Window.partitionBy(*group, START)
+        ranked = pieces.withColumns(
+            {
+                "_best": F.max("_best").over(namesakes),
+                "_counts": ~F.lead(START).over(order).eqNullSafe(F.col(START)),
+                "_place": F.row_number().over(order),
+            }
+        ).where(loses | F.col("_counts"))
+        marks = {OUTRANKED: loses, "_place": F.when(loses, F.col("_place"))}
+        return ranked.withColumns(marks).drop("_best", "_counts"), [*group, "_place"]
+
+    def _after(self, before: DataFrame | None) -> DataFrame:
+        if before is None:
+            return self.pieces()
+        before = before.withColumns({name: F.col(SURROGATE_KEY) for name in self.feed.rank})
+        stored = before_snapshots(before, self.calendar.first)
+        return self.pieces().unionByName(stored, allowMissingColumns=True)
+
+    def _grouped(self, pieces: DataFrame) -> tuple[DataFrame, list[str]]:
+        if not self.feed.source_id:
+            return pieces, list(self.feed.keys)
+        return isolate_incomplete_keys(pieces, self.feed.keys, F.struct(START, SOURCE_ID))
+
     def outranked(self) -> DataFrame:
         """The delivered rows that lose to a namesake in their snapshot."""
         keys, source_id = self.feed.keys, self.feed.source_id

@@ -1,103 +1,106 @@
-"""The instants at which full snapshots were taken."""
+"""The instants at which full snapshots were taken, kept as a table that rows are joined to."""
 
 from collections.abc import Iterable, Iterator
 from datetime import datetime
-from itertools import groupby
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
-from tablesync.conventions import OPEN_END, SNAPSHOT_AT
+from tablesync.conventions import SNAPSHOT_AT
 from tablesync.errors import InvalidLoadError, SchemaError
-from tablesync.functions.literals import constant_array
-from tablesync.functions.times import instant
+from tablesync.functions.times import instant, open_end
+from tablesync.operators.ordered import count_before, next_row, scan_table
+from tablesync.sources.literal import literal_rows
+from tablesync.sources.workspace import staged
 
-# Hourly snapshots for over ten years. A calendar is part of the plan, so it has to stay small.
-MAX_SNAPSHOTS = 100_000
+# A snapshot's number, counted from 1, and the instant of the next snapshot or the open end.
+STEP, NEXT_AT = "_step", "_next_at"
+
+_PAGE_INSTANTS = 10_000
 
 
 class Calendar:
-    """Snapshot instants in order. The first is step 1, and the open end follows the last."""
+    """A set of snapshot instants. Only their number, the first and the last are ever fetched."""
 
-    def __init__(self, instants: Iterable[datetime] = ()):
-        self._instants = sorted(set(instants))
+    def __init__(self, instants: DataFrame):
+        """``instants`` has distinct ``snapshot_at`` values, and is cheap to compute."""
+        self.instants = instants.select(SNAPSHOT_AT)
 
     @classmethod
     def of(cls, snapshots: DataFrame) -> "Calendar":
         """The distinct ``snapshot_at`` values of a table."""
         if snapshots.schema[SNAPSHOT_AT].dataType != TimestampNTZType():
             raise SchemaError(f"{SNAPSHOT_AT} has to be a timestamp_ntz")
-        return cls(row[0] for row in collect_per_snapshot(snapshots.select(SNAPSHOT_AT).distinct()))
+        calendar = cls(snapshots.select(SNAPSHOT_AT).distinct())
+        calendar.instants = calendar.entries.select(SNAPSHOT_AT)
+        if calendar._extent.nulls:
+            raise InvalidLoadError(f"some rows have no {SNAPSHOT_AT}")
+        return calendar
 
     @classmethod
-    def parse(cls, texts: Iterable[str]) -> "Calendar":
-        """The inverse of ``texts``."""
-        return cls(map(datetime.fromisoformat, texts))
+    def at(cls, spark: SparkSession, moments: Iterable[datetime] = ()) -> "Calendar":
+        """A few instants that the caller knows."""
+        rows = [(moment,) for moment in set(moments)]
+        return cls(literal_rows(spark, rows, f"{SNAPSHOT_AT} timestamp_ntz"))
+
+    @cached_property
+    def entries(self) -> DataFrame:
+        """Each instant with ``STEP`` and ``NEXT_AT``; stored, so that joins know its true size."""
+        scanned = scan_table(
+            self.instants, [SNAPSHOT_AT], earlier=count_before(), next=next_row(SNAPSHOT_AT)
+        )
+        step, next_at = F.col("earlier") + 1, F.coalesce(F.col("next")[SNAPSHOT_AT], open_end())
+        return staged(scanned.select(SNAPSHOT_AT, step.alias(STEP), next_at.alias(NEXT_AT)))
 
-    def texts(self) -> list[str]:
-        """The instants in ISO format, for a table's properties."""
-        return [moment.isoformat() for moment in self]
+    @property
+    def first(self) -> datetime | None:
+        """The earliest instant, if there is any."""
+        return self._extent.first
 
-    def __iter__(self) -> Iterator[datetime]:
-        return iter(self._instants)
+    @property
+    def last(self) -> datetime | None:
+        """The latest instant, if there is any."""
+        return self._extent.last
 
     def __len__(self) -> int:
-        return len(self._instants)
+        return self._extent.size
 
-    def __or__(self, other: "Calendar") -> "Calendar":
-        return Calendar([*self, *other])
+    def __iter__(self) -> Iterator[datetime]:
+        """The instants in order, a page at a time, for whoever wants to list them."""
+        rest = self.instants
+        while page := rest.orderBy(SNAPSHOT_AT).take(_PAGE_INSTANTS):
+            yield from (moment for (moment,) in page)
+            rest = self.instants.where(F.col(SNAPSHOT_AT) > instant(page[-1][0]))
 
-    def __and__(self, other: "Calendar") -> "Calendar":
-        return Calendar(set(self) & set(other))
+    def __or__(self, other: "Calendar") -> "Calendar":
+        return Calendar(self.instants.union(other.instants).distinct())
 
     def __sub__(self, other: "Calendar") -> "Calendar":
-        return Calendar(set(self) - set(other))
+        return Calendar(staged(self.instants.join(other.instants, SNAPSHOT_AT, "left_anti")))
 
-    @property
-    def end(self) -> int:
-        """The step of the open end."""
-        return len(self) + 1
-
-    def newest(self) -> "Calendar":
-        """The calendar of only the last snapshot, if there is one."""
-        return Calendar(self._instants[-1:])
-
-    def batches(self, size: int) -> list["Calendar"]:
-        """Consecutive parts of at most ``size`` snapshots."""
-        return [Calendar(self._instants[at : at + size]) for at in range(0, len(self), size)]
-
-    def stretches_of(self, part: "Calendar") -> list[tuple[int, int]]:
-        """The longest half-open ranges of steps whose instants all belong to ``part``."""
-        members = set(part)
-        groups = groupby(enumerate(self, start=1), key=lambda entry: entry[1] in members)
-        inside = [[step for step, _ in group] for is_member, group in groups if is_member]
-        return [(steps[0], steps[-1] + 1) for steps in inside]
-
-    def covers(self, moment: Column) -> Column:
-        """Whether ``moment`` is one of the instants. The range test reaches the file scan."""
+    def where(self, condition: Column) -> "Calendar":
+        """The instants whose ``snapshot_at`` meets a condition."""
+        return Calendar(self.instants.where(condition))
+
+    def select_from(self, snapshots: DataFrame) -> DataFrame:
+        """The rows of these snapshots.
+
+        The range test skips the folders of a table that is partitioned by ``snapshot_at``. It skips
+        no row group, as Spark passes no ``timestamp_ntz`` filter to Parquet.
+        """
         if not self:
-            return F.lit(False)
-        in_range = moment.between(instant(self._instants[0]), instant(self._instants[-1]))
-        return in_range & (self.step_at(moment) > 0)
-
-    def step_at(self, moment: Column) -> Column:
-        """The step of an instant."""
-        return F.array_position(self._array(), moment).cast("int")
-
-    def instant_of(self, step: Column) -> Column:
-        """The instant of a step; null for step 0, the time before the first snapshot."""
-        return F.get(self._array(), step - 1)
-
-    def _array(self) -> Column:
-        return constant_array([*self, OPEN_END], TimestampNTZType())
-
-
-def collect_per_snapshot(rows: DataFrame) -> list[Row]:
-    """Fetch a table of one row for each snapshot, refusing more than ``MAX_SNAPSHOTS``."""
-    found = rows.orderBy(SNAPSHOT_AT).limit(MAX_SNAPSHOTS + 1).collect()
-    if len(found) > MAX_SNAPSHOTS:
-        raise InvalidLoadError(f"{SNAPSHOT_AT} has over {MAX_SNAPSHOTS} values; is it a row time?")
-    if found and found[0][SNAPSHOT_AT] is None:
-        raise InvalidLoadError(f"some rows have no {SNAPSHOT_AT}")
-    return found
+            return snapshots.limit(0)
+        in_range = F.col(SNAPSHOT_AT).between(instant(self.first), instant(self.last))
+        chosen = snapshots.where(in_range).join(self.instants, SNAPSHOT_AT, "left_semi")
+        return chosen.select(*snapshots.columns)
+
+    @cached_property
+    def _extent(self):
+        return self.instants.agg(
+            F.count(SNAPSHOT_AT).alias("size"),
+            F.count_if(F.col(SNAPSHOT_AT).isNull()).alias("nulls"),
+            F.min(SNAPSHOT_AT).alias("first"),
+            F.max(SNAPSHOT_AT).alias("last"),
+        ).first()

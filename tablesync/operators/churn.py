@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from tablesync.conventions import SNAPSHOT_AT
 from tablesync.functions.comparable import row_state
+from tablesync.functions.times import open_end
 from tablesync.operators.archive import Archive
+from tablesync.operators.calendar import STEP
 from tablesync.operators.timeline import START, STOP, along
 
 
@@ -31,35 +33,35 @@ class Churn:
 
 def churn_report(archive: Archive, arrival: str, late_after: timedelta) -> DataFrame:
     """For each snapshot: its keys, repeated and late rows, and changes since the one before."""
-    calendar, feed = archive.calendar, archive.feed
+    feed = archive.feed
     with_arrival = replace(archive, feed=replace(feed, values=[*feed.values, arrival]))
-    stayed = F.col("_previous_stop").eqNullSafe(F.col(START))
+    stayed = F.col("_previous")[STOP].eqNullSafe(F.col(START))
     counts = {
         "key_count": F.count("*"),
-        "late_keys": F.count_if(F.col(arrival) > calendar.instant_of(F.col(START)) + late_after),
+        "late_keys": F.count_if(F.col(arrival) > F.col(START) + late_after),
         "inserts": F.count_if(~stayed),
         "updates": F.count_if(stayed & ~F.col("_unchanged")),
     }
     own = F.struct(*[count.alias(name) for name, count in counts.items()]).alias("own")
-    per_step = _with_previous(with_arrival, feed.values).groupBy(START).agg(own)
+    per_snapshot = _with_previous(with_arrival, feed.values).groupBy(START, STOP).agg(own)
 
-    # Each step's counts also go to the next step, whose deletes follow from them.
-    this_and_next = F.array(START, F.col(START) + 1)
-    shared = per_step.select("own", F.posexplode(this_and_next).alias("age", START))
-    delivered = archive.pieces().groupBy(START).agg(F.count("*").alias("row_count"))
+    # Each snapshot's counts also go to the next one, whose deletes follow from them.
+    this_and_next = F.posexplode(F.array(START, STOP)).alias("age", SNAPSHOT_AT)
+    shared = per_snapshot.select("own", this_and_next)
+    delivered = archive.rows.groupBy(SNAPSHOT_AT).agg(F.count("*").alias("row_count"))
     totals = (
         shared.unionByName(delivered, allowMissingColumns=True)
-        .where(F.col(START) < calendar.end)
-        .groupBy(START)
+        .where(F.col(SNAPSHOT_AT) < open_end())
+        .groupBy(SNAPSHOT_AT)
         .agg(
             F.min_by("own", "age").alias("own"),
             F.sum(F.when(F.col("age") == 1, F.col("own.key_count")).otherwise(0)).alias("before"),
             F.sum("row_count").alias("row_count"),
         )
-        .select(START, "before", "row_count", "own.*")
+        .select(SNAPSHOT_AT, "before", "row_count", "own.*")
     )
     return totals.select(
-        calendar.instant_of(F.col(START)).alias(SNAPSHOT_AT),
+        SNAPSHOT_AT,
         "key_count",
         (F.col("row_count") - F.col("key_count")).alias("repeated_rows"),
         "late_keys",
@@ -71,16 +73,15 @@ def churn_report(archive: Archive, arrival: str, late_after: timedelta) -> DataF
 
 def absences(archive: Archive) -> DataFrame:
     """Each time a key was missing from some snapshots and came back, and whether unchanged."""
-    calendar = archive.calendar
-    gone_since = F.col("_previous_stop")
+    previous = F.col("_previous")
     return (
         _with_previous(archive, archive.feed.values)
-        .where(gone_since < F.col(START))
+        .where(previous[STOP] < F.col(START))
         .select(
             *archive.feed.keys,
-            calendar.instant_of(gone_since - 1).alias("last_seen_at"),
-            calendar.instant_of(F.col(START)).alias("returned_at"),
-            (F.col(START) - gone_since).cast("long").alias("missed"),
+            previous[START].alias("last_seen_at"),
+            F.col(START).alias("returned_at"),
+            (F.col(STEP) - previous[STEP] - 1).alias("missed"),
             F.col("_unchanged").alias("unchanged"),
         )
     )
@@ -92,13 +93,13 @@ def churn_between_steps(archive: Archive, target: DataFrame | None) -> dict[tupl
     The key has to be unique. The plan grows with the square of the number of snapshots, so give
     it a handful at a time.
     """
-    feed, steps = archive.feed, range(archive.calendar.end)
-    rows = archive.pieces().select(*feed.data, START)
+    feed, steps = archive.feed, range(len(archive.calendar) + 1)
+    rows = archive.pieces().select(*feed.data, STEP)
     if target is not None:
         rows = rows.union(target.select(*feed.data, F.lit(0)))
     state = row_state(rows.schema[name] for name in feed.values)
     side_by_side = rows.groupBy(*feed.keys).agg(
-        *[F.max(F.when(F.col(START) == step, state)).alias(f"_at{step}") for step in steps]
+        *[F.max(F.when(F.col(STEP) == step, state)).alias(f"_at{step}") for step in steps]
     )
     at = [F.col(f"_at{step}") for step in steps]
     spans = list(combinations(steps, 2))
@@ -115,12 +116,12 @@ def churn_between_steps(archive: Archive, target: DataFrame | None) -> dict[tupl
 
 
 def _with_previous(archive: Archive, compared: Sequence[str]) -> DataFrame:
-    """Each sighting with the end of the key's previous one, and whether they agree."""
+    """Each sighting with the bounds of the key's previous one, and whether they agree."""
     sightings, group = archive.sightings()
     state = row_state(sightings.schema[name] for name in compared)
     return sightings.withColumns(
         {
-            "_previous_stop": F.lag(STOP).over(along(group)),
+            "_previous": F.lag(F.struct(START, STOP, STEP)).over(along(group)),
             "_unchanged": F.lag(state).over(along(group)).eqNullSafe(state),
         }
     )

@@ -40,6 +40,8 @@ class NaturalKeyLoad(Load):
         self, source: DataFrame, target: DataFrame | None = None, last_key: int | None = None
     ) -> LoadResult:
         require_columns(source, [self.source_id] if self.source_id else self.keys, "source")
+        if self.redelivered:
+            return replace(self, redelivered=False).apply(source.distinct(), target, last_key)
         if self.source_id:
             return super().apply(source, target, last_key)
         require_unique_keys(source, self, "source")

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tablesync.conventions import SNAPSHOT_AT, STATUS, VALID_FROM, VALID_TO
@@ -11,17 +11,17 @@ from tablesync.functions.checksums import row_fingerprint
 from tablesync.functions.times import micros_between, open_end
 from tablesync.functions.validity import ever_held
 from tablesync.operators.archive import SnapshotFeed
-from tablesync.operators.calendar import Calendar
+from tablesync.operators.calendar import NEXT_AT, Calendar
 from tablesync.operators.grouping import any_null
 
 # 2^18 hashes make a theta sketch of at most 4 MB with a standard error of 0.2%.
 _THETA_BITS = 18
 # 2^14 registers make a HyperLogLog sketch of 16 kB with a standard error of 0.8%.
 _HLL_BITS = 14
-# Theta sketches are merged in two stages, so that no task receives one from every other task.
+# Sketches are merged in two stages, so that no task receives one from every other task.
 _SKETCHES_PER_MERGE = 256
-# The smaller sketches are merged in one stage, from at most this many tasks.
-_MAX_SKETCHING_TASKS = 8192
+# A quantile sketch of this size is off by about 0.04% in rank.
+_KLL_SIZE = 8192
 # A frequent-items sketch of this size is off by under 0.1% of the rows.
 _TRACKED_VALUES = 4096
 
@@ -36,8 +36,7 @@ def snapshot_summaries(snapshots: DataFrame, feed: SnapshotFeed) -> DataFrame:
         for name, columns in hashed.items()
     ]
     return (
-        snapshots.withColumn("_batch", F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE))
-        .groupBy(SNAPSHOT_AT, "_batch")
+        _first_stage(snapshots, SNAPSHOT_AT)
         .agg(*sketches)
         .groupBy(SNAPSHOT_AT)
         .agg(*[F.theta_union_agg(name, _THETA_BITS).alias(name) for name in hashed])
@@ -46,16 +45,15 @@ def snapshot_summaries(snapshots: DataFrame, feed: SnapshotFeed) -> DataFrame:
 
 def estimated_churn(summaries: DataFrame) -> DataFrame:
     """Inserts, updates and deletes from each snapshot to the next, from their summaries alone."""
-    calendar = Calendar.of(summaries)
-    step = calendar.step_at(F.col(SNAPSHOT_AT))
-    new = summaries.select(step.alias("step"), F.struct("*").alias("new"))
-    old = summaries.select((step + 1).alias("step"), F.struct("*").alias("old"))
+    dated = summaries.join(Calendar(summaries).entries, SNAPSHOT_AT)
+    new = summaries.select(F.col(SNAPSHOT_AT).alias("at"), F.struct("*").alias("new"))
+    old = dated.select(F.col(NEXT_AT).alias("at"), F.struct(*summaries.columns).alias("old"))
 
     def only_in(a: str, b: str, sketch: str) -> Column:
         return F.theta_sketch_estimate(F.theta_difference(F.col(a)[sketch], F.col(b)[sketch]))
 
     inserts = only_in("new", "old", "key_sketch")
-    return new.join(old, "step").select(
+    return new.join(old, "at").select(
         F.col("new")[SNAPSHOT_AT].alias(SNAPSHOT_AT),
         F.col("old")[SNAPSHOT_AT].alias("previous_at"),
         inserts.alias("inserts"),
@@ -69,18 +67,26 @@ def key_profile(
 ) -> DataFrame:
     """For each group and candidate key: its rows, incomplete keys and estimated distinct keys."""
 
-    def profile(name: str, columns: Sequence[str]) -> Column:
+    def partial(name: str, columns: Sequence[str]) -> Column:
         complete = F.when(~any_null(columns), row_fingerprint(rows, columns))
         return F.struct(
             F.lit(name).alias("candidate"),
             F.count("*").alias("row_count"),
             F.count_if(any_null(columns)).alias("null_rows"),
-            F.hll_sketch_estimate(F.hll_sketch_agg(complete, _HLL_BITS)).alias("distinct_keys"),
+            F.hll_sketch_agg(complete, _HLL_BITS).alias("sketch"),
         )
 
-    profiles = F.array(*[profile(name, columns) for name, columns in candidates.items()])
-    profiled = rows.coalesce(_MAX_SKETCHING_TASKS).groupBy(*by).agg(profiles.alias("profiles"))
-    return profiled.select(*by, F.inline("profiles"))
+    partials = F.array(*[partial(name, columns) for name, columns in candidates.items()])
+    return (
+        _first_stage(rows, *by)
+        .agg(partials.alias("partials"))
+        .select(*by, F.inline("partials"))
+        .groupBy(*by, "candidate")
+        .agg(
+            *[F.sum(name).alias(name) for name in ("row_count", "null_rows")],
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_keys"),
+        )
+    )
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:
@@ -90,14 +96,23 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01
     """
     most = math.ceil(2 / share)
     tracked = max(_TRACKED_VALUES, 16 * most)
+    size = F.lit(tracked)
     sketches = [
-        F.call_function("approx_top_k", F.col(name).cast("string"), F.lit(most), F.lit(tracked))
+        F.call_function("approx_top_k_accumulate", F.col(name).cast("string"), size)
         for name in columns
     ]
-    by_column = F.map_from_arrays(F.lit(list(columns)), F.array(*sketches))
+    merged = [
+        F.call_function("approx_top_k_combine", F.col("sketches")[at], size)
+        for at in range(len(columns))
+    ]
+    tops = [F.call_function("approx_top_k_estimate", sketch, F.lit(most)) for sketch in merged]
+    by_column = F.map_from_arrays(F.lit(list(columns)), F.array(*tops))
     return (
-        rows.coalesce(_MAX_SKETCHING_TASKS)
-        .agg(F.count("*").alias("total"), by_column.alias("by_column"))
+        _first_stage(rows)
+        .agg(F.count("*").alias("total"), F.array(*sketches).alias("sketches"))
+        # Grouped by a constant, an empty table gives no row instead of a sketch without a type.
+        .groupBy(F.lit("all"))
+        .agg(F.sum("total").alias("total"), by_column.alias("by_column"))
         .select("total", F.explode("by_column").alias("column_name", "top"))
         .select("total", "column_name", F.inline("top").alias("key_value", "row_count"))
         .where(F.col("key_value").isNotNull())
@@ -109,16 +124,23 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01
 def lifetime_percentiles(history: DataFrame, percents: Sequence[int]) -> DataFrame:
     """For each status, percentiles of the days that its closed versions lasted.
 
-    A percentile's rank is off by at most 0.1% of the versions.
+    A percentile's rank is off by under 0.1% of the versions, barring remote chance.
     """
     days = micros_between(F.col(VALID_FROM), F.col(VALID_TO)) / _MICROS_PER_DAY
-    lifetimes = F.percentile_approx(days, [percent / 100 for percent in percents], accuracy=1000)
+    ranks = F.lit([percent / 100 for percent in percents])
+    lifetimes = F.kll_sketch_get_quantile_double(F.kll_merge_agg_double("sketch", _KLL_SIZE), ranks)
     by_percent = F.map_from_arrays(F.lit(list(percents)), lifetimes)
     return (
-        history.where(ever_held() & (F.col(VALID_TO) < open_end()))
-        .coalesce(_MAX_SKETCHING_TASKS)
+        _first_stage(history.where(ever_held() & (F.col(VALID_TO) < open_end())), STATUS)
+        .agg(F.count("*").alias("rows"), F.kll_sketch_agg_double(days, _KLL_SIZE).alias("sketch"))
         .groupBy(STATUS)
-        .agg(F.count("*").alias("version_count"), by_percent.alias("by_percent"))
+        .agg(F.sum("rows").alias("version_count"), by_percent.alias("by_percent"))
         .select(STATUS, "version_count", F.explode("by_percent").alias("percent", "lifetime_days"))
         .select(STATUS, "percent", "version_count", "lifetime_days")
     )
+
+
+def _first_stage(rows: DataFrame, *by: str) -> GroupedData:
+    """The groups, each split so that its parts get sketches from a bounded number of tasks."""
+    batch = F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE)
+    return rows.withColumn("_batch", batch).groupBy(*by, "_batch")

@@ -8,41 +8,61 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
-from tablesync.conventions import IS_CURRENT, VALID_FROM, VALID_TO
+from tablesync.conventions import ACTION, IS_CURRENT, STATUS, VALID_FROM, VALID_TO, Action
 from tablesync.functions.times import instant, utc_now
-from tablesync.functions.validity import ending, is_current, still_open
+from tablesync.functions.validity import ending, is_current, is_past, still_open
 from tablesync.operators.dimension import NaturalKeyLoad
-from tablesync.operators.matching import NEW, OLD, pair_on_natural_key, pending_action
+from tablesync.operators.loads import Load
+from tablesync.operators.matching import (
+    NEW,
+    OLD,
+    SUCCESSOR,
+    pair_on_natural_key,
+    pair_on_shared_key,
+    pending_action,
+)
 from tablesync.operators.outcome import FATE, LOGGED, Fate, LoadResult
 
 
 @dataclass(frozen=True, kw_only=True)
-class HistoryLoad(NaturalKeyLoad):
+class VersioningLoad(Load):
     """Open new keys, close and succeed changed ones, and close missing ones.
 
     Only current versions are matched, so a closed version never changes and a returning key
-    opens a new one. A changed version closes with status ``U`` and a missing one with ``D``. A key
-    gets one successor, unless one of its current versions already has the source's values. First
-    versions are numbered before successors.
+    opens a new one. A changed version closes with status ``U`` and a missing one with ``D``.
 
     Attributes:
         as_of: The one instant at which all versions of the load open and close. By default, the
             time in UTC at which the load is applied.
+        refuse_backdating: Do not run against a table with a version that begins at ``as_of`` or
+            later. Switch this off where such versions are known to be misdated.
     """
 
     as_of: datetime | None = None
+    refuse_backdating: bool = True
 
     def matchable(self, target: DataFrame) -> DataFrame:
         return target.where(is_current())
 
+    def _versions(self, source: DataFrame, target: DataFrame) -> list[Column]:
+        now = instant(self.as_of or utc_now())
+        old = {name: F.col(OLD)[name] for name in target.columns}
+        new = {name: F.col(NEW)[name] for name in self.data_columns(source)}
+        opened = old | new | still_open() | {VALID_FROM: now}
+        closed = old | ending(now, succeeded=F.col(NEW).isNotNull())
+        return [_by_event(opened[name], closed[name], old[name]).alias(name) for name in old]
+
+
+@dataclass(frozen=True, kw_only=True)
+class HistoryLoad(NaturalKeyLoad, VersioningLoad):
+    """A history that is matched by natural key and gives each version a surrogate key.
+
+    A key gets one successor, unless one of its current versions already has the source's values.
+    First versions are numbered before successors.
+    """
+
     def _target_schema(self, data: Sequence[StructField]) -> StructType:
-        return (
-            super()
-            ._target_schema(data)
-            .add(VALID_FROM, TimestampNTZType())
-            .add(VALID_TO, TimestampNTZType())
-            .add(IS_CURRENT, StringType())
-        )
+        return _with_validity(super()._target_schema(data))
 
     def _decide(self, source: DataFrame, target: DataFrame, last_key: int | None) -> LoadResult:
         changed = self._changed(source)
@@ -53,17 +73,49 @@ class HistoryLoad(NaturalKeyLoad):
         decided = pairs.withColumn(LOGGED, pending_action(changed)).select(
             *self._versions(source, target), *self._verdict(fate, changed)
         )
-        past = target.where(~is_current().eqNullSafe(True)).withColumn(FATE, F.lit(Fate.CLOSED))
-        outcome = decided.unionByName(past, allowMissingColumns=True)
-        return self._result(outcome, source, target, last_key)
+        return self._result(with_past_versions(decided, target), source, target, last_key)
 
-    def _versions(self, source: DataFrame, target: DataFrame) -> list[Column]:
-        now = instant(self.as_of or utc_now())
-        old = {name: F.col(OLD)[name] for name in target.columns}
-        new = {name: F.col(NEW)[name] for name in self.data_columns(source)}
-        opened = old | new | still_open() | {VALID_FROM: now}
-        closed = old | ending(now, succeeded=F.col(NEW).isNotNull())
-        return [_by_event(opened[name], closed[name], old[name]).alias(name) for name in old]
+
+@dataclass(frozen=True, kw_only=True)
+class SharedKeyHistoryLoad(VersioningLoad):
+    """A history that is matched on the source's unique key, which all its versions carry.
+
+    The change log has the action and the key.
+    """
+
+    refuse_repeated_keys: bool = True
+
+    def _target_schema(self, data: Sequence[StructField]) -> StructType:
+        return _with_validity(StructType([*data]).add(STATUS, StringType()))
+
+    def _decide(self, source: DataFrame, target: DataFrame, last_key: int | None) -> LoadResult:
+        action = pending_action(self.differs_in(source, self.compared(source.columns)))
+        # A changed pair goes on twice: as it is, and as a lone source row that opens the successor.
+        roles = F.when(F.col(LOGGED) == Action.UPDATE, F.lit([False, True]))
+        events = (
+            pair_on_shared_key(source, self.matchable(target), self)
+            .withColumn(LOGGED, action)
+            .withColumn(SUCCESSOR, F.explode(roles.otherwise(F.lit([False]))))
+            .withColumn(OLD, F.when(~F.col(SUCCESSOR), F.col(OLD)))
+        )
+        decided = events.select(
+            *self._versions(source, target),
+            _by_event(opened=Fate.WRITTEN, closed=Fate.CLOSED, untouched=Fate.KEPT).alias(FATE),
+            F.when(~F.col(SUCCESSOR), F.col(LOGGED)).alias(LOGGED),
+        )
+        log = [F.col(LOGGED).alias(ACTION), *self.keys]
+        return LoadResult(with_past_versions(decided, target), target.columns, log)
+
+
+def with_past_versions(outcome: DataFrame, target: DataFrame) -> DataFrame:
+    """Add to a load's outcome the versions that took no part in it."""
+    past = target.where(is_past()).withColumn(FATE, F.lit(Fate.CLOSED))
+    return outcome.unionByName(past, allowMissingColumns=True)
+
+
+def _with_validity(schema: StructType) -> StructType:
+    bounded = schema.add(VALID_FROM, TimestampNTZType()).add(VALID_TO, TimestampNTZType())
+    return bounded.add(IS_CURRENT, StringType())
 
 
 def _by_event(opened: Column | str, closed: Column | str, untouched: Column | str) -> Column:

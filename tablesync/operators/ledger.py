@@ -7,15 +7,25 @@ snapshots, in any order, without the archive they belong to.
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablesync.conventions import IS_CURRENT, SNAPSHOT_AT, STATUS, VALID_FROM, VALID_TO, Status
+from tablesync.conventions import (
+    IS_CURRENT,
+    OPEN_END,
+    SNAPSHOT_AT,
+    STATUS,
+    VALID_FROM,
+    VALID_TO,
+    Status,
+)
 from tablesync.functions.comparable import row_state
-from tablesync.functions.validity import ending, holds_at
+from tablesync.functions.times import instant
+from tablesync.functions.validity import ending
 from tablesync.operators.archive import Archive, SnapshotFeed
-from tablesync.operators.calendar import Calendar
+from tablesync.operators.calendar import NEXT_AT, STEP, Calendar
 from tablesync.operators.grouping import with_leading_hash
 from tablesync.operators.matching import SOURCE_ID
 from tablesync.operators.timeline import (
@@ -23,8 +33,9 @@ from tablesync.operators.timeline import (
     START,
     STOP,
     along,
-    at_step_zero,
-    cut_to,
+    before_snapshots,
+    is_lasting,
+    is_stored,
     join_runs,
     one_per_start,
     overlay,
@@ -44,7 +55,8 @@ def history_from_snapshots(archive: Archive, tracked: Sequence[str] | None = Non
     """
     tracked = archive.feed.values if tracked is None else tracked
     runs = join_runs(*archive.with_complete_keys().sightings(), tracked)
-    return _dated(runs, archive.calendar).select(*archive.feed.data, STATUS, *_VALIDITY)
+    dated = {VALID_FROM: F.col(START), **ending(F.col(STOP), succeeded=F.col(FOLLOWED))}
+    return runs.withColumns(dated).select(*archive.feed.data, STATUS, *_VALIDITY)
 
 
 def with_previous_value(archive: Archive, column: str) -> DataFrame:
@@ -59,12 +71,12 @@ def with_previous_value(archive: Archive, column: str) -> DataFrame:
     latest = (
         sightings.withColumn("_before", before)
         .withColumn("_change", F.max(change).over(order))
-        .where(F.col(STOP) == archive.calendar.end)
+        .where(is_lasting())
     )
     return latest.select(
         *archive.feed.data,
         F.col("_change._before")[column].alias(f"previous_{column}"),
-        archive.calendar.instant_of(F.col("_change")[START]).alias("replaced_at"),
+        F.col("_change")[START].alias("replaced_at"),
     )
 
 
@@ -72,61 +84,76 @@ def with_previous_value(archive: Archive, column: str) -> DataFrame:
 class Ledger:
     """Runs of equal values, and the snapshots they span. Keys with a null field are left out.
 
-    Under a natural key a run also ends where another source row takes over, because a late
-    namesake has to be ranked against the row that counted at the time.
+    A run is a timeline piece. Under a natural key it also ends where another source row takes
+    over, because a late namesake has to be ranked against the row that counted at the time.
     """
 
-    rows: DataFrame | None
+    runs: DataFrame | None
     feed: SnapshotFeed
     calendar: Calendar
 
+    @classmethod
+    def of_history(cls, rows: DataFrame | None, feed: SnapshotFeed, calendar: Calendar) -> "Ledger":
+        """The inverse of ``dated_runs``."""
+        runs = rows and rows.withColumns({START: F.col(VALID_FROM), STOP: F.col(VALID_TO)})
+        return cls(runs, feed, calendar)
+
+    @property
+    def columns(self) -> list[str]:
+        """The columns of a run."""
+        return [*self.feed.data, *self.feed.rank, START, STOP]
+
+    def dated_runs(self) -> DataFrame:
+        """The runs as a history without a status."""
+        dated = {VALID_FROM: F.col(START), **ending(F.col(STOP), succeeded=F.lit(False))}
+        return self.runs.withColumns(dated).select(*self.feed.data, *self.feed.rank, *_VALIDITY)
+
+    def precedes(self, delivery: Archive) -> bool:
+        """Whether all delivered snapshots are newer than all that the ledger knows."""
+        known, delivered = self.calendar, delivery.calendar
+        return self.runs is None or not (known and delivered) or known.last < delivered.first
+
     def absorb(self, delivery: Archive) -> "Ledger":
         """The ledger as if the delivered rows had been there from the start.
 
         They may be new, backdated or partial snapshots, or rows that are already known.
         """
-        calendar, rank = self.calendar | delivery.calendar, self.feed.rank
-        pieces = replace(delivery, calendar=calendar).with_complete_keys().pieces()
+        rank, timely = self.feed.rank, self.precedes(delivery)
+        calendar = delivery.calendar if self.runs is None else self.calendar | delivery.calendar
+        dated = delivery if timely else replace(delivery, calendar=calendar)
+        pieces = dated.with_complete_keys().pieces().select(*self.columns)
         pieces, group = with_leading_hash(pieces, self.feed.keys)
         pieces = thin_hot_keys(pieces, group, rank)
-        if self.rows is not None:
+        if self.runs is not None:
             # A stored run says nothing about a snapshot that was unknown when it was written.
-            runs = cut_to(self._runs(calendar), calendar.stretches_of(self.calendar))
-            runs, _ = with_leading_hash(runs, self.feed.keys)
-            has_late_rows = bool(self.calendar & delivery.calendar)
-            pieces = overlay(runs, pieces, group) if has_late_rows else runs.unionByName(pieces)
+            runs = self._up_to(delivery.calendar.first) if timely else self._within_known(calendar)
+            runs, _ = with_leading_hash(runs.select(*self.columns), self.feed.keys)
+            pieces = runs.unionByName(pieces) if timely else overlay(runs, pieces, group)
         runs = join_runs(one_per_start(pieces, group, rank), group, [*self.feed.values, *rank])
-        rows = _dated(runs, calendar).select(*self.feed.data, *rank, *_VALIDITY)
-        return Ledger(rows, self.feed, calendar)
+        return Ledger(runs, self.feed, calendar)
 
     def unusable(self, delivery: Archive) -> DataFrame:
         """The delivered rows that will not count, and the earlier winners that they unseat."""
         rows = delivery.rows.select(*self.feed.columns)
-        revisited = self.calendar & delivery.calendar
-        if revisited and self.feed.source_id:
-            late = delivery.only(revisited).rows.select(*self.feed.keys, SNAPSHOT_AT).distinct()
+        if self.feed.source_id and not self.precedes(delivery):
+            late = self.calendar.select_from(rows).select(*self.feed.keys, SNAPSHOT_AT).distinct()
             holders = (
-                late.join(self.rows, list(self.feed.keys))
-                .where(holds_at(F.col(SNAPSHOT_AT)))
+                staged(late)
+                .join(self.runs, list(self.feed.keys))
+                .where((F.col(START) <= F.col(SNAPSHOT_AT)) & (F.col(SNAPSHOT_AT) < F.col(STOP)))
                 .withColumnRenamed(SOURCE_ID, self.feed.source_id)
             )
             rows = rows.union(staged(holders.select(*rows.columns)))
         return replace(delivery, rows=rows).unusable()
 
-    def history(self) -> DataFrame:
-        """The type-2 history, with a status for each version."""
-        runs, group = with_leading_hash(self._runs(self.calendar), self.feed.keys)
-        runs = join_runs(runs, group, self.feed.values)
-        return _dated(runs, self.calendar).select(*self.feed.data, STATUS, *_VALIDITY)
-
     def merged_into(self, start: DataFrame) -> DataFrame:
         """The target ``start`` after merging every snapshot into it in turn, with soft deletes.
 
         Only a key's last run and the one before it matter. A tombstone that returns unchanged
         stays a tombstone.
         """
-        at_start = at_step_zero(start.select(*self.feed.data, STATUS))
-        runs = self._runs(self.calendar).unionByName(at_start, allowMissingColumns=True)
+        at_start = before_snapshots(start.select(*self.feed.data, STATUS), self.calendar.first)
+        runs = self.runs.select(*self.columns).unionByName(at_start, allowMissingColumns=True)
         order = along(self.feed.keys)
         state = row_state(runs.schema[name] for name in self.feed.values)
         before = F.lag(F.struct(STOP, STATUS, state.alias("state"))).over(order)
@@ -134,8 +161,8 @@ class Ledger:
 
         before = F.col("_before")
         status = (
-            F.when(F.col(STOP) < self.calendar.end, Status.DELETED)
-            .when(F.col(START) == 0, F.col(STATUS))
+            F.when(~is_lasting(), Status.DELETED)
+            .when(is_stored(), F.col(STATUS))
             .when(before.isNull(), Status.INSERTED)
             .when(before["state"] != state, Status.UPDATED)
             .when(before[STOP] < F.col(START), Status.DELETED)
@@ -143,15 +170,26 @@ class Ledger:
         )
         return runs.where("_last").select(*self.feed.data, status.alias(STATUS))
 
-    def _runs(self, calendar: Calendar) -> DataFrame:
-        return self.rows.select(
-            *self.feed.data,
-            *self.feed.rank,
-            calendar.step_at(F.col(VALID_FROM)).alias(START),
-            calendar.step_at(F.col(VALID_TO)).alias(STOP),
-        )
+    def _up_to(self, moment: datetime | None) -> DataFrame:
+        return self.runs.withColumn(STOP, F.least(STOP, instant(moment or OPEN_END)))
 
+    def _within_known(self, calendar: Calendar) -> DataFrame:
+        """The runs, cut around the snapshots of ``calendar`` that are new to the ledger.
 
-def _dated(runs: DataFrame, calendar: Calendar) -> DataFrame:
-    end = ending(calendar.instant_of(F.col(STOP)), succeeded=F.col(FOLLOWED))
-    return runs.withColumns({VALID_FROM: calendar.instant_of(F.col(START)), **end})
+        Known snapshots lie in one stretch if the same number of new ones precedes them.
+        """
+        if len(calendar) == len(self.calendar):
+            return self.runs
+        known = self.calendar.entries.select(SNAPSHOT_AT, F.struct("*").alias("_known"))
+        stretch = (F.col(STEP) - F.col("_known")[STEP]).alias("_stretch")
+        placed = staged(calendar.entries.join(known, SNAPSHOT_AT).select("*", stretch))
+        firsts = placed.select(SNAPSHOT_AT, "_stretch").toDF(START, "_first")
+        lasts = placed.select(F.col("_known")[NEXT_AT], "_stretch").toDF(STOP, "_last")
+        bounds = F.min(SNAPSHOT_AT).alias("_from"), F.max(NEXT_AT).alias("_to")
+        return (
+            self.runs.join(firsts, START)
+            .join(lasts, STOP)
+            .withColumn("_stretch", F.explode(F.sequence("_first", "_last")))
+            .join(placed.groupBy("_stretch").agg(*bounds), "_stretch")
+            .withColumns({START: F.greatest(START, "_from"), STOP: F.least(STOP, "_to")})
+        )

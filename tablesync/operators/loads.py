@@ -19,6 +19,7 @@ from tablesync.operators.keys import require_unique_keys
 from tablesync.operators.matching import NEW, OLD, Matching, pending_action
 from tablesync.operators.outcome import LOGGED, Fate, LoadResult
 from tablesync.operators.schemas import Drift, align_types, require_columns
+from tablesync.operators.widths import require_widths
 from tablesync.sources.literal import no_rows
 
 
@@ -30,10 +31,13 @@ class Load(Matching, ABC):
         refuse_repeated_keys: Check both sides for repeated keys before doing anything else.
         evolve_schema: Add new source columns to the target instead of refusing them. Columns that
             only the target has are always kept, and are null in new rows.
+        widths: The most characters that some text columns may hold. A wider value refuses the whole
+            snapshot, because leaving out its row would delete that row from the target.
     """
 
     refuse_repeated_keys: bool = False
     evolve_schema: bool = False
+    widths: Mapping[str, int] | None = None
 
     def apply(
         self, source: DataFrame, target: DataFrame | None = None, last_key: int | None = None
@@ -43,8 +47,9 @@ class Load(Matching, ABC):
         New surrogate keys follow both ``last_key`` and the highest key in ``target``.
         """
         source, target, drift = self._prepared(source, target)
+        require_widths(source, self.widths or {})
         if self.refuse_repeated_keys:
-            require_unique_keys(source, self, "source")
+            require_unique_keys(source.distinct() if self.redelivered else source, self, "source")
             require_unique_keys(self.matchable(target), self, "target")
         return replace(self._decide(source, target, last_key), drift=drift)
 

@@ -2,7 +2,8 @@
 
 Loading n snapshots in turn shuffles and rewrites the target n times. But what the loads do to a
 key follows from that key's runs of equal values alone, so one shuffle of the archive is enough.
-Each replay continues from the target that an earlier replay left, or from None.
+Each replay continues from the target that an earlier replay left, or from None. Columns that
+only the target has stay with their rows, and are null in new ones.
 """
 
 from collections.abc import Callable
@@ -21,14 +22,26 @@ from tablesync.conventions import (
     Action,
     Status,
 )
-from tablesync.errors import InvalidLoadError, SchemaError
+from tablesync.errors import InvalidLoadError
 from tablesync.functions.validity import ending, is_current
 from tablesync.operators.archive import Archive, SnapshotFeed
+from tablesync.operators.history import with_past_versions
 from tablesync.operators.keys import highest_key
-from tablesync.operators.matching import SOURCE_ID
+from tablesync.operators.matching import OUTRANKED, SOURCE_ID
 from tablesync.operators.merge import change_log_columns
 from tablesync.operators.outcome import FATE, LOGGED, Fate, LoadResult
-from tablesync.operators.timeline import FOLLOWED, FOLLOWS, START, STOP, join_runs
+from tablesync.operators.rows import update_rows
+from tablesync.operators.schemas import align_types, require_columns
+from tablesync.operators.timeline import (
+    FOLLOWED,
+    FOLLOWS,
+    START,
+    STOP,
+    along,
+    is_lasting,
+    is_stored,
+    join_runs,
+)
 
 CHANGED_AT = "changed_at"
 INSERTED_AT = "inserted_at"
@@ -51,29 +64,28 @@ def replay_merges(
     ``changed_at`` is the snapshot that last wrote a row. The change log holds the entries of all
     the loads, each with its ``snapshot_at``.
     """
-    feed, calendar = archive.feed, archive.calendar
-    target = _starting_target(archive, target, [*feed.data, STATUS, CHANGED_AT])
-    runs = join_runs(*archive.sightings(target), feed.values, from_first=[STATUS, CHANGED_AT])
+    feed = archive.feed
+    archive, target, extras = _prepared(archive, target, [*feed.data, STATUS, CHANGED_AT])
+    sightings, group = archive.sightings(target)
+    runs = join_runs(sightings, group, feed.values, from_first=[STATUS, CHANGED_AT, *extras])
+    never_left = F.bool_and(is_stored() | F.col(FOLLOWS)).over(along(group))
+    runs = runs.withColumns({n: F.when(never_left, F.first(n).over(along(group))) for n in extras})
 
-    def event(fate: Column, action: Column, step: str) -> Column:
-        return F.struct(fate.alias(FATE), action.alias(LOGGED), F.col(step).alias("_step"))
+    def event(fate: Column, action: Column, moment: Column) -> Column:
+        return F.struct(fate.alias(FATE), action.alias(LOGGED), moment.alias("_at"))
 
-    stored, lasts = F.col(START) == 0, F.col(STOP) == calendar.end
+    stored, lasts = is_stored(), is_lasting()
     arrival = event(
         F.when(~lasts, Fate.REMOVED).when(stored, Fate.KEPT).otherwise(Fate.WRITTEN),
         F.when(F.col(FOLLOWS), Action.UPDATE).when(~stored, Action.INSERT),
-        START,
+        _began(CHANGED_AT),
     )
-    departure = event(F.lit(Fate.REMOVED), F.when(~lasts & ~F.col(FOLLOWED), Action.DELETE), STOP)
+    deletion = F.when(~lasts & ~F.col(FOLLOWED), Action.DELETE)
+    departure = event(F.lit(Fate.REMOVED), deletion, F.col(STOP))
     outcome = (
         runs.select("*", F.inline(F.array(arrival, departure)))
         .where(F.col(LOGGED).isNotNull() | (F.col(FATE) == Fate.KEPT))
-        .withColumns(
-            {
-                STATUS: _status_after(overwritten=F.col(FOLLOWS)),
-                CHANGED_AT: F.coalesce(calendar.instant_of(F.col("_step")), CHANGED_AT),
-            }
-        )
+        .withColumns({STATUS: _status_after(F.col(FOLLOWS)), CHANGED_AT: F.col("_at")})
         .select(*target.columns, FATE, LOGGED)
     )
     log = [F.col(CHANGED_AT).alias(SNAPSHOT_AT), *change_log_columns(feed.data, soft_deletes=False)]
@@ -86,47 +98,54 @@ def replay_dimension_loads(
     """Dimension loads by natural key with hard deletes.
 
     Each unbroken stay of a key gets one surrogate key, even if it is over by the last snapshot.
-    ``inserted_at`` is the snapshot at which the stay began.
+    ``inserted_at`` is the snapshot at which the stay began. Where the target has several rows of a
+    key, the highest surrogate key is matched and the others stay as they are.
     """
-    feed, calendar = _ranked_feed(archive), archive.calendar
-    target = _starting_target(archive, target, [SURROGATE_KEY, *feed.data, STATUS, INSERTED_AT])
-    sightings, group = archive.sightings(target)
-    from_first = [SURROGATE_KEY, STATUS, INSERTED_AT, SOURCE_ID]
+    feed = _ranked_feed(archive)
+    columns = [SURROGATE_KEY, *feed.data, STATUS, INSERTED_AT]
+    archive, target, extras = _prepared(archive, target, columns)
+    sightings, group = archive.ranked_sightings(target)
+    from_first = [SURROGATE_KEY, STATUS, INSERTED_AT, SOURCE_ID, *extras]
     runs = join_runs(sightings, group, feed.values, from_first)
     stays = join_runs(runs.withColumn("_overwritten", F.col(FOLLOWS)), group, [], from_first)
 
-    stored, lasts = F.col(START) == 0, F.col(STOP) == calendar.end
-    decided = stays.where(lasts | ~stored).withColumns(
+    stored, lasts = is_stored(), is_lasting()
+    decided = stays.where(lasts | ~stored | F.col(OUTRANKED)).withColumns(
         {
             FATE: F.when(stored, Fate.WRITTEN).when(lasts, Fate.UNKEYED).otherwise(Fate.FLEETING),
             STATUS: _status_after(F.col("_overwritten")),
-            INSERTED_AT: F.coalesce(calendar.instant_of(F.col(START)), INSERTED_AT),
+            INSERTED_AT: _began(INSERTED_AT),
         }
     )
-    return _keyed_result(decided, archive, target, [START, SOURCE_ID], last_key)
+    return _keyed_result(decided, feed, target, [START, SOURCE_ID], last_key)
 
 
 def replay_history_loads(
     archive: Archive, target: DataFrame | None = None, last_key: int = 0
 ) -> LoadResult:
-    """History loads by natural key, each at its snapshot's instant. Every run is a version."""
-    feed, calendar = _ranked_feed(archive), archive.calendar
+    """History loads by natural key, each at its snapshot's instant. Every run is a version.
+
+    Where the target has several current versions of a key, the highest surrogate key carries on
+    and the others close at the first snapshot.
+    """
+    feed = _ranked_feed(archive)
     columns = [SURROGATE_KEY, *feed.data, STATUS, VALID_FROM, VALID_TO, IS_CURRENT]
-    target = _starting_target(archive, target, columns)
-    sightings, group = archive.sightings(target.where(is_current()))
-    runs = join_runs(sightings, group, feed.values, [SURROGATE_KEY, VALID_FROM, SOURCE_ID])
+    archive, target, extras = _prepared(archive, target, columns)
+    sightings, group = archive.ranked_sightings(target.where(is_current()))
+    from_first = [SURROGATE_KEY, STATUS, VALID_FROM, SOURCE_ID, *extras]
+    runs = join_runs(sightings, group, feed.values, from_first)
 
-    stored, lasts = F.col(START) == 0, F.col(STOP) == calendar.end
-    versions = runs.withColumns(
+    stored, lasts = is_stored(), is_lasting()
+    end = ending(F.col(STOP), succeeded=F.col(FOLLOWED))
+    versions = update_rows(runs, ~(stored & lasts), {STATUS: end.pop(STATUS)}).withColumns(
         {
             FATE: F.when(~stored, Fate.UNKEYED).when(lasts, Fate.KEPT).otherwise(Fate.CLOSED),
-            VALID_FROM: F.coalesce(calendar.instant_of(F.col(START)), VALID_FROM),
-            **ending(calendar.instant_of(F.col(STOP)), succeeded=F.col(FOLLOWED)),
+            VALID_FROM: _began(VALID_FROM),
+            **end,
         }
     )
-    result = _keyed_result(versions, archive, target, [START, FOLLOWS, SOURCE_ID], last_key)
-    past = target.where(~is_current()).withColumn(FATE, F.lit(Fate.CLOSED))
-    return replace(result, outcome=result.outcome.unionByName(past, allowMissingColumns=True))
+    result = _keyed_result(versions, feed, target, [START, FOLLOWS, SOURCE_ID], last_key)
+    return replace(result, outcome=with_past_versions(result.outcome, target))
 
 
 def _ranked_feed(archive: Archive) -> SnapshotFeed:
@@ -135,14 +154,22 @@ def _ranked_feed(archive: Archive) -> SnapshotFeed:
     return archive.feed
 
 
-def _starting_target(archive: Archive, target: DataFrame | None, columns: list[str]) -> DataFrame:
+def _prepared(
+    archive: Archive, target: DataFrame | None, columns: list[str]
+) -> tuple[Archive, DataFrame, list[str]]:
+    """Both sides with agreeing types, and the columns that only the target has."""
+    data = archive.feed.data
     if target is None:
-        bookkeeping = set(columns) - set(archive.feed.data)
-        nulls = {name: F.lit(None).cast(_BOOKKEEPING_TYPES[name]) for name in bookkeeping}
-        target = archive.rows.select(*archive.feed.data).limit(0).withColumns(nulls)
-    if sorted(target.columns) != sorted(columns):
-        raise SchemaError(f"this replay needs a target of {columns}, not {target.columns}")
-    return target.select(*columns)
+        nulls = {n: F.lit(None).cast(_BOOKKEEPING_TYPES[n]) for n in columns if n not in data}
+        return archive, archive.rows.select(*data).limit(0).withColumns(nulls).select(*columns), []
+    require_columns(target, columns, "target")
+    rows, target = align_types(archive.rows, target, data)
+    return replace(archive, rows=rows), target, [n for n in target.columns if n not in columns]
+
+
+def _began(stored_as: str) -> Column:
+    """When a run began: at its first snapshot, or as the target's column says."""
+    return F.when(is_stored(), F.col(stored_as)).otherwise(F.col(START))
 
 
 def _status_after(overwritten: Column) -> Column:
@@ -151,17 +178,14 @@ def _status_after(overwritten: Column) -> Column:
 
 
 def _keyed_result(
-    decided: DataFrame, archive: Archive, target: DataFrame, key_order: list[str], last_key: int
+    decided: DataFrame, feed: SnapshotFeed, target: DataFrame, key_order: list[str], last_key: int
 ) -> LoadResult:
-    feed = archive.feed
-    outranked = archive.outranked().withColumnRenamed(feed.source_id, SOURCE_ID)
-    outcome = decided.select(*target.columns, FATE, *key_order).unionByName(
-        outranked.withColumn(FATE, F.lit(Fate.SET_ASIDE)), allowMissingColumns=True
-    )
+    fate = F.when(F.col(OUTRANKED) & ~is_stored(), Fate.SET_ASIDE).otherwise(F.col(FATE))
+    identity = F.col(SOURCE_ID).alias(feed.source_id), F.col(START).alias(SNAPSHOT_AT)
     return LoadResult(
-        outcome,
+        decided.select(*target.columns, fate.alias(FATE), *key_order),
         target.columns,
-        quarantine_columns=[F.col(SOURCE_ID).alias(feed.source_id), SNAPSHOT_AT, *feed.data],
+        quarantine_columns=[*identity, *feed.data],
         key_order=key_order,
         previous_last_key=highest_key(target, last_key),
     )

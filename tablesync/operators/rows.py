@@ -7,10 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablesync.conventions import IS_CURRENT, VALID_FROM, VALID_TO
+from tablesync.conventions import WRITE_INSTANT
 from tablesync.errors import SchemaError
-from tablesync.functions.times import instant, open_end
-from tablesync.functions.validity import still_open
+from tablesync.functions.times import instant
 from tablesync.operators.schemas import require_columns
 
 
@@ -40,6 +39,9 @@ def with_defaults(rows: DataFrame, schema: StructType, defaults: Mapping[str, Co
     )
 
 
-def history_defaults(as_of: datetime) -> dict[str, Column]:
-    """The defaults of a history table: a version is current and holds from ``as_of`` on."""
-    return {VALID_FROM: instant(as_of), VALID_TO: open_end(), IS_CURRENT: still_open()[IS_CURRENT]}
+def default_values(declared: Mapping[str, str], as_of: datetime) -> dict[str, Column]:
+    """A table's defaults, which are stored as SQL, for a write at ``as_of``."""
+    return {
+        name: instant(as_of) if sql == WRITE_INSTANT else F.expr(sql)
+        for name, sql in declared.items()
+    }

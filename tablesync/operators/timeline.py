@@ -1,4 +1,4 @@
-"""A key's life as pieces: its values over a half-open range of snapshot steps.
+"""A key's life as pieces: its values from one snapshot's instant up to a later one's.
 
 Every function here is a window by key, so any chain of them needs one shuffle. Once
 ``thin_hot_keys`` has run, a key's rows are bounded by the hot-key threshold or by the number of
@@ -6,13 +6,14 @@ snapshots, whichever is larger.
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType
 
+from tablesync.conventions import OPEN_END
 from tablesync.functions.comparable import row_state
-from tablesync.functions.literals import constant_array
+from tablesync.functions.times import instant
 from tablesync.operators.grouping import latest_per_key
 from tablesync.operators.skew import find_hot_keys
 
@@ -27,9 +28,19 @@ def along(keys: Sequence[str], *ties: str) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(START, *ties)
 
 
-def at_step_zero(target: DataFrame) -> DataFrame:
-    """A target's rows as pieces for the time before the first snapshot."""
-    return target.withColumns({START: F.lit(0), STOP: F.lit(1)})
+def before_snapshots(target: DataFrame, first: datetime | None) -> DataFrame:
+    """A target's rows as pieces for all time before the ``first`` snapshot."""
+    return target.withColumns({START: instant(datetime.min), STOP: instant(first or OPEN_END)})
+
+
+def is_stored() -> Column:
+    """Whether a piece began as a row of the target, before any snapshot."""
+    return F.col(START) == instant(datetime.min)
+
+
+def is_lasting() -> Column:
+    """Whether a piece includes the last snapshot."""
+    return F.col(STOP) == instant(OPEN_END)
 
 
 def thin_hot_keys(pieces: DataFrame, keys: Sequence[str], rank: Sequence[str]) -> DataFrame:
@@ -77,17 +88,6 @@ def join_runs(
     )
 
 
-def cut_to(pieces: DataFrame, stretches: Sequence[tuple[int, int]]) -> DataFrame:
-    """The parts of the pieces that lie inside the given ranges of steps."""
-    all_stretches, stretch = constant_array(stretches, ArrayType(IntegerType())), F.col("_stretch")
-    return (
-        pieces.withColumn("_stretch", F.explode(all_stretches))
-        .withColumns({START: F.greatest(START, stretch[0]), STOP: F.least(STOP, stretch[1])})
-        .where(F.col(START) < F.col(STOP))
-        .drop("_stretch")
-    )
-
-
 def overlay(runs: DataFrame, sightings: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Stack disjoint runs and one-step sightings, cutting each run around the sightings inside it.
 
@@ -110,7 +110,7 @@ def overlay(runs: DataFrame, sightings: DataFrame, keys: Sequence[str]) -> DataF
         content = [source[name].alias(name) for name in values]
         return F.struct(*content, start.alias(START), stop.alias(STOP))
 
-    run_stop = F.coalesce(run[STOP], F.lit(0))
+    run_stop = F.coalesce(run[STOP], instant(datetime.min))
     past_sighting = F.when(sighted, F.col(STOP)).otherwise(F.col(START))
     parts = F.array(
         piece(own, F.col(START), past_sighting),

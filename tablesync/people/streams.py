@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tablesync.conventions import SNAPSHOT_AT
 from tablesync.functions.cleansing import clean_text
 from tablesync.functions.times import instant
 from tablesync.people import tables
@@ -19,21 +20,21 @@ from tablesync.sources.workspace import fresh_path, temporary_folder
 from tablesync.streaming.appends import append_exactly_once
 from tablesync.streaming.batches import read_inbox
 from tablesync.streaming.edits import follow_edit_counts, follow_edits, live_copy
-from tablesync.streaming.snapshots import HistoryFollower, MirrorFollower
+from tablesync.streaming.snapshots import HistoryFollower, MirrorFollower, completion_marker
 
 
 def stream_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the mirror, with tombstones, in step with landing snapshots. Late is not deleted."""
     mirror = MirrorFollower(tables.target_from(spark, data_dir, "person_mirror"), SNAPSHOTS_BY_KEY)
-    _deliver(tables.read(spark, data_dir, "person_snapshots"), ARRIVED_AT, mirror.follow)
-    return mirror.settle().rows()
+    _deliver(_snapshots_as_sent(spark, data_dir), ARRIVED_AT, mirror.follow)
+    return mirror.table.read()
 
 
 def stream_snapshot_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a type-2 history by name up to date as snapshots land."""
     history = HistoryFollower(tables.target(spark), SNAPSHOTS_BY_NAME)
-    _deliver(tables.read(spark, data_dir, "person_snapshots"), ARRIVED_AT, history.follow)
-    return tables.with_text_times(history.settle().rows())
+    _deliver(_snapshots_as_sent(spark, data_dir), ARRIVED_AT, history.follow)
+    return tables.with_text_times(history.table.read())
 
 
 def stream_apply_edits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +61,15 @@ def stream_clean_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(_cleaned(notes).schema).parquet(folder)
 
 
+def _snapshots_as_sent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshots, and the marker with which a sender says that the newest is complete."""
+    snapshots = tables.read(spark, data_dir, "person_snapshots")
+    newest = snapshots.agg(F.max(SNAPSHOT_AT)).first()[0]
+    if newest is None:
+        return snapshots
+    return snapshots.union(completion_marker(spark, snapshots.schema, newest))
+
+
 def _cleaned(notes: DataFrame) -> DataFrame:
     text = clean_text("note_text", ":print:", "keep strip")
     return notes.select(

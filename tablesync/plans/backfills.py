@@ -6,34 +6,47 @@ snapshot as complete; only ``absorb_snapshots`` accepts further rows of one that
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
 from datetime import datetime
 from fractions import Fraction
-from itertools import accumulate, groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.conventions import SNAPSHOT_AT
 from tablesync.errors import InvalidLoadError
-from tablesync.operators.archive import Archive, SnapshotFeed
-from tablesync.operators.calendar import Calendar, collect_per_snapshot
+from tablesync.operators.archive import BATCH, Archive, SnapshotFeed
+from tablesync.operators.calendar import STEP, Calendar
 from tablesync.operators.churn import churn_between_steps
-from tablesync.operators.history import HistoryLoad
+from tablesync.operators.history import VersioningLoad
 from tablesync.operators.ledger import Ledger, history_from_snapshots
 from tablesync.operators.loads import Load
+from tablesync.operators.ordered import count_before, max_before, next_row, scan_table
 from tablesync.operators.replay import Replay, replay_merges
-from tablesync.plans.loads import LAST_KEY, LOADED_AT, stage_load, store_result
+from tablesync.plans.loads import (
+    LAST_KEY,
+    LOADED_AT,
+    require_later_than_versions,
+    stage_load,
+    store_result,
+)
 from tablesync.sources.literal import literal_rows
-from tablesync.sources.table import CHANGES, CLOSED_ROWS, QUARANTINE, ROWS, Draft, Table, Version
+from tablesync.sources.table import (
+    CHANGES,
+    CLOSED_ROWS,
+    QUARANTINE,
+    REFUSED,
+    ROWS,
+    SNAPSHOTS,
+    Draft,
+    Table,
+    Version,
+)
+from tablesync.sources.workspace import staged
 
 _log = logging.getLogger(__name__)
 
-# Properties of a version: the instants of the snapshots that it holds and that it refused.
-SNAPSHOTS = "snapshots"
-REFUSED = "refused_snapshots"
-
 # The output in which a guarded backfill keeps its decision on every snapshot.
 VERDICTS = "verdicts"
 _VERDICT_COLUMNS = (
@@ -43,9 +56,19 @@ _VERDICT_COLUMNS = (
 _GUARDED_SNAPSHOTS_PER_COMMIT = 8
 
 
-def snapshots_in(version: Version) -> Calendar:
-    """The snapshots that a version holds."""
-    return Calendar.parse(version.properties.get(SNAPSHOTS, []))
+def snapshots_in(version: Version, output: str = SNAPSHOTS) -> Calendar:
+    """The snapshots that a version holds or, with ``REFUSED``, has refused."""
+    instants = version.output_if_any(output)
+    return Calendar.at(version.spark) if instants is None else Calendar(instants)
+
+
+def record_snapshots(draft: Draft, calendar: Calendar) -> Draft:
+    """Note in a draft that it holds these snapshots too."""
+    if calendar:
+        draft.write(SNAPSHOTS, (snapshots_in(draft.base) | calendar).instants)
+        newest = calendar.last.isoformat()
+        draft.properties[LOADED_AT] = max(draft.properties.get(LOADED_AT, newest), newest)
+    return draft
 
 
 def backfill(
@@ -55,8 +78,8 @@ def backfill(
 
     The change log and the quarantine grow from pass to pass.
     """
-    for batch in _pending_batches(table, archive.calendar, snapshots_per_commit):
-        _replay_into(table.draft(), archive.only(batch), replay).commit()
+    for batch in _pending_batches(table, archive, snapshots_per_commit):
+        _replay_into(table.draft(), batch, replay).commit()
     return table.latest()
 
 
@@ -65,11 +88,12 @@ def load_in_turn(table: Table, archive: Archive, load: Load) -> Version:
 
     This is slower than ``backfill``, but takes any load, with any detector and delete policy.
     """
-    for batch in _pending_batches(table, archive.calendar, size=1):
-        rows = archive.only(batch).rows.select(*archive.feed.columns)
-        if isinstance(load, HistoryLoad):
-            load = replace(load, as_of=max(batch, default=datetime.min))
-        _record(stage_load(table, rows.drop(SNAPSHOT_AT).distinct(), load), batch).commit()
+    load = replace(load, redelivered=True)
+    for batch in _pending_batches(table, archive, size=1):
+        if isinstance(load, VersioningLoad):
+            load = replace(load, as_of=batch.calendar.last or datetime.min)
+        rows = batch.rows.select(*archive.feed.columns).drop(SNAPSHOT_AT)
+        record_snapshots(stage_load(table, rows, load), batch.calendar).commit()
     return table.latest()
 
 
@@ -80,11 +104,11 @@ def guarded_backfill(table: Table, archive: Archive, max_delete_share: float = 0
     the last accepted one before any of it is applied, and every decision goes to ``verdicts``.
     """
     limit = Fraction(str(max_delete_share))
-    for batch in _pending_batches(table, archive.calendar, _GUARDED_SNAPSHOTS_PER_COMMIT):
+    for batch in _pending_batches(table, archive, _GUARDED_SNAPSHOTS_PER_COMMIT):
         draft = table.draft()
-        churn = churn_between_steps(archive.only(batch), draft.base.output_if_any(ROWS))
+        churn = churn_between_steps(batch, draft.base.output_if_any(ROWS))
         verdicts, accepted, standing = [], [], 0
-        for step, moment in enumerate(batch, start=1):
+        for step, moment in enumerate(batch.calendar, start=1):
             change = churn[standing, step]
             passes = change.deletes <= limit * change.rows_before
             size = change.rows_after if passes else change.rows_before
@@ -95,10 +119,9 @@ def guarded_backfill(table: Table, archive: Archive, max_delete_share: float = 0
             else:
                 _log.warning("snapshot %s is refused for deleting too much: %s", moment, change)
 
-        refused = batch - Calendar(accepted)
-        draft.properties[REFUSED] = [*draft.properties.get(REFUSED, []), *refused.texts()]
         draft.carry(VERDICTS).write(VERDICTS, literal_rows(table.spark, verdicts, _VERDICT_COLUMNS))
-        _replay_into(draft, archive.only(Calendar(accepted)), replay_merges).commit()
+        draft.write(REFUSED, draft.read(VERDICTS).where(~F.col("accepted")).select(SNAPSHOT_AT))
+        _replay_into(draft, batch.only(Calendar.at(table.spark, accepted)), replay_merges).commit()
     return table.latest()
 
 
@@ -116,11 +139,15 @@ def rebuild_history(
 def absorb_snapshots(table: Table, delivery: Archive) -> Version:
     """Fit snapshots of any date into a stored history, reading no other snapshot.
 
-    A backdated snapshot splits the versions it contradicts and joins those it bridges.
+    A backdated snapshot splits the versions it contradicts and joins those it bridges. The history
+    must be empty or come from this function, as only then is it known what each snapshot held.
     """
     draft = table.draft()
-    ledger = Ledger(draft.base.output_if_any(ROWS), delivery.feed, snapshots_in(draft.base))
-    return _record(draft.write(ROWS, ledger.absorb(delivery).rows), delivery.calendar).commit()
+    stored, held = draft.base.output_if_any(ROWS), snapshots_in(draft.base)
+    if stored is not None and not held and not stored.isEmpty():
+        raise InvalidLoadError("the history has no record of the snapshots that it was built from")
+    ledger = Ledger.of_history(stored, delivery.feed, held).absorb(delivery)
+    return record_snapshots(draft.write(ROWS, ledger.dated_runs()), delivery.calendar).commit()
 
 
 def load_in_arrival_order(
@@ -129,37 +156,37 @@ def load_in_arrival_order(
     """Build a history from whole snapshots in the order in which they began to arrive.
 
     The history is published before a backdated snapshot is read, and then corrected from it alone.
+    Successive snapshots that are all timely, or all backdated, are absorbed together.
     """
-    first_rows = snapshots.groupBy(SNAPSHOT_AT).agg(F.min(arrival).alias(arrival))
-    first_rows = sorted(collect_per_snapshot(first_rows), key=lambda row: row[arrival])
-    arrived = [row[SNAPSHOT_AT] for row in first_rows]
-    archive, latest = Archive(snapshots, feed, Calendar(arrived)), table.latest()
-    for delivery in _at_least_one(_deliveries(arrived, snapshots_in(latest)), latest):
-        absorb_snapshots(table, archive.only(delivery))
-    return table.latest()
-
+    archive = Archive.of(snapshots, feed)
+    arrived = snapshots.groupBy(SNAPSHOT_AT).agg(F.min(arrival).alias(arrival))
+    pending = staged(arrived.join(snapshots_in(table.latest()).instants, SNAPSHOT_AT, "left_anti"))
 
-def _deliveries(arrived: Sequence[datetime], loaded: Calendar) -> list[Calendar]:
-    """The new snapshots in order of arrival, in stretches that are all timely or all backdated."""
-    known = set(loaded)
-    pending = [moment for moment in arrived if moment not in known]
-    newest_before = accumulate(pending, max, initial=max(known, default=datetime.min))
-    backdated = {moment for moment, newest in zip(pending, newest_before) if moment < newest}
-    return [Calendar(stretch) for _, stretch in groupby(pending, lambda m: m in backdated)]
+    order, taken = [arrival, SNAPSHOT_AT], F.col(SNAPSHOT_AT)
+    backdated = (taken < F.col("_newest")).eqNullSafe(True).alias("backdated")
+    pending = staged(scan_table(pending, order, _newest=max_before(taken)))
+    pending = staged(scan_table(pending, order, _next=next_row(backdated)))
+    turns = count_before(backdated != F.col("_next.backdated"))
+    for delivery in archive.in_batches(staged(scan_table(pending, order, **{BATCH: turns}))):
+        absorb_snapshots(table, delivery)
+    return table.latest() if table.latest_number() else absorb_snapshots(table, archive)
 
 
-def _pending_batches(table: Table, calendar: Calendar, size: int) -> list[Calendar]:
-    latest = table.latest()
-    loaded = snapshots_in(latest)
-    pending = calendar - loaded - Calendar.parse(latest.properties.get(REFUSED, []))
-    if loaded and pending and min(pending) < max(loaded):
-        raise InvalidLoadError(f"snapshot {min(pending)} is older than the loaded {max(loaded)}")
-    return _at_least_one(pending.batches(size), latest)
-
-
-def _at_least_one(batches: list[Calendar], latest: Version) -> list[Calendar]:
+def _pending_batches(table: Table, archive: Archive, size: int) -> Iterator[Archive]:
     """A new table gets a batch even from an empty archive, so that it exists afterwards."""
-    return batches or ([] if latest.number else [Calendar()])
+    latest = table.latest()
+    if latest.number:
+        loaded = snapshots_in(latest)
+        archive = archive.only(archive.calendar - (loaded | snapshots_in(latest, REFUSED)))
+        if not archive.calendar:
+            return
+        if loaded and (first := archive.calendar.first) < loaded.last:
+            raise InvalidLoadError(f"snapshot {first} is older than the loaded {loaded.last}")
+    if len(archive.calendar) <= size:
+        yield archive
+    else:
+        number = F.floor((F.col(STEP) - 1) / size).alias(BATCH)
+        yield from archive.in_batches(archive.calendar.entries.select(SNAPSHOT_AT, number))
 
 
 def _replay_into(draft: Draft, archive: Archive, replay: Replay) -> Draft:
@@ -167,11 +194,6 @@ def _replay_into(draft: Draft, archive: Archive, replay: Replay) -> Draft:
     draft.carry(CLOSED_ROWS, CHANGES, QUARANTINE)
     if target is not None and not archive.calendar:
         return draft.carry(ROWS)
+    require_later_than_versions(draft.base, archive.calendar.first)
     result = replay(archive, target, draft.properties.get(LAST_KEY, 0))
-    return _record(store_result(draft, result), archive.calendar)
-
-
-def _record(draft: Draft, calendar: Calendar) -> Draft:
-    if held := (snapshots_in(draft.base) | calendar).texts():
-        draft.properties |= {SNAPSHOTS: held, LOADED_AT: held[-1]}
-    return draft
+    return record_snapshots(store_result(draft, result), archive.calendar)

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.concurrency import side_by_side
-from tablesync.conventions import ACTION, Action
+from tablesync.conventions import ACTION, VALID_FROM, Action
 from tablesync.errors import InvalidLoadError
 from tablesync.functions.times import utc_now
-from tablesync.operators.history import HistoryLoad
+from tablesync.operators.history import VersioningLoad
 from tablesync.operators.loads import Load
 from tablesync.operators.outcome import FATE, Fate, LoadResult
 from tablesync.sources.files import Files
@@ -50,15 +50,13 @@ def run_load(
 
 def stage_load(table: Table, source: DataFrame, load: Load, reload: bool = False) -> Draft:
     """Write a load's outputs without publishing them, so that they can be checked first."""
-    draft = table.draft()
-    target = None if reload else draft.base.output_if_any(ROWS)
-    if reload:
-        draft.properties.clear()
-    else:
-        draft.carry(CLOSED_ROWS)
-    if isinstance(load, HistoryLoad):
+    draft = table.draft(afresh=reload).carry(CLOSED_ROWS)
+    target = draft.base.output_if_any(ROWS)
+    if isinstance(load, VersioningLoad):
         load = replace(load, as_of=load.as_of or utc_now())
         _advance_clock(draft, load.as_of)
+        if load.refuse_backdating:
+            require_later_than_versions(draft.base, load.as_of)
     return store_result(draft, load.apply(source, target, draft.properties.get(LAST_KEY)))
 
 
@@ -116,6 +114,17 @@ def read_feeds(version: Version) -> DataFrame:
     return reduce(DataFrame.union, feeds)
 
 
+def require_later_than_versions(version: Version, moment: datetime) -> None:
+    """Refuse to load a history at a moment that would close a version before it began.
+
+    The rows are asked, since an adopted or edited history has no record of its last load.
+    """
+    if ROWS in version.outputs and VALID_FROM in version.files(ROWS).schema.names:
+        newest = version.output(ROWS).agg(F.max(VALID_FROM)).first()[0]
+        if newest is not None and moment <= newest:
+            raise InvalidLoadError(f"a version begins at {newest}; {moment} is not later")
+
+
 def _reports(result: LoadResult) -> dict[str, Callable[[], DataFrame]]:
     reports = {}
     if result.change_columns:

@@ -1,23 +1,31 @@
 """Changing a stored table by other means than a snapshot load."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from tablesync.conventions import REASON, STATUS, SURROGATE_KEY, Status
+from tablesync.conventions import REASON, SNAPSHOT_AT, STATUS, SURROGATE_KEY, Status
 from tablesync.functions.comparable import comparable
+from tablesync.functions.times import instant, utc_now
 from tablesync.operators import upkeep
-from tablesync.operators.calendar import Calendar
 from tablesync.operators.edits import EditFeed, apply_edits
 from tablesync.operators.keys import highest_key, unknown_keys
 from tablesync.operators.numbering import number_rows
-from tablesync.operators.rows import delete_rows, update_rows, with_defaults
-from tablesync.plans.backfills import SNAPSHOTS, snapshots_in
+from tablesync.operators.rows import default_values, delete_rows, update_rows, with_defaults
 from tablesync.plans.loads import LAST_KEY, LOADED_AT
-from tablesync.sources.table import CLOSED_ROWS, QUARANTINE, ROWS, Draft, Table, Version
+from tablesync.sources.table import (
+    CLOSED_ROWS,
+    DEFAULTS,
+    QUARANTINE,
+    ROWS,
+    SNAPSHOTS,
+    Draft,
+    Table,
+    Version,
+)
 from tablesync.sources.workspace import staged
 
 # Outputs: the rows that an append added, and where the keys that a compaction dropped have gone.
@@ -31,7 +39,7 @@ def rewrite(
     """Replace the table's content by a function of it, unless it already holds ``load_id``."""
     if table.holds(load_id):
         return table.latest()
-    draft = _draft_keeping_last_key(table)
+    draft = draft_keeping_last_key(table)
     return draft.write(ROWS, transform(draft.base.rows())).commit(load_id)
 
 
@@ -61,19 +69,23 @@ def append_rows(
     batches: Sequence[DataFrame],
     defaults: Mapping[str, Column] | None = None,
     load_id: str | None = None,
+    as_of: datetime | None = None,
 ) -> Version:
     """Add rows without rewriting the existing ones. Each batch may omit different columns.
 
-    If the table has a surrogate key and a batch omits it, its rows take the next numbers.
+    An omitted column takes its value from ``defaults``, else from the table's own defaults, else
+    is null. ``as_of`` is the instant of the write, by default now. If the table has a surrogate
+    key and a batch omits it, its rows take the next numbers.
     """
     if not batches or table.holds(load_id):
         return table.latest()
-    draft = _draft_keeping_last_key(table).carry(ROWS, CLOSED_ROWS)
+    draft = draft_keeping_last_key(table).carry(ROWS, CLOSED_ROWS)
     schema = draft.base.files(ROWS).schema
+    stored = default_values(draft.properties.get(DEFAULTS, {}), as_of or utc_now())
     for batch in batches:
-        rows = with_defaults(batch, schema, defaults or {})
+        rows = with_defaults(batch, schema, {**stored, **(defaults or {})})
         if LAST_KEY in draft.properties and SURROGATE_KEY not in batch.columns:
-            rows = _with_next_keys(draft, rows, batch.columns)
+            rows = with_next_keys(draft, rows, batch.columns)
         draft.write(APPENDED, rows)
     return draft.link(ROWS, draft.files(APPENDED)).commit(load_id)
 
@@ -90,7 +102,7 @@ def add_inferred_members(table: Table, facts: DataFrame, keys: Sequence[str]) ->
 
 def repair_history(table: Table, keys: Sequence[str]) -> Version:
     """Remove a history's overlaps and wrong flags, and quarantine the versions that had to go."""
-    draft = _draft_keeping_last_key(table)
+    draft = draft_keeping_last_key(table)
     history = draft.base.rows()
     part = F.when(F.col(REASON).isNull(), "sound").otherwise("dropped")
     stored = draft.write_split(upkeep.repaired(history, keys).withColumn("_part", part), "_part")
@@ -104,7 +116,7 @@ def compact_history(table: Table, keys: Sequence[str], values: Sequence[str]) ->
 
     ``key_map`` leads from each dropped surrogate key to the one that stays, to repoint facts.
     """
-    draft = _draft_keeping_last_key(table)
+    draft = draft_keeping_last_key(table)
     history = draft.base.rows()
     counted_before = [upkeep.VERSION_COUNT] if upkeep.VERSION_COUNT in history.columns else []
     count = F.coalesce(*counted_before, F.lit(1).cast("long"))
@@ -123,15 +135,16 @@ def compact_history(table: Table, keys: Sequence[str], values: Sequence[str]) ->
 def roll_back_history(table: Table, moment: datetime) -> Version:
     """Undo every load after ``moment``.
 
-    Their snapshots can then be loaded again, but their surrogate keys and load ids stay used.
+    Their snapshots and load ids can then be loaded again, but their surrogate keys stay used.
     """
-    draft = _draft_keeping_last_key(table)
+    draft = draft_keeping_last_key(table)
+    undone = set(_loads_after(table, moment))
+    draft.load_ids = [load_id for load_id in draft.load_ids if load_id not in undone]
     if LOADED_AT in draft.properties:
-        loaded_at = datetime.fromisoformat(draft.properties[LOADED_AT])
-        draft.properties[LOADED_AT] = min(loaded_at, moment).isoformat()
-    if SNAPSHOTS in draft.properties:
-        still_held = Calendar(taken for taken in snapshots_in(draft.base) if taken <= moment)
-        draft.properties[SNAPSHOTS] = still_held.texts()
+        draft.properties[LOADED_AT] = min(_loaded_at(draft.base), moment).isoformat()
+    if SNAPSHOTS in draft.base.outputs:
+        still_held = F.col(SNAPSHOT_AT) <= instant(moment)
+        draft.write(SNAPSHOTS, draft.base.output(SNAPSHOTS).where(still_held))
     return draft.write(ROWS, upkeep.rolled_back(draft.base.rows(), moment)).commit()
 
 
@@ -143,7 +156,7 @@ def purge_history(table: Table, keys: Sequence[str], limit: datetime) -> Version
     return rewrite(table, lambda history: upkeep.without_departed(history, keys, limit))
 
 
-def _with_next_keys(draft: Draft, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def with_next_keys(draft: Draft, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Number rows in order of ``columns``. Their stored place lets equal rows span many tasks."""
     order = [comparable(F.col(name), rows.schema[name].dataType) for name in columns]
     order += ["_metadata.file_name", "_metadata.row_index"]
@@ -152,10 +165,24 @@ def _with_next_keys(draft: Draft, rows: DataFrame, columns: Sequence[str]) -> Da
     return numbered.rows
 
 
-def _draft_keeping_last_key(table: Table) -> Draft:
+def draft_keeping_last_key(table: Table) -> Draft:
     """A draft that knows the highest surrogate key even if the row that has it is about to go."""
     draft = table.draft()
     types = {field.name: field.dataType for field in draft.base.files(ROWS).schema}
     if isinstance(types.get(SURROGATE_KEY), IntegralType):
         draft.properties[LAST_KEY] = highest_key(draft.base.rows(), draft.properties.get(LAST_KEY))
     return draft
+
+
+def _loaded_at(version: Version) -> datetime:
+    return datetime.fromisoformat(version.properties.get(LOADED_AT, datetime.min.isoformat()))
+
+
+def _loads_after(table: Table, moment: datetime) -> Iterator[str]:
+    """The ids of the loads that moved a history's clock past ``moment``."""
+    version = table.latest()
+    while _loaded_at(version) > moment:
+        before = table.version(version.number - 1) if version.number > 1 else Version(table.spark)
+        if _loaded_at(version) > _loaded_at(before):
+            yield from set(version.load_ids) - set(before.load_ids)
+        version = before

@@ -3,9 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tablesync.conventions import SNAPSHOT_AT
 from tablesync.operators.archive import SnapshotFeed
 from tablesync.operators.calendar import Calendar
 from tablesync.operators.estimates import snapshot_summaries
@@ -17,8 +15,7 @@ def summarise_new_snapshots(table: Table, snapshots: DataFrame, feed: SnapshotFe
     """Add one row of sketches for each snapshot that the table has none for yet."""
     draft = table.draft().carry(ROWS)
     if ROWS in draft.base.outputs:
-        new = Calendar.of(snapshots) - Calendar.of(draft.base.rows())
-        snapshots = snapshots.where(new.covers(F.col(SNAPSHOT_AT)))
+        snapshots = (Calendar.of(snapshots) - Calendar(draft.base.rows())).select_from(snapshots)
     return draft.write(ROWS, snapshot_summaries(snapshots, feed)).commit()
 
 

@@ -11,10 +11,6 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A load writes its rows to a few folders at once. Keeping them all open saves a sort.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
-    # The ids of counted edits are kept for good, so they must not live on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -1,7 +1,8 @@
 """Reading files as they land, and publishing each micro-batch exactly once."""
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -15,6 +16,9 @@ from tablesync.sources.table import Draft, Table
 STREAM_ID = "stream_id"
 LAST_BATCH = "last_batch"
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def read_inbox(
     spark: SparkSession, folder: str, schema: StructType | str, max_batch_bytes: int | None = None
@@ -26,6 +30,17 @@ def read_inbox(
     return reader.parquet(folder)
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams that are started inside keep their state in RocksDB, whatever the session says."""
+    before = spark.conf.get(_STATE_STORE)
+    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.set(_STATE_STORE, before)
+
+
 def triggered(stream: DataFrame, every: str | None) -> DataStreamWriter:
     """A writer that runs at an interval such as ``10 minutes``, or else until caught up."""
     if every is None:

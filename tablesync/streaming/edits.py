@@ -1,8 +1,9 @@
 """Following a feed of single-row edits that may come late, twice and out of order."""
 
 from collections.abc import Sequence
-from dataclasses import asdict
+from dataclasses import replace
 from datetime import timedelta
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,57 +12,53 @@ from pyspark.sql.streaming import StreamingQuery
 from tablesync.functions.times import start_of_hour
 from tablesync.operators.edits import EditFeed, last_edits
 from tablesync.sources.files import Files
-from tablesync.sources.sizes import input_bytes
 from tablesync.sources.table import ROWS, Draft, Table, Version
-from tablesync.streaming.batches import publish_batches
+from tablesync.sources.workspace import staged
+from tablesync.streaming.batches import publish_batches, state_on_disk
 
-# A live copy is stored as each key's deciding edit as of the last compaction, deletes included,
-# and the edits that came since.
-SETTLED, RECENT = "settled", "recent"
-
-# The property that marks a live copy, and tells its readers the columns of the feed.
-EDIT_FEED = "edit_feed"
-
-# Compacting only at this share bounds the bytes written for each byte of edits.
-_COMPACT_AT_SHARE = 0.1
-_COMPACT_AT_BATCHES = 200
+# Outputs beside the rows: the same files with the edit that last set each row, and deleted keys.
+LIVE, TOMBSTONES = "live", "tombstones"
+LAST_EDITED_AT, LAST_EDIT_ID = "last_edited_at", "last_edit_id"
 
 
 def follow_edits(
     edits: DataFrame, table: Table, feed: EditFeed, every: str | None = None
 ) -> StreamingQuery:
-    """Keep a live copy of a source, starting from the table's rows. Read it with ``live_copy``.
+    """Keep a live copy of a source, starting from the table's rows.
 
-    A batch writes only its own net edits, so its cost does not depend on the size of the copy.
-    They are folded in once they amount to a tenth of it. Deletes are remembered, so that an older
-    edit that arrives later cannot bring a row back.
+    Every batch publishes the copy as the table's content. It rewrites only the files that hold an
+    edited key, and the copy is not shuffled as long as Spark can broadcast a batch's keys. Deletes
+    are remembered apart, so that an older edit that arrives later cannot bring a row back.
     """
+    keys, data = list(feed.keys), [*feed.keys, *feed.values]
+    stored_feed = replace(feed, time=LAST_EDITED_AT, edit_id=LAST_EDIT_ID)
 
     def write(draft: Draft, batch: DataFrame) -> None:
-        draft.properties[EDIT_FEED] = asdict(feed)
-        start = draft.base.outputs.get(SETTLED, draft.base.outputs.get(ROWS))
-        settled = Files(start.folders if start else (), batch.schema)
-        recent = draft.carry(RECENT).write(RECENT, last_edits(batch, feed)).files(RECENT)
-        old, new = settled.read(table.spark), recent.read(table.spark)
-        is_small = input_bytes(new) < _COMPACT_AT_SHARE * input_bytes(old)
-        if is_small and len(recent.folders) < _COMPACT_AT_BATCHES:
-            draft.link(SETTLED, settled)
-        else:
-            draft.write(SETTLED, last_edits(old.unionByName(new), feed)).unlink(RECENT)
+        net = staged(last_edits(batch, feed).toDF(*stored_feed.columns))
+        edited, touched = net.select(*keys), ()
+        for name, before in ((LIVE, ROWS), (TOMBSTONES, TOMBSTONES)):
+            folders = draft.base.outputs[before].folders if before in draft.base.outputs else ()
+            holding, others = _files_by_keys(Files(folders, net.schema), edited)
+            draft.link(name, Files(others, net.schema))
+            touched += holding
+
+        old = Files(touched, net.schema).read(table.spark)
+        deciding = last_edits(old.join(edited, keys, "left_semi").unionByName(net), stored_feed)
+        rows = old.join(edited, keys, "left_anti").unionByName(deciding)
+        part = F.when(feed.deletes, TOMBSTONES).otherwise(LIVE)
+        stored = draft.write_split(rows.withColumn("_part", part), "_part")
+        for name in (LIVE, TOMBSTONES):
+            draft.link(name, stored.part([name], net.columns))
+        draft.link(ROWS, Files(draft.files(LIVE).folders, net.select(*data).schema))
 
     return publish_batches(edits.select(*feed.columns), table, write, every)
 
 
 def live_copy(version: Version) -> DataFrame:
     """The rows of a table that ``follow_edits`` keeps, with the edit that last set each, if any."""
-    if EDIT_FEED not in version.properties:
-        return version.rows().withColumn("last_edit_id", F.lit(None).cast("long"))
-    feed = EditFeed(**version.properties[EDIT_FEED])
-    deciding = version.output(SETTLED)
-    if RECENT in version.outputs:
-        deciding = last_edits(deciding.unionByName(version.output(RECENT)), feed)
-    last_edit_id = F.col(feed.edit_id).alias("last_edit_id")
-    return deciding.where(~feed.deletes).select(*feed.keys, *feed.values, last_edit_id)
+    if LIVE not in version.outputs:
+        return version.rows().withColumn(LAST_EDIT_ID, F.lit(None).cast("long"))
+    return version.output(LIVE).select(*version.files(ROWS).schema.names, LAST_EDIT_ID)
 
 
 def follow_edit_counts(
@@ -74,7 +71,8 @@ def follow_edit_counts(
 ) -> StreamingQuery:
     """Keep the number of edits, and of late ones, for each hour and action.
 
-    An edit counts once, whenever and however often it is delivered.
+    An edit counts once, whenever and however often it is delivered. For that its id is remembered
+    for good, on disk and not on the executors' heaps.
     """
     group, counts = ["hour_start", feed.action], ["edit_count", "late_count"]
     new_edits = _first_deliveries(edits, [feed.edit_id, feed.time, feed.action], arrival)
@@ -90,7 +88,19 @@ def follow_edit_counts(
             batch = batch.unionByName(draft.base.rows())
         draft.write(ROWS, batch.groupBy(*group).agg(*[F.sum(name).alias(name) for name in counts]))
 
-    return publish_batches(tallies, table, write, every)
+    with state_on_disk(edits.sparkSession):
+        return publish_batches(tallies, table, write, every)
+
+
+def _files_by_keys(files: Files, keys: DataFrame) -> tuple[tuple[str, ...], tuple[str, ...]]:
+    """The single files that hold any of the keys, and those that hold only other rows."""
+    if not files.folders:
+        return (), ()
+    rows = files.read(keys.sparkSession).select(*keys.columns, "_metadata.file_path")
+    marked = rows.join(keys.withColumn("_found", F.lit(True)), keys.columns, "left")
+    found = marked.groupBy("file_path").agg(F.count("_found") > 0).collect()
+    holding = tuple(sorted(unquote(path) for path, holds in found if holds))
+    return holding, tuple(sorted(unquote(path) for path, holds in found if not holds))
 
 
 def _first_deliveries(stream: DataFrame, identity: Sequence[str], arrival: str) -> DataFrame:

@@ -1,38 +1,126 @@
 """Following full snapshots whose rows land over time, in any order.
 
-Half a snapshot looks like a mass deletion, and nothing in the rows says when one is whole. So
-landing rows only wait, at a cost in proportion to the batch, until a newer snapshot begins or the
-caller declares them complete with ``settle``. The table is thus rewritten once for each snapshot,
-however many batches it came in.
+Half a snapshot looks like a mass deletion. So the rows of the newest snapshot wait, at a cost in
+proportion to the batch, until its completion marker lands or a newer snapshot begins. Rows of any
+older snapshot are applied by the batch that brings them.
 
-A row can be later still. The table is therefore derived from a ``Ledger``, which such a row
-corrects when it is settled in its turn, leaving no trace of having been missed.
+To allow for that, the table keeps a ``Ledger`` of what every snapshot held. Its closed runs lie in
+folders that are read again only if a delivery reaches back to where those runs end. A timely
+snapshot thus meets only the open runs, and late rows recompute only their own keys.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from datetime import datetime, timedelta
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from tablesync.conventions import IS_CURRENT, OPEN_END, SNAPSHOT_AT, STATUS, VALID_FROM, VALID_TO
+from tablesync.errors import InvalidLoadError
+from tablesync.functions.comparable import row_state
+from tablesync.functions.times import instant
+from tablesync.functions.validity import ending
 from tablesync.operators.archive import Archive, SnapshotFeed
-from tablesync.operators.calendar import Calendar
+from tablesync.operators.grouping import LEADING_HASH
 from tablesync.operators.ledger import Ledger
 from tablesync.operators.merge import MergeLoad
-from tablesync.plans.backfills import SNAPSHOTS, snapshots_in
-from tablesync.sources.files import Files
-from tablesync.sources.table import QUARANTINE, ROWS, Draft, Table, Version
+from tablesync.operators.rows import with_defaults
+from tablesync.operators.timeline import FOLLOWED, FOLLOWS, START, STOP, along, is_lasting
+from tablesync.plans.backfills import record_snapshots, snapshots_in
+from tablesync.sources.files import Files, SplitFiles
+from tablesync.sources.literal import literal_rows
+from tablesync.sources.table import CLOSED_ROWS, QUARANTINE, ROWS, Draft, Table, Version
+from tablesync.sources.workspace import staged
 from tablesync.streaming.batches import publish_batches
 
-# Outputs beside the rows: what the settled snapshots held, the rows that have landed since, and
+# Outputs beside the rows: the ledger, the rows of the newest snapshot while it is incomplete, and
 # the target before the stream began.
-LEDGER = "ledger"
+OPEN_RUNS, CLOSED_RUNS = "open_runs", "closed_runs"
 WAITING = "waiting"
 STARTING_ROWS = "starting_rows"
 
-# The property of a version that lists the snapshots with waiting rows.
-WAITING_SNAPSHOTS = "waiting_snapshots"
+# Properties of a version: the snapshot that is waiting, and for each folder of closed runs an
+# instant by which all of them have ended.
+WAITING_SNAPSHOT = "waiting_snapshot"
+CLOSED_BY = "closed_by"
+
+_TICK = timedelta(microseconds=1)
+
+
+def completion_marker(spark: SparkSession, schema: StructType, moment: datetime) -> DataFrame:
+    """The row that a sender lands after a snapshot's last: null in all but ``snapshot_at``."""
+    marker = literal_rows(spark, [(moment,)], f"{SNAPSHOT_AT} timestamp_ntz")
+    return with_defaults(marker, schema, {})
+
+
+class _Revision:
+    """A delivery, and the part of the stored ledger that it can change."""
+
+    def __init__(self, draft: Draft, delivery: Archive):
+        self.draft, self.delivery = draft, delivery
+        self.since = delivery.calendar.first or OPEN_END
+        self.known = snapshots_in(draft.base)
+        self.is_timely = not self.known or self.known.last < self.since
+
+        base = draft.base
+        folders = base.outputs[CLOSED_RUNS].folders if CLOSED_RUNS in base.outputs else ()
+        ends = map(datetime.fromisoformat, base.properties.get(CLOSED_BY, []))
+        self.untouched = {folder: end for folder, end in zip(folders, ends) if end < self.since}
+        self.reopened = None
+        if open_runs := base.outputs.get(OPEN_RUNS):
+            reached = tuple(folder for folder in folders if folder not in self.untouched)
+            self.reopened = Files(open_runs.folders + reached, open_runs.schema).read(base.spark)
+
+    @cached_property
+    def late_keys(self) -> DataFrame | None:
+        """The delivered keys, or None if a snapshot is new, which concerns every key."""
+        if self.is_timely or self.delivery.calendar - self.known:
+            return None
+        return staged(self.delivery.rows.select(*self.delivery.feed.keys).distinct())
+
+    def concerned(self, rows: DataFrame) -> DataFrame:
+        """The rows of the keys that the delivery concerns."""
+        keys = self.late_keys
+        return rows if keys is None else rows.join(keys, keys.columns, "left_semi")
+
+    def unconcerned(self, rows: DataFrame) -> DataFrame:
+        """All other rows."""
+        keys = self.late_keys
+        return rows.limit(0) if keys is None else rows.join(keys, keys.columns, "left_anti")
+
+    @property
+    def ledger(self) -> Ledger:
+        """The runs that can change: those of the keys concerned that last up to the delivery."""
+        runs = self.reopened and self.concerned(self.reopened.where(self._is_recent()))
+        return Ledger(runs, self.delivery.feed, self.known)
+
+    def store(self, runs: DataFrame, kind: Column) -> SplitFiles:
+        """Write the new runs, and the other runs of the reopened folders, by age and by kind."""
+        if self.reopened is not None and not self.is_timely:
+            others = self.unconcerned(self.reopened.where(self._is_recent()))
+            runs = runs.unionByName(others).unionByName(self.reopened.where(~self._is_recent()))
+        age = F.when(self._is_recent(), "recent").otherwise("old")
+        part = F.when(is_lasting(), "open").otherwise(F.concat_ws("_", age, kind))
+        stored = self.draft.write_split(runs.withColumn("_part", part), "_part")
+
+        newest = max(filter(None, [self.known.last, self.delivery.calendar.last]), default=None)
+        ends = self.untouched | {
+            folder: self.since - _TICK if name.startswith("old") else newest
+            for name, folder in stored.folders.items()
+            if name != "open"
+        }
+        self.draft.link(OPEN_RUNS, stored.part(["open"], runs.columns))
+        self.draft.link(CLOSED_RUNS, Files(tuple(ends), runs.schema))
+        self.draft.properties[CLOSED_BY] = [end.isoformat() for end in ends.values()]
+        return stored
+
+    def _is_recent(self) -> Column:
+        return F.col(STOP) >= instant(self.since)
 
 
 @dataclass(frozen=True)
@@ -47,69 +135,124 @@ class SnapshotFollower(ABC):
         return publish_batches(snapshots.select(*self.feed.columns), self.table, self._land, every)
 
     def settle(self) -> Version:
-        """Take what has landed as complete, and publish it. Call this while no stream runs."""
+        """Publish the waiting snapshot without its marker. Call this while no stream runs."""
         draft = self.table.draft()
-        if not (waiting := _waiting_in(draft.base)):
+        if not draft.properties.pop(WAITING_SNAPSHOT, None):
             return draft.base
-        self._apply(draft, Archive(draft.base.output(WAITING), self.feed, waiting))
-        draft.properties[WAITING_SNAPSHOTS] = []
+        self._apply(draft, Archive.of(draft.base.output(WAITING), self.feed))
         return draft.commit()
 
     def _land(self, draft: Draft, batch: DataFrame) -> None:
-        base, landed = draft.base, Archive.of(batch, self.feed)
-        waiting = _waiting_in(base) | landed.calendar
-        known = snapshots_in(base) | _waiting_in(base)
-        begun = (known | landed.calendar).newest() - known
-        due = waiting - begun if begun else Calendar()
-
-        if due or LEDGER not in base.outputs:
-            rows = batch.unionByName(base.output(WAITING)) if WAITING in base.outputs else batch
-            self._apply(draft, Archive(rows, self.feed, waiting).only(due))
-            draft.write(WAITING, landed.only(begun).rows)
+        base, taken = draft.base, F.col(SNAPSHOT_AT)
+        waited = draft.properties.pop(WAITING_SNAPSHOT, None)
+        waited = waited and datetime.fromisoformat(waited)
+        first, last, marked, undated = batch.agg(
+            F.min(taken),
+            F.max(taken),
+            F.max(F.when(self._is_marker(), taken)),
+            F.count_if(taken.isNull()),
+        ).first()
+        if undated:
+            raise InvalidLoadError(f"some rows have no {SNAPSHOT_AT}")
+
+        newest = max(filter(None, [last, waited]), default=None)
+        released = max(filter(None, [marked, snapshots_in(base).last]), default=datetime.min)
+        waits = newest if newest and newest > released else None
+        holds_back = taken.eqNullSafe(instant(waits)) if waits else F.lit(False)
+
+        due = batch.where(~holds_back)
+        if waited not in (None, waits):
+            due = due.unionByName(base.output(WAITING))
+        if {first, waited} <= {None, waits} and OPEN_RUNS in base.outputs:
+            draft.carry(*set(base.outputs) - {WAITING})
         else:
-            draft.carry(*base.outputs).write(WAITING, batch)
-        draft.properties[WAITING_SNAPSHOTS] = (waiting - due).texts()
+            self._apply(draft, Archive.of(due, self.feed))
+        if waits:
+            draft.carry(*[WAITING] if waited == waits else [])
+            draft.write(WAITING, batch.where(holds_back))
+            draft.properties[WAITING_SNAPSHOT] = waits.isoformat()
 
-    def _apply(self, draft: Draft, delivery: Archive) -> None:
-        settled = snapshots_in(draft.base)
-        before = Ledger(draft.base.output(LEDGER) if settled else None, self.feed, settled)
-        after = before.absorb(delivery)
-        draft.write_all({LEDGER: lambda: after.rows, **self._reports(draft, before, delivery)})
-        draft.write(ROWS, self._rows(draft, replace(after, rows=draft.read(LEDGER))))
-        draft.properties[SNAPSHOTS] = after.calendar.texts()
+    def _is_marker(self) -> Column:
+        filled = [F.col(name).isNotNull() for name in self.feed.columns if name != SNAPSHOT_AT]
+        return ~F.array_contains(F.array(*filled), True)
 
-    def _reports(self, draft: Draft, before: Ledger, delivery: Archive) -> dict[str, Callable]:
-        """Further outputs about a delivery, which are written while the ledger is."""
-        return {}
+    def _apply(self, draft: Draft, delivery: Archive) -> None:
+        delivery = replace(delivery, rows=delivery.rows.where(~self._is_marker()))
+        self._revise(_Revision(draft, delivery))
+        record_snapshots(draft, delivery.calendar)
 
     @abstractmethod
-    def _rows(self, draft: Draft, ledger: Ledger) -> DataFrame:
-        """The table's content."""
+    def _revise(self, revision: _Revision) -> None:
+        """Store the ledger and the table's content as they are after a delivery."""
 
 
 class MirrorFollower(SnapshotFollower):
-    """Keeps a shared-key target with tombstones equal to merging the settled snapshots in order."""
+    """Keeps a shared-key target with tombstones equal to merging the whole snapshots in order."""
+
+    def _revise(self, revision: _Revision) -> None:
+        draft, delivery, stored = revision.draft, revision.delivery, revision.draft.base.outputs
+        ledger = revision.ledger.absorb(delivery)
+        runs = revision.store(ledger.runs.select(*ledger.columns), F.lit("runs")).rows
 
-    def _rows(self, draft: Draft, ledger: Ledger) -> DataFrame:
-        stored, source = draft.base.outputs, ledger.rows.select(*self.feed.data)
+        source = delivery.rows.select(*self.feed.data)
         empty = Files((), MergeLoad(self.feed.keys).empty_target(source).schema)
+        mirror = stored.get(ROWS, empty).read(self.table.spark)
         draft.link(STARTING_ROWS, stored.get(STARTING_ROWS, stored.get(ROWS, empty)))
-        return ledger.merged_into(draft.read(STARTING_ROWS))
+        if revision.is_timely:
+            since = instant(revision.since)
+            runs = runs.where(F.col(STOP) > since).withColumn(START, F.greatest(START, since))
+            draft.write(ROWS, Ledger(runs, self.feed, delivery.calendar).merged_into(mirror))
+        else:
+            # A status depends on the run before the last, however long ago that one ended.
+            runs = revision.concerned(draft.read(OPEN_RUNS).union(draft.read(CLOSED_RUNS)))
+            start = revision.concerned(draft.read(STARTING_ROWS))
+            merged = replace(ledger, runs=runs).merged_into(start)
+            draft.write(ROWS, merged.unionByName(revision.unconcerned(mirror)))
 
 
 class HistoryFollower(SnapshotFollower):
-    """Keeps a type-2 history equal to loading the settled snapshots in order.
+    """Keeps a type-2 history equal to loading the whole snapshots in order.
 
-    Rows with an incomplete key, and rows that lose to a namesake, collect in the quarantine.
+    Rows with an incomplete key, and rows that lose to a namesake, collect in the quarantine. The
+    history needs no files of its own: the last run of each version also holds that version.
     """
 
-    def _reports(self, draft: Draft, before: Ledger, delivery: Archive) -> dict[str, Callable]:
-        draft.carry(QUARANTINE)
-        return {QUARANTINE: lambda: before.unusable(delivery)}
+    def _revise(self, revision: _Revision) -> None:
+        draft, delivery, before = revision.draft, revision.delivery, revision.ledger
+        draft.carry(QUARANTINE).write(QUARANTINE, before.unusable(delivery))
+
+        ledger = self._with_stand_ins(before, revision.since).absorb(delivery)
+        kind = F.when(F.col("_ends_version"), "versions").otherwise("runs")
+        stored = revision.store(self._with_versions(ledger), kind)
 
-    def _rows(self, draft: Draft, ledger: Ledger) -> DataFrame:
-        return ledger.history()
+        columns = [*self.feed.data, STATUS, VALID_FROM, VALID_TO, IS_CURRENT]
+        current = stored.part(["open"], columns)
+        past = [name for name in draft.files(CLOSED_RUNS).folders if name.endswith("versions")]
+        draft.link(ROWS, current).link(CLOSED_ROWS, Files(tuple(past), current.schema))
 
+    def _with_stand_ins(self, ledger: Ledger, since: datetime) -> Ledger:
+        """Add one run without a rank for all the runs of a version that ended before ``since``."""
+        if ledger.runs is None or not self.feed.rank:
+            return ledger
+        is_first_here = (F.col(VALID_FROM) < F.col(START)) & (F.col(START) < instant(since))
+        stand_ins = ledger.runs.where(is_first_here).select(
+            *self.feed.data, F.col(VALID_FROM).alias(START), F.col(START).alias(STOP)
+        )
+        return replace(ledger, runs=ledger.runs.unionByName(stand_ins, allowMissingColumns=True))
 
-def _waiting_in(version: Version) -> Calendar:
-    return Calendar.parse(version.properties.get(WAITING_SNAPSHOTS, []))
+    def _with_versions(self, ledger: Ledger) -> DataFrame:
+        """The real runs, each with its version as far as it goes, and whether it ends there."""
+        runs = ledger.runs
+        order = along([name for name in (LEADING_HASH, *self.feed.keys) if name in runs.columns])
+        state = row_state(runs.schema[name] for name in self.feed.values)
+        edges = {
+            "_opens_version": ~(F.col(FOLLOWS) & F.lag(state).over(order).eqNullSafe(state)),
+            "_ends_version": ~(F.col(FOLLOWED) & F.lead(state).over(order).eqNullSafe(state)),
+        }
+        version = {
+            VALID_FROM: F.max(F.when(F.col("_opens_version"), F.col(START))).over(order),
+            **ending(F.col(STOP), succeeded=F.col(FOLLOWED)),
+        }
+        runs = runs.withColumns(edges).withColumns(version)
+        runs = runs.dropna(subset=self.feed.rank) if self.feed.rank else runs
+        return runs.select(*ledger.columns, *version, "_ends_version")

@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import re
 from collections import Counter
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -47,3 +48,42 @@ def duckdb_over(data_dir: Path) -> duckdb.DuckDBPyConnection:
     for name in SCHEMAS:
         connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
     return connection
+
+
+class Executions:
+    """The queries, writes included, that run inside a ``with`` block, as Spark recorded them."""
+
+    def __init__(self, spark):
+        self._bus = spark.sparkContext._jsc.sc().listenerBus()
+        self._store = spark._jsparkSession.sharedState().statusStore()
+
+    def __enter__(self):
+        self._after = max(self._ids(last=1), default=-1)
+        return self
+
+    def __exit__(self, *_):
+        self._own = range(self._after + 1, max(self._ids(last=1), default=-1) + 1)
+
+    def plans(self) -> list[str]:
+        """The operator tree of each, as first planned."""
+        described = [run.physicalPlanDescription() for run in self._records()]
+        return [text.split("\n\n")[0].split("== Initial Plan ==")[-1] for text in described]
+
+    def rows_scanned(self) -> int:
+        """The rows that all of them together read from Parquet files."""
+        total = 0
+        for run in self._records():
+            values = self._store.executionMetrics(run.executionId())
+            drawing = self._store.planGraph(run.executionId()).makeDotFile(values)
+            counts = re.findall(r"Scan parquet.*?number of output rows: ([\d,]+)", drawing)
+            total += sum(int(count.replace(",", "")) for count in counts)
+        return total
+
+    def _records(self):
+        found = map(self._store.execution, self._own)
+        return [record.get() for record in found if record.isDefined()]
+
+    def _ids(self, last: int) -> list[int]:
+        self._bus.waitUntilEmpty()
+        runs = self._store.executionsList(max(self._store.executionsCount() - last, 0), last)
+        return [runs.apply(at).executionId() for at in range(runs.size())]

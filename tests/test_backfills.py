@@ -1,18 +1,23 @@
 """One-pass backfills against loading in turn, with stops, resumes and backdated snapshots."""
 
+from dataclasses import replace
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
 from tablesync import Archive, DimensionLoad, HistoryLoad, MergeLoad, SnapshotFeed, Table
 from tablesync.errors import InvalidLoadError
 from tablesync.operators.calendar import Calendar
+from tablesync.operators.churn import churn_report
 from tablesync.operators.ledger import history_from_snapshots
 from tablesync.operators.replay import replay_dimension_loads, replay_history_loads, replay_merges
 from tablesync.people.tables import NAME, SCHEMAS, SNAPSHOTS_BY_KEY, SNAPSHOTS_BY_NAME
 from tablesync.plans import backfills
 from tablesync.plans.maintenance import roll_back_history
+from tablesync.sources.workspace import staged
 from tests.odd_register import SKIPPED_HOUR, OddRegister
-from tests.support import bag, day, frame, plan_of
+from tests.support import Executions, bag, day, frame, plan_of
 
 
 @pytest.fixture(scope="module")
@@ -64,9 +69,39 @@ def test_a_stopped_and_resumed_backfill_equals_loading_in_turn(
     assert backfills.backfill(table, archive, replay).number == resumed.number
 
 
-def test_a_replay_shuffles_the_archive_once(snapshots):
-    outcome = replay_merges(Archive.of(snapshots, SNAPSHOTS_BY_KEY)).outcome
-    assert plan_of(outcome).count("Exchange") == 1
+@pytest.mark.parametrize(
+    ("feed", "replay"),
+    [
+        (SNAPSHOTS_BY_KEY, replay_merges),
+        (SNAPSHOTS_BY_NAME, replay_dimension_loads),
+        (SNAPSHOTS_BY_NAME, replay_history_loads),
+    ],
+)
+def test_a_replay_shuffles_the_archive_once(snapshots, feed, replay):
+    outcome = replay(Archive.of(snapshots, feed)).outcome
+    assert plan_of(outcome).count("Exchange hashpartitioning") == 1
+
+
+def test_loading_in_turn_reads_each_snapshot_a_fixed_number_of_times(spark, tmp_path):
+    scanned = []
+    for nights in (2, 4, 6):
+        archive = counted_archive(spark, [1000] * nights)
+        archive = replace(archive, rows=staged(archive.rows))
+        load = MergeLoad(["k"], refuse_repeated_keys=False)
+        with Executions(spark) as executed:
+            backfills.load_in_turn(Table(spark, str(tmp_path / str(nights))), archive, load)
+        scanned.append(round(executed.rows_scanned() / 1000))
+    assert scanned[2] - scanned[1] == scanned[1] - scanned[0] > 0
+    merges = [plan for plan in executed.plans() if "FullOuter" in plan]
+    assert [plan.count("Exchange") for plan in merges] == [2] * 5
+
+
+def test_an_archive_may_hold_any_number_of_snapshots(spark):
+    taken = "timestampadd(SECOND, id, TIMESTAMP_NTZ '2025-01-01') AS snapshot_at"
+    rows = spark.range(100_001).selectExpr("id div 2 AS k", taken, "snapshot_at AS landed")
+    report = churn_report(Archive.of(rows, SnapshotFeed(["k"], [])), "landed", timedelta(days=1))
+    totals = report.agg(F.count("*"), F.sum("inserts"), F.sum("deletes")).first()
+    assert totals == (100_001, 50_001, 50_000)
 
 
 def test_a_backdated_snapshot_is_refused_by_a_plain_backfill(spark, table):
@@ -75,10 +110,11 @@ def test_a_backdated_snapshot_is_refused_by_a_plain_backfill(spark, table):
         backfills.backfill(table, counted_archive(spark, [3, 3]), replay_merges)
 
 
-def test_snapshots_can_be_absorbed_in_any_order(table, snapshots):
+def test_snapshots_can_be_absorbed_in_any_order(spark, table, snapshots):
     archive = Archive.of(snapshots, SNAPSHOTS_BY_KEY)
     for place in (3, 1, 0, 1, 2):
-        backfills.absorb_snapshots(table, archive.only(Calendar([list(archive.calendar)[place]])))
+        one = Calendar.at(spark, [list(archive.calendar)[place]])
+        backfills.absorb_snapshots(table, archive.only(one))
     assert bag(table.read()) == bag(history_from_snapshots(archive).drop("status"))
 
 
@@ -94,7 +130,7 @@ def test_the_guard_measures_against_the_last_accepted_snapshot_across_runs(spark
         (day(4), 1, 0, 0, True, 9),
     ]
     assert bag(version.rows().select("changed_at")) == {(day(0),): 8, (day(4),): 1}
-    assert version.properties["refused_snapshots"] == [day(2).isoformat(), day(3).isoformat()]
+    assert list(backfills.snapshots_in(version, "refused_snapshots")) == [day(2), day(3)]
 
 
 def test_after_a_rollback_the_same_snapshots_load_again_under_new_keys(table, snapshots):

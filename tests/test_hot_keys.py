@@ -7,12 +7,22 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tablesync import HistoryLoad
+from tablesync import Archive, DimensionLoad, HistoryLoad, MergeLoad, SnapshotFeed
 from tablesync.operators.numbering import number_rows, running_total
-from tablesync.operators.ordered import KeyOrder, max_after, max_before, next_row, previous_row
+from tablesync.operators.ordered import (
+    KeyOrder,
+    count_before,
+    max_after,
+    max_before,
+    min_after,
+    next_row,
+    previous_row,
+)
+from tablesync.operators.replay import replay_history_loads
 from tablesync.operators.skew import HOT_KEY_ROWS, find_hot_keys, lookup, with_group_aggregates
 from tablesync.operators.upkeep import repaired, with_kept_keys, without_departed
 from tablesync.operators.version_lookup import versions_at
+from tablesync.sources.workspace import staged
 from tests.support import bag, day, frame, plan_of
 
 
@@ -58,6 +68,8 @@ def test_scans_equal_windows(rows, each_route):
         after=next_row("amount"),
         most_before=max_before(F.col("amount")),
         most_after=max_after(F.col("amount")),
+        least_after=min_after(F.col("amount")),
+        earlier=count_before(),
     )
     order = Window.partitionBy("key").orderBy("at", "id")
     expected = rows.select(
@@ -66,9 +78,11 @@ def test_scans_equal_windows(rows, each_route):
         F.lead(F.struct("amount")).over(order),
         F.max("amount").over(order.rowsBetween(Window.unboundedPreceding, -1)),
         F.max("amount").over(order.rowsBetween(1, Window.unboundedFollowing)),
+        F.min("amount").over(order.rowsBetween(1, Window.unboundedFollowing)),
+        F.row_number().over(order) - 1,
     )
-    found = scanned.select("id", "before", "after", "most_before", "most_after")
-    assert bag(found) == bag(expected)
+    looks = ["before", "after", "most_before", "most_after", "least_after", "earlier"]
+    assert bag(scanned.select("id", *looks)) == bag(expected)
 
 
 @pytest.mark.parametrize("partitions", [1, 7])
@@ -87,7 +101,31 @@ def test_a_running_total_spans_partitions(rows, many_partitions):
     assert "SinglePartition" not in plan_of(totals)
 
 
+@pytest.mark.parametrize("load", [DimensionLoad, HistoryLoad])
+def test_a_hot_key_costs_a_load_no_further_scans_in_its_plan(rows, table, configure, load):
+    configure(HOT_KEY_ROWS, 6)
+    configure("spark.sql.maxMetadataStringLength", 1000)
+    source, load = staged(rows), load(["key"], source_id="id")
+    target = table.replace(load.apply(source).target).rows()
+    plan = plan_of(load.apply(source, target).outcome)
+    assert "BroadcastHashJoin" in plan
+    scans = [plan.count(side.inputFiles()[0].split("/")[-2]) for side in (source, target)]
+    assert scans == [1, 2 if isinstance(load, HistoryLoad) else 1]
+
+
+def merged_with_null_keys(history):
+    source = history.select(F.nullif("name", F.lit("hot")).alias("name"), "sk")
+    return MergeLoad(["name"]).apply(source, source.withColumn("status", F.lit("I"))).outcome
+
+
+def replayed(history):
+    snapshots = history.withColumnRenamed("valid_from", "snapshot_at")
+    return replay_history_loads(Archive.of(snapshots, SnapshotFeed(["name"], ["v"], "sk"))).outcome
+
+
 SPREADING = {
+    "null_keys": merged_with_null_keys,
+    "replay": replayed,
     "load": lambda h: HistoryLoad(["name"]).apply(h.select("sk", "name", "v"), h).outcome,
     "lookup": lambda h: lookup(h, h.groupBy("name").count(), ["name"]),
     "repair": lambda h: repaired(h, ["name"]),

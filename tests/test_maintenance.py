@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tablesync import DimensionLoad, run_load
 from tablesync.conventions import OPEN_END
 from tablesync.errors import SchemaError
-from tablesync.operators.rows import history_defaults
 from tablesync.operators.upkeep import integrity_faults
 from tablesync.people.tables import EDITS, EMAIL, NAME, SCHEMAS
 from tablesync.plans import maintenance
@@ -31,7 +30,7 @@ def test_appends_fill_defaults_keep_given_nulls_and_reuse_no_key(spark, table):
         frame(spark, [("Zed",)], "first_name string"),
         frame(spark, [("Abe", None)], "first_name string, valid_from timestamp_ntz"),
     ]
-    appended = maintenance.append_rows(table, batches, history_defaults(day(1))).rows()
+    appended = maintenance.append_rows(table, batches, as_of=day(1)).rows()
     assert sorted(appended.collect()) == [
         old[0],
         (8, "Zed", None, None, None, day(1), OPEN_END, "Y"),

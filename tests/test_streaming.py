@@ -10,12 +10,13 @@ from pyspark.errors import StreamingQueryException
 from tablesync import Archive, MergeLoad, Table
 from tablesync.operators.ledger import history_from_snapshots
 from tablesync.people.tables import EDITS, SCHEMAS, SNAPSHOTS_BY_KEY, SNAPSHOTS_BY_NAME
+from tablesync.sources.files import Files
 from tablesync.sources.table import Draft
 from tablesync.streaming.batches import read_inbox
 from tablesync.streaming.edits import follow_edit_counts, follow_edits, live_copy
-from tablesync.streaming.snapshots import HistoryFollower, MirrorFollower
+from tablesync.streaming.snapshots import HistoryFollower, MirrorFollower, completion_marker
 from tests.odd_register import OddRegister
-from tests.support import PERSON, TARGET, arrow_table, bag, day, frame
+from tests.support import PERSON, TARGET, Executions, arrow_table, bag, day, frame
 
 
 class Inbox:
@@ -66,10 +67,43 @@ def test_a_snapshot_that_is_still_landing_deletes_nothing(table, snapshots):
     land(1, 2)
     assert table.read().inputFiles() == stored
     assert land(2, 1, 2, 3) == {1: "I", 2: "I", 3: "D"}
-    land(1, 3)
+    assert land(1, 3) == {1: "I", 2: "I", 3: "I"}
     assert land(3, 1) == {1: "I", 2: "I", 3: "I"}
 
 
+def test_a_running_stream_publishes_the_newest_snapshot_on_its_marker(spark, table, snapshots):
+    query = MirrorFollower(table, SNAPSHOTS_BY_KEY).follow(snapshots.stream, "100 milliseconds")
+    try:
+        snapshots.land([(7, day(0), "Ann", "Lee", None, day(0))])
+        query.processAllAvailable()
+        assert table.read().isEmpty()
+        snapshots.land(completion_marker(spark, snapshots.stream.schema, day(0)).collect())
+        query.processAllAvailable()
+        assert bag(table.read()) == bag([(7, "Ann", "Lee", None, "I")])
+    finally:
+        query.stop()
+
+
+def test_only_deliveries_that_reach_back_read_closed_versions(spark, table, snapshots, monkeypatch):
+    opened, landed, read = set(), [], Files.read
+    monkeypatch.setattr(Files, "read", lambda it, on: opened.update(it.folders) or read(it, on))
+
+    def land(night, key, address):
+        """The closed folders from before the delivery that it neither read nor replaced."""
+        before = table.latest().files("closed_rows").folders if landed else ()
+        landed.append((key, day(night), "Ann", "Lee", address, day(night)))
+        snapshots.land([landed[-1], (None, day(night), None, None, None, None)])
+        opened.clear()
+        HistoryFollower(table, SNAPSHOTS_BY_NAME).follow(snapshots.stream).awaitTermination()
+        return len(set(before) & set(table.latest().files("closed_rows").folders) - opened)
+
+    nights = [(1, "a"), (1, "b"), (2, "b"), (3, "b"), (3, "c"), (3, "d")]
+    assert [land(night, *row) for night, row in enumerate(nights)] == [0, 0, 1, 1, 1, 2]
+    assert land(4, 9, "b") == 1
+    archive = Archive.of(frame(spark, landed, SCHEMAS["person_snapshots"]), SNAPSHOTS_BY_NAME)
+    assert bag(table.read()) == bag(history_from_snapshots(archive))
+
+
 def test_the_history_is_right_whenever_it_is_settled(spark, table, snapshots):
     follower, landed = HistoryFollower(table, SNAPSHOTS_BY_NAME), []
     for delivery in scattered(set(OddRegister(7).person_snapshots())):
@@ -99,18 +133,30 @@ def test_scattered_snapshots_end_as_if_merged_in_order(spark, table, snapshots):
     assert bag(table.read()) == bag(expected)
 
 
-def test_small_batches_of_edits_do_not_rewrite_a_large_copy(spark, table, edits):
+def test_each_batch_of_edits_publishes_the_copy_and_rewrites_only_its_files(spark, table, edits):
     texts = [f"md5(string(id)) AS {name}" for name in EDITS.values]
-    stored = table.replace(spark.range(20_000).selectExpr("id AS sk", *texts)).files("rows").folders
+    stored = table.replace(spark.range(20_000, numPartitions=8).selectExpr("id AS sk", *texts))
     newer = [edit(3, "DELETE", 1, night=5), edit(4, "UPDATE", 2, night=5)]
     older = [edit(1, "UPDATE", 1, night=2), edit(2, "DELETE", 2, night=2)]
     for delivery in (newer, older):
         edits.land(delivery)
-        follow_edits(edits.stream, table, EDITS).awaitTermination()
+        with Executions(spark) as executed:
+            follow_edits(edits.stream, table, EDITS).awaitTermination()
+        assert not [plan for plan in executed.plans() if "SortMergeJoin" in plan]
+        assert bag(table.read().where("sk IN (1, 2)")) == bag([(2, "Ann", "Lee", "4@x.test")])
+        assert table.read().count() == 19_999
 
     copy = live_copy(table.latest())
     assert bag(copy.where("sk < 3").select("sk", "last_edit_id")) == bag([(0, None), (2, 4)])
-    assert table.latest().files("settled").folders == stored
+    assert len(set(table.read().inputFiles()) & set(stored.rows().inputFiles())) == 7
+
+
+def test_counted_edits_are_remembered_off_the_heap_in_any_session(spark, table, edits):
+    edits.land([edit(1, "INSERT", 1, night=0)])
+    query = follow_edit_counts(edits.stream, table, EDITS, "arrived_at")
+    query.awaitTermination()
+    assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
 def test_a_stop_just_after_publishing_counts_nothing_twice(table, edits, monkeypatch):
