@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from tablesync.cli import options
 from tablesync.operators.cleansing import clean_columns
-from tablesync.plans import maintenance
+from tablesync.plans import corrections, maintenance
 from tablesync.sources.table import Table, Version
 
+_CORRECTIONS = {"dimension": corrections.correct_dimension, "history": corrections.fit_late_edits}
+
 
 def add_commands(commands) -> None:
     """Add this module's commands to a parser's subcommands."""
@@ -40,6 +42,18 @@ def add_commands(commands) -> None:
     roll_back = options.add_command(commands, "roll-back", _roll_back)
     roll_back.add_argument("--to", required=True, type=datetime.fromisoformat)
 
+    retract = options.add_command(commands, "retract", _retract)
+    options.add_keys(retract, values=True)
+    retract.add_argument("--load-at", required=True, type=datetime.fromisoformat)
+    retract.add_argument("--next-load-at", required=True, type=datetime.fromisoformat)
+
+    correct = options.add_command(commands, "correct", _correct)
+    correct.add_argument("kind", choices=_CORRECTIONS)
+    options.add_source(correct)
+    options.add_edit_feed(correct)
+    options.add_load_id(correct)
+    correct.add_argument("--widths", default=[], **expressions | {"metavar": "COLUMN=WIDTH"})
+
     purge = options.add_command(commands, "purge", _purge)
     options.add_keys(purge)
     purge.add_argument("--gone-before", required=True, type=datetime.fromisoformat)
@@ -90,6 +104,19 @@ def _roll_back(spark: SparkSession, args: Namespace) -> Version:
     return maintenance.roll_back_history(Table(spark, args.target), args.to)
 
 
+def _retract(spark: SparkSession, args: Namespace) -> Version:
+    """Take one load out of a history, and keep all later ones."""
+    table = Table(spark, args.target)
+    return corrections.retract_load(table, args.keys, args.values, args.load_at, args.next_load_at)
+
+
+def _correct(spark: SparkSession, args: Namespace) -> Version:
+    """Apply edits by natural key to a dimension, or at their own times to a history."""
+    table, edits = Table(spark, args.target), options.read_source(spark, args)
+    widths = {name: int(width) for name, width in args.widths}
+    return _CORRECTIONS[args.kind](table, edits, options.edit_feed(args), widths, args.load_id)
+
+
 def _purge(spark: SparkSession, args: Namespace) -> Version:
     """Erase the keys of a history that have been gone since before an instant."""
     return maintenance.purge_history(Table(spark, args.target), args.keys, args.gone_before)

@@ -9,10 +9,10 @@ from tablesync.functions.validity import is_tombstone
 from tablesync.operators.changes import apply_row_images, inverted
 from tablesync.operators.edits import history_from_edits
 from tablesync.operators.keys import unmatched_rows
-from tablesync.operators.rows import history_defaults
 from tablesync.people import previews, tables
 from tablesync.people.tables import EDITS, EMAIL, KEY, NAME, TARGET_COLUMNS, with_text_times
 from tablesync.plans import maintenance
+from tablesync.plans.corrections import correct_dimension, fit_late_edits
 from tablesync.sources.literal import literal_rows
 
 
@@ -86,11 +86,27 @@ def append_with_defaults(
         [("Unknown", "Person", None)],
         "first_name string, last_name string, valid_from timestamp_ntz",
     )
-    defaults = history_defaults(tables.SOURCE_TAKEN_AT)
-    appended = maintenance.append_rows(table, [newcomers, unknown_member], defaults)
+    batches = [newcomers, unknown_member]
+    appended = maintenance.append_rows(table, batches, as_of=tables.SOURCE_TAKEN_AT)
     return with_text_times(appended.output(maintenance.APPENDED))
 
 
+def declared_width_load(
+    spark: SparkSession, data_dir: str, target_dir: str | None = None
+) -> DataFrame:
+    """Apply the clerks' corrections to the dimension, refusing values that are too wide for it."""
+    table = tables.target_from(spark, data_dir, "person_dim", target_dir)
+    edits = tables.read(spark, data_dir, "person_corrections")
+    return correct_dimension(table, edits, tables.CORRECTIONS, tables.WIDTHS).rows()
+
+
+def scd2_late_edits(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Fit the clerks' backdated corrections into the stored history, without rebuilding it."""
+    table = tables.target_from(spark, data_dir, "person_history", target_dir)
+    edits = tables.read(spark, data_dir, "person_corrections")
+    return with_text_times(fit_late_edits(table, edits, tables.CORRECTIONS).rows())
+
+
 def _apply_edits(
     spark: SparkSession, data_dir: str, target_dir: str | None, soft_deletes: bool
 ) -> DataFrame:

@@ -92,3 +92,26 @@ APPEND_WITH_DEFAULTS = with_text_times(
     FROM appended
     """
 )
+
+DECLARED_WIDTH_LOAD = f"""
+WITH counted AS (
+    FROM person_corrections
+    WHERE length(first_name) <= 20 AND length(last_name) <= 30
+      AND coalesce(length(email_address), 0) <= 50
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY first_name, last_name ORDER BY edited_at DESC, edit_id DESC
+    )
+)
+SELECT t.sk, t.first_name, t.last_name,
+       if(s.edit_id IS NULL, t.email_address, s.email_address) AS email_address,
+       if(s.edit_id IS NULL OR s.email_address IS NOT DISTINCT FROM t.email_address, t.status, 'U')
+           AS status
+FROM person_dim t LEFT JOIN counted s ON {SAME_NAME}
+WHERE s.edit_action IS DISTINCT FROM 'DELETE'
+UNION ALL
+SELECT (SELECT coalesce(max(sk), 0) FROM person_dim)
+           + row_number() OVER (ORDER BY first_name, last_name),
+       first_name, last_name, email_address, 'I'
+FROM counted s
+WHERE edit_action <> 'DELETE' AND NOT EXISTS (FROM person_dim t WHERE {SAME_NAME})
+"""

@@ -1,19 +1,22 @@
 """Loading the type-2 history of people, and asking it about the past."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesync.conventions import ACTION, VALID_FROM, Action
+from tablesync.conventions import ACTION, HISTORY_DEFAULTS, SNAPSHOT_AT, VALID_FROM, Action
 from tablesync.operators import time_travel
 from tablesync.operators.changes import resolve_xref
-from tablesync.operators.history import HistoryLoad
+from tablesync.operators.history import HistoryLoad, SharedKeyHistoryLoad
 from tablesync.operators.identity import lineage
+from tablesync.operators.interval_join import joint_periods
 from tablesync.operators.version_lookup import versions_at
 from tablesync.people import tables
-from tablesync.people.tables import ATTRIBUTES, EMAIL, NAME, SOURCE_TAKEN_AT, with_text_times
+from tablesync.people.tables import ATTRIBUTES, EMAIL, KEY, NAME, SOURCE_TAKEN_AT, with_text_times
 from tablesync.plans.loads import publish_pending_changes, run_load
+from tablesync.plans.maintenance import append_rows
 from tablesync.sources.table import CHANGES
 
 
@@ -44,6 +47,27 @@ def initial_load(spark: SparkSession, data_dir: str, target_dir: str | None = No
     return with_text_times(run_load(table, source, load, load.as_of.isoformat()).rows())
 
 
+def table_defaults_load(
+    spark: SparkSession,
+    data_dir: str,
+    target_dir: str | None = None,
+    as_of: datetime = datetime(2025, 2, 10, 2),
+) -> DataFrame:
+    """Fill a history by a plain append, which its defaults make versions of, and then load it.
+
+    The history is matched on the register's own key, and the load is the newest nightly snapshot.
+    """
+    table, source = tables.target(spark, target_dir), tables.read(spark, data_dir, "person_source")
+    load = SharedKeyHistoryLoad(KEY, as_of=as_of, redelivered=True, refuse_repeated_keys=False)
+    table.create(load.empty_target(source).schema, HISTORY_DEFAULTS)
+    append_rows(table, [source], load_id=SOURCE_TAKEN_AT.isoformat(), as_of=SOURCE_TAKEN_AT)
+
+    snapshots = tables.read(spark, data_dir, "person_snapshots")
+    newest = snapshots.where(F.col(SNAPSHOT_AT) == snapshots.agg(F.max(SNAPSHOT_AT)).scalar())
+    loaded = run_load(table, newest.select(*source.columns), load, as_of.isoformat())
+    return with_text_times(loaded.rows())
+
+
 def xref_before_after(
     spark: SparkSession, data_dir: str, target_dir: str | None = None
 ) -> DataFrame:
@@ -80,6 +104,16 @@ def scd2_version_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions_at(notes, _history(spark, data_dir), NAME, "note_id", "written_at", [EMAIL])
 
 
+def scd2_interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One timeline of each person's email and postal address, for the times that have both."""
+    addresses = tables.read(spark, data_dir, "address_history")
+    histories = {
+        "person_sk": (_history(spark, data_dir), [EMAIL]),
+        "address_sk": (addresses, ["street", "town", "postcode"]),
+    }
+    return with_text_times(joint_periods(histories, NAME))
+
+
 def scd2_changes_between(
     spark: SparkSession,
     data_dir: str,
@@ -110,4 +144,6 @@ def _load(
 ) -> DataFrame:
     table = tables.target_from(spark, data_dir, "person_history", target_dir)
     source = tables.read(spark, data_dir, "person_source")
+    # A version that begins after the register was extracted is misdated, and closes like any other.
+    load = replace(load, refuse_backdating=load.as_of < SOURCE_TAKEN_AT)
     return with_text_times(run_load(table, source, load, load.as_of.isoformat()).rows())

@@ -123,3 +123,54 @@ chains AS (
 )
 SELECT * FROM chains
 """
+
+_NEWEST_LOAD = "TIMESTAMP '2025-02-10 02:00:00'"
+
+TABLE_DEFAULTS_LOAD = with_text_times(
+    f"""
+    WITH newest AS (
+        SELECT DISTINCT * EXCLUDE (snapshot_at, arrived_at) FROM person_snapshots
+        WHERE snapshot_at = (SELECT max(snapshot_at) FROM person_snapshots)
+    )
+    SELECT t.*, CASE WHEN s.sk IS NULL THEN 'D' WHEN {ANY_DIFFERENCE} THEN 'U' END AS status,
+           {SOURCE_TAKEN_AT} AS valid_from,
+           if(status IS NULL, {OPEN_END}, {_NEWEST_LOAD}) AS valid_to,
+           if(status IS NULL, 'Y', 'N') AS is_current
+    FROM person_source t LEFT JOIN newest s ON s.sk = t.sk
+    UNION ALL
+    SELECT s.*, 'I', {_NEWEST_LOAD}, {OPEN_END}, 'Y'
+    FROM newest s LEFT JOIN person_source t ON s.sk = t.sk
+    WHERE t.sk IS NULL OR {ANY_DIFFERENCE}
+    """
+)
+
+_VERSION_AT_POINT = f"""(
+    SELECT arg_max(s.sk, (s.valid_from, s.sk)) FROM {{}} s
+    WHERE {SAME_NAME} AND s.valid_from <= t.point AND t.point < s.valid_to
+)"""
+
+SCD2_INTERVAL_JOIN = with_text_times(
+    f"""
+    WITH points AS (
+        SELECT first_name, last_name, unnest([valid_from, valid_to]) AS point FROM person_history
+        UNION SELECT first_name, last_name, unnest([valid_from, valid_to]) FROM address_history
+    ),
+    states AS (
+        SELECT *, {_VERSION_AT_POINT.format("person_history")} AS person_sk,
+               {_VERSION_AT_POINT.format("address_history")} AS address_sk
+        FROM points t
+    ),
+    changes AS (
+        FROM states QUALIFY [person_sk, address_sk] IS DISTINCT FROM
+            lag([person_sk, address_sk]) OVER (PARTITION BY first_name, last_name ORDER BY point)
+    ),
+    periods AS (
+        SELECT *, lead(point) OVER (PARTITION BY first_name, last_name ORDER BY point) AS next_point
+        FROM changes
+    )
+    SELECT t.first_name, t.last_name, point AS valid_from, next_point AS valid_to,
+           person_sk, email_address, address_sk, street, town, postcode
+    FROM periods t JOIN person_history p ON p.sk = person_sk
+    JOIN address_history a ON a.sk = address_sk
+    """
+)

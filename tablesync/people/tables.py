@@ -11,6 +11,7 @@ from tablesync.functions.times import time_text
 from tablesync.operators.archive import Archive, SnapshotFeed
 from tablesync.operators.edits import EditFeed
 from tablesync.sources.extracts import ExtractLayout
+from tablesync.sources.files import read_declared
 from tablesync.sources.table import Table
 from tablesync.sources.workspace import fresh_path
 
@@ -27,9 +28,12 @@ SOURCE_TAKEN_AT = datetime(2025, 1, 6, 2)
 SNAPSHOTS_BY_KEY = SnapshotFeed(KEY, ATTRIBUTES)
 SNAPSHOTS_BY_NAME = SnapshotFeed(NAME, [EMAIL], source_id="sk")
 EDITS = EditFeed(KEY, ATTRIBUTES)
-EXPORT = ExtractLayout("sk", {"first_name": 20, "last_name": 30, EMAIL: 50})
+CORRECTIONS = EditFeed(NAME, [EMAIL])
+WIDTHS = {"first_name": 20, "last_name": 30, EMAIL: 50}
+EXPORT = ExtractLayout("sk", WIDTHS)
 
 _PERSON = "first_name string, last_name string, email_address string"
+_VERSION = "status string, valid_from timestamp_ntz, valid_to timestamp_ntz, is_current string"
 _PROFILE = (
     "sk bigint, birth_date date, credit_limit decimal(12,2), risk_score double, opted_in boolean, "
     "last_seen_at timestamp_ntz, phones array<string>, "
@@ -39,9 +43,10 @@ SCHEMAS = {
     "person_source": f"sk bigint, {_PERSON}",
     "person_mirror": f"sk bigint, {_PERSON}, status string, stored_checksum bigint",
     "person_dim": f"sk bigint, {_PERSON}, status string",
-    "person_history": (
-        f"sk bigint, {_PERSON}, status string, "
-        "valid_from timestamp_ntz, valid_to timestamp_ntz, is_current string"
+    "person_history": f"sk bigint, {_PERSON}, {_VERSION}",
+    "address_history": (
+        "sk bigint, first_name string, last_name string, "
+        f"street string, town string, postcode string, {_VERSION}"
     ),
     "person_snapshots": (
         f"sk bigint, snapshot_at timestamp_ntz, {_PERSON}, arrived_at timestamp_ntz"
@@ -50,6 +55,10 @@ SCHEMAS = {
         f"edit_id bigint, edit_action string, sk bigint, {_PERSON}, "
         "edited_at timestamp_ntz, arrived_at timestamp_ntz"
     ),
+    "person_corrections": (
+        f"edit_id bigint, edit_action string, {_PERSON}, "
+        "edited_at timestamp_ntz, arrived_at timestamp_ntz"
+    ),
     "person_notes": (
         "note_id bigint, first_name string, last_name string, written_at timestamp_ntz, "
         "phone string, note_text string"
@@ -67,8 +76,8 @@ SCHEMAS = {
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table under its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(_path(data_dir, name))
+    """A table under its declared schema. Files that lack a declared column are refused."""
+    return read_declared(spark, _path(data_dir, name), SCHEMAS[name])
 
 
 def read_all(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -8,6 +8,7 @@ from tablesync.operators.upkeep import integrity_faults
 from tablesync.people import tables
 from tablesync.people.tables import EMAIL, NAME, with_text_times
 from tablesync.plans import maintenance
+from tablesync.plans.corrections import retract_load
 
 
 def scd2_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +39,18 @@ def scd2_rollback(
     return with_text_times(maintenance.roll_back_history(table, moment).rows())
 
 
+def scd2_retract_load(
+    spark: SparkSession,
+    data_dir: str,
+    target_dir: str | None = None,
+    bad: datetime = datetime(2024, 3, 4, 2),
+    following: datetime = datetime(2024, 3, 11, 2),
+) -> DataFrame:
+    """Take one bad load out of the history, rejoining what it split and keeping all later loads."""
+    table = tables.target_from(spark, data_dir, "person_history", target_dir)
+    return with_text_times(retract_load(table, NAME, [EMAIL], bad, following).rows())
+
+
 def scd2_purge_departed(
     spark: SparkSession,
     data_dir: str,

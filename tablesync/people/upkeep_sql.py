@@ -81,3 +81,38 @@ SCD2_PURGE_DEPARTED = with_text_times(
                 OVER (PARTITION BY {BY_NAME})
     """
 )
+
+_BAD, _FOLLOWING = "TIMESTAMP '2024-03-04 02:00:00'", "TIMESTAMP '2024-03-11 02:00:00'"
+
+SCD2_RETRACT_LOAD = with_text_times(
+    f"""
+    WITH moved AS (
+        SELECT * REPLACE (if(valid_from = {_BAD}, {_FOLLOWING}, valid_from) AS valid_from)
+        FROM person_history WHERE valid_from <> {_BAD} OR valid_to > {_FOLLOWING}
+    ),
+    ranked AS (
+        SELECT *, valid_from < {_BAD} AND valid_to = {_BAD} AS extended,
+               valid_from = {_FOLLOWING} AND valid_to > {_FOLLOWING} AS successor,
+               row_number() OVER (
+                   PARTITION BY first_name, last_name, email_address, extended, successor
+                   ORDER BY sk
+               ) AS place
+        FROM moved
+    ),
+    pairs AS (
+        SELECT t.sk AS partner, s.* FROM ranked t JOIN ranked s
+        ON {SAME_NAME} AND s.email_address IS NOT DISTINCT FROM t.email_address
+        WHERE t.extended AND s.successor AND s.place = t.place
+    )
+    SELECT t.sk, t.first_name, t.last_name, t.email_address,
+           CASE WHEN NOT t.extended THEN t.status
+                WHEN p.sk IS NOT NULL THEN p.status
+                WHEN EXISTS (FROM ranked s WHERE {SAME_NAME} AND s.successor) THEN 'U'
+                ELSE 'D' END AS status,
+           t.valid_from,
+           coalesce(p.valid_to, if(t.extended, {_FOLLOWING}, t.valid_to)) AS valid_to,
+           coalesce(p.is_current, t.is_current) AS is_current
+    FROM ranked t LEFT JOIN pairs p ON p.partner = t.sk
+    WHERE t.sk NOT IN (SELECT sk FROM pairs)
+    """
+)

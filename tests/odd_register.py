@@ -84,6 +84,22 @@ class OddRegister:
             rows.append((key, *self._person(), self._pick("IUD"), INSTANTS[place], end, flag))
         return rows
 
+    def address_history(self):
+        places = ["1 High St", "", None]
+        rows = self.person_history()[::2]
+        return [(*row[:3], *self._random.choices(places, k=3), *row[4:]) for row in rows]
+
+    def person_corrections(self):
+        rows = []
+        for edit_id in self._keys(500):
+            action = self._pick(["INSERT", "UPDATE", "UPDATE", "DELETE"])
+            first, last, address = self._person()
+            first = self._pick([first] * 20 + ["😀" * 20, "Ann".ljust(21)])
+            address = None if action == "DELETE" else self._pick([address] * 20 + ["x" * 51])
+            made = self._pick(INSTANTS) + timedelta(days=self._pick([0, 0, -1, 1, 2]))
+            rows += [(edit_id, action, first, last, address, made, made)] * self._copies()
+        return rows
+
     def person_snapshots(self):
         rows = []
         for night in range(-3, 7):
