@@ -5,6 +5,7 @@ import importlib.util
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tablesync.operators.skew import HOT_KEY_ROWS
 from tablesync.people.catalog import all_jobs
@@ -15,6 +16,17 @@ JOBS = all_jobs()
 SLOW_OPERATORS = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]
 
 
+def slow_operators(rows) -> list[str]:
+    plan = plan_of(rows)
+    return [operator for operator in SLOW_OPERATORS if operator in plan]
+
+
+def type_family(name: str) -> str:
+    """A type's name in either engine. They differ in the widths that they give to counts."""
+    spelled = name.lower().replace("varchar", "string").replace("timestamp_ntz", "timestamp")
+    return "integer" if spelled in ("int", "bigint", "hugeint") else spelled
+
+
 def statement_of(name: str) -> str | None:
     module = f"{JOBS[name].__module__}_sql"
     if importlib.util.find_spec(module) is None:
@@ -26,7 +38,8 @@ def statement_of(name: str) -> str | None:
 def runs(request, spark, data_root, tmp_path_factory):
     """The tables and each selected job's result. Several small jobs run at once.
 
-    On the odd tables, the hot-key routes are taken from six rows on.
+    On the odd tables, the hot-key routes are taken from six rows on. Every plan that a job writes
+    is inspected too, since the result is often only a scan of what was written.
     """
     session = spark.newSession()
     if request.param == "sf0.01":
@@ -36,23 +49,33 @@ def runs(request, spark, data_root, tmp_path_factory):
     if request.param == "odd":
         session.conf.set(HOT_KEY_ROWS, "6")
 
+    write_parquet = DataFrameWriter.parquet
+
+    def inspected_write(writer, *arguments):
+        assert not slow_operators(writer._df)
+        write_parquet(writer, *arguments)
+
     def run(name: str):
         result = JOBS[name](session, str(data_dir))
         return result, bag(result)
 
     chosen = [item.callspec.params for item in request.session.items if item.parent is request.node]
     names = [params["name"] for params in chosen if params["runs"] == request.param]
-    pool = ThreadPoolExecutor(5)
-    yield data_dir, {name: pool.submit(run, name) for name in names}
-    pool.shutdown(cancel_futures=True)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", inspected_write)
+        pool = ThreadPoolExecutor(5)
+        yield data_dir, {name: pool.submit(run, name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", JOBS)
 def test_job(runs, name):
     data_dir, results = runs
     result, rows = results[name].result()
-    assert not [operator for operator in SLOW_OPERATORS if operator in plan_of(result)]
+    assert not slow_operators(result)
     if statement := statement_of(name):
         expected = duckdb_over(data_dir).execute(statement)
         assert result.columns == [column[0] for column in expected.description]
+        stated = [type_family(str(column[1])) for column in expected.description]
+        assert [type_family(kind) for _, kind in result.dtypes] == stated
         assert rows == bag(expected.fetchall())
