@@ -29,14 +29,17 @@ _VERDICT = "best_language string, confidence double, margin double, language str
 
 
 def fit_dictionaries(
-    labelled: DataFrame, passages: int = 512, dictionary_bytes: int = 32 << 10
+    labelled: DataFrame,
+    passages: int = 512,
+    dictionary_bytes: int = 32 << 10,
+    sample_size: int = 50_000,
 ) -> dict[str, bytes]:
     """A dictionary for each value of ``lang``, from at most ``passages`` of its documents.
 
     Each text falls by its hash into one of ``passages`` slots, and the lowest hash in a slot gives
-    a passage of 1,024 characters. So copies count once, a dominant language is spread over many
-    keys, and the sample does not grow with the corpus. Rows without a language, and passages
-    without a letter, teach nothing.
+    a passage of 1,024 characters. So copies count once and a dominant language is spread over many
+    keys. All languages together give at most ``sample_size`` passages, from the same slots each.
+    Rows without a language, and passages without a letter, teach nothing.
     """
     rank = F.xxhash64("text")
     start = F.pmod(F.xxhash64(rank), F.greatest(F.length("text") - _PASSAGE_CHARS, F.lit(1)))
@@ -44,8 +47,10 @@ def fit_dictionaries(
     chosen = (
         with_fields(labelled.select("lang", "text").dropna(), record(rank=rank, passage=passage))
         .where(F.col("passage").rlike(r"\p{L}"))
-        .groupBy("lang", F.pmod("rank", F.lit(passages)))
+        .groupBy("lang", F.pmod("rank", F.lit(passages)).alias("slot"))
         .agg(F.min_by("passage", "rank").alias("passage"))
+        .orderBy("slot", "lang")
+        .limit(sample_size)
         .toArrow()
     )
     counts = defaultdict(Counter)
