@@ -12,13 +12,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
+from tablesync.functions.literals import constant_array
 from tablesync.llm.batches import in_slices, row_offsets
 from tablesync.llm.documents import document_key, one_row_for_each, text_or_empty
 from tablesync.llm.expressions import let, lower_ascii, words
 from tablesync.llm.gray_tree import GrayTree
 from tablesync.operators.graph import components
-from tablesync.operators.skew import lookup
+from tablesync.operators.skew import heaviest_keys, lookup
 from tablesync.sources.workspace import staged
 
 
@@ -123,19 +125,24 @@ def _cells(distinct: DataFrame, parts: int, cell_rows: int) -> DataFrame:
     The bits that vary within a cell are cut into one more part than close fingerprints may differ
     in. Any close pair then agrees on a whole part, and meets where that part's value sends it.
     """
-    members = distinct.select(F.lit(0).cast("long").alias("cell"), "fingerprint")
-    finished, dividing = [], staged(_divisions(members, parts, cell_rows))
-    while not finished or not dividing.isEmpty():
-        value = F.xxhash64("cell", F.col("fingerprint").bitwiseAND(F.col("mask")))
-        subcell = F.xxhash64("cell", "mask", F.pmod(value, "subcells"))
-        members = staged(
-            lookup(members, dividing, ["cell"], "inner")
-            .withColumn("mask", F.explode("masks"))
-            .select(subcell.alias("cell"), "fingerprint")
-        )
-        dividing = staged(_divisions(members, parts, cell_rows).where(F.col("size") > cell_rows))
-        finished.append(lookup(members, dividing, ["cell"], "left_anti"))
-    return reduce(DataFrame.unionByName, finished)
+    whole = distinct.select(F.lit(0).cast("long").alias("cell"), "fingerprint")
+    root = _divisions(whole, parts, cell_rows).first()
+    if root is None:
+        return whole
+    masks = constant_array(root.masks, LongType())
+    crowded, finished = whole.withColumns({"masks": masks, "subcells": F.lit(root.subcells)}), []
+
+    value = F.xxhash64("cell", F.col("fingerprint").bitwiseAND(F.col("mask")))
+    subcell = F.xxhash64("cell", "mask", F.pmod(value, "subcells")).alias("cell")
+    while True:
+        dealt = crowded.withColumn("mask", F.explode("masks"))
+        members = staged(dealt.select(subcell, "fingerprint"))
+        overfull = staged(_divisions(members, parts, cell_rows).where(F.col("size") > cell_rows))
+        if overfull.isEmpty():
+            return reduce(DataFrame.unionByName, finished, members)
+        hot = heaviest_keys(overfull, ["cell"], "size")
+        finished.append(lookup(members, overfull, ["cell"], "left_anti", hot))
+        crowded = lookup(members, overfull, ["cell"], "inner", hot)
 
 
 def _divisions(members: DataFrame, parts: int, cell_rows: int) -> DataFrame:
