@@ -74,8 +74,10 @@ def _repeats_and_suspects(lines: DataFrame, max_edits: int, min_chars: int) -> D
         )
     )
     entries = distinct.select("key_high", F.explode("buckets").alias("bucket"))
-    shared = staged(entries.groupBy("bucket").count().where(F.col("count") > 1).select("bucket"))
-    sharing = entries.join(shared, "bucket", "left_semi").select("key_high").distinct()
+    shared = staged(entries.groupBy("bucket").count().where(F.col("count") > 1))
+    hot_buckets = heaviest_keys(shared, ["bucket"], "count")
+    sharing = lookup(entries, shared, ["bucket"], "left_semi", hot_buckets)
+    sharing = sharing.select("key_high").distinct()
     notable = staged(
         distinct.drop("buckets")
         .join(sharing.withColumn("suspect", F.lit(True)), "key_high", "left")
