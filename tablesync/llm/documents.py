@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablesync.operators.skew import find_hot_keys
 from tablesync.sources.workspace import staged
 
 _SAMPLING_GRAINS = 1 << 40
@@ -35,6 +36,18 @@ def one_row_for_each(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     return keyed.join(chosen.select("doc_key"), "doc_key", "left_semi").select("doc.*")
 
 
+def told_apart(rows: DataFrame) -> DataFrame:
+    """Add ``copy``: 0, or a number of its own for each row of an id so common that it is hot.
+
+    A hash of id, text and ``copy`` then spreads even masses of rows that are equal in every way.
+    """
+    return find_hot_keys(rows, ["doc_id"]).route(
+        rows,
+        ordinary=lambda part: part.withColumn("copy", F.lit(0).cast("long")),
+        crowded=lambda part: staged(part.withColumn("copy", F.monotonically_increasing_id())),
+    )
+
+
 def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
     """At most ``size`` rows, chosen by a hash of their values, whatever the partitioning."""
     rank = F.pmod(F.xxhash64("*"), F.lit(_SAMPLING_GRAINS))

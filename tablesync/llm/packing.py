@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tablesync.llm.batches import cut_bytes, in_slices, offsets_of, row_offsets
 from tablesync.llm.bpe import ENCODING_BYTES
 from tablesync.llm.differencing import fit
-from tablesync.llm.documents import text_or_empty
+from tablesync.llm.documents import text_or_empty, told_apart
 from tablesync.llm.vocabulary import Vocabulary
 
 _PIECE = "doc_id long, start long, length long, doc_tokens long, ids binary"
@@ -42,10 +42,10 @@ def pack_documents(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            doc_ids = batch["doc_id"]
+            owners = batch.drop_columns("text")
             for texts in in_slices([batch["text"]], ENCODING_BYTES):
-                yield _pieces(doc_ids, vocabulary.encode(texts), end_id, capacity)
-                doc_ids = doc_ids[len(texts) :]
+                yield _pieces(owners, vocabulary.encode(texts), end_id, capacity)
+                owners = owners[len(texts) :]
 
     def place(group: pa.Table) -> pa.Table:
         return _placed(group, capacity)
@@ -55,8 +55,10 @@ def pack_documents(
     most_pieces = texts.agg(F.sum(F.floor(F.octet_length("text") / capacity) + 1)).first()[0] or 0
     groups = most_pieces // group_pieces + 1
     return (
-        texts.mapInArrow(cut, _PIECE)
-        .withColumn("group", F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(groups)))
+        told_apart(texts)
+        .mapInArrow(cut, f"{_PIECE}, copy long")
+        .withColumn("group", F.pmod(F.xxhash64("doc_id", "copy", "start", "ids"), F.lit(groups)))
+        .drop("copy")
         .groupBy("group")
         .applyInArrow(place, f"{_PIECE}, sequence_id long, offset long")
     )
@@ -73,7 +75,9 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) ->
     )
 
 
-def _pieces(doc_ids: pa.Array, id_lists: pa.Array, end_id: int, capacity: int) -> pa.RecordBatch:
+def _pieces(
+    owners: pa.RecordBatch, id_lists: pa.Array, end_id: int, capacity: int
+) -> pa.RecordBatch:
     offsets = row_offsets(id_lists)
     ids = np.insert(id_lists.flatten().to_numpy(), offsets[1:], end_id).astype("<i4", copy=False)
     doc_tokens = np.diff(offsets) + 1
@@ -83,11 +87,12 @@ def _pieces(doc_ids: pa.Array, id_lists: pa.Array, end_id: int, capacity: int) -
     length = np.minimum(doc_tokens[doc] - start, capacity)
     return pa.record_batch(
         {
-            "doc_id": doc_ids.take(doc),
+            "doc_id": owners["doc_id"].take(doc),
             "start": start,
             "length": length,
             "doc_tokens": doc_tokens[doc],
             "ids": cut_bytes(ids, offsets_of(length)).cast(pa.binary()),
+            "copy": owners["copy"].take(doc),
         }
     )
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from tablesync.functions.literals import constant_array
-from tablesync.llm.documents import document_key, text_or_empty
+from tablesync.llm.documents import document_key, text_or_empty, told_apart
 from tablesync.llm.expressions import count_at_most
 from tablesync.sources.workspace import staged
 
@@ -48,19 +48,18 @@ def assign_shards(docs: DataFrame, shards: int, tolerance: float = 0.001) -> Dat
     shards only where the tolerance demands it. The result does not depend on the partitioning.
 
     A null text counts as empty, and a null id is an id like any other. Rows that repeat both id
-    and text take consecutive slots of one shard. With few documents some shards stay empty.
-    Columns of the three names are replaced.
+    and text take consecutive slots of one shard, unless there are so many that the id is hot. With
+    few documents some shards stay empty. Columns of the three names are replaced.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
     size = (F.octet_length(text_or_empty()).cast("long") + _ID_BYTES).alias("size")
-    weights = staged(docs.select(_sort_key(), size))
-    splitters, rows_before = _find_ranges(weights, shards, tolerance)
+    packed = docs.drop("size", "shard", "slot").select(F.struct("*").alias("doc"), "doc_id", "text")
+    keyed = told_apart(packed).select("doc", document_key(), _sort_key(), size)
+    splitters, rows_before = _find_ranges(staged(keyed.select("key", "size")), shards, tolerance)
     ranges_per_shard = len(splitters) // shards
     first_slots = rows_before - np.repeat(rows_before[::ranges_per_shard], ranges_per_shard)
 
-    others = docs.drop("size", "shard", "slot")
-    keyed = others.select(F.struct("*").alias("doc"), document_key(), _sort_key(), size)
     ranged = keyed.withColumn("range", count_at_most(F.col("key"), splitters[1:].tolist()))
     place = F.row_number().over(Window.partitionBy("range").orderBy("key", "doc_key")) - 1
     first_slot = F.get(constant_array(first_slots.tolist(), LongType()), F.col("range"))
@@ -76,7 +75,7 @@ def write_shards(docs: DataFrame, folder: str, shards: int, tolerance: float = 0
 
 def _sort_key() -> Column:
     of_text = F.shiftrightunsigned(F.xxhash64(text_or_empty()), 64 - _KEY_BITS + _ID_BITS)
-    of_id = F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - _ID_BITS)
+    of_id = F.shiftrightunsigned(F.xxhash64("doc_id", "copy"), 64 - _ID_BITS)
     return F.shiftleft(of_text, _ID_BITS).bitwiseOR(of_id).alias("key")
 
 

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from tablesync.llm import queries
 from tablesync.llm.differencing import balance, fit
 from tablesync.llm.packing import assemble_sequences, pack_documents
+from tablesync.operators.skew import HOT_KEY_ROWS
 from tests.llm.corpora import ODD_TEXTS, documents, library_tokenizer, prose, with_ids
 from tests.support import bag, plan_of
 
@@ -68,6 +69,14 @@ def test_sequences_hold_their_pieces_and_padding(spark, word_vocabulary):
         assert sequence.ids[4 * sequence.length :] == b"\7\0\0\0" * (16 - sequence.length)
 
 
+def test_masses_of_equal_rows_are_packed_in_many_groups(spark, word_vocabulary, configure):
+    configure(HOT_KEY_ROWS, 6)
+    docs = with_ids(spark, [(None, "the same")] * 400)
+    pieces = pack_documents(docs, word_vocabulary, 1, group_pieces=50).collect()
+    lengths = sequence_lengths(pieces, 2048)
+    assert sum(lengths) == 3 * 400 and max(lengths) < 3 * 100
+
+
 def test_the_result_takes_one_shuffle_and_ignores_the_partitioning(spark, word_vocabulary):
     docs = documents(spark, [prose(n % 7, n % 7) for n in range(100)])
     first, second = (

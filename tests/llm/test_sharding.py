@@ -5,6 +5,7 @@ import pytest
 
 from tablesync.llm import queries
 from tablesync.llm.sharding import assign_shards, write_shards
+from tablesync.operators.skew import HOT_KEY_ROWS
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_ids
 from tests.support import bag, plan_of
 
@@ -43,6 +44,12 @@ def test_rows_that_cannot_be_told_apart_stay_together(spark):
     assert sorted(shard_bytes(rows, 4)) == [0, 0, 0, 400]
 
 
+def test_masses_of_equal_rows_are_divided(spark, configure):
+    configure(HOT_KEY_ROWS, 6)
+    rows = assign_shards(with_ids(spark, [(None, None)] * 400), 4).collect()
+    assert shard_bytes(rows, 4) == [800] * 4
+
+
 def test_shards_are_written_to_their_folders(spark, tmp_path):
     docs = documents(spark, [*ODD_TEXTS, *map(prose, range(30))])
     write_shards(docs, str(tmp_path / "shards"), 3)
