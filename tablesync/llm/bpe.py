@@ -7,8 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablesync.llm.batches import in_slices
-from tablesync.llm.documents import text_or_empty
+from tablesync.llm.batches import cut_bytes, in_slices, row_offsets
+from tablesync.llm.documents import text_or_empty, with_fields
 from tablesync.llm.vocabulary import Vocabulary
 
 # The more text is encoded at once, the more of its words are repeats. A task needs about ten
@@ -47,3 +47,21 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         return map(vocabulary.decode, in_slices(batches))
 
     return rows.withColumn("decoded", decoded("ids"))
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add or replace ``packed_ids`` (binary, little-endian unsigned 32-bit) and ``decoded``.
+
+    This is ``encode`` and then ``decode``, to see what a vocabulary makes of a corpus, with one
+    Python worker for each task instead of two.
+    """
+
+    @F.arrow_udf("packed_ids binary, decoded string")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in in_slices(batches, ENCODING_BYTES):
+            for ids in in_slices([vocabulary.encode(texts)]):
+                packed = cut_bytes(ids.flatten().to_numpy().astype("<u4"), row_offsets(ids))
+                results = [packed.cast(pa.binary()), vocabulary.decode(ids)]
+                yield pa.StructArray.from_arrays(results, ["packed_ids", "decoded"])
+
+    return with_fields(docs, both(text_or_empty()))

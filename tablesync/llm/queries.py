@@ -5,15 +5,10 @@ A corpus is a folder with ``documents.parquet`` (``doc_id, text, lang, source, n
 these reports carry digests of it instead.
 """
 
-import hashlib
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.llm import bpe
-from tablesync.llm.batches import cut_bytes, in_slices, row_offsets
 from tablesync.llm.exact import find_exact_duplicates
 from tablesync.llm.language import UNDETERMINED, fit_dictionaries, identify_languages
 from tablesync.llm.lines import dedup_lines
@@ -94,19 +89,11 @@ def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, and digests of its ids and of the text that they decode to."""
-
-    @F.arrow_udf("string")
-    def ids_sha256(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in in_slices(batches):
-            packed = cut_bytes(lists.flatten().to_numpy().astype("<u4"), row_offsets(lists))
-            yield pa.array([hashlib.sha256(ids).hexdigest() for ids in packed.to_pylist()])
-
     vocabulary = bpe.load_vocabulary(ENCODING_VOCABULARY)
-    encoded = bpe.encode(read_documents(spark, data_dir), vocabulary)
-    return bpe.decode(encoded, vocabulary).select(
+    return bpe.encode_and_decode(read_documents(spark, data_dir), vocabulary).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        ids_sha256("ids").alias("ids_sha256"),
+        (F.length("packed_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

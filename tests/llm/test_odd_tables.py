@@ -46,6 +46,7 @@ def operators(spark, byte_vocabulary, span_model):
         ),
         "simhash": find_near_duplicates,
         "bpe": lambda docs: bpe.decode(bpe.encode(docs, byte_vocabulary), byte_vocabulary),
+        "round_trip": lambda docs: bpe.encode_and_decode(docs, byte_vocabulary),
         "lines": dedup_lines,
         "packing": lambda docs: pack_documents(docs, byte_vocabulary, 1).where("start = 0"),
         "sharding": lambda docs: assign_shards(docs, 3),
@@ -64,7 +65,7 @@ def contents(rows, columns):
 
 
 @pytest.mark.parametrize(
-    "name", "language rules simhash bpe lines packing sharding quality exact pii".split()
+    "name", "language rules simhash bpe round_trip lines packing sharding quality exact pii".split()
 )
 def test_an_operator_answers_for_every_row(odd_docs, operators, name):
     plain, empty = operators[name](odd_docs), operators[name](odd_docs.where("doc_id < 0"))
