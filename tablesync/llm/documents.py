@@ -56,3 +56,11 @@ def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
     thinned = rows.select(rank.alias("rank"), F.struct("*").alias("row"))
     thinned = thinned.where(F.col("rank") < share * _SAMPLING_GRAINS)
     return staged(thinned.orderBy("rank").limit(size).select("row.*"))
+
+
+def shuffle_tasks(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions.
+
+    Asking for it by number keeps Spark from merging tasks that cost far more than their bytes show.
+    """
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablesync.llm.documents import shuffle_tasks
 from tablesync.llm.edit_distance import characters, common_prefix_length, within_edits
 from tablesync.llm.expressions import let, record
 from tablesync.operators.skew import heaviest_keys, hot_key_rows, lookup
@@ -55,8 +56,8 @@ def segments(text: Column, max_edits: int) -> Column:
 def near_repeats(strings: DataFrame, max_edits: int, crowd: int = 512) -> DataFrame:
     """Of rows ``(id, text)``, the ``id`` of those within ``max_edits`` of one with a smaller id.
 
-    Ids must be unique and texts not null. A bucket of more than ``crowd`` entries is crowded; that
-    decides only how the result is found.
+    Ids must be unique and texts not null. A bucket is crowded if more than ``crowd`` of its entries
+    are still searching; that decides only how the result is found.
     """
     card = record(id=F.col("id"), length=F.length("text"), sketch=_sketch(F.col("text")))
     strings = staged(strings.select(card.alias("card"), "text"))
@@ -66,7 +67,7 @@ def near_repeats(strings: DataFrame, max_edits: int, crowd: int = 512) -> DataFr
     meeting, found = [], []
     for depth in range(_REPARTITIONS + 1):
         entries = _shared_entries(members, max_edits)
-        is_crowded = (F.col("size") > crowd) & (depth < _REPARTITIONS)
+        is_crowded = (F.col("seekers") > crowd) & (depth < _REPARTITIONS)
         meeting.append(entries.where(~is_crowded))
         if entries.where(is_crowded).isEmpty():
             break
@@ -79,7 +80,8 @@ def near_repeats(strings: DataFrame, max_edits: int, crowd: int = 512) -> DataFr
     entries = reduce(DataFrame.unionByName, meeting)
     candidates = staged(_candidates(entries, max_edits, _TILE_CROWDS * crowd))
     pairs = lookup(candidates, texts.toDF("earlier", "earlier_text"), ["earlier"], "inner")
-    found.append(_verified(pairs.join(texts, "id"), max_edits))
+    pairs = pairs.repartition(shuffle_tasks(pairs), "id").join(texts, "id")
+    found.append(_verified(pairs, max_edits))
     return reduce(DataFrame.unionByName, found).distinct()
 
 
@@ -90,22 +92,28 @@ def _width(length: Column, max_edits: int) -> Column:
 
 
 def _sketch(text: Column) -> Column:
-    """64 bits, each flipped by some pairs of adjacent characters. An edit flips four at most."""
-
-    def flips(symbols: Column) -> Column:
-        bits = F.transform(
-            symbols,
-            lambda symbol, at: F.call_function(
-                "shiftleft", F.lit(1).cast("long"), F.hash(symbol, F.get(symbols, at + 1))
-            ),
+    """128 bits, each flipped by some pairs of adjacent characters. An edit flips four at most."""
+
+    def hashed(symbols: Column) -> Column:
+        return F.transform(symbols, lambda symbol, at: F.hash(symbol, F.get(symbols, at + 1)))
+
+    def flips(hashes: Column) -> Column:
+        zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+        return F.aggregate(
+            hashes, zero, lambda word, bit: word.bitwiseXOR(F.call_function("shiftleft", one, bit))
         )
-        return F.aggregate(bits, F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b))
 
-    return let(characters(text), flips)
+    return let(
+        let(characters(text), hashed),
+        lambda hashes: record(
+            low=flips(F.filter(hashes, lambda value: value < 0)),
+            high=flips(F.filter(hashes, lambda value: value >= 0)),
+        ),
+    )
 
 
 def _shared_entries(members: DataFrame, max_edits: int) -> DataFrame:
-    """The entries of all buckets that can give a pair, each with its bucket's ``size``."""
+    """The entries of all buckets that can give a pair, with their ``size`` and ``seekers``."""
     entries = staged(
         members.select("scope", "card", "searching", F.inline(segments(F.col("text"), max_edits)))
         .withColumn("bucket", F.xxhash64("scope", "bucket"))
@@ -113,7 +121,11 @@ def _shared_entries(members: DataFrame, max_edits: int) -> DataFrame:
     useful = (F.count("*") > 1) & F.bool_or("indexed") & F.bool_or("searching")
     buckets = staged(
         entries.groupBy("bucket")
-        .agg(F.count("*").alias("size"), useful.alias("useful"))
+        .agg(
+            F.count("*").alias("size"),
+            F.count_if("searching").alias("seekers"),
+            useful.alias("useful"),
+        )
         .where(F.col("useful") | (F.col("size") >= hot_key_rows(members.sparkSession)))
     )
     hot = heaviest_keys(buckets, ["bucket"], "size")
@@ -121,35 +133,47 @@ def _shared_entries(members: DataFrame, max_edits: int) -> DataFrame:
 
 
 def _remainders(entries: DataFrame, members: DataFrame) -> DataFrame:
-    """Each bucket as a scope of its own, less its segment and the ends that all its strings share.
+    """Each bucket as a scope of its own, with strings that lack what they all share.
 
-    Cutting out what two close strings have in common leaves them at least as close.
+    That is the segment, and the shared ends of the part before it and of the part after it. Cutting
+    out what two close strings have in common leaves them at least as close.
     """
     start, end = F.col("start"), F.col("start") + F.col("width")
-    rest = F.concat(F.left("text", start), F.substr("text", end + 1))
-    rests = staged(
+    sides = {"before": F.left("text", start), "after": F.substr("text", end + 1)}
+    parts = staged(
         entries.join(members.select("scope", "card", "text"), ["scope", "card"])
-        .select(F.col("bucket").alias("scope"), "card", "searching", rest.alias("text"))
-    )
-    ends = rests.groupBy("scope").agg(
-        common_prefix_length(F.min("text"), F.max("text")).alias("head"),
-        common_prefix_length(F.min(F.reverse("text")), F.max(F.reverse("text"))).alias("tail"),
-        F.min(F.length("text")).alias("shortest"),
+        .withColumns(sides)
+        .select(F.col("bucket").alias("scope"), "card", "searching", *sides)
     )
-    shared = F.least(F.col("head") + F.col("tail"), F.col("shortest"))
-    core = F.substring("text", F.col("head") + 1, F.length("text") - shared)
-    return lookup(rests, staged(ends), ["scope"]).withColumn("text", core).select(*rests.columns)
+
+    def shared_ends(side: str) -> Column:
+        head = common_prefix_length(F.min(side), F.max(side))
+        tail = common_prefix_length(F.min(F.reverse(side)), F.max(F.reverse(side)))
+        return record(head=head, both=F.least(head + tail, F.min(F.length(side))))
+
+    def core(side: str) -> Column:
+        shared = F.col("ends")[side]
+        return F.substring(side, shared["head"] + 1, F.length(side) - shared["both"])
+
+    ends = parts.groupBy("scope").agg(record(**{s: shared_ends(s) for s in sides}).alias("ends"))
+    text = F.concat(*map(core, sides)).alias("text")
+    return lookup(parts, staged(ends), ["scope"]).select("scope", "card", "searching", text)
 
 
 def _close_to_neighbours(texts: DataFrame, max_edits: int) -> DataFrame:
     """The ids of the strings that are close to the earliest one around them in sorted order."""
-    ranged = staged(texts.repartitionByRange("text").withColumn("range", F.spark_partition_id()))
-    in_order = Window.partitionBy("range").orderBy("text")
+    order = F.length("text"), F.col("text")
+    ranged = texts.repartitionByRange(shuffle_tasks(texts), *order)
+    ranged = staged(ranged.withColumn("range", F.spark_partition_id()))
+    in_order = Window.partitionBy("range").orderBy(*order)
     string = record(earlier=F.col("id"), earlier_text=F.col("text"))
     earliest = [F.min(string).over(in_order.rowsBetween(-far, far)) for far in _NEIGHBOURHOODS]
-    around = ranged.select("id", "text", F.array_distinct(F.array(*earliest)).alias("earliest"))
-    pairs = around.select("id", "text", F.inline("earliest")).where(F.col("earlier") < F.col("id"))
-    return _verified(pairs, max_edits)
+    pairs = (
+        ranged.repartitionById(shuffle_tasks(texts), "range")
+        .select("id", "text", F.array_distinct(F.array(*earliest)).alias("earliest"))
+        .select("id", "text", F.inline("earliest"))
+    )
+    return _verified(pairs.where(F.col("earlier") < F.col("id")), max_edits)
 
 
 def _stop_searching(members: DataFrame, found: DataFrame) -> DataFrame:
@@ -176,10 +200,12 @@ def _candidates(entries: DataFrame, max_edits: int, tile_rows: int) -> DataFrame
     others = tiled.select("bucket", "indexed", "any", "own", "card")
     keys = ["bucket", "indexed", "row", "column"]
     later, earlier = F.col("later"), F.col("earlier")
+    low, high = (later["sketch"][at].bitwiseXOR(earlier["sketch"][at]) for at in ("low", "high"))
     return (
         seekers.toDF(*keys, "later")
+        .repartition(shuffle_tasks(entries), *keys)
         .join(others.toDF(*keys, "earlier"), keys)
-        .where(F.bit_count(later["sketch"].bitwiseXOR(earlier["sketch"])) <= 4 * max_edits)
+        .where(F.bit_count(low) + F.bit_count(high) <= 4 * max_edits)
         .where(F.abs(later["length"] - earlier["length"]) <= max_edits)
         .where(earlier["id"] < later["id"])
         .select(later["id"].alias("id"), earlier["id"].alias("earlier"))

@@ -16,7 +16,7 @@ from pyspark.sql.types import LongType
 
 from tablesync.functions.literals import constant_array
 from tablesync.llm.batches import in_slices, row_offsets
-from tablesync.llm.documents import document_key, one_row_for_each, text_or_empty
+from tablesync.llm.documents import document_key, one_row_for_each, shuffle_tasks, text_or_empty
 from tablesync.llm.expressions import let, lower_ascii, words
 from tablesync.llm.gray_tree import GrayTree
 from tablesync.operators.graph import components
@@ -102,9 +102,8 @@ def link_fingerprints(distinct: DataFrame, max_distance: int, cell_rows: int = 8
         others = nodes[tree.first_reachable(max_distance)]
         return pa.table({"node": nodes[nodes != others], "other": others[nodes != others]})
 
-    # Searching costs far more than its bytes suggest, so the tasks must not be merged by size.
-    tasks = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cells = _cells(distinct, max_distance + 1, cell_rows).repartition(tasks, "cell")
+    cells = _cells(distinct, max_distance + 1, cell_rows)
+    cells = cells.repartition(shuffle_tasks(cells), "cell")
     return cells.groupBy("cell").applyInArrow(edges, "node long, other long")
 
 
