@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tablesync.conventions import SURROGATE_KEY, Action
 from tablesync.errors import InvalidLoadError
-from tablesync.functions.checksums import row_fingerprint
 from tablesync.functions.comparable import case_blind
 from tablesync.functions.detectors import DETECTORS, differs
 from tablesync.operators.grouping import any_null, isolate_incomplete_keys, with_leading_hash
@@ -36,7 +35,7 @@ class Matching:
         detector: How a change is detected; see ``tablesync.functions.detectors``.
         ignore_case: Ignore case and trailing spaces in keys and compared columns.
         null_safe_keys: Let null key fields match each other. By default they match nothing.
-        redelivered: The source may hold a row several times, and it counts once.
+        redelivered: The source may hold a key's row several times, and it counts once.
     """
 
     detectors: ClassVar[Sequence[str]] = DETECTORS
@@ -101,22 +100,26 @@ def pending_action(changed: Column) -> Column:
 def pair_on_shared_key(
     source: DataFrame, target: DataFrame, matching: Matching, how: str = "full"
 ) -> DataFrame:
-    """Join on a key that is unique on both sides, and so cannot be hot unless it is null."""
+    """A full or inner join on a key that is unique on both sides, and so cannot be hot.
+
+    Rows with a null key field match nothing, and go around the join instead of into one task.
+    """
 
     def side(rows: DataFrame, name: str) -> DataFrame:
         keys = [value.alias(name + key) for key, value in matching.key_values(rows).items()]
-        if not matching.null_safe_keys:
-            # Rows with a null key field match nothing, so a further key can spread them at will.
-            own = F.when(any_null(matching.keys), row_fingerprint(rows, rows.columns))
-            keys.append(own.otherwise(0).alias(f"{name}_spread"))
         return rows.select(*keys, F.struct("*").alias(name))
 
-    new, old = side(source, NEW), side(target, OLD)
+    alone = F.lit(False) if matching.null_safe_keys else any_null(matching.keys)
+    new, old = side(source.where(~alone), NEW), side(target.where(~alone), OLD)
     if matching.redelivered:
         new = new.dropDuplicates(new.columns[:-1])
     key_pairs = [(F.col(a), F.col(b)) for a, b in zip(new.columns[:-1], old.columns[:-1])]
     equal = [a.eqNullSafe(b) if matching.null_safe_keys else a == b for a, b in key_pairs]
-    return new.join(old, equal, how).select(NEW, OLD)
+    pairs = new.join(old, equal, how)
+    if how == "full":
+        for rows, name in ((source, NEW), (target, OLD)):
+            pairs = pairs.unionByName(side(rows.where(alone), name), allowMissingColumns=True)
+    return pairs.select(NEW, OLD)
 
 
 def pair_on_natural_key(
