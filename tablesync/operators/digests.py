@@ -11,8 +11,9 @@ from tablesync.operators.matching import Matching
 from tablesync.operators.schemas import align_types, require_columns
 from tablesync.sources.workspace import staged
 
-# With one row in a thousand changed, 3% of the buckets differ, whatever the size of the table.
+# With one row in a thousand changed, at most 3% of the buckets differ in a table of any size.
 _BUCKET_ROWS = 32
+_FEWEST_BUCKETS = 1 << 16
 
 
 def compare_by_digest(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> Comparison:
@@ -24,7 +25,8 @@ def compare_by_digest(source: DataFrame, target: DataFrame, keys: Sequence[str])
     columns = source.columns
     require_columns(target, columns, "target")
     source, target = align_types(source, target.select(*columns), columns)
-    bucket = F.pmod(row_fingerprint(source, keys), F.lit(source.count() // _BUCKET_ROWS + 1))
+    buckets = max(source.count() // _BUCKET_ROWS, _FEWEST_BUCKETS)
+    bucket = F.pmod(row_fingerprint(source, keys), F.lit(buckets))
     differing = staged(
         source.union(target)
         .groupBy(bucket.alias("_bucket"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tablesync.functions.literals import constant_array
 from tablesync.operators.grouping import latest_per_key
 from tablesync.operators.skew import HotKeys, find_hot_keys, hot_key_rows
+from tablesync.sources.workspace import staged
 
 # Together with the number of hot keys, this bounds the summaries that are broadcast.
 MAX_CUTS = 20_000
@@ -129,11 +130,12 @@ class KeyOrder:
         """Of a key's rows that tie in the order, keep one that is highest in ``rank``.
 
         No cut can part tied rows, so those of hot keys are thinned out before they are shuffled.
+        What is left of them is stored, as every later scan reads it twice.
         """
         rows = self._hot.route(
             rows,
             ordinary=lambda part: part,
-            crowded=lambda part: latest_per_key(part, [*self._keys, *self._order], [rank]),
+            crowded=lambda part: staged(latest_per_key(part, [*self._keys, *self._order], [rank])),
         )
         rows, slices = self._sliced(rows)
         position = F.struct(*self._order)

@@ -1,7 +1,5 @@
 """Building small tables and comparing results."""
 
-import contextlib
-import io
 import re
 from collections import Counter
 from datetime import datetime, timedelta
@@ -38,9 +36,7 @@ def bag(rows) -> Counter:
 
 
 def plan_of(rows) -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        rows.explain()
-    return printed.getvalue()
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 def duckdb_over(data_dir: Path) -> duckdb.DuckDBPyConnection:

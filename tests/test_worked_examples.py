@@ -178,11 +178,11 @@ def test_kinds_of_change_and_the_detectors_that_see_them(spark):
 
 
 def test_digests_leave_out_most_rows_however_large_the_table(spark):
-    old = spark.range(200_000).selectExpr("id", "0 AS v")
-    new = spark.range(200_000).selectExpr("id", "int(id % 1000 = 0) AS v")
+    old = spark.range(4_000_000).selectExpr("id", "0 AS v")
+    new = spark.range(4_000_000).selectExpr("id", "int(id % 1000 = 0) AS v")
     compared = compare_by_digest(new, old, ["id"]).actions()
     rows, changed = compared.agg(F.count("*"), F.sum("changed")).first()
-    assert changed == 200 and rows < 10_000
+    assert changed == 4000 and rows < 150_000
 
 
 def test_key_audits(spark):
