@@ -21,10 +21,10 @@ from tablesync.conventions import (
 )
 from tablesync.functions.comparable import row_state
 from tablesync.functions.times import instant, open_end
-from tablesync.functions.validity import current_flag, ever_held, is_current, still_open
+from tablesync.functions.validity import current_flag, ever_held, is_current, is_past, still_open
 from tablesync.operators.grouping import any_null, isolate_incomplete_keys
 from tablesync.operators.ordered import KeyOrder, max_after, max_before, next_row, previous_row
-from tablesync.operators.rows import update_rows
+from tablesync.operators.rows import delete_rows, update_rows
 from tablesync.operators.skew import lookup, with_group_aggregates
 
 KEPT_KEY = "kept_sk"
@@ -61,8 +61,8 @@ def integrity_faults(history: DataFrame, keys: Sequence[str]) -> DataFrame:
 def repaired(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every version with its overlap cut off and its flag corrected, or a ``reason`` to drop it.
 
-    Empty intervals are dropped, and so are all but the highest of versions that begin together.
-    Gaps are not filled.
+    Empty and undated intervals are dropped, and so are all but the highest of versions that begin
+    together. Gaps are not filled.
     """
     rows, order = _in_key_order(history.where(ever_held()), keys)
     rows = order.scan(rows, _next=next_row(VALID_FROM))
@@ -73,7 +73,7 @@ def repaired(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     cut = {VALID_TO: next_start, STATUS: F.lit(Status.UPDATED)}
     rows = update_rows(rows, stays & (F.col(VALID_TO) > next_start), cut)
     rows = update_rows(rows, stays, {IS_CURRENT: current_flag(F.col(VALID_TO))})
-    empty = history.where(~ever_held()).withColumn(REASON, F.lit("empty_interval"))
+    empty = delete_rows(history, ever_held()).withColumn(REASON, F.lit("empty_interval"))
     return rows.select(*empty.columns).union(empty)
 
 
@@ -117,14 +117,14 @@ def joined_runs(members: DataFrame) -> DataFrame:
 def rolled_back(history: DataFrame, moment: datetime) -> DataFrame:
     """The history as it stood at ``moment``: later versions go, and later closings are undone."""
     then = instant(moment)
-    begun = history.where(F.col(VALID_FROM) <= then)
+    begun = delete_rows(history, F.col(VALID_FROM) > then)
     return update_rows(begun, F.col(VALID_TO) > then, still_open())
 
 
 def without_departed(history: DataFrame, keys: Sequence[str], limit: datetime) -> DataFrame:
     """The history without the keys that have no current version and ended before ``limit``."""
     rows, group = isolate_incomplete_keys(history, keys, F.col(SURROGATE_KEY))
-    needed = F.bool_or(is_current() | (F.col(VALID_TO) >= instant(limit)))
+    needed = F.bool_or(~(is_past() & (F.col(VALID_TO) < instant(limit))).eqNullSafe(True))
     judged = with_group_aggregates(rows, group, {"_needed": needed})
     return judged.where("_needed").select(*history.columns)
 

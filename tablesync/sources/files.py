@@ -6,6 +6,7 @@ from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablesync.errors import SchemaError
@@ -49,15 +50,29 @@ def read_declared(
     malformed record fails the job too, since a lost row would count as deleted.
     """
     options = {"header": True, "enforceSchema": False, "mode": "FAILFAST"}
-    found = spark.read.load(path, file_format, **options)
-    if schema is None:
-        return found
     rows = spark.read.load(path, file_format, schema, **options)
-    declared, own = ({name.lower() for name in table.columns} for table in (rows, found))
-    # JSON leaves out null fields, so there a column counts as lacking only if another has appeared.
-    if declared - own and (file_format != "json" or own - declared):
-        lacking = sorted(declared - own)
-        raise SchemaError(f"{path} lacks the declared columns {lacking}; it has {found.columns}")
+    if schema is None or not (files := rows.inputFiles()):
+        return rows
+    declared = {name.lower() for name in rows.columns}
+
+    def columns_in(place: str) -> set[str]:
+        found = spark.read.load(place, file_format, mergeSchema=True, **options)
+        return {name.lower() for name in found.columns}
+
+    def require_declared(place: str) -> set[str]:
+        own = columns_in(place)
+        # JSON leaves out null fields, so there a column is lacking only if another has appeared.
+        if declared - own and (file_format != "json" or own - declared):
+            raise SchemaError(f"{place} lacks {sorted(declared - own)}; it has {sorted(own)}")
+        return own
+
+    first = require_declared(unquote(min(files)))
+    if len(files) > 1 and columns_in(path) != first:
+        # The files disagree. Only one in which a column has no value at all can be lacking it.
+        fewest = F.array_min(F.array(*map(F.count, rows.columns))).alias("fewest")
+        doubtful = rows.groupBy("_metadata.file_path").agg(fewest).where(F.col("fewest") == 0)
+        for file in doubtful.collect():
+            require_declared(unquote(file.file_path))
     return rows
 
 

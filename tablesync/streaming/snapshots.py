@@ -10,7 +10,6 @@ snapshot thus meets only the open runs, and late rows recompute only their own k
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 from functools import cached_property
@@ -219,6 +218,8 @@ class HistoryFollower(SnapshotFollower):
 
     def _revise(self, revision: _Revision) -> None:
         draft, delivery, before = revision.draft, revision.delivery, revision.ledger
+        if before.runs is None and ROWS in draft.base.outputs and not draft.base.rows().isEmpty():
+            raise InvalidLoadError("a history that follows a stream has to start empty")
         draft.carry(QUARANTINE).write(QUARANTINE, before.unusable(delivery))
 
         ledger = self._with_stand_ins(before, revision.since).absorb(delivery)

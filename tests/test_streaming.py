@@ -116,6 +116,13 @@ def test_the_history_is_right_whenever_it_is_settled(spark, table, snapshots):
         assert bag(table.latest().output("quarantine")) == bag(archive.unusable())
 
 
+def test_a_stream_does_not_replace_a_history_that_it_did_not_build(spark, table, snapshots):
+    table.replace(frame(spark, OddRegister(1).person_history(), SCHEMAS["person_history"]))
+    snapshots.land([(7, day(0), "Ann", "Lee", None, day(0))])
+    with pytest.raises(StreamingQueryException, match="start empty"):
+        HistoryFollower(table, SNAPSHOTS_BY_NAME).follow(snapshots.stream).awaitTermination()
+
+
 def test_scattered_snapshots_end_as_if_merged_in_order(spark, table, snapshots):
     register = OddRegister(8)
     rows, expected = register.person_snapshots(), register.person_dim()

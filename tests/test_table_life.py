@@ -2,6 +2,7 @@
 
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
 from tablesync import (
@@ -22,7 +23,7 @@ from tablesync.plans import maintenance
 from tablesync.plans.backfills import absorb_snapshots, backfill
 from tablesync.sources.files import read_declared
 from tests.odd_register import OddRegister
-from tests.support import bag, day, frame
+from tests.support import arrow_table, bag, day, frame
 
 FEED = SnapshotFeed(["name"], ["v"], "sk")
 
@@ -58,6 +59,15 @@ def test_appended_versions_get_the_table_s_defaults_and_survive_a_backfill(spark
     )
 
 
+def test_upkeep_loses_no_version_for_lacking_its_dates(spark, table):
+    history = load_at(table, 0, source(spark, ann=1)).rows()
+    undated = frame(spark, [(9, "bob", *[None] * 5)], history.schema.toNullable().toDDL())
+    maintenance.append_rows(table, [undated])
+    assert maintenance.roll_back_history(table, day(1)).rows().count() == 2
+    assert maintenance.purge_history(table, ["name"], day(1)).rows().count() == 2
+    assert maintenance.repair_history(table, ["name"]).output("quarantine").first().sk == 9
+
+
 def test_declared_defaults_outlast_loads(spark, table):
     rows, load = source(spark, ann=1), SharedKeyHistoryLoad(["sk"], as_of=day(1))
     table.create(load.empty_target(rows).schema, {"v": "6 * 7"})
@@ -108,6 +118,17 @@ def test_files_with_a_renamed_column_are_refused(spark, tmp_path, file_format):
         read_declared(spark, folder, "sk long, name string, amount long", file_format)
 
 
+def test_one_file_among_several_may_add_a_column_but_not_rename_one(spark, tmp_path):
+    def land(name, columns):
+        pq.write_table(arrow_table([(1,) * len(columns.split(","))], columns), tmp_path / name)
+        return read_declared(spark, str(tmp_path), "k int, v int")
+
+    land("a.parquet", "k int, v int")
+    assert land("b.parquet", "k int, v int, added int").count() == 2
+    with pytest.raises(SchemaError, match="c.parquet lacks"):
+        land("c.parquet", "k int, renamed int")
+
+
 def test_a_source_without_a_declared_column_publishes_no_load(spark, table, tmp_path):
     register, data_dir = OddRegister(1).write(tmp_path), tmp_path / "renamed"
     for name, email in (("person_source", "email"), ("person_mirror", "email_address")):
