@@ -23,7 +23,8 @@ class MergeTable:
         """Merge the non-empty words between the offsets. Returns their ids and the new offsets.
 
         In each round every word merges its lowest-ranked pair wherever it has it. Only the pairs
-        beside a merge are searched again, and words that are done leave the arrays.
+        beside a merge are searched again, and words that are done leave the arrays. A word needs
+        a round for each different merge in it, so thousands of letters without a break are slow.
         """
         result = np.full(len(symbols), -1, np.int32)
         symbols, origin = symbols.astype(np.int32), np.arange(len(symbols), dtype=np.int32)
