@@ -32,7 +32,9 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
 
 def one_row_for_each(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """One row of ``docs``, with all its columns, for each ``doc_key`` in ``chosen``."""
-    keyed = docs.select(document_key(), F.struct("*").alias("doc")).dropDuplicates(["doc_key"])
+    # Given the very same type as the other side's key, merging repeats shares the join's shuffle.
+    key = document_key().cast(chosen.schema["doc_key"].dataType).alias("doc_key")
+    keyed = docs.select(key, F.struct("*").alias("doc")).dropDuplicates(["doc_key"])
     return keyed.join(chosen.select("doc_key"), "doc_key", "left_semi").select("doc.*")
 
 

@@ -5,10 +5,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tablesync.llm.documents import document_key, one_row_for_each
 from tablesync.llm.exact import Directory, drop_exact_duplicates, find_exact_duplicates
 from tablesync.llm.expressions import lower_ascii
+from tablesync.sources.workspace import staged
 from tests.llm.corpora import ODD_TEXTS, documents, folded, prose, with_ids
-from tests.support import bag
+from tests.support import bag, plan_of
 
 
 def test_only_overfull_buckets_split_when_the_directory_doubles():
@@ -50,5 +52,12 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     assert bag(kept.select("doc_id")) == bag([(1,), (None,), (3,), (4,), (5,), (6,)])
 
 
+def test_dropping_shuffles_the_documents_once(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    docs = documents(spark, ["a", "b"])
+    kept = one_row_for_each(docs, staged(docs.select(document_key())))
+    assert plan_of(kept).count("Exchange hashpartitioning") == 2
+
+
 def test_case_can_count(spark):
     assert drop_exact_duplicates(documents(spark, ["a", "A", "a"]), ignore_case=False).count() == 2
