@@ -34,8 +34,9 @@ _TASK_BYTES = 4 << 20
 
 
 def on_all_cores(docs: DataFrame) -> DataFrame:
-    """Spread a corpus that is too small for its scan to occupy every core."""
-    return spread_if_small(docs, _TASK_BYTES)
+    """Spread a corpus whose files are too few and too small for its scan to occupy every core."""
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    return spread_if_small(docs, _TASK_BYTES) if len(docs.inputFiles()) < cores else docs
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
