@@ -60,7 +60,7 @@ def read_declared(
         return {name.lower() for name in found.columns}
 
     def require_declared(place: str) -> set[str]:
-        own = columns_in(place)
+        own = _footer_columns(spark, place) if file_format == "parquet" else columns_in(place)
         # JSON leaves out null fields, so there a column is lacking only if another has appeared.
         if declared - own and (file_format != "json" or own - declared):
             raise SchemaError(f"{place} lacks {sorted(declared - own)}; it has {sorted(own)}")
@@ -97,3 +97,11 @@ def write_split(rows: DataFrame, parent: str, column: str) -> SplitFiles:
         if name.startswith(prefix)
     }
     return SplitFiles(spark.read.schema(rows.schema).parquet(folder), parts)
+
+
+def _footer_columns(spark: SparkSession, file: str) -> set[str]:
+    """One Parquet file's column names in lower case, without the job that inferring them takes."""
+    apache, settings = spark._jvm.org.apache, spark._jsparkSession.sessionState().newHadoopConf()
+    reader = apache.parquet.hadoop.ParquetFileReader
+    footer = reader.readFooter(settings, apache.hadoop.fs.Path(file))
+    return {field.getName().lower() for field in footer.getFileMetaData().getSchema().getFields()}
