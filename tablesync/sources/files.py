@@ -63,19 +63,25 @@ def read_declared(
         own = _footer_columns(spark, place) if file_format == "parquet" else columns_in(place)
         # JSON leaves out null fields, so there a column is lacking only if another has appeared.
         if declared - own and (file_format != "json" or own - declared):
-            raise SchemaError(f"{place} lacks {sorted(declared - own)}; it has {sorted(own)}")
+            raise _lacking(place, declared, own)
         return own
 
     first = require_declared(unquote(min(files)))
     if len(files) > 1 and columns_in(path) != first:
-        # The files disagree. Only one in which a column has no value at all can be lacking it.
-        fewest = F.array_min(F.array(*map(F.count, rows.columns))).alias("fewest")
-        doubtful = rows.groupBy("_metadata.file_path").agg(fewest).where(F.col("fewest") == 0)
-        for file in doubtful.collect():
-            require_declared(unquote(file.file_path))
+        for file in _doubtful_files(rows):
+            require_declared(file)
     return rows
 
 
+def require_stored_columns(rows: DataFrame) -> None:
+    """Refuse rows that come straight from a ``.parquet`` file that lacks any of their columns."""
+    declared = {name.lower() for name in rows.columns}
+    for file in _doubtful_files(rows):
+        own = _footer_columns(rows.sparkSession, file) if file.endswith(".parquet") else declared
+        if declared - own:
+            raise _lacking(file, declared, own)
+
+
 def write_files(rows: DataFrame, parent: str) -> Files:
     """Write ``rows`` to a new folder inside ``parent``."""
     folder = f"{parent}/{uuid4().hex}"
@@ -99,6 +105,17 @@ def write_split(rows: DataFrame, parent: str, column: str) -> SplitFiles:
     return SplitFiles(spark.read.schema(rows.schema).parquet(folder), parts)
 
 
+def _lacking(place: str, declared: set[str], own: set[str]) -> SchemaError:
+    return SchemaError(f"{place} lacks {sorted(declared - own)}; it has {sorted(own)}")
+
+
+def _doubtful_files(rows: DataFrame) -> list[str]:
+    """The files in which some column has no value at all. No other file can be lacking one."""
+    fewest = F.array_min(F.array(*map(F.count, rows.columns))).alias("fewest")
+    by_file = rows.withColumn("_file", F.input_file_name()).groupBy("_file").agg(fewest)
+    return [unquote(file) for file, _ in by_file.where(F.col("fewest") == 0).collect()]
+
+
 def _footer_columns(spark: SparkSession, file: str) -> set[str]:
     """One Parquet file's column names in lower case, without the job that inferring them takes."""
     apache, settings = spark._jvm.org.apache, spark._jsparkSession.sessionState().newHadoopConf()

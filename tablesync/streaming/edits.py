@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tablesync.functions.times import start_of_hour
 from tablesync.operators.edits import EditFeed, last_edits
-from tablesync.sources.files import Files
+from tablesync.sources.files import Files, require_stored_columns
 from tablesync.sources.table import ROWS, Draft, Table, Version
 from tablesync.sources.workspace import staged
 from tablesync.streaming.batches import publish_batches, state_on_disk
@@ -28,12 +28,14 @@ def follow_edits(
 
     Every batch publishes the copy as the table's content. It rewrites only the files that hold an
     edited key, and the copy is not shuffled as long as Spark can broadcast a batch's keys. Deletes
-    are remembered apart, so that an older edit that arrives later cannot bring a row back.
+    are remembered apart, so that an older edit that arrives later cannot bring a row back. A
+    Parquet file that lacks one of the feed's columns stops the stream until the file is replaced.
     """
     keys, data = list(feed.keys), [*feed.keys, *feed.values]
     stored_feed = replace(feed, time=LAST_EDITED_AT, edit_id=LAST_EDIT_ID)
 
     def write(draft: Draft, batch: DataFrame) -> None:
+        require_stored_columns(batch)
         net = staged(last_edits(batch, feed).toDF(*stored_feed.columns))
         edited, touched = net.select(*keys), ()
         for name, before in ((LIVE, ROWS), (TOMBSTONES, TOMBSTONES)):

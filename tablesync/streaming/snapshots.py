@@ -31,7 +31,7 @@ from tablesync.operators.merge import MergeLoad
 from tablesync.operators.rows import with_defaults
 from tablesync.operators.timeline import FOLLOWED, FOLLOWS, START, STOP, along, is_lasting
 from tablesync.plans.backfills import record_snapshots, snapshots_in
-from tablesync.sources.files import Files, SplitFiles
+from tablesync.sources.files import Files, SplitFiles, require_stored_columns
 from tablesync.sources.literal import literal_rows
 from tablesync.sources.table import CLOSED_ROWS, QUARANTINE, ROWS, Draft, Table, Version
 from tablesync.sources.workspace import staged
@@ -130,7 +130,10 @@ class SnapshotFollower(ABC):
     feed: SnapshotFeed
 
     def follow(self, snapshots: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start the stream, or restart it where it stopped."""
+        """Start the stream, or restart it where it stopped.
+
+        A Parquet file that lacks one of the feed's columns stops it until the file is replaced.
+        """
         return publish_batches(snapshots.select(*self.feed.columns), self.table, self._land, every)
 
     def settle(self) -> Version:
@@ -142,6 +145,7 @@ class SnapshotFollower(ABC):
         return draft.commit()
 
     def _land(self, draft: Draft, batch: DataFrame) -> None:
+        require_stored_columns(batch)
         base, taken = draft.base, F.col(SNAPSHOT_AT)
         waited = draft.properties.pop(WAITING_SNAPSHOT, None)
         waited = waited and datetime.fromisoformat(waited)

@@ -2,12 +2,14 @@
 
 import random
 import shutil
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tablesync import Archive, MergeLoad, Table
+from tablesync.errors import NotPublishedError
 from tablesync.operators.ledger import history_from_snapshots
 from tablesync.people.tables import EDITS, SCHEMAS, SNAPSHOTS_BY_KEY, SNAPSHOTS_BY_NAME
 from tablesync.sources.files import Files
@@ -71,6 +73,27 @@ def test_a_snapshot_that_is_still_landing_deletes_nothing(table, snapshots):
     assert land(3, 1) == {1: "I", 2: "I", 3: "I"}
 
 
+@pytest.mark.parametrize("source", ["person_snapshots", "person_edits"])
+def test_a_file_with_a_renamed_column_waits_to_be_replaced(spark, tmp_path, table, source):
+    if source == "person_edits":
+        rows, follow = [edit(7, "INSERT", 1, 0)], partial(follow_edits, table=table, feed=EDITS)
+    else:
+        rows = [(1, day(0), "Ann", "Lee", "7@x.test", day(0)), (None, day(0), *[None] * 4)]
+        follow = MirrorFollower(table, SNAPSHOTS_BY_KEY).follow
+    inbox, columns = tmp_path / "the inbox", SCHEMAS[source]
+    stream = Inbox(spark, inbox, columns).stream
+
+    pq.write_table(arrow_table(rows, columns.replace("email_address", "mail")), inbox / "0.parquet")
+    with pytest.raises(StreamingQueryException, match=r"lacks \['email_address'\]"):
+        follow(stream).awaitTermination()
+    with pytest.raises(NotPublishedError):
+        table.read()
+
+    pq.write_table(arrow_table(rows, columns), inbox / "0.parquet")
+    follow(stream).awaitTermination()
+    assert bag(table.read().select("sk", "email_address")) == bag([(1, "7@x.test")])
+
+
 def test_a_running_stream_publishes_the_newest_snapshot_on_its_marker(spark, table, snapshots):
     query = MirrorFollower(table, SNAPSHOTS_BY_KEY).follow(snapshots.stream, "100 milliseconds")
     try:
