@@ -30,11 +30,21 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     return widened if others.columns == rows.columns else others.select("*", fields)
 
 
+def last_document() -> Column:
+    """Of a group's structs ``doc``, the last by ``doc_key``, then by its other fields as JSON.
+
+    So the choice does not depend on the order of rows, and a task that is run again repeats it.
+    """
+    doc = F.col("doc")
+    order = F.struct(doc["doc_id"], F.xxhash64(doc["text"]), F.to_json(doc.dropFields("text")))
+    return F.max_by(doc, order).alias("doc")
+
+
 def one_row_for_each(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """One row of ``docs``, with all its columns, for each ``doc_key`` in ``chosen``."""
+    """The ``last_document`` of ``docs``, with all columns, for each ``doc_key`` in ``chosen``."""
     # Given the very same type as the other side's key, merging repeats shares the join's shuffle.
     key = document_key().cast(chosen.schema["doc_key"].dataType).alias("doc_key")
-    keyed = docs.select(key, F.struct("*").alias("doc")).dropDuplicates(["doc_key"])
+    keyed = docs.select(key, F.struct("*").alias("doc")).groupBy("doc_key").agg(last_document())
     return keyed.join(chosen.select("doc_key"), "doc_key", "left_semi").select("doc.*")
 
 

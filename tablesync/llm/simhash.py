@@ -83,7 +83,10 @@ def find_near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 2
 ) -> DataFrame:
-    """The one row that stays of each group of near duplicates, with all its columns."""
+    """The one row that stays of each group of near duplicates, with all its columns.
+
+    Of rows that repeat both id and text, the one whose other columns come last as JSON stays.
+    """
     verdicts = find_near_duplicates(docs, shingle_words, max_distance)
     return one_row_for_each(docs, verdicts.where("kept"))
 
