@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from tablesync.functions.literals import constant_array
-from tablesync.llm.documents import document_key, one_row_for_each, text_or_empty
+from tablesync.llm.documents import document_key, last_document
 from tablesync.llm.expressions import let, lower_ascii, record
 from tablesync.operators.skew import HotKeys, heaviest_keys, lookup
 from tablesync.sources.workspace import staged
@@ -72,12 +72,8 @@ def find_exact_duplicates(
     each count, and share one verdict; other ties on the id go by a hash of the text as written.
     Other columns are ignored.
     """
-    text = lower_ascii(text_or_empty()) if ignore_case else text_or_empty()
-    mask = -1 << (64 - hash_bits)
-    keyed = let(text, lambda it: record(key=F.xxhash64(it).bitwiseAND(mask), text=it))
-    records = docs.select(document_key(), F.inline(F.array(keyed)))
-    size = F.octet_length("text").cast("long") + _ROW_BYTES
-    keys = staged(records.select("doc_key", "key", size.alias("bytes")))
+    records = docs.select(document_key(), _key_and_text(ignore_case, hash_bits))
+    keys = staged(records.select("doc_key", "key", _record_bytes().alias("bytes")))
 
     directory, heavy = _plan_buckets(keys, bucket_bytes)
     index = staged(_bucket_entries(records, directory, heavy))
@@ -91,9 +87,42 @@ def find_exact_duplicates(
     )
 
 
-def drop_exact_duplicates(docs: DataFrame, ignore_case: bool = True) -> DataFrame:
-    """The one row that stays of each group of equal texts, with all its columns."""
-    return one_row_for_each(docs, find_exact_duplicates(docs, ignore_case).where("kept"))
+def drop_exact_duplicates(
+    docs: DataFrame, ignore_case: bool = True, bucket_bytes: int | None = None, hash_bits: int = 64
+) -> DataFrame:
+    """The one row of each group that ``find_exact_duplicates`` keeps, with all its columns.
+
+    Here the buckets hold whole rows, so the documents move once and are joined to nothing. The
+    result has a partition for each bucket. Of rows that repeat both id and text, the one whose
+    other columns come last as JSON stays.
+    """
+    records = docs.select(F.struct("*").alias("doc"), _key_and_text(ignore_case, hash_bits))
+    # An owner holds each text twice: as written and as compared.
+    keys = staged(records.select("key", (2 * _record_bytes()).alias("bytes")))
+    directory, heavy = _plan_buckets(keys, bucket_bytes)
+
+    def keepers(rows: DataFrame, *group: str) -> DataFrame:
+        text = _as_compared(F.col("doc.text"), ignore_case).alias("text")
+        return rows.groupBy(*group, "key", text).agg(last_document()).drop("text")
+
+    sent = heavy.route(records.drop("text"), lambda rows: rows, keepers)
+    return keepers(_at_owners(sent, directory), "bucket").select("doc.*")
+
+
+def _as_compared(text: Column, ignore_case: bool) -> Column:
+    filled = F.coalesce(text, F.lit(""))
+    return lower_ascii(filled) if ignore_case else filled
+
+
+def _key_and_text(ignore_case: bool, hash_bits: int) -> Column:
+    """The columns ``key`` and ``text``: the hash of the text as compared, and that text."""
+    text, mask = _as_compared(F.col("text"), ignore_case), -1 << (64 - hash_bits)
+    keyed = let(text, lambda it: record(key=F.xxhash64(it).bitwiseAND(mask), text=it))
+    return F.inline(F.array(keyed))
+
+
+def _record_bytes() -> Column:
+    return F.octet_length("text").cast("long") + _ROW_BYTES
 
 
 def _prefix(key: Column, bits: int) -> Column:
@@ -117,6 +146,12 @@ def _plan_buckets(keys: DataFrame, capacity: int | None) -> tuple[Directory, Hot
     return Directory.grown_for(loads, capacity), heavy
 
 
+def _at_owners(rows: DataFrame, directory: Directory) -> DataFrame:
+    """The rows with their ``bucket``, in one partition for each bucket."""
+    bucketed = rows.withColumn("bucket", directory.bucket_of(F.col("key")))
+    return bucketed.repartitionById(directory.buckets[-1] + 1, "bucket")
+
+
 def _bucket_entries(records: DataFrame, directory: Directory, heavy: HotKeys) -> DataFrame:
     """One entry for each distinct text, in one partition for each bucket, sorted by hash.
 
@@ -131,8 +166,7 @@ def _bucket_entries(records: DataFrame, directory: Directory, heavy: HotKeys) ->
     )
     chained = F.count("*").over(Window.partitionBy("bucket", "key")) > 1
     return (
-        sent.withColumn("bucket", directory.bucket_of(F.col("key")))
-        .repartitionById(directory.buckets[-1] + 1, "bucket")
+        _at_owners(sent, directory)
         .groupBy("bucket", "key", "text")
         .agg(*totals)
         .withColumns({"text_sha256": F.sha2("text", 256), "chained": chained})

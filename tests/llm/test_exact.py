@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tablesync.llm.documents import document_key, one_row_for_each
 from tablesync.llm.exact import Directory, drop_exact_duplicates, find_exact_duplicates
 from tablesync.llm.expressions import lower_ascii
+from tablesync.llm.simhash import drop_near_duplicates
 from tablesync.sources.workspace import staged
 from tests.llm.corpora import ODD_TEXTS, documents, folded, prose, with_ids
 from tests.support import bag, plan_of
@@ -40,8 +41,10 @@ def test_groups_are_exact_despite_splits_heavy_copies_and_collisions(spark, opti
         for text, ids in groups.items()
         for number in ids
     ]
-    found = find_exact_duplicates(documents(spark, texts), **options)
-    assert bag(found.drop("doc_key")) == bag(expected)
+    docs = documents(spark, texts)
+    assert bag(find_exact_duplicates(docs, **options).drop("doc_key")) == bag(expected)
+    staying = [(ids[-1], texts[ids[-1]]) for ids in groups.values()]
+    assert bag(drop_exact_duplicates(docs, **options)) == bag(staying)
 
 
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
@@ -59,5 +62,19 @@ def test_dropping_shuffles_the_documents_once(spark, configure):
     assert plan_of(kept).count("Exchange hashpartitioning") == 2
 
 
+def test_the_owners_drop_copies_without_a_join(spark):
+    plan = plan_of(drop_exact_duplicates(staged(documents(spark, ["a", "A", "b"]))))
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
+@pytest.mark.parametrize("drop", [drop_exact_duplicates, drop_near_duplicates])
+def test_the_order_of_rows_does_not_decide_which_repeat_stays(spark, drop):
+    rows = [(1, "same", source, {"seen": 1}) for source in ("b", "c", "a")]
+    columns = "doc_id long, text string, source string, tags map<string, int>"
+    for order in (rows, rows[::-1]):
+        kept = drop(spark.createDataFrame(order, columns).coalesce(1))
+        assert [row.source for row in kept.collect()] == ["c"]
+
+
 def test_case_can_count(spark):
     assert drop_exact_duplicates(documents(spark, ["a", "A", "a"]), ignore_case=False).count() == 2
