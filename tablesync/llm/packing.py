@@ -2,6 +2,7 @@
 
 A document is cut only where it is longer than a sequence. The pieces are dealt by hash into groups
 of a few thousand, which is the only shuffle, and each group is packed by multiway differencing.
+On that way an id takes only as many bytes as the vocabulary needs.
 """
 
 from collections.abc import Iterator
@@ -11,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablesync.llm.batches import cut_bytes, in_slices, offsets_of, row_offsets
+from tablesync.llm.batches import cut_bytes, flat_bytes, in_slices, offsets_of, row_offsets
 from tablesync.llm.bpe import ENCODING_BYTES
 from tablesync.llm.differencing import fit
 from tablesync.llm.documents import text_or_empty, told_apart
@@ -39,16 +40,19 @@ def pack_documents(
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
+    if not 0 <= end_id < 1 << 32:
+        raise ValueError("the end id must be an unsigned 32-bit number")
+    id_type = np.min_scalar_type(max(vocabulary.largest_id, end_id)).newbyteorder("<")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             owners = batch.drop_columns("text")
             for texts in in_slices([batch["text"]], ENCODING_BYTES):
-                yield _pieces(owners, vocabulary.encode(texts), end_id, capacity)
+                yield _pieces(owners, vocabulary.encode(texts), end_id, capacity, id_type)
                 owners = owners[len(texts) :]
 
     def place(group: pa.Table) -> pa.Table:
-        return _placed(group, capacity)
+        return _with_wide_ids(_placed(group, capacity), id_type)
 
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     # A token takes a byte of text or more, so this bounds the pieces before anything is encoded.
@@ -76,10 +80,10 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) ->
 
 
 def _pieces(
-    owners: pa.RecordBatch, id_lists: pa.Array, end_id: int, capacity: int
+    owners: pa.RecordBatch, id_lists: pa.Array, end_id: int, capacity: int, id_type: np.dtype
 ) -> pa.RecordBatch:
     offsets = row_offsets(id_lists)
-    ids = np.insert(id_lists.flatten().to_numpy(), offsets[1:], end_id).astype("<i4", copy=False)
+    ids = np.insert(id_lists.flatten().to_numpy().astype(id_type), offsets[1:], end_id)
     doc_tokens = np.diff(offsets) + 1
     counts = -(-doc_tokens // capacity)
     doc = np.arange(len(counts)).repeat(counts)
@@ -109,3 +113,9 @@ def _placed(group: pa.Table, capacity: int) -> pa.Table:
         sequence_id[members], offset[members] = number, offsets_of(lengths[members])[:-1]
     placed = group.drop_columns("group").append_column("sequence_id", [sequence_id])
     return placed.append_column("offset", [offset])
+
+
+def _with_wide_ids(pieces: pa.Table, id_type: np.dtype) -> pa.Table:
+    ids = flat_bytes(pieces["ids"].combine_chunks()).view(id_type).astype("<u4")
+    wide = cut_bytes(ids, offsets_of(pieces["length"].to_numpy())).cast(pa.binary())
+    return pieces.set_column(pieces.column_names.index("ids"), "ids", wide)

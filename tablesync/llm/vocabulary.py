@@ -74,7 +74,8 @@ class Vocabulary:
 
         spelled = {at: _bytes_of(token.replace(ending or " ", " ")) for token, at in ids.items()}
         spelled |= {at: token.encode() for token, at in self._specials.items()}
-        self._spellings = pa.array([spelled.get(at, b"") for at in range(max(spelled) + 2)])
+        self.largest_id = max(spelled)
+        self._spellings = pa.array([spelled.get(at, b"") for at in range(self.largest_id + 2)])
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, none of which may be null."""

@@ -3,6 +3,7 @@ from collections import defaultdict
 from itertools import accumulate
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -85,3 +86,11 @@ def test_the_result_takes_one_shuffle_and_ignores_the_partitioning(spark, word_v
     )
     assert plan_of(first).count("Exchange hashpartitioning") == 1
     assert bag(first) == bag(second)
+
+
+@pytest.mark.parametrize("end_id", [65_535, 65_536, (1 << 32) - 1])
+def test_an_end_id_beyond_the_vocabulary_keeps_its_value(spark, byte_vocabulary, end_id):
+    text = f"{prose(1)}<|endoftext|>"
+    (piece,) = pack_documents(documents(spark, [text]), byte_vocabulary, end_id).collect()
+    ids = library_tokenizer(queries.ENCODING_VOCABULARY).encode(text).ids
+    assert np.frombuffer(piece.ids, "<u4").tolist() == [*ids, end_id]
