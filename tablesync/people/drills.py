@@ -3,6 +3,7 @@
 Each works on new shallow copies in the shared folder, so it is safe to run beside production.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 from functools import reduce
 
@@ -11,25 +12,20 @@ from pyspark.sql import functions as F
 
 from tablesync.conventions import ACTION, STATUS, Action
 from tablesync.operators.dimension import DimensionLoad
-from tablesync.operators.edits import edited_rows
 from tablesync.operators.history import HistoryLoad
 from tablesync.people import tables
 from tablesync.people.merges import mirror_load
-from tablesync.people.tables import ATTRIBUTES, EDITS, NAME, SOURCE_TAKEN_AT, TARGET_COLUMNS
+from tablesync.people.tables import ATTRIBUTES, NAME, SOURCE_TAKEN_AT, TARGET_COLUMNS
 from tablesync.plans.loads import create_target, run_load, run_loads, stage_load
 from tablesync.sources.table import CHANGES
 
 
-def three_load_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A mirror's life from nothing: a first load, an idle repeat, and a load after the edits."""
-    source = tables.read(spark, data_dir, "person_source")
-    edits = tables.read(spark, data_dir, "person_edits")
-    edited = tables.target(spark).replace(edited_rows(source, edits, EDITS)).rows()
-
+def loads_from_nothing(snapshots: Sequence[DataFrame]) -> DataFrame:
+    """A new mirror after loading the snapshots in turn, with the load that last wrote each row."""
     # The load's number is copied with every row that is written, but is no change in itself.
-    table, load = tables.target(spark), mirror_load(compare=ATTRIBUTES)
-    create_target(table, source.withColumn("last_load", F.lit(0)), load)
-    for number, snapshot in enumerate([source, source, edited], start=1):
+    table, load = tables.target(snapshots[0].sparkSession), mirror_load(compare=ATTRIBUTES)
+    create_target(table, snapshots[0].withColumn("last_load", F.lit(0)), load)
+    for number, snapshot in enumerate(snapshots, start=1):
         run_load(table, snapshot.withColumn("last_load", F.lit(number)), load, f"load-{number}")
     return table.read().select(*TARGET_COLUMNS, "last_load")
 

@@ -1,21 +1,10 @@
 """The results of ``drills``, stated for DuckDB."""
 
-from tablesync.people.common_sql import ANY_DIFFERENCE, LAST_EDITS, SAME_NAME
+from tablesync.people.common_sql import ANY_DIFFERENCE, SAME_NAME
 from tablesync.people.dimensions_sql import XREF_NULL_SAFE_HARD, counted_source
 from tablesync.people.histories_sql import SCD2_NULL_SAFE
 from tablesync.people.merges_sql import MERGE_NULL_SAFE_HARD, MERGE_NULL_SAFE_SOFT
 
-THREE_LOAD_RUN = f"""
-WITH s AS (
-    SELECT * FROM person_source ANTI JOIN person_edits USING (sk)
-    UNION ALL
-    SELECT sk, first_name, last_name, email_address FROM {LAST_EDITS} WHERE edit_action <> 'DELETE'
-)
-SELECT s.*, if(t.sk IS NOT NULL AND {ANY_DIFFERENCE}, 'U', 'I') AS status,
-       if(t.sk IS NULL OR {ANY_DIFFERENCE}, 3, 1) AS last_load
-FROM s LEFT JOIN person_source t ON s.sk = t.sk
-"""
-
 LOAD_RESTART = f"""
 SELECT unnest(['before', 'stopped']) AS stage, status, count(*) AS row_count
 FROM person_mirror GROUP BY status
