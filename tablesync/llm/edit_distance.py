@@ -9,6 +9,9 @@ from tablesync.llm.expressions import let, record
 
 MAX_EDITS = 30
 
+_LONG_CORE_CHARS = 8192
+_NARROW_BAND_EDITS = 2
+
 
 def common_prefix_length(left: Column, right: Column) -> Column:
     """The number of leading characters that two strings share, by binary search."""
@@ -29,24 +32,44 @@ def within_edits(left: Column, right: Column, max_edits: int) -> Column:
 
     The shared start and end are cut off first, as they cannot change the distance.
     """
-
-    def reversed_rests(pair: Column) -> Column:
-        return let(
-            common_prefix_length(pair[0], pair[1]),
-            lambda shared: F.transform(pair, lambda text: F.reverse(F.substr(text, shared + 1))),
-        )
-
-    cores = let(let(F.array(left, right), reversed_rests), reversed_rests)
-    spelled = F.transform(cores, lambda core: characters(core))
+    spelled = F.transform(_cores(left, right), lambda core: characters(core))
     close = let(spelled, lambda pair: _banded_distance(pair[0], pair[1], max_edits) <= max_edits)
     return F.when(F.abs(F.length(left) - F.length(right)) <= max_edits, close).otherwise(False)
 
 
+def within_any_edits(left: Column, right: Column, edits: Column) -> Column:
+    """Like ``within_edits``, for a limit that differs by row and whose band need not fit a word.
+
+    Spark's own banded distance takes quadratic time, so very long strings try a narrow band first.
+    """
+
+    def close(pair: Column) -> Column:
+        worth_trying = (F.length(pair[0]) > _LONG_CORE_CHARS) & (edits >= _NARROW_BAND_EDITS)
+        in_narrow_band = worth_trying & within_edits(pair[0], pair[1], _NARROW_BAND_EDITS)
+        return in_narrow_band | (F.call_function("levenshtein", pair[0], pair[1], edits) >= 0)
+
+    return F.when(F.abs(F.length(left) - F.length(right)) > edits, False).otherwise(
+        let(_cores(left, right), close)
+    )
+
+
 def characters(text: Column) -> Column:
     """The code points of a text, each as a string."""
     return F.when(text == "", F.array().cast("array<string>")).otherwise(F.split(text, ""))
 
 
+def _cores(left: Column, right: Column) -> Column:
+    """Both strings without the start and the end that they share."""
+
+    def reversed_rests(pair: Column) -> Column:
+        return let(
+            common_prefix_length(pair[0], pair[1]),
+            lambda shared: F.transform(pair, lambda text: F.reverse(F.substr(text, shared + 1))),
+        )
+
+    return let(let(F.array(left, right), reversed_rests), reversed_rests)
+
+
 def _banded_distance(rows: Column, columns: Column, max_edits: int) -> Column:
     """The edit distance of two arrays if it is within the limit, else some larger number.
 

@@ -8,7 +8,8 @@ strings that are close to a neighbour in sorted order stop searching; the bucket
 again on what its strings do not share; and whatever is still crowded is compared in tiles.
 """
 
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ _REPARTITIONS = 2
 _TILE_CROWDS = 8
 _NEIGHBOURHOODS = (1, 8, 64)
 
+PairTest = Callable[[Column, Column], Column]
+
 
 def segments(text: Column, max_edits: int) -> Column:
     """The substrings under which a text is indexed or probes: ``bucket, indexed, start, width``.
@@ -63,6 +66,7 @@ def near_repeats(strings: DataFrame, max_edits: int, crowd: int = 512) -> DataFr
     strings = staged(strings.select(card.alias("card"), "text"))
     texts = strings.select("card.id", "text")
     members = strings.withColumns({"scope": F.lit(0).cast("long"), "searching": F.lit(True)})
+    close = partial(within_edits, max_edits=max_edits)
 
     meeting, found = [], []
     for depth in range(_REPARTITIONS + 1):
@@ -74,15 +78,26 @@ def near_repeats(strings: DataFrame, max_edits: int, crowd: int = 512) -> DataFr
         members = _remainders(entries.where(is_crowded), members)
         if depth == 0:
             crowding = texts.join(members.select("card.id"), "id", "left_semi")
-            found.append(staged(_close_to_neighbours(crowding, max_edits)))
+            found.append(staged(close_to_neighbours(crowding, close)))
             members = _stop_searching(members, found[0])
 
     entries = reduce(DataFrame.unionByName, meeting)
-    candidates = staged(_candidates(entries, max_edits, _TILE_CROWDS * crowd))
+    plausible = partial(_sketches_agree, max_edits=max_edits)
+    found.append(close_in_buckets(entries, texts, plausible, close, crowd))
+    return reduce(DataFrame.unionByName, found).distinct()
+
+
+def close_in_buckets(
+    entries: DataFrame, texts: DataFrame, plausible: PairTest, close: PairTest, crowd: int
+) -> DataFrame:
+    """The ids of the searching strings that are ``close`` to an earlier one in a bucket of theirs.
+
+    Texts are fetched only for pairs whose cards are ``plausible``.
+    """
+    candidates = staged(_candidates(entries, plausible, _TILE_CROWDS * crowd))
     pairs = lookup(candidates, texts.toDF("earlier", "earlier_text"), ["earlier"], "inner")
     pairs = pairs.repartition(shuffle_tasks(pairs), "id").join(texts, "id")
-    found.append(_verified(pairs, max_edits))
-    return reduce(DataFrame.unionByName, found).distinct()
+    return _verified(pairs, close)
 
 
 def _width(length: Column, max_edits: int) -> Column:
@@ -112,6 +127,12 @@ def _sketch(text: Column) -> Column:
     )
 
 
+def _sketches_agree(left: Column, right: Column, max_edits: int) -> Column:
+    low, high = (left["sketch"][at].bitwiseXOR(right["sketch"][at]) for at in ("low", "high"))
+    few_flips = F.bit_count(low) + F.bit_count(high) <= 4 * max_edits
+    return few_flips & (F.abs(left["length"] - right["length"]) <= max_edits)
+
+
 def _shared_entries(members: DataFrame, max_edits: int) -> DataFrame:
     """The entries of all buckets that can give a pair, with their ``size`` and ``seekers``."""
     entries = staged(
@@ -160,7 +181,7 @@ def _remainders(entries: DataFrame, members: DataFrame) -> DataFrame:
     return lookup(parts, staged(ends), ["scope"]).select("scope", "card", "searching", text)
 
 
-def _close_to_neighbours(texts: DataFrame, max_edits: int) -> DataFrame:
+def close_to_neighbours(texts: DataFrame, close: PairTest) -> DataFrame:
     """The ids of the strings that are close to the earliest one around them in sorted order."""
     order = F.length("text"), F.col("text")
     ranged = texts.repartitionByRange(shuffle_tasks(texts), *order)
@@ -173,7 +194,7 @@ def _close_to_neighbours(texts: DataFrame, max_edits: int) -> DataFrame:
         .select("id", "text", F.array_distinct(F.array(*earliest)).alias("earliest"))
         .select("id", "text", F.inline("earliest"))
     )
-    return _verified(pairs.where(F.col("earlier") < F.col("id")), max_edits)
+    return _verified(pairs.where(F.col("earlier") < F.col("id")), close)
 
 
 def _stop_searching(members: DataFrame, found: DataFrame) -> DataFrame:
@@ -181,8 +202,8 @@ def _stop_searching(members: DataFrame, found: DataFrame) -> DataFrame:
     return staged(marked.withColumn("searching", F.col("id").isNull()).drop("id"))
 
 
-def _candidates(entries: DataFrame, max_edits: int, tile_rows: int) -> DataFrame:
-    """Pairs ``(id, earlier)`` that share a bucket and pass the length and sketch filters."""
+def _candidates(entries: DataFrame, plausible: PairTest, tile_rows: int) -> DataFrame:
+    """Pairs ``(id, earlier)`` that share a bucket and whose cards are ``plausible``."""
     tiles = F.ceil(F.col("size") / tile_rows)
     tiled = entries.select(
         "bucket",
@@ -200,19 +221,16 @@ def _candidates(entries: DataFrame, max_edits: int, tile_rows: int) -> DataFrame
     others = tiled.select("bucket", "indexed", "any", "own", "card")
     keys = ["bucket", "indexed", "row", "column"]
     later, earlier = F.col("later"), F.col("earlier")
-    low, high = (later["sketch"][at].bitwiseXOR(earlier["sketch"][at]) for at in ("low", "high"))
     return (
         seekers.toDF(*keys, "later")
         .repartition(shuffle_tasks(entries), *keys)
         .join(others.toDF(*keys, "earlier"), keys)
-        .where(F.bit_count(low) + F.bit_count(high) <= 4 * max_edits)
-        .where(F.abs(later["length"] - earlier["length"]) <= max_edits)
+        .where(plausible(later, earlier))
         .where(earlier["id"] < later["id"])
         .select(later["id"].alias("id"), earlier["id"].alias("earlier"))
         .distinct()
     )
 
 
-def _verified(pairs: DataFrame, max_edits: int) -> DataFrame:
-    close = within_edits(F.col("text"), F.col("earlier_text"), max_edits)
-    return pairs.where(close).select("id").distinct()
+def _verified(pairs: DataFrame, close: PairTest) -> DataFrame:
+    return pairs.where(close(F.col("text"), F.col("earlier_text"))).select("id").distinct()

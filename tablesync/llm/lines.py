@@ -1,7 +1,8 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus.
 
 Most lines are like no other. So lines are first compared by hashes alone, of the whole line and of
-its segments, and only those that share a segment go into the edit join with their text.
+its segments, and only those that share a segment are compared by their text. Short lines, which
+are allowed a fixed number of edits, and long ones, which are allowed more, have a join each.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,7 @@ from tablesync.llm.documents import document_key
 from tablesync.llm.edit_distance import MAX_EDITS
 from tablesync.llm.edit_join import near_repeats, segments
 from tablesync.llm.expressions import BLANKS, let
+from tablesync.llm.scaled_join import scaled_near_repeats
 from tablesync.operators.skew import heaviest_keys, lookup
 from tablesync.sources.workspace import staged
 
@@ -18,8 +20,13 @@ _KEY = ["key_high", "key_low"]
 _RESULT = ["deduped_text", "n_lines", "n_exact_removed", "n_near_removed"]
 
 
-def dedup_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20) -> DataFrame:
-    """Remove every line that has an earlier line, kept or not, within ``max_edits`` edits.
+def dedup_lines(
+    docs: DataFrame, max_edits: int = 2, min_chars: int = 20, chars_per_edit: int = 20
+) -> DataFrame:
+    """Remove every line that has an earlier line, kept or not, within the allowed edits.
+
+    Two lines are allowed one edit for every ``chars_per_edit`` characters of the shorter, however
+    long it is, or ``max_edits`` if that is more. So a paragraph with a word changed is a repeat.
 
     Lines end at line feeds and are ordered by ``doc_id``, then by their place. Lines without a word
     always stay, and those of under ``min_chars`` characters match only their exact copies, which
@@ -31,9 +38,21 @@ def dedup_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20) -> Dat
     """
     if not 0 <= max_edits <= MAX_EDITS:
         raise ValueError(f"max_edits must lie between 0 and {MAX_EDITS}")
-    repeats = _repeats_and_suspects(_lines(docs), max_edits, min_chars)
+    if chars_per_edit < 2:
+        raise ValueError("chars_per_edit must be at least 2")
+    # A short line's partner can be ``max_edits`` longer, so a few lengths belong to both joins.
+    length, scaled_from = F.length("text"), (max_edits + 1) * chars_per_edit
+    short = (length >= min_chars) & (length < scaled_from + max_edits)
+    long = length >= max(min_chars, scaled_from)
+
+    repeats = _repeats_and_suspects(_lines(docs), max_edits, short, long)
     suspects = repeats.where(~F.col("exact")).select(F.col("place").alias("id"), "text")
-    near = near_repeats(suspects, max_edits).select("id.*", F.lit(False).alias("exact"))
+    near = (
+        near_repeats(suspects.where(short), max_edits)
+        .unionByName(scaled_near_repeats(suspects.where(long), chars_per_edit))
+        .distinct()
+        .select("id.*", F.lit(False).alias("exact"))
+    )
     removals = staged(
         near.unionByName(repeats.where("exact").select("place.*", "exact"))
         .groupBy("doc_key")
@@ -60,10 +79,12 @@ def _lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def _repeats_and_suspects(lines: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
-    """The places of ``exact`` repeats, and of first lines that share a segment, with their text."""
+def _repeats_and_suspects(
+    lines: DataFrame, max_edits: int, short: Column, long: Column
+) -> DataFrame:
+    """The places of ``exact`` repeats, and the first lines that are long or share a segment."""
     text = F.col("text")
-    buckets = F.when(F.length(text) >= min_chars, segments(text, max_edits)["bucket"])
+    buckets = F.when(short, segments(text, max_edits)["bucket"])
     distinct = staged(
         lines.select(*_KEY, "place", F.array_distinct(buckets).alias("buckets"))
         .groupBy(*_KEY)
@@ -84,10 +105,10 @@ def _repeats_and_suspects(lines: DataFrame, max_edits: int, min_chars: int) -> D
         .where(F.col("suspect") | (F.col("copies") > 1))
     )
 
-    exact = F.col("place") != F.col("first")
-    suspect = F.col("suspect") & (F.length(text) >= min_chars)
+    exact = F.col("first").isNotNull() & (F.col("place") != F.col("first"))
+    suspect = long | (F.col("suspect") & short)
     return staged(
-        lookup(lines, notable, _KEY, "inner", heaviest_keys(notable, _KEY, "copies"))
+        lookup(lines, notable, _KEY, "left", heaviest_keys(notable, _KEY, "copies"))
         .where(exact | suspect)
         .select("place", exact.alias("exact"), F.when(~exact, text).alias("text"))
         .distinct()

@@ -1,11 +1,13 @@
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tablesync.llm.edit_distance import within_edits
+from tablesync.llm.edit_distance import within_any_edits, within_edits
 from tablesync.llm.edit_join import near_repeats
 from tablesync.llm.lines import dedup_lines
+from tablesync.llm.scaled_join import scaled_near_repeats
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, with_ids, words_of
 from tests.support import bag, frame
 
@@ -19,6 +21,16 @@ def is_close(a, b, edits):
     return at is None or any(is_close(a[at + i :], b[at + j :], edits - 1) for i, j in moves)
 
 
+def distance(a, b):
+    """Fill the whole table of edit distances, row by row."""
+    symbols, steps = np.array([ord(symbol) for symbol in b]), np.arange(len(b) + 1)
+    row = steps
+    for at, symbol in enumerate(a, 1):
+        row = np.append(at, np.minimum(row[1:] + 1, row[:-1] + (symbols != ord(symbol))))
+        row = np.minimum.accumulate(row - steps) + steps
+    return int(row[-1])
+
+
 def edited(text, edits, chance, letters="abé😀"):
     for _ in range(edits):
         at = chance.randint(0, len(text))
@@ -64,7 +76,66 @@ def test_crowded_buckets_lose_no_match(spark, each_route):
     assert_join_equals_brute_force(spark, texts, 2, crowd=4)
 
 
-def test_a_corpus_equals_brute_force(spark):
+def test_a_limit_of_any_size_is_met_exactly(spark):
+    chance = random.Random(0)
+    texts = ["".join(chance.choices("abéè😀", k=length)) for length in (0, 1, 9, 90, 400) * 40]
+    pairs = [(text, edited(text, chance.randint(0, 90), chance)) for text in texts]
+    table = frame(spark, [(a, b, distance(a, b)) for a, b in pairs], "a string, b string, d int")
+    limits = [within_any_edits(F.col("a"), F.col("b"), F.col("d") + by) for by in (-1, 0, 1)]
+    assert set(map(tuple, table.where("d > 0").select(*limits).collect())) == {(False, True, True)}
+
+
+@pytest.mark.parametrize("chars_per_edit, crowd", [(20, 64), (7, 1)])
+def test_the_scaled_join_equals_brute_force(spark, each_route, chars_per_edit, crowd):
+    chance = random.Random(chars_per_edit)
+    lengths = [*range(0, 130, 3), 180, 380, 700]
+    bases = ["ab" * 60, *["".join(chance.choices("abcdé😀", k=length)) for length in lengths]]
+    texts = [
+        edited(base, chance.randint(0, 2 * len(base) // chars_per_edit), chance)
+        for base in bases * 10
+    ]
+    strings = frame(spark, list(enumerate(texts)), "id long, text string")
+    allowed = f"least(length(text), length(other)) div {chars_per_edit}"
+    pairs = strings.join(strings.toDF("earlier", "other"), F.expr("earlier < id"))
+    expected = set(pairs.where(f"levenshtein(text, other) <= {allowed}").select("id").collect())
+    assert 100 < len(expected) < len(texts) - 100
+    assert bag(scaled_near_repeats(strings, chars_per_edit, crowd)) == bag(list(expected))
+
+
+def test_one_unchanged_segment_is_enough_however_far_it_has_moved(spark):
+    texts = []
+    for length, width in [(60, 15), (200, 18), (1500, 19)]:
+        offsets = [(turn % 2, turn // 2 * width) for turn in range(length // 20 + 1)]
+        middles = [length - offset - 7 if side else offset + 7 for side, offset in offsets]
+        for spared in middles:
+            for copies in (0, 2):
+                base, hit = prose(len(texts), length)[:length], set(middles) - {spared}
+                changed = "".join(c * copies if at in hit else c for at, c in enumerate(base))
+                texts += [base, changed]
+    strings = frame(spark, list(enumerate(texts)), "id long, text string")
+    # Deletions leave a shorter string, which is allowed fewer edits than were made.
+    assert bag(scaled_near_repeats(strings, 20)) == bag([(n,) for n in range(3, len(texts), 4)])
+
+
+def test_the_allowed_edits_grow_with_the_line(spark):
+    words = prose(1, 52).split()
+    texts = [" ".join(words), " ".join([*words[:20], "DIFFERENT", *words[21:]])]
+    for length, allowed in [(59, 2), (60, 3), (200, 10), (3000, 150)]:
+        for edits in (allowed, allowed + 1):
+            line = prose(len(texts), length)[:length]
+            places = set(random.Random(edits).sample(range(length), edits))
+            texts += [line, "".join("#" if at in places else c for at, c in enumerate(line))]
+    rows = by_id(dedup_lines(documents(spark, texts)))
+    assert [rows[n].n_near_removed for n in range(len(texts))] == [0, 1] + [0, 1, 0, 0] * 4
+    assert [rows[n].deduped_text for n in range(2)] == [texts[0], ""]
+
+
+@pytest.mark.parametrize("chars_per_edit", [20, 1000])
+def test_a_corpus_equals_brute_force(spark, chars_per_edit):
+    def is_near(a, b):
+        shorter = min(len(a), len(b))
+        return shorter >= 20 and is_close(a, b, max(2, shorter // chars_per_edit))
+
     chance = random.Random(1)
     bases = ["", " ", *[prose(n, 2 + n % 12) for n in range(60)]]
     texts = [*ODD_TEXTS, *["\n".join(variants(chance, 5, bases)) for _ in range(80)]]
@@ -72,13 +143,13 @@ def test_a_corpus_equals_brute_force(spark):
     for number, text in enumerate(texts):
         lines, staying, exact = [] if text is None else text.split("\n"), [], 0
         for line in lines:
-            near = any(min(len(line), len(it)) >= 20 and is_close(line, it, 2) for it in seen)
+            near = any(is_near(line, it) for it in seen)
             exact += line in seen
             staying += [] if near or line in seen else [line]
             seen |= {line} if words_of(line) else set()
         counts = (len(lines), exact, len(lines) - len(staying) - exact)
         expected.append((number, text, text and "\n".join(staying), *counts))
-    assert bag(dedup_lines(documents(spark, texts))) == bag(expected)
+    assert bag(dedup_lines(documents(spark, texts), chars_per_edit=chars_per_edit)) == bag(expected)
 
 
 def test_repeated_rows_are_one_document_and_null_ids_come_first(spark):
