@@ -54,8 +54,8 @@ def fit_dictionaries(
         .toArrow()
     )
     counts = defaultdict(Counter)
-    for language, words in zip(chosen["lang"].to_pylist(), _distinct_words(chosen["passage"])):
-        counts[language].update(words)
+    for language, words in zip(chosen["lang"].to_pylist(), _words(chosen["passage"])):
+        counts[language].update(set(words))
     # The commonest words go last, where they are cheapest to refer to.
     return {
         language: _spaced(sorted(sorted(own), key=own.get))[-dictionary_bytes:]
@@ -66,7 +66,7 @@ def fit_dictionaries(
 def identify_languages(
     docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = 0.02, level: int = 6
 ) -> DataFrame:
-    """Compress the words of every whole text against every dictionary, and add to each row:
+    """Compress every word of each text, repeats too, against every dictionary. Add to each row:
 
     - ``best_language``: the one with the smallest result; of equals, the first by name.
     - ``confidence``: its share of the likelihood, from 0 to 1, where each byte saved doubles it.
@@ -83,7 +83,7 @@ def identify_languages(
     def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compressors = [_compressor(content, level) for content in shared.value.values()]
         for texts in in_slices(batches):
-            plain = list(map(_spaced, _distinct_words(texts)))
+            plain = list(map(_spaced, _words(texts)))
             sizes = [[_compressed_size(text, each) for text in plain] for each in compressors]
             lettered = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
             yield _verdicts(list(shared.value), np.array(sizes, float), lettered, min_margin)
@@ -91,10 +91,10 @@ def identify_languages(
     return with_fields(docs, judge(text_or_empty()))
 
 
-def _distinct_words(texts: pa.Array) -> Iterator[list[bytes]]:
-    """Each text's words once, in lower case. Digits, symbols and repeats tell no language."""
+def _words(texts: pa.Array) -> Iterator[list[bytes]]:
+    """Each text's words, in lower case. Digits and symbols tell no language."""
     letters = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM ]+", " ")
-    return (list(dict.fromkeys(text.split())) for text in letters.cast(pa.binary()).to_pylist())
+    return (text.split() for text in letters.cast(pa.binary()).to_pylist())
 
 
 def _spaced(words: Iterable[bytes]) -> bytes:

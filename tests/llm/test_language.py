@@ -38,9 +38,15 @@ def test_a_text_between_two_languages_is_rejected(spark):
     assert {tuple(rows[n])[2:] for n in (3, 4, 5)} == {("und", 0.0, 0.0, "und")}
 
 
-def test_the_end_of_a_long_text_counts(spark):
+def test_the_amount_of_text_decides_and_not_its_variety(spark):
     text = f"{known_words('xa', 10)} " * 500 + known_words("xb", 30)
     dictionaries = fit_dictionaries(labelled(spark))
+    assert identify_languages(documents(spark, [text]), dictionaries).first().language == "xa"
+
+
+def test_the_end_of_a_long_text_counts(spark):
+    text = f"{known_words('xa', 10)} " * 500 + f"{known_words('xb', 30)} " * 500
+    dictionaries = fit_dictionaries(labelled(spark))
     assert identify_languages(documents(spark, [text]), dictionaries).first().language == "xb"
 
 
