@@ -104,7 +104,7 @@ _GENERATORS = {
         Generator("ip", r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?!\w)"),
         Generator("secret", r"""(?<=[:=] ?["']?)[^\s"',;]{6,}+"""),
     ],
-    "[0-9_]|[A-Z]{4}": [
+    f"{_OPAQUE}{{16}}": [
         Generator("secret", rf"(?<!{_OPAQUE})(?![A-Z]?[a-z]*+(?!{_OPAQUE})){_OPAQUE}{{16,}}+")
     ],
 }
