@@ -2,38 +2,90 @@
 
 A join on the key with an overlap test would pair all versions of a hot key with each other. But a
 key's versions change only at their own bounds, so it is enough to look them up at those instants.
+
+One scan in order of time settles most of them: the version that began last still holds, or all have
+ended. Only where an older version outlasts the newest is it searched for.
 """
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablesync.conventions import VALID_FROM, VALID_TO
+from tablesync.conventions import SURROGATE_KEY, VALID_FROM, VALID_TO
 from tablesync.functions.validity import ever_held
 from tablesync.operators.grouping import any_null, with_leading_hash
-from tablesync.operators.ordered import KeyOrder, next_row, previous_row
+from tablesync.operators.ordered import KeyOrder, max_before, next_row, previous_row
 from tablesync.operators.version_lookup import VERSION_KEY, versions_at
 from tablesync.sources.workspace import staged
 
+Histories = Mapping[str, tuple[DataFrame, Sequence[str]]]
+
 
-def joint_periods(
-    histories: Mapping[str, tuple[DataFrame, Sequence[str]]], keys: Sequence[str]
-) -> DataFrame:
+def joint_periods(histories: Histories, keys: Sequence[str]) -> DataFrame:
     """One row for each longest period in which a key has the same version in every history.
 
     ``histories`` maps the name for each history's surrogate key to that history and the values to
     show. Where versions overlap, the one that began last counts, then the highest surrogate key.
     Times that any history does not cover, and keys with a null field, give no row.
     """
-    bounds = [
-        history.where(~any_null(keys) & ever_held()).select(
-            *keys, F.explode(F.array(VALID_FROM, VALID_TO)).alias(VALID_FROM)
-        )
-        for history, _ in histories.values()
-    ]
-    points = staged(reduce(DataFrame.union, bounds).distinct())
+    newest = staged(_newest_at_bounds(histories, keys))
+    settled = newest.where(~F.col("_outlasted")).drop("_outlasted")
+    searched = _searched(newest.where("_outlasted"), histories, keys)
+    shown = settled.drop(*keys, VALID_FROM).columns
+
+    states, group = with_leading_hash(settled.unionByName(staged(searched)), keys)
+    order = KeyOrder(states, group, [VALID_FROM])
+    changes = order.scan(states, _before=previous_row(*histories))
+    changes = changes.where(~F.col("_before").eqNullSafe(F.struct(*histories)))
+    periods = order.scan(changes, _next=next_row(VALID_FROM)).where(~any_null(list(histories)))
+    return periods.select(*keys, VALID_FROM, F.col("_next")[VALID_FROM].alias(VALID_TO), *shown)
+
+
+def _newest_at_bounds(histories: Histories, keys: Sequence[str]) -> DataFrame:
+    """At each bound of a key, every history's newest version, or nulls if that has ended.
+
+    ``_outlasted`` tells that in some history it has ended while an older version still holds.
+    """
+    bounds = [_bounds(history, keys, name, values) for name, (history, values) in histories.items()]
+    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), bounds)
+    stacked, group = with_leading_hash(stacked, keys)
+
+    moment, looks = F.col(VALID_FROM), {"_next": next_row(VALID_FROM)}
+    shown: list[Column] = []
+    outlasted = F.lit(False)
+    for name, (_, values) in histories.items():
+        begun = F.col(name)
+        looks[f"_newest_{name}"] = max_before(begun)
+        looks[f"_reach_{name}"] = max_before(begun[VALID_TO])
+        newest = F.greatest(begun, f"_newest_{name}")
+        version = F.when(newest[VALID_TO] > moment, newest["_version"])
+        shown += [version[SURROGATE_KEY].alias(name), *[version[v].alias(v) for v in values]]
+        outlasted |= (newest[VALID_TO] <= moment) & (F.col(f"_reach_{name}") > moment)
+
+    return (
+        KeyOrder(stacked, group, [VALID_FROM, "_id"])
+        .scan(stacked, **looks)
+        .where(~F.col("_next")[VALID_FROM].eqNullSafe(moment))
+        .select(*keys, VALID_FROM, *shown, outlasted.eqNullSafe(True).alias("_outlasted"))
+    )
+
+
+def _bounds(history: DataFrame, keys: Sequence[str], name: str, values: Sequence[str]) -> DataFrame:
+    """A row for each version's start, with the version as ``name``, and one for its end."""
+    version = F.struct(VALID_FROM, F.struct(SURROGATE_KEY, *values).alias("_version"), VALID_TO)
+    held = history.where(~any_null(keys) & ever_held())
+    return held.withColumn("_bound", F.explode(F.array(VALID_FROM, VALID_TO))).select(
+        *keys,
+        F.col("_bound").alias(VALID_FROM),
+        F.xxhash64(SURROGATE_KEY).alias("_id"),
+        F.when(F.col("_bound") == F.col(VALID_FROM), version).alias(name),
+    )
+
+
+def _searched(points: DataFrame, histories: Histories, keys: Sequence[str]) -> DataFrame:
+    """Every history's version at the ``valid_from`` of each point."""
     points = points.withColumn("_point", F.struct(*keys, VALID_FROM))
     found = [
         versions_at(points, history, keys, "_point", VALID_FROM, values).withColumnRenamed(
@@ -42,11 +94,4 @@ def joint_periods(
         for name, (history, values) in histories.items()
     ]
     states = reduce(lambda left, right: left.join(right, "_point"), found)
-    shown = states.drop("_point").columns
-
-    states, group = with_leading_hash(staged(states.select("_point.*", *shown)), keys)
-    order = KeyOrder(states, group, [VALID_FROM])
-    changes = order.scan(states, _before=previous_row(*histories))
-    changes = changes.where(~F.col("_before").eqNullSafe(F.struct(*histories)))
-    periods = order.scan(changes, _next=next_row(VALID_FROM)).where(~any_null(list(histories)))
-    return periods.select(*keys, VALID_FROM, F.col("_next")[VALID_FROM].alias(VALID_TO), *shown)
+    return states.select("_point.*", *states.drop("_point").columns)
