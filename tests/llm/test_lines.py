@@ -1,13 +1,16 @@
 import random
+from contextlib import suppress
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tablesync.llm.edit_distance import within_any_edits, within_edits
+from tablesync.llm.edit_distance import within_any_edits, within_edits, within_edits_by_blocks
 from tablesync.llm.edit_join import near_repeats
 from tablesync.llm.lines import dedup_lines
 from tablesync.llm.scaled_join import scaled_near_repeats
+from tablesync.sources import workspace
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, with_ids, words_of
 from tests.support import bag, frame
 
@@ -117,6 +120,62 @@ def test_one_unchanged_segment_is_enough_however_far_it_has_moved(spark):
     assert bag(scaled_near_repeats(strings, 20)) == bag([(n,) for n in range(3, len(texts), 4)])
 
 
+def shuffle_file_sizes(spark):
+    disks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    sizes = {}
+    for folder in disks.localDirsString():
+        for file in Path(folder).rglob("shuffle_*.data"):
+            with suppress(FileNotFoundError):
+                sizes[file] = file.stat().st_size
+    return sizes
+
+
+@pytest.mark.parametrize("freed, bytes_per_char", [(False, 4), (True, 0.5)])
+def test_the_scaled_join_shuffles_few_bytes_and_frees_them(
+    spark, monkeypatch, freed, bytes_per_char
+):
+    if not freed:
+        monkeypatch.setattr(workspace, "_SHUFFLE_CLEANUP", "spark.tablesync.unused", raising=False)
+    texts = [prose(n, 200) for n in range(1000)]
+    rows = [*enumerate(texts), (1000, f"#{texts[7]}")]
+    strings = workspace.staged(frame(spark, rows, "id long, text string"))
+    before, seen, write_files = shuffle_file_sizes(spark), {}, workspace.write_files
+
+    def watched(*arguments, **options):
+        files = write_files(*arguments, **options)
+        seen.update(shuffle_file_sizes(spark))
+        return files
+
+    monkeypatch.setattr(workspace, "write_files", watched)
+    found = scaled_near_repeats(strings, 20)
+    written = sum(size for file, size in seen.items() if file not in before)
+    assert bag(found) == bag([(1000,)])
+    assert written < bytes_per_char * sum(map(len, texts))
+
+
+def test_cells_too_large_for_a_task_lose_no_match(spark):
+    chance = random.Random(0)
+    bases = ["".join(chance.choices("abcdé😀", k=length)) for length in [70] * 60 + [140] * 15]
+    texts = [edited(base, chance.randint(0, len(base) // 12), chance) for base in bases * 8]
+    strings = frame(spark, list(enumerate(texts)), "id long, text string")
+    pairs = strings.join(strings.toDF("earlier", "other"), F.expr("earlier < id"))
+    close = pairs.where("levenshtein(text, other) <= least(length(text), length(other)) div 20")
+    expected = set(close.select("id").collect())
+    assert 100 < len(expected) < len(texts) - 100
+    assert bag(scaled_near_repeats(strings, 20, task_segments=30)) == bag(list(expected))
+
+
+def test_blocks_prove_most_close_pairs_and_no_others(spark):
+    chance = random.Random(0)
+    texts = ["", "ab" * 150, "abcde" * 40, *[prose(n, 10 * n) for n in range(1, 10)]] * 15
+    pairs = [(text, edited(text, chance.randint(1, 20), chance)) for text in texts]
+    pairs += [(text, text[90:] + text[:90]) for text in texts[:12]]
+    table = frame(spark, [(a, b, distance(a, b)) for a, b in pairs], "a string, b string, d int")
+    proofs = [within_edits_by_blocks(F.col("a"), F.col("b"), F.col("d") + by) for by in (-1, 0)]
+    wrong, right = table.where("d > 0").select(*map(F.count_if, proofs)).first()
+    assert wrong == 0 and right > len(pairs) / 2
+
+
 def test_the_allowed_edits_grow_with_the_line(spark):
     words = prose(1, 52).split()
     texts = [" ".join(words), " ".join([*words[:20], "DIFFERENT", *words[21:]])]
