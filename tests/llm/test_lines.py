@@ -153,6 +153,57 @@ def test_the_scaled_join_shuffles_few_bytes_and_frees_them(
     assert written < bytes_per_char * sum(map(len, texts))
 
 
+def scrambled_copies(count):
+    """Copies of a line with letters swapped, made up for the tests: alike, but rarely close."""
+    chance, texts = random.Random(count), []
+    for _ in range(count):
+        letters = list(prose(1, 200)[:200])
+        for at in chance.sample(range(0, 200, 2), 6):
+            letters[at], letters[at + 1] = letters[at + 1], letters[at]
+        texts.append("".join(letters))
+    return texts
+
+
+def close_to_an_earlier(strings):
+    pairs = strings.repartition(8).join(strings.toDF("earlier", "other"), F.expr("earlier < id"))
+    allowed = "int(least(length(text), length(other)) div 20)"
+    return bag(pairs.where(f"levenshtein(text, other, {allowed}) >= 0").select("id").distinct())
+
+
+def test_a_group_of_near_copies_is_shuffled_in_proportion_to_its_size(spark, monkeypatch):
+    monkeypatch.setattr(workspace, "_SHUFFLE_CLEANUP", "spark.tablesync.unused")
+    seen, written, write_files = {}, [], workspace.write_files
+
+    def watched(*arguments, **options):
+        files = write_files(*arguments, **options)
+        seen.update(shuffle_file_sizes(spark))
+        return files
+
+    monkeypatch.setattr(workspace, "write_files", watched)
+    for count in (150, 600):
+        rows = list(enumerate(scrambled_copies(count)))
+        strings = workspace.staged(frame(spark, rows, "id long, text string"))
+        before = set(seen)
+        found = scaled_near_repeats(strings, 20)
+        written.append(sum(size for file, size in seen.items() if file not in before))
+        expected = close_to_an_earlier(strings)
+        assert 0 < expected.total() < count / 2
+        assert bag(found) == expected
+    assert written[1] < 6 * written[0]
+
+
+def test_groups_that_span_lanes_and_tiles_lose_no_match(spark, each_route):
+    chance, texts = random.Random(0), scrambled_copies(150)
+    # Each copy of a copy drifts further, so close strings end up in different families.
+    for _ in range(250):
+        texts.append(edited(chance.choice(texts[-40:]), chance.randint(6, 16), chance))
+    chance.shuffle(texts)
+    strings = workspace.staged(frame(spark, list(enumerate(texts)), "id long, text string"))
+    expected = close_to_an_earlier(strings)
+    assert 50 < expected.total() < len(texts) - 100
+    assert bag(scaled_near_repeats(strings, 20, crowd=1, task_segments=400)) == expected
+
+
 def test_cells_too_large_for_a_task_lose_no_match(spark):
     chance = random.Random(0)
     bases = ["".join(chance.choices("abcdé😀", k=length)) for length in [70] * 60 + [140] * 15]
