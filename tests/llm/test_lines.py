@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tablesync.llm import scaled_join, segment_cells
 from tablesync.llm.edit_distance import within_any_edits, within_edits, within_edits_by_blocks
 from tablesync.llm.edit_join import near_repeats
 from tablesync.llm.lines import dedup_lines
@@ -216,6 +217,51 @@ def test_cells_too_large_for_a_task_lose_no_match(spark):
     assert bag(scaled_near_repeats(strings, 20, task_segments=30)) == bag(list(expected))
 
 
+def test_probes_that_meet_nothing_do_not_reach_the_join(spark, monkeypatch):
+    counts, joined = [], segment_cells._joined
+
+    def watched(segments, probes, chars_per_edit):
+        counts.append((segments.count(), probes.count()))
+        return joined(segments, probes, chars_per_edit)
+
+    monkeypatch.setattr(segment_cells, "_joined", watched)
+    texts = [prose(n, 200) for n in range(200)]
+    rows = [(n, len(text), text) for n, text in enumerate([*texts, f"#{texts[7]}#"])]
+    strings = frame(spark, rows, "serial long, length int, text string")
+    entries = segment_cells.shared_entries(strings, 20, 100_000)
+    assert {7, 200} <= {row.serial for row in entries.collect()}
+    [(segments, probes)] = counts
+    assert segments < probes < 3 * segments
+
+
+def test_lines_that_share_only_a_phrase_try_no_likeliest_partner(spark, monkeypatch):
+    tried, close_in_pairs = [], scaled_join.close_in_pairs
+
+    def watched(pairs, *arguments):
+        tried.append(pairs.count())
+        return close_in_pairs(pairs, *arguments)
+
+    monkeypatch.setattr(scaled_join, "close_in_pairs", watched)
+    texts = [prose(0, 50)[:20] + prose(n, 200)[:380] for n in range(1, 20)]
+    # Only the opening phrase is unchanged, and yet the line is close.
+    hit = {*range(26, 209, 19), *range(392, 210, -19)}
+    texts += [f"{texts[3]}#", "".join("#" if at in hit else c for at, c in enumerate(texts[5]))]
+    strings = frame(spark, list(enumerate(texts)), "id long, text string")
+    assert bag(scaled_near_repeats(strings, 20)) == bag([(19,), (20,)])
+    assert sum(tried) <= 2
+
+
+def test_segments_move_by_characters_whatever_their_bytes(spark):
+    chance, texts = random.Random(0), []
+    for spared in (7, 22, 37, 52):
+        for added in "#ą€😀":
+            base = "".join(chance.choices("abéąя€語😅", k=60))
+            hit = {7, 22, 37, 52} - {spared}
+            texts += [base, "".join(c + added * (at in hit) for at, c in enumerate(base))]
+    strings = frame(spark, list(enumerate(texts)), "id long, text string")
+    assert bag(scaled_near_repeats(strings, 20)) == bag([(n,) for n in range(1, len(texts), 2)])
+
+
 def test_blocks_prove_most_close_pairs_and_no_others(spark):
     chance = random.Random(0)
     texts = ["", "ab" * 150, "abcde" * 40, *[prose(n, 10 * n) for n in range(1, 10)]] * 15
