stream_snapshot_scd2: read each landed batch fewer times

Symptom: Following 1,575,546 snapshot rows read 26,951,920 rows.
Evidence: The event log shows 11 full passes over each batch. Five only looked for its dates, markers and hot keys; the quarantine took two. The stored runs were also read again to restore the start of each version.
Fix: One pass stores a small outline of the batch (dates, markers, sampled keys) that answers all five. The quarantine takes null names and namesakes from one scan, and version starts come from the same scan as the runs.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 971 -> 839 s, shuffle 2.02 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 7.97 -> 5.07 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 487 -> 520 MB; at 6 GB of input CPU 2917 -> 2746 s, shuffle 12.14 -> 12.23 GB, spill 0.00 -> 0.00 GB, read 48.71 -> 30.95 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 933 -> 950 s, shuffle 2.03 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 7.86 -> 5.04 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -17,7 +17,7 @@ from tablesync.operators.grouping import (
 )
 from tablesync.operators.matching import OUTRANKED, SOURCE_ID
 from tablesync.operators.schemas import require_columns
-from tablesync.operators.skew import find_hot_keys, with_group_aggregates
+from tablesync.operators.skew import HotKeys, find_hot_keys, with_group_aggregates
 from tablesync.operators.timeline import (
     START,
     STOP,
@@ -66,17 +66,34 @@ class SnapshotFeed:
 
 @dataclass(frozen=True)
 class Archive:
-    """Snapshot rows with their calendar. A key is absent from each snapshot that lacks it."""
+    """Snapshot rows with their calendar. A key is absent from each snapshot that lacks it.
+
+    ``sample``, if there is one, has the keys and ``snapshot_at`` of rows drawn at ``sample_rate``.
+    """
 
     rows: DataFrame
     feed: SnapshotFeed
     calendar: Calendar
+    sample: DataFrame | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, feed: SnapshotFeed) -> "Archive":
-        """The archive of all snapshots that occur in ``rows``."""
+    def of(
+        cls,
+        rows: DataFrame,
+        feed: SnapshotFeed,
+        instants: DataFrame | None = None,
+        sample: DataFrame | None = None,
+    ) -> "Archive":
+        """The archive of all snapshots that occur in ``rows``.
+
+        ``instants``, a small table with each snapshot's ``snapshot_at``, saves reading the rows.
+        """
         require_columns(rows, feed.columns, "archive")
-        return cls(rows, feed, Calendar.of(rows))
+        return cls(rows, feed, Calendar.of(rows if instants is None else instants), sample)
+
+    def hot_keys(self, columns: Sequence[str]) -> HotKeys:
+        """The hot groups of the rows, by the keys with or without ``snapshot_at``."""
+        return find_hot_keys(self.rows, columns, self.sample)
 
     def only(self, calendar: Calendar) -> "Archive":
         """The archive of some of the snapshots."""
@@ -160,22 +177,31 @@ class Archive:
             return pieces, list(self.feed.keys)
         return isolate_incomplete_keys(pieces, self.feed.keys, F.struct(START, SOURCE_ID))
 
-    def outranked(self) -> DataFrame:
-        """The delivered rows that lose to a namesake in their snapshot."""
+    def outranked(self, or_incomplete: bool = False) -> DataFrame:
+        """The delivered rows that lose to a namesake in their snapshot.
+
+        With ``or_incomplete``, the same pass also gives the rows whose key has a null field.
+        """
         keys, source_id = self.feed.keys, self.feed.source_id
-        complete = self.rows.select(*self.feed.columns).where(~any_null(keys))
-        complete, namesakes = with_leading_hash(complete, [*keys, SNAPSHOT_AT])
-        ranked = with_group_aggregates(complete, namesakes, {"_best": F.max(source_id)})
-        return ranked.where(F.col(source_id) < F.col("_best")).select(*self.feed.columns)
+        archive = self if or_incomplete else self.with_complete_keys()
+        in_snapshot = [*keys, SNAPSHOT_AT]
+        rows, namesakes = with_leading_hash(archive.rows.select(*self.feed.columns), in_snapshot)
+        hot = archive.hot_keys(in_snapshot)
+        ranked = with_group_aggregates(rows, namesakes, {"_best": F.max(source_id)}, hot=hot)
+        loses = F.col(source_id) < F.col("_best")
+        return ranked.where(loses | any_null(keys)).select(*self.feed.columns)
 
     def with_complete_keys(self) -> "Archive":
         """The same snapshots without the rows whose key has a null field."""
-        return Archive(self.rows.where(~any_null(self.feed.keys)), self.feed, self.calendar)
+        complete = ~any_null(self.feed.keys)
+        sample = self.sample and self.sample.where(complete)
+        return Archive(self.rows.where(complete), self.feed, self.calendar, sample)
 
     def unusable(self) -> DataFrame:
         """The rows that have an ``incomplete_key`` or lose to a ``namesake``, with that reason."""
-        incomplete = self.rows.select(*self.feed.columns).where(any_null(self.feed.keys))
-        rows = incomplete.withColumn(REASON, F.lit("incomplete_key"))
+        incomplete = any_null(self.feed.keys)
         if self.feed.source_id:
-            rows = rows.unionByName(self.outranked().withColumn(REASON, F.lit("namesake")))
-        return rows
+            rows = self.outranked(or_incomplete=True)
+        else:
+            rows = self.rows.select(*self.feed.columns).where(incomplete)
+        return rows.withColumn(REASON, F.when(incomplete, "incomplete_key").otherwise("namesake"))

@@ -121,9 +121,9 @@ class Ledger:
         rank, timely = self.feed.rank, self.precedes(delivery)
         calendar = delivery.calendar if self.runs is None else self.calendar | delivery.calendar
         dated = delivery if timely else replace(delivery, calendar=calendar)
-        pieces = dated.with_complete_keys().pieces().select(*self.columns)
-        pieces, group = with_leading_hash(pieces, self.feed.keys)
-        pieces = thin_hot_keys(pieces, group, rank)
+        complete = dated.with_complete_keys()
+        pieces, group = with_leading_hash(complete.pieces().select(*self.columns), self.feed.keys)
+        pieces = thin_hot_keys(pieces, group, rank, complete.hot_keys(self.feed.keys))
         if self.runs is not None:
             # A stored run says nothing about a snapshot that was unknown when it was written.
             runs = self._up_to(delivery.calendar.first) if timely else self._within_known(calendar)

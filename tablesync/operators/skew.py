@@ -68,18 +68,26 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """Find the hot keys in one pass that reads only the key columns."""
+def sample_rate(spark: SparkSession) -> float:
+    """The share of a table's rows that is enough to tell its hot keys."""
+    return min(1.0, _SAMPLES_AT_THRESHOLD / hot_key_rows(spark))
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], sample: DataFrame | None = None) -> HotKeys:
+    """Find the hot keys in one pass that reads only the key columns.
+
+    A ``sample`` of the rows, drawn at ``sample_rate``, saves that pass.
+    """
     hashed = [LEADING_HASH] if LEADING_HASH in keys else keys
     none = HotKeys(tuple(rows.schema[key] for key in hashed))
     threshold = hot_key_rows(rows.sparkSession)
     if input_bytes(rows) < threshold * _TYPICAL_ROW_BYTES:
         return none
-    rate = min(1.0, _SAMPLES_AT_THRESHOLD / threshold)
+    rate = sample_rate(rows.sparkSession)
+    if sample is None:
+        sample = rows.select(*keys).sample(fraction=rate, seed=0)
     found = (
-        rows.select(*keys)
-        .sample(fraction=rate, seed=0)
-        .groupBy(none.key_hash.alias("key_hash"))
+        sample.groupBy(none.key_hash.alias("key_hash"))
         .agg(F.count("*").alias("samples"))
         .where(F.col("samples") >= threshold * rate)
         .orderBy(F.desc("samples"))

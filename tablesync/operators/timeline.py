@@ -15,7 +15,7 @@ from tablesync.conventions import OPEN_END
 from tablesync.functions.comparable import row_state
 from tablesync.functions.times import instant
 from tablesync.operators.grouping import latest_per_key
-from tablesync.operators.skew import find_hot_keys
+from tablesync.operators.skew import HotKeys, find_hot_keys
 
 START, STOP = "_start", "_stop"
 
@@ -43,9 +43,12 @@ def is_lasting() -> Column:
     return F.col(STOP) == instant(OPEN_END)
 
 
-def thin_hot_keys(pieces: DataFrame, keys: Sequence[str], rank: Sequence[str]) -> DataFrame:
+def thin_hot_keys(
+    pieces: DataFrame, keys: Sequence[str], rank: Sequence[str], hot: HotKeys | None = None
+) -> DataFrame:
     """Do ``one_per_start`` early for hot keys, before their rows would meet in one task."""
-    return find_hot_keys(pieces, keys).route(
+    hot = find_hot_keys(pieces, keys) if hot is None else hot
+    return hot.route(
         pieces,
         ordinary=lambda part: part,
         crowded=lambda part: latest_per_key(part, [*keys, START], [STOP, *rank]),

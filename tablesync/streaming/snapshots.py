@@ -29,6 +29,7 @@ from tablesync.operators.grouping import LEADING_HASH
 from tablesync.operators.ledger import Ledger
 from tablesync.operators.merge import MergeLoad
 from tablesync.operators.rows import with_defaults
+from tablesync.operators.skew import sample_rate
 from tablesync.operators.timeline import FOLLOWED, FOLLOWS, START, STOP, along, is_lasting
 from tablesync.plans.backfills import record_snapshots, snapshots_in
 from tablesync.sources.files import Files, SplitFiles, require_stored_columns
@@ -37,10 +38,10 @@ from tablesync.sources.table import CLOSED_ROWS, QUARANTINE, ROWS, Draft, Table,
 from tablesync.sources.workspace import staged
 from tablesync.streaming.batches import publish_batches
 
-# Outputs beside the rows: the ledger, the rows of the newest snapshot while it is incomplete, and
-# the target before the stream began.
+# Outputs beside the rows: the ledger, the rows of the newest snapshot and their outline while it is
+# incomplete, and the target before the stream began.
 OPEN_RUNS, CLOSED_RUNS = "open_runs", "closed_runs"
-WAITING = "waiting"
+WAITING, WAITING_OUTLINE = "waiting", "waiting_outline"
 STARTING_ROWS = "starting_rows"
 
 # Properties of a version: the snapshot that is waiting, and for each folder of closed runs an
@@ -141,7 +142,7 @@ class SnapshotFollower(ABC):
         draft = self.table.draft()
         if not draft.properties.pop(WAITING_SNAPSHOT, None):
             return draft.base
-        self._apply(draft, Archive.of(draft.base.output(WAITING), self.feed))
+        self._apply(draft, *self._waiting_in(draft.base))
         return draft.commit()
 
     def _land(self, draft: Draft, batch: DataFrame) -> None:
@@ -149,10 +150,11 @@ class SnapshotFollower(ABC):
         base, taken = draft.base, F.col(SNAPSHOT_AT)
         waited = draft.properties.pop(WAITING_SNAPSHOT, None)
         waited = waited and datetime.fromisoformat(waited)
-        first, last, marked, undated = batch.agg(
+        outline = self._outline(batch, seed=base.number)
+        first, last, marked, undated = outline.agg(
             F.min(taken),
             F.max(taken),
-            F.max(F.when(self._is_marker(), taken)),
+            F.max(F.when(F.col("_marker"), taken)),
             F.count_if(taken.isNull()),
         ).first()
         if undated:
@@ -164,23 +166,43 @@ class SnapshotFollower(ABC):
         holds_back = taken.eqNullSafe(instant(waits)) if waits else F.lit(False)
 
         due = batch.where(~holds_back)
-        if waited not in (None, waits):
-            due = due.unionByName(base.output(WAITING))
+        if waited:
+            earlier, earlier_outline = self._waiting_in(base)
+            outline = outline.unionByName(earlier_outline)
+            due = due if waited == waits else due.unionByName(earlier)
         if {first, waited} <= {None, waits} and OPEN_RUNS in base.outputs:
-            draft.carry(*set(base.outputs) - {WAITING})
+            draft.carry(*set(base.outputs) - {WAITING, WAITING_OUTLINE})
         else:
-            self._apply(draft, Archive.of(due, self.feed))
+            self._apply(draft, due, outline.where(~holds_back))
         if waits:
             draft.carry(*[WAITING] if waited == waits else [])
             draft.write(WAITING, batch.where(holds_back))
+            draft.write(WAITING_OUTLINE, outline.where(holds_back))
             draft.properties[WAITING_SNAPSHOT] = waits.isoformat()
 
+    def _outline(self, rows: DataFrame, seed: int) -> DataFrame:
+        """All that has to be known before rows are applied: instants, markers and sampled keys.
+
+        Every pass over a micro-batch decodes all its columns, so one pass gathers the three. A
+        sampled key keeps the number that it drew, and so stays apart from its repeats.
+        """
+        is_drawn = F.col("_draw") < sample_rate(rows.sparkSession)
+        sampled = F.when(is_drawn, F.struct("_draw", *self.feed.keys)).alias("_sampled")
+        rows = rows.withColumns({"_marker": self._is_marker(), "_draw": F.rand(seed)})
+        return staged(rows.select(SNAPSHOT_AT, "_marker", sampled).distinct())
+
+    def _waiting_in(self, version: Version) -> tuple[DataFrame, DataFrame]:
+        """The waiting rows and their outline, which is made anew if they were stored without."""
+        rows = version.output(WAITING)
+        return rows, version.output_if_any(WAITING_OUTLINE) or self._outline(rows, version.number)
+
     def _is_marker(self) -> Column:
         filled = [F.col(name).isNotNull() for name in self.feed.columns if name != SNAPSHOT_AT]
         return ~F.array_contains(F.array(*filled), True)
 
-    def _apply(self, draft: Draft, delivery: Archive) -> None:
-        delivery = replace(delivery, rows=delivery.rows.where(~self._is_marker()))
+    def _apply(self, draft: Draft, rows: DataFrame, outline: DataFrame) -> None:
+        sample = outline.where(F.col("_sampled").isNotNull()).select(SNAPSHOT_AT, "_sampled.*")
+        delivery = Archive.of(rows.where(~self._is_marker()), self.feed, outline, sample)
         self._revise(_Revision(draft, delivery))
         record_snapshots(draft, delivery.calendar)
 
@@ -240,10 +262,14 @@ class HistoryFollower(SnapshotFollower):
         if ledger.runs is None or not self.feed.rank:
             return ledger
         is_first_here = (F.col(VALID_FROM) < F.col(START)) & (F.col(START) < instant(since))
-        stand_ins = ledger.runs.where(is_first_here).select(
-            *self.feed.data, F.col(VALID_FROM).alias(START), F.col(START).alias(STOP)
-        )
-        return replace(ledger, runs=ledger.runs.unionByName(stand_ins, allowMissingColumns=True))
+        roles = F.when(is_first_here, F.lit([False, True])).otherwise(F.lit([False]))
+        stand_in = {START: F.col(VALID_FROM), STOP: F.col(START), **dict.fromkeys(self.feed.rank)}
+        by_role = {
+            name: F.when(F.col("_stands_in"), value).otherwise(F.col(name))
+            for name, value in stand_in.items()
+        }
+        runs = ledger.runs.withColumn("_stands_in", F.explode(roles)).withColumns(by_role)
+        return replace(ledger, runs=runs.drop("_stands_in"))
 
     def _with_versions(self, ledger: Ledger) -> DataFrame:
         """The real runs, each with its version as far as it goes, and whether it ends there."""

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from tablesync import Archive, MergeLoad, Table
 from tablesync.errors import NotPublishedError
 from tablesync.operators.ledger import history_from_snapshots
+from tablesync.operators.skew import HOT_KEY_ROWS
 from tablesync.people.tables import EDITS, SCHEMAS, SNAPSHOTS_BY_KEY, SNAPSHOTS_BY_NAME
 from tablesync.sources.files import Files
 from tablesync.sources.table import Draft
@@ -139,6 +140,51 @@ def test_the_history_is_right_whenever_it_is_settled(spark, table, snapshots):
         assert bag(table.latest().output("quarantine")) == bag(archive.unusable())
 
 
+def test_a_history_reads_a_batch_five_times_at_most(table, snapshots, configure):
+    """For its files' columns, its outline, the quarantine, the ledger and the rows that wait."""
+    configure(HOT_KEY_ROWS, 6)
+    snapshots.land([(k, day(n), "Ann", str(k), None, day(n)) for k in range(50) for n in (0, 1)])
+    query = HistoryFollower(table, SNAPSHOTS_BY_NAME).follow(snapshots.stream)
+    query.awaitTermination()
+    assert table.read().count() == 50
+    assert query.lastProgress.numInputRows <= 5 * 100
+
+
+def test_copies_that_waited_are_still_found_to_be_a_hot_key(spark, table, snapshots, configure):
+    configure(HOT_KEY_ROWS, 6)
+    follower = HistoryFollower(table, SNAPSHOTS_BY_NAME)
+    for _ in range(2):
+        snapshots.land([(1, day(0), "Ann", "Lee", None, day(0))] * 3)
+        follower.follow(snapshots.stream).awaitTermination()
+    with Executions(spark) as executed:
+        assert follower.settle().rows().count() == 1
+    assert any("WindowGroupLimit" in plan for plan in executed.plans())
+
+
+def test_rows_that_wait_without_an_outline_are_released(table, snapshots):
+    follower = HistoryFollower(table, SNAPSHOTS_BY_NAME)
+    snapshots.land([(1, day(0), "Ann", "Lee", None, day(0))])
+    follower.follow(snapshots.stream).awaitTermination()
+    table.draft().carry(*set(table.latest().outputs) - {"waiting_outline"}).commit()
+
+    snapshots.land([(2, day(1), "Bob", "Ray", None, day(1))])
+    follower.follow(snapshots.stream).awaitTermination()
+    assert bag(table.read().select("first_name", "valid_from")) == bag([("Ann", day(0))])
+
+
+def test_null_names_copies_and_empty_snapshots_in_a_history(table, snapshots, each_route):
+    people = [(1, "Ann", "Lee", "a"), (2, "Ann", "Lee", None), (None, "Ann", "Lee", "b")]
+    people += [(3, None, "Lee", "c"), (4, None, "Lee", "c"), (5, None, "Lee", None)]
+    first_night = [(key, day(0), *values, day(0)) for key, *values in people * 2]
+    for delivery in ([], first_night, [(None, day(1), *[None] * 4)]):
+        snapshots.land(delivery)
+        HistoryFollower(table, SNAPSHOTS_BY_NAME).follow(snapshots.stream).awaitTermination()
+
+    assert bag(table.read()) == bag([("Ann", "Lee", None, "D", day(0), day(1), "N")])
+    set_aside = [(1, "namesake"), *[(key, "incomplete_key") for key in (3, 4, 5)]]
+    assert bag(table.latest().output("quarantine").select("sk", "reason")) == bag(set_aside * 2)
+
+
 def test_a_stream_does_not_replace_a_history_that_it_did_not_build(spark, table, snapshots):
     table.replace(frame(spark, OddRegister(1).person_history(), SCHEMAS["person_history"]))
     snapshots.land([(7, day(0), "Ann", "Lee", None, day(0))])
