scd2_interval_join: stop rereading histories after the first scan

Symptom: Joining 918,626 history rows read 12,946,712 rows and shuffled 292 MB.
Evidence: The event log shows all 1,237,439 bounds stored, read six times and shuffled again. Both histories were also reread and shuffled whole to look up 5,161 instants, and sampled twice for hot keys.
Fix: The first scan stores what each later step needs in its own folder: finished periods, pieces of hot or overlapping names, and the versions that can outlast a newer one. Each step reads only its folder, and one stored sample gives both the hot keys and their cuts.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 836 -> 602 s, shuffle 2.92 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 2.88 -> 1.08 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 302 -> 235 MB; at 6 GB of input CPU 2748 -> 1724 s, shuffle 17.62 -> 8.28 GB, spill 0.00 -> 0.00 GB, read 19.00 -> 6.51 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 268 -> 185 MB; with hot keys, at 1 GB of input CPU 871 -> 602 s, shuffle 2.91 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 0.98 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 336 -> 235 MB.

@@ -3,8 +3,10 @@
 A join on the key with an overlap test would pair all versions of a hot key with each other. But a
 key's versions change only at their own bounds, so it is enough to look them up at those instants.
 
-One scan in order of time settles most of them: the version that began last still holds, or all have
-ended. Only where an older version outlasts the newest is it searched for.
+One scan in order of time cuts each key's life into pieces from one bound to the next. For most keys
+these are the periods. Only a tangled key, one that is hot or whose versions overlap or repeat a
+surrogate key, needs more: where an older version outlasts the newest it is searched for, and
+touching pieces with the same versions are joined.
 """
 
 from collections.abc import Mapping, Sequence
@@ -16,12 +18,17 @@ from pyspark.sql import functions as F
 from tablesync.conventions import SURROGATE_KEY, VALID_FROM, VALID_TO
 from tablesync.functions.validity import ever_held
 from tablesync.operators.grouping import any_null, with_leading_hash
-from tablesync.operators.ordered import KeyOrder, max_before, next_row, previous_row
+from tablesync.operators.ordered import KeyOrder, max_before, next_row, next_value, previous_row
+from tablesync.operators.skew import stored_sample
 from tablesync.operators.version_lookup import VERSION_KEY, versions_at
-from tablesync.sources.workspace import staged
+from tablesync.sources.workspace import staged, staged_split
 
 Histories = Mapping[str, tuple[DataFrame, Sequence[str]]]
 
+# The parts that the scan stores: finished periods, the pieces of tangled keys with all their
+# versions and without, and for each history the versions that a search can find.
+_WHOLE, _SETTLED, _OUTLASTED, _OLDER = "whole", "settled", "outlasted", "older_"
+
 
 def joint_periods(histories: Histories, keys: Sequence[str]) -> DataFrame:
     """One row for each longest period in which a key has the same version in every history.
@@ -30,45 +37,77 @@ def joint_periods(histories: Histories, keys: Sequence[str]) -> DataFrame:
     show. Where versions overlap, the one that began last counts, then the highest surrogate key.
     Times that any history does not cover, and keys with a null field, give no row.
     """
-    newest = staged(_newest_at_bounds(histories, keys))
-    settled = newest.where(~F.col("_outlasted")).drop("_outlasted")
-    searched = _searched(newest.where("_outlasted"), histories, keys)
-    shown = settled.drop(*keys, VALID_FROM).columns
+    stored = staged_split(_parts(_newest_at_bounds(histories, keys), histories, keys), "_part")
+    columns = stored.rows.drop("_part").columns
+
+    def read(part: str) -> DataFrame:
+        return stored.part([part], columns).read(stored.rows.sparkSession)
 
-    states, group = with_leading_hash(settled.unionByName(staged(searched)), keys)
-    order = KeyOrder(states, group, [VALID_FROM])
-    changes = order.scan(states, _before=previous_row(*histories))
-    changes = changes.where(~F.col("_before").eqNullSafe(F.struct(*histories)))
-    periods = order.scan(changes, _next=next_row(VALID_FROM)).where(~any_null(list(histories)))
-    return periods.select(*keys, VALID_FROM, F.col("_next")[VALID_FROM].alias(VALID_TO), *shown)
+    older = {
+        name: (read(_OLDER + name).withColumn(SURROGATE_KEY, F.col(name)), values)
+        for name, (_, values) in histories.items()
+    }
+    pieces = read(_SETTLED).unionByName(staged(_searched(read(_OUTLASTED), older, keys)))
+    return read(_WHOLE).unionByName(_joined(pieces, keys, list(histories)))
 
 
 def _newest_at_bounds(histories: Histories, keys: Sequence[str]) -> DataFrame:
-    """At each bound of a key, every history's newest version, or nulls if that has ended.
+    """A key's bounds, each with every history's newest version before it and its next after it.
 
-    ``_outlasted`` tells that in some history it has ended while an older version still holds.
+    A bound is kept if all histories have ``_covered`` the time up to the ``_next``, or if the
+    version that begins there makes the key ``_tangled``.
     """
     bounds = [_bounds(history, keys, name, values) for name, (history, values) in histories.items()]
     stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), bounds)
     stacked, group = with_leading_hash(stacked, keys)
 
-    moment, looks = F.col(VALID_FROM), {"_next": next_row(VALID_FROM)}
-    shown: list[Column] = []
-    outlasted = F.lit(False)
-    for name, (_, values) in histories.items():
-        begun = F.col(name)
+    moment = F.col(VALID_FROM)
+    looks = {"_next": next_value(moment)}
+    covered, tangles = moment < F.col("_next"), F.lit(False)
+    for name in histories:
+        begun, newest, reach = F.col(name), F.col(f"_newest_{name}"), F.col(f"_reach_{name}")
         looks[f"_newest_{name}"] = max_before(begun)
         looks[f"_reach_{name}"] = max_before(begun[VALID_TO])
-        newest = F.greatest(begun, f"_newest_{name}")
-        version = F.when(newest[VALID_TO] > moment, newest["_version"])
+        looks[f"_next_{name}"] = next_value(begun)
+        covered &= F.greatest(begun[VALID_TO], reach) > moment
+        tangles |= reach > begun[VALID_FROM]
+        tangles |= begun[VALID_TO] > F.col(f"_next_{name}")[VALID_FROM]
+        tangles |= begun["_version"][SURROGATE_KEY] == newest["_version"][SURROGATE_KEY]
+
+    place = [VALID_FROM, "_id"]
+    order = KeyOrder(stacked, group, place, sample=stored_sample(stacked.select(*group, *place)))
+    kept = order.scan(stacked, **looks).where(covered | tangles).withColumn("_covered", covered)
+    return order.mark_keys(kept, "_tangled", tangles)
+
+
+def _parts(bounds: DataFrame, histories: Histories, keys: Sequence[str]) -> DataFrame:
+    """A row for each piece and for each version that may outlast a newer one, with its ``_part``.
+
+    A piece shows every history's newest version, or nulls if that has ended.
+    """
+    stop, is_piece, outlasted = F.col("_next"), F.col("_covered"), F.lit(False)
+    older: list[Column] = []
+    shown: list[Column] = []
+    for name, (_, values) in histories.items():
+        begun, before, after = F.col(name), F.col(f"_newest_{name}"), F.col(f"_next_{name}")
+        newest = F.greatest(begun, before)
+        has_ended = newest[VALID_TO] <= F.col(VALID_FROM)
+        outlasted |= has_ended
+        is_piece &= has_ended | newest["_version"][SURROGATE_KEY].isNotNull()
+
+        # A version never counts again if the next lasts as long. Those that begin together come in
+        # any order, so there the next may not be the one that takes over.
+        may_outlast = (after[VALID_TO] < begun[VALID_TO]) | (after < begun) | (before > begun)
+        older.append(F.when(may_outlast, _OLDER + name))
+        is_older = F.col("_part") == _OLDER + name
+        stop = F.when(is_older, begun[VALID_TO]).otherwise(stop)
+        version = F.when(is_older, begun).when(~has_ended, newest)["_version"]
         shown += [version[SURROGATE_KEY].alias(name), *[version[v].alias(v) for v in values]]
-        outlasted |= (newest[VALID_TO] <= moment) & (F.col(f"_reach_{name}") > moment)
 
-    return (
-        KeyOrder(stacked, group, [VALID_FROM, "_id"])
-        .scan(stacked, **looks)
-        .where(~F.col("_next")[VALID_FROM].eqNullSafe(moment))
-        .select(*keys, VALID_FROM, *shown, outlasted.eqNullSafe(True).alias("_outlasted"))
+    kind = F.when(outlasted, _OUTLASTED).when(F.col("_tangled"), _SETTLED).otherwise(_WHOLE)
+    parts = bounds.withColumn("_part", F.explode(F.array(F.when(is_piece, kind), *older)))
+    return parts.dropna(subset="_part").select(
+        *keys, VALID_FROM, stop.alias(VALID_TO), *shown, "_part"
     )
 
 
@@ -85,13 +124,29 @@ def _bounds(history: DataFrame, keys: Sequence[str], name: str, values: Sequence
 
 
 def _searched(points: DataFrame, histories: Histories, keys: Sequence[str]) -> DataFrame:
-    """Every history's version at the ``valid_from`` of each point."""
-    points = points.withColumn("_point", F.struct(*keys, VALID_FROM))
-    found = [
-        versions_at(points, history, keys, "_point", VALID_FROM, values).withColumnRenamed(
-            VERSION_KEY, name
-        )
-        for name, (history, values) in histories.items()
-    ]
-    states = reduce(lambda left, right: left.join(right, "_point"), found)
-    return states.select("_point.*", *states.drop("_point").columns)
+    """The points, each with the versions that it lacks as they are at its ``valid_from``."""
+    filled = named = points.withColumn("_point", F.struct(*keys, VALID_FROM))
+    for name, (history, values) in histories.items():
+        found = versions_at(named, history, keys, "_point", VALID_FROM, values)
+        version = F.struct(F.col(VERSION_KEY).alias(name), *values).alias("_found")
+        chosen = {
+            column: F.when(F.col(name).isNull(), F.col("_found")[column]).otherwise(F.col(column))
+            for column in (name, *values)
+        }
+        filled = filled.join(found.select("_point", version), "_point")
+        filled = filled.withColumns(chosen).drop("_found")
+    return filled.where(~any_null(list(histories))).drop("_point")
+
+
+def _joined(pieces: DataFrame, keys: Sequence[str], versions: Sequence[str]) -> DataFrame:
+    """Join each run of touching pieces that agree in ``versions`` into one period."""
+    rows, group = with_leading_hash(pieces, keys)
+    order = KeyOrder(rows, group, [VALID_FROM])
+    start, end = ([*versions, F.col(bound).alias("_at")] for bound in (VALID_FROM, VALID_TO))
+    opens = ~F.col("_before").eqNullSafe(F.struct(*start))
+    closes = ~F.col("_after").eqNullSafe(F.struct(*end))
+
+    edges = order.scan(rows, _before=previous_row(*end), _after=next_row(*start))
+    periods = order.scan(edges.where(opens | closes), _last=next_row(VALID_TO)).where(opens)
+    valid_to = F.when(closes, F.col(VALID_TO)).otherwise(F.col("_last")[VALID_TO])
+    return periods.withColumn(VALID_TO, valid_to).select(*pieces.columns)

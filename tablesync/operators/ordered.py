@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tablesync.functions.literals import constant_array
 from tablesync.operators.grouping import latest_per_key
-from tablesync.operators.skew import HotKeys, find_hot_keys, hot_key_rows
+from tablesync.operators.skew import HotKeys, find_hot_keys, hot_key_rows, sample_rate
 from tablesync.sources.workspace import staged
 
 # Together with the number of hot keys, this bounds the summaries that are broadcast.
@@ -59,6 +59,17 @@ def next_row(*columns: Column | str) -> Look:
     return Look(F.struct(*columns), lambda v, order: F.lead(v).over(order), F.min_by, F.coalesce)
 
 
+def next_value(value: Column) -> Look:
+    """The first non-null ``value`` of all later rows."""
+    offset, default, ignore_nulls = F.lit(1), F.lit(None), F.lit(True)
+    return Look(
+        value,
+        lambda v, order: F.call_function("lead", v, offset, default, ignore_nulls).over(order),
+        lambda v, position: F.min_by(v, F.when(v.isNotNull(), position)),
+        F.coalesce,
+    )
+
+
 def max_before(value: Column) -> Look:
     """The highest non-null ``value`` of all earlier rows."""
     return Look(
@@ -112,6 +123,7 @@ class KeyOrder:
 
     ``sample_from`` is read to find the cuts. It may be the rows to be scanned or any cheaper table
     with about the same keys. ``order`` must have no ties within a key of the scanned rows.
+    A ``sample`` of it, drawn at ``sample_rate``, is read in its place.
     """
 
     def __init__(
@@ -120,11 +132,12 @@ class KeyOrder:
         keys: Sequence[str],
         order: Sequence[str],
         hot: HotKeys | None = None,
+        sample: DataFrame | None = None,
     ):
         self._keys = list(keys)
         self._order = list(order)
-        self._hot = find_hot_keys(sample_from, keys) if hot is None else hot
-        self._cuts = self._sample_cuts(sample_from) if self._hot else []
+        self._hot = find_hot_keys(sample_from, keys, sample) if hot is None else hot
+        self._cuts = self._sample_cuts(sample_from, sample) if self._hot else []
 
     def without_ties(self, rows: DataFrame, rank: str) -> DataFrame:
         """Of a key's rows that tie in the order, keep one that is highest in ``rank``.
@@ -161,6 +174,15 @@ class KeyOrder:
             .drop("_of_slice", "_outside")
         )
 
+    def mark_keys(self, rows: DataFrame, name: str, condition: Column) -> DataFrame:
+        """Add whether a row's key is hot or has any row that meets ``condition``. Never null.
+
+        After a scan this needs neither a shuffle nor another pass over the hot keys.
+        """
+        rows, slices = self._sliced(rows)
+        marked = F.bool_or(condition.eqNullSafe(True)).over(Window.partitionBy(*slices))
+        return rows.withColumn(name, marked | self._hot.mask if self._hot else marked)
+
     def _sliced(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
         """The rows, and the columns that tell their slices apart."""
         if not self._hot:
@@ -183,12 +205,14 @@ class KeyOrder:
         """Where a row stands among all rows of hot keys."""
         return F.struct(self._hot.key_hash.alias("_key_hash"), *self._order)
 
-    def _sample_cuts(self, rows: DataFrame) -> list[dict]:
+    def _sample_cuts(self, rows: DataFrame, sample: DataFrame | None) -> list[dict]:
         """The places of some random rows of hot keys, in order."""
         spark, hot = rows.sparkSession, self._hot
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
         wanted = min(_CUTS_PER_PARTITION * partitions, MAX_CUTS // 2)
         rate = min(1.0, wanted / hot.row_count, _CUTS_PER_PARTITION / hot_key_rows(spark))
+        if sample is not None:
+            rows, rate = sample, rate / sample_rate(spark)
         found = (
             rows.where(hot.mask)
             .select(self._place().alias("cut"))

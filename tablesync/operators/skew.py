@@ -73,6 +73,14 @@ def sample_rate(spark: SparkSession) -> float:
     return min(1.0, _SAMPLES_AT_THRESHOLD / hot_key_rows(spark))
 
 
+def stored_sample(rows: DataFrame) -> DataFrame | None:
+    """A sample to be read more than once, or None if the table is too small to be worth one."""
+    spark = rows.sparkSession
+    if input_bytes(rows) < hot_key_rows(spark) * _TYPICAL_ROW_BYTES:
+        return None
+    return staged(rows.sample(fraction=sample_rate(spark), seed=0))
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], sample: DataFrame | None = None) -> HotKeys:
     """Find the hot keys in one pass that reads only the key columns.
 

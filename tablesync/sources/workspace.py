@@ -8,10 +8,11 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from tablesync.errors import TablesyncError
-from tablesync.sources.files import write_files
+from tablesync.sources.files import SplitFiles, write_files, write_split
 from tablesync.sources.folders import Folder
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -53,6 +54,16 @@ def staged_lean(rows: DataFrame) -> DataFrame:
         return write_files(rows, temporary_folder(spark, "staged"), compression="zstd").read(spark)
 
 
+def staged_split(rows: DataFrame, column: str) -> SplitFiles:
+    """Like ``staged``, in a folder for each of the few values of ``column``, to be read apart.
+
+    The folders are written side by side, or Spark would first sort each task's rows by folder.
+    """
+    spark = rows.sparkSession
+    with session_setting(spark, _OPEN_WRITERS, "8"):
+        return write_split(rows, temporary_folder(spark, "staged"), column)
+
+
 @contextmanager
 def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Change a setting for the length of a block. Other threads of the session see it too."""

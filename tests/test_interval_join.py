@@ -4,7 +4,8 @@ from itertools import groupby
 
 from tablesync.operators import interval_join
 from tablesync.operators.version_lookup import versions_at
-from tests.support import bag, frame
+from tablesync.sources.workspace import staged
+from tests.support import Executions, bag, frame
 
 VERSION = "sk long, name string, v string, valid_from timestamp_ntz, valid_to timestamp_ntz"
 
@@ -59,3 +60,31 @@ def test_only_instants_that_an_older_version_outlasts_are_searched(spark, monkey
     right += [(100, "a", 130, 140), (101, "a", 132, 134)]
     assert bag(joined(spark, left, right)) == bag(list(day_by_day(left, right)))
     assert searched == [1, 1]
+
+
+def test_histories_without_overlaps_are_read_once(spark):
+    def history(shift):
+        spans = [(sk, str(sk % 10), sk // 10 * 4 + shift) for sk in range(100)]
+        dated = [(sk, name, "v", day(start), day(start + 4)) for sk, name, start in spans]
+        return staged(frame(spark, dated, VERSION))
+
+    sides = {"left_sk": (history(0), []), "right_sk": (history(2), ["v"])}
+    with Executions(spark) as executed:
+        periods = interval_join.joint_periods(sides, ["name"]).collect()
+    assert len(periods) == 190
+    assert executed.rows_scanned() == 2 * 100 + len(periods)
+
+
+def test_repeated_and_null_surrogate_keys(spark, each_route):
+    left = [(1, "a", 0, 5), (1, "a", 5, 9), (1, "a", 11, 12), (None, "b", 0, 9), (2, "b", 3, 4)]
+    left += [(3, "c", 0, 30), (4, "c", 5, 8), (3, "c", 10, 12), (None, "c", 20, 22)]
+    left += [(5, "d", 0, 2), (None, "d", 2, 4), (5, "d", 4, 6), (6, None, 0, 9)]
+    right = [(9, name, 0, 40) for name in (None, *"abcd")]
+    periods = [("a", 0, 9, 1), ("a", 11, 12, 1), ("b", 3, 4, 2), ("d", 0, 2, 5), ("d", 4, 6, 5)]
+    periods += [("c", 0, 5, 3), ("c", 5, 8, 4), ("c", 8, 20, 3), ("c", 22, 30, 3)]
+    expected = [(name, day(start), day(stop), sk, 9, "v9") for name, start, stop, sk in periods]
+    assert bag(joined(spark, left, right)) == bag(expected)
+
+
+def test_an_empty_history_gives_no_period(spark):
+    assert joined(spark, [], [(1, "a", 0, 9), (2, "a", 3, 4)]).isEmpty()
