stream_snapshot_merge: stop rereading what the table already knows

Symptom: Merging 1,575,546 snapshot rows read 19,304,499 rows in 76 stages.
Evidence: Besides the passes over each batch, the event log shows the stored snapshot dates summed up twice a batch, an anti join to learn that a later date is new, and the open runs scanned again for runs that had ended.
Fix: Look up the stored dates once a batch, tell a new snapshot by its date where that is enough, and look for ended runs only in the closed folders.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 709 -> 565 s, shuffle 2.01 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 4.85 -> 3.20 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 445 -> 445 MB; at 6 GB of input CPU 1755 -> 1878 s, shuffle 12.03 -> 12.03 GB, spill 0.00 -> 0.00 GB, read 29.54 -> 19.40 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 445 -> 445 MB; with hot keys, at 1 GB of input CPU 624 -> 561 s, shuffle 2.55 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 4.88 -> 3.28 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -80,6 +80,10 @@ class Calendar:
     def __sub__(self, other: "Calendar") -> "Calendar":
         return Calendar(staged(self.instants.join(other.instants, SNAPSHOT_AT, "left_anti")))
 
+    def ends_after(self, other: "Calendar") -> bool:
+        """Whether an instant is later than all of ``other``, and so is new to it without a join."""
+        return bool(self) and (not other or other.last < self.last)
+
     def where(self, condition: Column) -> "Calendar":
         """The instants whose ``snapshot_at`` meets a condition."""
         return Calendar(self.instants.where(condition))

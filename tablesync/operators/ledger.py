@@ -126,7 +126,8 @@ class Ledger:
         pieces = thin_hot_keys(pieces, group, rank, complete.hot_keys(self.feed.keys))
         if self.runs is not None:
             # A stored run says nothing about a snapshot that was unknown when it was written.
-            runs = self._up_to(delivery.calendar.first) if timely else self._within_known(calendar)
+            added = delivery.calendar
+            runs = self._up_to(added.first) if timely else self._within_known(calendar, added)
             runs, _ = with_leading_hash(runs.select(*self.columns), self.feed.keys)
             pieces = runs.unionByName(pieces) if timely else overlay(runs, pieces, group)
         runs = join_runs(one_per_start(pieces, group, rank), group, [*self.feed.values, *rank])
@@ -173,12 +174,12 @@ class Ledger:
     def _up_to(self, moment: datetime | None) -> DataFrame:
         return self.runs.withColumn(STOP, F.least(STOP, instant(moment or OPEN_END)))
 
-    def _within_known(self, calendar: Calendar) -> DataFrame:
-        """The runs, cut around the snapshots of ``calendar`` that are new to the ledger.
+    def _within_known(self, calendar: Calendar, added: Calendar) -> DataFrame:
+        """The runs, cut around the snapshots ``added`` to ``calendar`` that are new to the ledger.
 
         Known snapshots lie in one stretch if the same number of new ones precedes them.
         """
-        if len(calendar) == len(self.calendar):
+        if not added.ends_after(self.calendar) and len(calendar) == len(self.calendar):
             return self.runs
         known = self.calendar.entries.select(SNAPSHOT_AT, F.struct("*").alias("_known"))
         stretch = (F.col(STEP) - F.col("_known")[STEP]).alias("_stretch")

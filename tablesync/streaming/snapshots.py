@@ -25,6 +25,7 @@ from tablesync.functions.comparable import row_state
 from tablesync.functions.times import instant
 from tablesync.functions.validity import ending
 from tablesync.operators.archive import Archive, SnapshotFeed
+from tablesync.operators.calendar import Calendar
 from tablesync.operators.grouping import LEADING_HASH
 from tablesync.operators.ledger import Ledger
 from tablesync.operators.merge import MergeLoad
@@ -61,25 +62,26 @@ def completion_marker(spark: SparkSession, schema: StructType, moment: datetime)
 class _Revision:
     """A delivery, and the part of the stored ledger that it can change."""
 
-    def __init__(self, draft: Draft, delivery: Archive):
-        self.draft, self.delivery = draft, delivery
+    def __init__(self, draft: Draft, delivery: Archive, known: Calendar):
+        self.draft, self.delivery, self.known = draft, delivery, known
         self.since = delivery.calendar.first or OPEN_END
-        self.known = snapshots_in(draft.base)
         self.is_timely = not self.known or self.known.last < self.since
 
         base = draft.base
         folders = base.outputs[CLOSED_RUNS].folders if CLOSED_RUNS in base.outputs else ()
         ends = map(datetime.fromisoformat, base.properties.get(CLOSED_BY, []))
         self.untouched = {folder: end for folder, end in zip(folders, ends) if end < self.since}
-        self.reopened = None
+        self.reopened = self.closed = None
         if open_runs := base.outputs.get(OPEN_RUNS):
             reached = tuple(folder for folder in folders if folder not in self.untouched)
             self.reopened = Files(open_runs.folders + reached, open_runs.schema).read(base.spark)
+            self.closed = Files(reached, open_runs.schema)
 
     @cached_property
     def late_keys(self) -> DataFrame | None:
         """The delivered keys, or None if a snapshot is new, which concerns every key."""
-        if self.is_timely or self.delivery.calendar - self.known:
+        delivered = self.delivery.calendar
+        if self.is_timely or delivered.ends_after(self.known) or delivered - self.known:
             return None
         return staged(self.delivery.rows.select(*self.delivery.feed.keys).distinct())
 
@@ -103,7 +105,9 @@ class _Revision:
         """Write the new runs, and the other runs of the reopened folders, by age and by kind."""
         if self.reopened is not None and not self.is_timely:
             others = self.unconcerned(self.reopened.where(self._is_recent()))
-            runs = runs.unionByName(others).unionByName(self.reopened.where(~self._is_recent()))
+            # An open run is always recent, so only the closed folders can hold old ones.
+            old = self.closed.read(runs.sparkSession).where(~self._is_recent())
+            runs = runs.unionByName(others).unionByName(old)
         age = F.when(self._is_recent(), "recent").otherwise("old")
         part = F.when(is_lasting(), "open").otherwise(F.concat_ws("_", age, kind))
         stored = self.draft.write_split(runs.withColumn("_part", part), "_part")
@@ -142,7 +146,7 @@ class SnapshotFollower(ABC):
         draft = self.table.draft()
         if not draft.properties.pop(WAITING_SNAPSHOT, None):
             return draft.base
-        self._apply(draft, *self._waiting_in(draft.base))
+        self._apply(draft, *self._waiting_in(draft.base), snapshots_in(draft.base))
         return draft.commit()
 
     def _land(self, draft: Draft, batch: DataFrame) -> None:
@@ -160,8 +164,9 @@ class SnapshotFollower(ABC):
         if undated:
             raise InvalidLoadError(f"some rows have no {SNAPSHOT_AT}")
 
+        known = snapshots_in(base)
         newest = max(filter(None, [last, waited]), default=None)
-        released = max(filter(None, [marked, snapshots_in(base).last]), default=datetime.min)
+        released = max(filter(None, [marked, known.last]), default=datetime.min)
         waits = newest if newest and newest > released else None
         holds_back = taken.eqNullSafe(instant(waits)) if waits else F.lit(False)
 
@@ -173,7 +178,7 @@ class SnapshotFollower(ABC):
         if {first, waited} <= {None, waits} and OPEN_RUNS in base.outputs:
             draft.carry(*set(base.outputs) - {WAITING, WAITING_OUTLINE})
         else:
-            self._apply(draft, due, outline.where(~holds_back))
+            self._apply(draft, due, outline.where(~holds_back), known)
         if waits:
             draft.carry(*[WAITING] if waited == waits else [])
             draft.write(WAITING, batch.where(holds_back))
@@ -200,10 +205,10 @@ class SnapshotFollower(ABC):
         filled = [F.col(name).isNotNull() for name in self.feed.columns if name != SNAPSHOT_AT]
         return ~F.array_contains(F.array(*filled), True)
 
-    def _apply(self, draft: Draft, rows: DataFrame, outline: DataFrame) -> None:
+    def _apply(self, draft: Draft, rows: DataFrame, outline: DataFrame, known: Calendar) -> None:
         sample = outline.where(F.col("_sampled").isNotNull()).select(SNAPSHOT_AT, "_sampled.*")
         delivery = Archive.of(rows.where(~self._is_marker()), self.feed, outline, sample)
-        self._revise(_Revision(draft, delivery))
+        self._revise(_Revision(draft, delivery, known))
         record_snapshots(draft, delivery.calendar)
 
     @abstractmethod

@@ -209,6 +209,35 @@ def test_scattered_snapshots_end_as_if_merged_in_order(spark, table, snapshots):
     assert bag(table.read()) == bag(expected)
 
 
+def test_a_late_row_beside_a_new_snapshot_reads_the_open_runs_once(spark, table, snapshots):
+    def land(rows, complete):
+        marker = (None, day(complete), *[None] * 4)
+        snapshots.land([*[(k, day(n), "Ann", "Lee", None, day(n)) for k, n in rows], marker])
+        MirrorFollower(table, SNAPSHOTS_BY_KEY).follow(snapshots.stream).awaitTermination()
+
+    land([(key, 0) for key in range(1000)], complete=0)
+    with Executions(spark) as executed:
+        land([(1000, 0), (7, 1)], complete=1)
+    assert bag(table.read().select("status")) == {("I",): 1, ("D",): 1000}
+    # The runs are read once to revise them, and once more, as revised, for the mirror.
+    assert executed.rows_scanned() < 2100
+    assert not [plan for plan in executed.plans() if "LeftAnti" in plan]
+
+
+def test_null_keys_copies_and_empty_files_in_a_mirror(table, snapshots):
+    def rows(night, *people):
+        marker = (None, day(night), *[None] * 4)
+        return [*[(k, day(night), name, None, None, day(night)) for k, name in people * 2], marker]
+
+    timely = rows(0, (1, "Ann"), (2, None), (None, "Bob")) + rows(1, (1, None))
+    timely += rows(2, (1, None), (3, "Cy")) + rows(3, (1, None))
+    for delivery in (timely, [], rows(3, (3, "Cy")) + rows(4, (1, None), (3, "Cy"))):
+        snapshots.land(delivery)
+        MirrorFollower(table, SNAPSHOTS_BY_KEY).follow(snapshots.stream).awaitTermination()
+    expected = [(1, None, "U"), (2, None, "D"), (3, "Cy", "I")]
+    assert bag(table.read().select("sk", "first_name", "status")) == bag(expected)
+
+
 def test_each_batch_of_edits_publishes_the_copy_and_rewrites_only_its_files(spark, table, edits):
     texts = [f"md5(string(id)) AS {name}" for name in EDITS.values]
     stored = table.replace(spark.range(20_000, numPartitions=8).selectExpr("id AS sk", *texts))
