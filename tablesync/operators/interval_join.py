scd2_interval_join: merge the search results instead of broadcasting

Symptom: On small histories the narrower search raised peak task memory from 51 to 84 MB.
Evidence: The peak rose only where the searched instants were few enough to broadcast, although every side of those joins has one row for each instant.
Fix: Join the versions that were found to their instants by sort-merge.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 836 -> 602 s, shuffle 2.92 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 2.88 -> 1.08 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 302 -> 235 MB; at 6 GB of input CPU 2748 -> 1724 s, shuffle 17.62 -> 8.28 GB, spill 0.00 -> 0.00 GB, read 19.00 -> 6.51 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 268 -> 185 MB; with hot keys, at 1 GB of input CPU 871 -> 602 s, shuffle 2.91 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 0.98 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 336 -> 235 MB.

@@ -133,7 +133,8 @@ def _searched(points: DataFrame, histories: Histories, keys: Sequence[str]) -> D
             column: F.when(F.col(name).isNull(), F.col("_found")[column]).otherwise(F.col(column))
             for column in (name, *values)
         }
-        filled = filled.join(found.select("_point", version), "_point")
+        # Every side has a row for each point, so none is worth holding in another's tasks.
+        filled = filled.join(found.select("_point", version).hint("merge"), "_point")
         filled = filled.withColumns(chosen).drop("_found")
     return filled.where(~any_null(list(histories))).drop("_point")
 

@@ -75,6 +75,12 @@ def test_histories_without_overlaps_are_read_once(spark):
     assert executed.rows_scanned() == 2 * 100 + len(periods)
 
 
+def test_the_searched_instants_are_not_broadcast(spark):
+    with Executions(spark) as executed:
+        assert joined(spark, [(1, "a", 0, 9), (2, "a", 3, 4)], [(3, "a", 0, 9)]).count() == 3
+    assert not [plan for plan in executed.plans() if "Broadcast" in plan]
+
+
 def test_repeated_and_null_surrogate_keys(spark, each_route):
     left = [(1, "a", 0, 5), (1, "a", 5, 9), (1, "a", 11, 12), (None, "b", 0, 9), (2, "b", 3, 4)]
     left += [(3, "c", 0, 30), (4, "c", 5, 8), (3, "c", 10, 12), (None, "c", 20, 22)]
